@@ -1,0 +1,317 @@
+"""The command line: one subcommand for each job that a scheduler would run."""
+
+import argparse
+import inspect
+import logging
+import signal
+import sys
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import partial
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from candleflow import defaults, files, schemas
+from candleflow.jobs import ingest, store
+from candleflow.jobs.end_to_end import pages_to_export
+from candleflow.jobs.export import Export, Verdict, export_candles, judge
+from candleflow.jobs.quarantine import SchemaMisfit
+from candleflow.operators.documents import check_candles, check_documents
+from candleflow.operators.quality import Rule, candle_rules
+from candleflow.operators.reports import expose_view
+from candleflow.operators.watchlists import only_symbols, split_symbols
+from candleflow.plans import export as export_plans
+from candleflow.plans import feed, learning, market, streams, trading
+from candleflow.plans import ingest as ingest_plans
+from candleflow.plans import store as store_plans
+from candleflow.session import build_session
+from candleflow.sinks.connectors import MongoCandleStore, publish_to_kafka
+from candleflow.sinks.exports import read_by_symbol
+from candleflow.sinks.json_lines import LiveTail
+from candleflow.sinks.keyed_table import candle_store
+from candleflow.sinks.trade_log import TradeLog
+from candleflow.sources.connectors import read_mongo_candles, stream_kafka_log
+from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
+from candleflow.streaming.runner import Run, running, wait_until
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MONGO = {"nargs": 3, "metavar": ("URI", "DATABASE", "COLLECTION")}
+_KAFKA = {"nargs": 2, "metavar": ("BROKERS", "TOPIC")}
+_SHOWN_ROWS = 50
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand. The status is 1 if data failed a check, and 2 for a wrong argument."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("candleflow").setLevel(logging.INFO)
+    try:
+        return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    except SchemaMisfit as misfit:
+        print(f"schema check failed: {misfit}", file=sys.stderr)
+        return 1
+    except AnalysisException as error:
+        print(f"candleflow: {error.getMessage()}", file=sys.stderr)
+        return 2
+
+
+def named_queries() -> dict[str, Query]:
+    """The ready-made queries of ``candleflow.plans`` by name."""
+    modules = (ingest_plans, store_plans, export_plans, streams, feed, market, trading, learning)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the new trades on landed pages to a trade log."""
+    published = ingest.publish_pages(
+        _read(spark, options.pages, schemas.PAGE),
+        TradeLog(spark, options.log, options.log_partitions),
+        ingest.cursor_table(spark, options.cursors, _initial_cursors(spark, options)),
+        ingest.page_quarantine(spark, options.quarantine or f"{options.log}/quarantine"),
+        _symbols(spark, options),
+    )
+    print(f"{published.count()} trades published")
+
+
+def _poll(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one bounded poll cycle over landed pages, and show who is still behind."""
+    forward = options.kafka and partial(publish_to_kafka, *options.kafka)
+    report = ingest.poll_once(
+        only_symbols(_read(spark, options.pages, schemas.PAGE), _symbols(spark, options)),
+        ingest.cycle_table(spark, options.trades),
+        ingest.cursor_table(spark, options.cursors, _initial_cursors(spark, options)),
+        options.cycle_trades,
+        forward,
+    )
+    report.orderBy(report["sent"].desc(), "symbol").show(_SHOWN_ROWS, truncate=False)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a trade log into final candles until told to stop."""
+    if options.kafka:
+        messages = stream_kafka_log(spark, *options.kafka)
+    elif options.log:
+        messages = TradeLog(spark, options.log).stream()
+    else:
+        messages = spark.readStream.schema(schemas.MESSAGE).parquet(options.messages)
+    sinks = CandleSinks(
+        MongoCandleStore(*options.mongo) if options.mongo else candle_store(spark, options.store),
+        options.tail and LiveTail(spark, options.tail, options.tail_size),
+    )
+    run = Run(options.checkpoint, None if options.once else options.trigger, options.name)
+    if options.distinct:
+        queries = start_distinct_candles(messages, sinks, run, options.window, options.delay)
+    else:
+        queries = [start_candles(messages, sinks, run, options.window, options.delay, options.strict)]
+    _supervise(spark, queries, options.stop_file)
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check stored candles against the schema and the constraints; exit with 1 if they fail."""
+    return _show_verdict(judge(_checked(spark, options), _rules(options)))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check stored candles, export them as Parquet and CSV, and report; exit as the gate does."""
+    checked, rules = _checked(spark, options), _rules(options)
+    return _show_export(
+        export_candles(checked, options.output, rules, options.strict, options.block_on_failure)
+    )
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute candles from a trade archive and upsert them into a store."""
+    archive = _read(spark, options.trades, schemas.TRADE)
+    store.backfill(archive, candle_store(spark, options.store), options.window)
+
+
+def _end_to_end(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run ingest, candle stream and export in a chain, keeping all state in one folder."""
+    pages, initial = _read(spark, options.pages, schemas.PAGE), _initial_cursors(spark, options)
+    return _show_export(pages_to_export(pages, options.output, initial, _symbols(spark, options)))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run SQL on an export, which appears as the view trade_ohlc."""
+    expose_view(read_by_symbol(spark, options.export))
+    spark.sql(options.statement).show(_SHOWN_ROWS, truncate=False)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query over a data folder, and show or write its result."""
+    result = named_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="candleflow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *shared: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for add_options in shared:
+            add_options(added)
+        return added
+
+    add = command("ingest", _ingest, _page_options).add_argument
+    add("--log", required=True, help="folder of the trade log")
+    add("--cursors", required=True, help="folder of the saved cursors")
+    add("--quarantine", help="folder for unusable pages and elements (default: in the log's)")
+    add("--log-partitions", type=int, default=defaults.LOG_PARTITIONS)
+
+    add = command("poll", _poll, _page_options).add_argument
+    add("--trades", required=True, help="folder of the trades taken")
+    add("--cursors", required=True, help="folder of the saved cursors")
+    add("--cycle-trades", type=int, default=defaults.CYCLE_TRADES, help="allowance per symbol")
+    add("--kafka", **_KAFKA, help="also send the trades to this topic")
+
+    command("stream", _stream, _stream_options, _window_option)
+    command("gate", _gate, _check_options, _window_option)
+
+    add = command("export", _export, _check_options, _window_option).add_argument
+    add("--output", required=True, help="folder of the export")
+    add("--strict", action="store_true", help="abort on a misfit instead of setting it aside")
+    add("--block-on-failure", action="store_true", help="write nothing if the gate fails")
+
+    add = command("backfill", _backfill, _window_option).add_argument
+    add("--trades", required=True, help="Parquet table of archived trades")
+    add("--store", required=True, help="folder of the candle store")
+
+    add = command("end-to-end", _end_to_end, _page_options).add_argument
+    add("--output", required=True, help="folder for log, cursors, checkpoint, store and export")
+
+    add = command("sql", _sql).add_argument
+    add("statement")
+    add("--export", required=True, help="folder of the export")
+
+    add = command("query", _query).add_argument
+    add("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    add("--data", required=True, help="folder of the input tables")
+    add("--output", help="new folder for the result as Parquet")
+    return parser
+
+
+def _window_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--window", type=int, default=defaults.WINDOW_SECONDS, help="candle length in seconds"
+    )
+
+
+def _page_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--pages", required=True, help="Parquet table of landed pages")
+    parser.add_argument("--symbols", help="comma-separated symbols (default: all)")
+    parser.add_argument("--initial-cursors", help="Parquet table used until cursors are saved")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--log", help="folder of a trade log written by ingest")
+    source.add_argument("--messages", help="folder in which Parquet files of messages land")
+    source.add_argument("--kafka", **_KAFKA)
+    sink = parser.add_mutually_exclusive_group(required=True)
+    sink.add_argument("--store", help="folder of the candle store")
+    sink.add_argument("--mongo", **_MONGO)
+    add = parser.add_argument
+    add("--checkpoint", required=True, help="folder for read positions and open windows")
+    add("--tail", help="folder of the JSON Lines tail")
+    add("--tail-size", type=int, default=defaults.TAIL_CANDLES)
+    add("--delay", type=int, default=defaults.DELAY_SECONDS, help="seconds to wait for late trades")
+    add("--trigger", type=float, default=defaults.TRIGGER_SECONDS, help="seconds between batches")
+    add("--once", action="store_true", help="work off what is there and end")
+    add("--strict", action="store_true", help="ignore messages with any damaged field")
+    add("--distinct", action="store_true", help="count each trade once; implies --strict")
+    add("--name", default="candles", help="name of the streaming query")
+    add("--stop-file", help="stop when this path appears, as on SIGINT or SIGTERM")
+
+
+def _check_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--documents", help="Parquet table of JSON documents")
+    source.add_argument("--store", help="folder of a candle store")
+    source.add_argument("--mongo", **_MONGO)
+    parser.add_argument(
+        "--rule", nargs=2, action="append", metavar=("LABEL", "SQL"), help="a further constraint"
+    )
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _symbols(spark: SparkSession, options: argparse.Namespace) -> list[str] | None:
+    return None if options.symbols is None else split_symbols(spark, options.symbols)
+
+
+def _initial_cursors(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return options.initial_cursors and _read(spark, options.initial_cursors, schemas.CURSOR)
+
+
+def _rules(options: argparse.Namespace) -> list[Rule]:
+    return candle_rules(options.window, dict(options.rule or []))
+
+
+def _checked(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.documents:
+        return check_documents(_read(spark, options.documents, schemas.DOCUMENT))
+    if options.mongo:
+        return check_candles(read_mongo_candles(spark, *options.mongo))
+    return check_candles(candle_store(spark, options.store).read())
+
+
+def _show_verdict(verdict: Verdict) -> int:
+    print(
+        f"{verdict.documents} documents: {verdict.misfits} misfits, "
+        f"{verdict.violations} violations in {verdict.bad_candles} candles"
+    )
+    for label, violations in verdict.by_rule.items():
+        print(f"{violations:>10}  {label}")
+    return verdict.exit_status
+
+
+def _show_export(export: Export) -> int:
+    if export.written:
+        export.summary.orderBy("activity_rank").show(_SHOWN_ROWS, truncate=False)
+        export.most_volatile.orderBy("volatility_rank").show(truncate=False)
+    else:
+        print("no export was written")
+    return _show_verdict(export.verdict)
+
+
+def _supervise(spark: SparkSession, queries: Sequence[StreamingQuery], stop_file: str | None) -> None:
+    """Keep ``queries`` running until the last one ends, one fails, or a stop is requested."""
+    with _stop_signal() as signalled, ExitStack() as stack:
+        for query in queries:
+            stack.enter_context(running(query))
+
+        def should_stop() -> bool:
+            told = signalled.is_set() or bool(stop_file and files.exists(spark, stop_file))
+            return told or any(query.exception() for query in queries)
+
+        for query in reversed(queries):
+            wait_until(query, should_stop, poll_seconds=0.5)
+
+
+@contextmanager
+def _stop_signal() -> Iterator[threading.Event]:
+    event = threading.Event()
+    numbers = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: event.set()) for number in numbers}
+    try:
+        yield event
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
