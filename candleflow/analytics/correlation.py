@@ -111,20 +111,20 @@ class _Tile(NamedTuple):
     returns: np.ndarray
 
 
-def _tile_moments(rows: pa.Table) -> pa.Table:
-    """The moments of all pairs between the two tiles in ``rows``, or within its only tile."""
+def _tile_moments(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """The moments of all pairs between the two tiles that ``key`` names, or within one."""
+    _, first, second = (part.as_py() for part in key)
     minutes, columns = np.unique(rows["time"].to_numpy(), return_inverse=True)
-    numbers = rows["tile"].to_numpy()
 
     def tile(number: int) -> _Tile:
-        own = numbers == number
+        own = rows["tile"].to_numpy() == number
         symbols = pc.dictionary_encode(rows["symbol"].filter(own).combine_chunks())
         returns = np.full((len(symbols.dictionary), len(minutes)), np.nan)
         returns[symbols.indices.to_numpy(), columns[own]] = rows["log_return"].to_numpy()[own]
         return _Tile(symbols.dictionary.to_numpy(zero_copy_only=False), returns)
 
-    left = tile(numbers.min())
-    right = left if numbers.min() == numbers.max() else tile(numbers.max())
+    left = tile(first)
+    right = left if first == second else tile(second)
     common, moments = _matrix_moments(left.returns, right.returns)
     one, other = np.nonzero(np.triu(common, 1) if right is left else common)
 

@@ -12,6 +12,7 @@ from candleflow.operators.documents import apply_updates, latest_updates
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.trades import clean_trades, clean_trades_around, valid_trades
 from candleflow.schemas import CANDLE, CANDLE_KEY, DOCUMENT, LONG, STRING, record
+from candleflow.sinks.json_lines import BatchFeed
 from candleflow.sinks.keyed_table import KeyedTable, candle_store
 from candleflow.sinks.segments import Snapshots
 from candleflow.workspace import cached, materialize
@@ -69,14 +70,14 @@ def apply_batches(batches: DataFrame, store: KeyedTable) -> None:
     store.merge(_latest(incoming), lambda stored, new: _latest(stored.unionByName(new)))
 
 
-def deliver_batches(batches: DataFrame, store: KeyedTable, feed: KeyedTable) -> DataFrame:
+def deliver_batches(batches: DataFrame, store: KeyedTable, feed: BatchFeed) -> DataFrame:
     """Write batches to a :func:`batched_store` and then to a feed, and account for each.
 
     Both writes can be repeated, so a rerun completes a delivery that failed between the two.
     """
     with cached(batches.distinct()) as once:
         apply_batches(once, store)
-        feed.upsert(once)
+        feed.add(once)
 
     received = batches.groupBy("batch_id").agg(
         F.count("*").alias("rows"),

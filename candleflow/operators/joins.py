@@ -1,4 +1,6 @@
-"""Joining a large table to a lookup table without sending a hot key to one task."""
+"""Combining two tables by key without sending a hot key to one task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +34,16 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the incoming one if there is one, else the stored one. Nulls match.
+
+    Unlike an anti-join with a union, this reads ``incoming`` once. Spark recomputes a sorted
+    micro-batch for its second appearance in a plan, even when it is cached.
+    """
+    both = stored.withColumn("_new", F.lit(False)).unionByName(
+        incoming.select(*stored.columns, F.lit(True).alias("_new"))
+    )
+    latest = [F.max_by(name, "_new").alias(name) for name in stored.columns if name not in key]
+    return both.groupBy(*key).agg(*latest).select(*stored.columns)

@@ -7,7 +7,7 @@ from candleflow.jobs.ingest import cursor_table
 from candleflow.operators.candles import build_candles, with_price_change
 from candleflow.operators.documents import describe_documents
 from candleflow.operators.trades import clean_trades
-from candleflow.sinks.json_lines import LiveTail, batch_feed
+from candleflow.sinks.json_lines import BatchFeed, LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sources.tables import read_table
 from candleflow.workspace import new_folder
@@ -63,7 +63,7 @@ def fan_out_candle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.deliver_batches(
         read_table(spark, data_dir, "candle_batches"),
         jobs.batched_store(spark, f"{folder}/store"),
-        batch_feed(spark, f"{folder}/feed"),
+        BatchFeed(spark, f"{folder}/feed"),
     )
 
 

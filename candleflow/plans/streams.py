@@ -51,18 +51,19 @@ def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame
     sinks = CandleSinks(store, LiveTail(spark, f"{folder}/tail"))
     replay.deliver(1)
     with running(start_candles(replay.stream(), sinks, run)) as query:
-        wait_until(query, lambda: query.lastProgress is not None)
+        wait_until(query, lambda: query.status["isDataAvailable"] or bool(query.lastProgress))
         replay.deliver()
         query.processAllAvailable()
     return store.read()
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the log to the candle stream in instalments, and return one row per micro-batch."""
+    """Stream the log's first day and then the rest, and return one row per micro-batch."""
     folder = new_folder(spark, "progress")
     replay, progress = _replay(spark, data_dir, folder), ProgressLog(spark, f"{folder}/progress")
     sinks = CandleSinks(candle_store(spark, f"{folder}/store"))
-    for _ in replay.deliveries(at_most=2):
+    for days in (1, None):
+        replay.deliver(days)
         query = start_candles(replay.stream(), sinks, Run(f"{folder}/checkpoint"))
         query.awaitTermination()
         progress.record(query)

@@ -71,6 +71,7 @@ CANDLE_KEY = ("symbol", "window_start")
 
 EXPORTED_CANDLE = record(CANDLE, price_change_pct=DOUBLE)
 CANDLE_BATCH = record(record(batch_id=LONG), CANDLE)
+CANDLE_BATCH_KEY = ("batch_id", *CANDLE_KEY)
 DOCUMENT = record(doc_id=STRING, doc_json=STRING)
 
 MARKET = record(symbol=STRING, base_asset=STRING, quote_asset=STRING, tick_size=DOUBLE)

@@ -10,8 +10,9 @@ from candleflow.defaults import TAIL_CANDLES
 from candleflow.functions.json_values import json_text
 from candleflow.functions.numbers import floor_to
 from candleflow.functions.times import utc_text
+from candleflow.operators.joins import replace_by_key
 from candleflow.operators.reports import newest, newest_of_history
-from candleflow.schemas import CANDLE, CANDLE_BATCH, CANDLE_KEY
+from candleflow.schemas import CANDLE, CANDLE_BATCH, CANDLE_BATCH_KEY, CANDLE_KEY
 from candleflow.session import empty_frame
 from candleflow.sinks.exports import TEXT_TIMES
 from candleflow.sinks.keyed_table import KeyedTable
@@ -41,10 +42,8 @@ class LiveTail:
 
     def add(self, candles: DataFrame) -> None:
         """Add ``candles`` and drop the oldest. A window that is added again appears once."""
-        incoming = newest(candles.select(*CANDLE.names), self.size)
-        kept = self.read()
-        same = [kept[name].eqNullSafe(incoming[name]) for name in CANDLE_KEY]
-        self._write(newest(kept.join(incoming, same, "anti").unionByName(incoming), self.size))
+        merged = replace_by_key(self.read(), newest(candles, self.size), CANDLE_KEY)
+        self._write(newest(merged, self.size))
 
     def _write(self, tail: DataFrame) -> None:
         # As a partition, the old tail stays readable until the new one is complete.
@@ -59,10 +58,25 @@ class LiveTail:
         )
 
 
-def batch_feed(spark: SparkSession, path: str) -> KeyedTable:
-    """Every delivered candle as a JSON line. Delivering a batch again replaces its lines."""
-    first_batch = floor_to(F.col("batch_id"), _FEED_FOLDER_BATCHES)
-    options = {**TEXT_TIMES, "ignoreNullFields": "false"}
-    return KeyedTable(
-        spark, path, CANDLE_BATCH, ("batch_id",), "from_batch", first_batch, "json", options
-    )
+class BatchFeed:
+    """Every delivered candle as a JSON line, with its ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        first_batch = floor_to(F.col("batch_id"), _FEED_FOLDER_BATCHES)
+        options = {**TEXT_TIMES, "ignoreNullFields": "false"}
+        self._table = KeyedTable(
+            spark, path, CANDLE_BATCH, CANDLE_BATCH_KEY, "from_batch", first_batch, "json", options
+        )
+
+    def read(self) -> DataFrame:
+        """All lines, with their times cut to whole seconds."""
+        return self._table.read()
+
+    def add(self, batches: DataFrame) -> None:
+        """Add whole batches. A batch that is added again replaces its earlier lines."""
+        self._table.merge(
+            batches,
+            lambda stored, incoming: stored.join(
+                incoming.select("batch_id").distinct(), "batch_id", "anti"
+            ).unionByName(incoming),
+        )

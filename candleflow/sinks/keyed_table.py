@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from candleflow import files
 from candleflow.functions.times import utc_text
+from candleflow.operators.joins import replace_by_key
 from candleflow.schemas import CANDLE, CANDLE_KEY
 from candleflow.session import empty_frame
 from candleflow.workspace import cached
@@ -43,14 +44,8 @@ class KeyedTable:
         return self._load([f"{self.path}/{self.partition_name}={value}" for (value,) in touched])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, dropping the stored rows with the same keys. Null keys match."""
-
-        def replace(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            keys = incoming.select(*[F.col(name).alias(f"_new_{name}") for name in self.key])
-            same = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.key]
-            return stored.join(keys, same, "anti").unionByName(incoming)
-
-        self.merge(rows, replace)
+        """Insert ``rows``, whose keys are distinct, in place of stored rows with the same keys."""
+        self.merge(rows, lambda stored, incoming: replace_by_key(stored, incoming, self.key))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``.

@@ -14,7 +14,7 @@ from candleflow.operators.quality import Rule, candle_rules
 from candleflow.operators.series import Series
 from candleflow.schemas import (
     CANDLE_BATCH,
-    CANDLE_KEY,
+    CANDLE_BATCH_KEY,
     DOUBLE,
     LOG_POSITION,
     LONG,
@@ -141,7 +141,7 @@ def start_quality_monitor(
         batches.sparkSession,
         f"{run.checkpoint}/seen",
         CANDLE_BATCH,
-        ("batch_id", *CANDLE_KEY),
+        CANDLE_BATCH_KEY,
         "window_hour",
         utc_hour("window_start"),
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from candleflow.session import build_session
+from tests.awkward_tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -32,3 +33,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dirs(data_root, tmp_path_factory) -> dict[str, Path]:
+    folders = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
+    for name, folder in folders.items():
+        write_tables(folder, empty=name == "empty")
+    return {"captured": data_root / "sf0.01", **folders}
+
+
+@pytest.fixture(params=["captured", "awkward", "empty"])
+def data_dir(request, data_dirs) -> Path:
+    """Each of the three data folders in turn."""
+    return data_dirs[request.param]
