@@ -4,6 +4,7 @@ Except for :func:`fill_gaps`, these take the output of ``usable_candles``.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def trailing_ticker(
         raise ValueError(f"{span_seconds} seconds is not a multiple of {step_seconds} seconds")
     current = F.col("current")
     # Each step also appears one span later. At equal times that copy has just left the span.
-    moved = F.when(current, F.col("window_start")).otherwise(add_seconds("window_start", span_seconds))
+    moved = add_seconds("window_start", F.when(current, 0).otherwise(span_seconds))
     steps = (
         resample(candles, step_seconds)
         .withColumn("current", F.explode(F.lit([True, False])))
@@ -106,9 +107,10 @@ def trailing_ticker(
     head = period.orderBy("place", current).rowsBetween(*SO_FAR)
     tail = period.orderBy(F.desc("place"), current.desc()).rowsBetween(*BEFORE)
 
-    def parts(aggregate, name: str) -> tuple[Column, Column]:
-        value = F.col(name)
-        return aggregate(F.when(~current, value)).over(tail), aggregate(F.when(current, value)).over(head)
+    def parts(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
+        last_period = aggregate(F.when(~current, F.col(name))).over(tail)
+        this_period = aggregate(F.when(current, F.col(name))).over(head)
+        return last_period, this_period
 
     def total(name: str) -> Column:
         earlier, later = parts(F.sum, name)

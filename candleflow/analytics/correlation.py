@@ -16,6 +16,7 @@ from candleflow.functions.numbers import floor_to
 from candleflow.functions.times import DAY, MINUTE
 from candleflow.operators.candles import resample
 from candleflow.operators.graph import connected_components
+from candleflow.schemas import DOUBLE, LONG, STRING, record
 from candleflow.workspace import materialize
 
 # The helpers below travel with the task, so executors need not have this package installed.
@@ -45,14 +46,14 @@ def minute_correlations(
         F.pmod(F.hash("symbol"), F.lit(tiles)).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     )
+    pair_moments = record(
+        symbol_a=STRING, symbol_b=STRING, minutes=LONG, **dict.fromkeys(_MOMENTS, DOUBLE)
+    )
     moments = placed.groupBy(
         floor_to(F.col("time"), slab_seconds),
         F.least("tile", "partner"),
         F.greatest("tile", "partner"),
-    ).applyInArrow(
-        _tile_moments,
-        "symbol_a string, symbol_b string, minutes long, " + ", ".join(f"{m} double" for m in _MOMENTS),
-    )
+    ).applyInArrow(_tile_moments, pair_moments)
     return _combine_slabs(moments).where(F.col("common_minutes") >= least_minutes)
 
 
@@ -70,10 +71,12 @@ def correlated_groups(
         .distinct()
         .join(connected_components(links).toDF("symbol", "root"), "symbol", "left")
         .join(ends.groupBy("symbol").count(), "symbol", "left")
-        .selectExpr("symbol", "coalesce(root, symbol) AS group_symbol", "coalesce(count, 0) AS links")
+        .withColumn("group_symbol", F.coalesce("root", "symbol"))
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "links")
+    return members.join(sizes, "group_symbol").selectExpr(
+        "symbol", "group_symbol", "group_size", "coalesce(count, 0) AS links"
+    )
 
 
 def _combine_slabs(moments: DataFrame) -> DataFrame:

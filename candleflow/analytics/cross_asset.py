@@ -33,7 +33,10 @@ def home_markets(markets: DataFrame, home_asset: str = HOME_ASSET) -> DataFrame:
 
 
 def home_turnover(
-    candles: DataFrame, markets: DataFrame, home_asset: str = HOME_ASSET, stale_seconds: int = MINUTE
+    candles: DataFrame,
+    markets: DataFrame,
+    home_asset: str = HOME_ASSET,
+    stale_seconds: int = MINUTE,
 ) -> DataFrame:
     """Daily turnover per symbol in the home asset, each candle at the latest fresh rate.
 

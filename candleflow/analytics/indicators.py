@@ -6,7 +6,7 @@ They count candles and not time, so gaps and day changes neither reset nor age t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.operators.series import BEFORE, BLOCK, Series
+from candleflow.operators.series import BEFORE, Series
 from candleflow.schemas import CANDLE_KEY
 
 
@@ -87,9 +87,8 @@ def _in_sequence(candles: DataFrame) -> DataFrame:
             "carried_close": F.lag("close").over(blocks),
         },
     )
-    return carried.withColumns(
-        {
-            "position": F.col("offset") + F.row_number().over(series.in_block) - 1,
-            "previous_close": F.coalesce(F.lag("last_price").over(series.in_block), "carried_close"),
-        }
-    ).drop(BLOCK, "offset", "carried_close")
+    position = F.col("offset") + F.row_number().over(series.in_block) - 1
+    previous_close = F.coalesce(F.lag("last_price").over(series.in_block), "carried_close")
+    return carried.select(
+        *candles.columns, position.alias("position"), previous_close.alias("previous_close")
+    )

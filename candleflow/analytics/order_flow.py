@@ -51,7 +51,8 @@ def volume_by_price(clean: DataFrame, markets: DataFrame, band_ticks: int = 10)
         .groupBy(*day, F.expr(f"tick div {band_ticks:d}").alias("price_band"))
         .agg(F.count("*").alias("trade_count"), F.sum("qty").alias("volume"))
     )
-    sums = Series.by_counter(bands, day, "price_band").running_sum(F.col("volume"), "up_to", "total")
+    upwards = Series.by_counter(bands, day, "price_band")
+    sums = upwards.running_sum(F.col("volume"), "up_to", "total")
     return sums.select(*bands.columns, (F.col("up_to") / F.col("total")).alias("cumulative_share"))
 
 

@@ -22,7 +22,8 @@ def value_quantiles(
         .groupBy("symbol")
         .agg(F.count("*").alias("trade_rows"), estimates.alias("estimates"))
         .select("*", F.posexplode("estimates").alias("index", "quote_qty"))
-        .select("symbol", F.lit(list(percents))[F.col("index")].alias("pct"), "trade_rows", "quote_qty")
+        .withColumn("pct", F.lit(list(percents))[F.col("index")])
+        .select("symbol", "pct", "trade_rows", "quote_qty")
     )
 
 

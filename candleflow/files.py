@@ -1,11 +1,14 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+# Beside an output, the folder in which its earlier versions are kept.
+REPLACED = "_replaced"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -30,6 +33,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
-    file_system, location = _locate(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, new = _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(_locate(spark, source)[1], new):
         raise OSError(f"cannot move {source} to {target}")
+
+
+@contextmanager
+def staged(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a new hidden path to write to, which becomes ``target`` if the block succeeds.
+
+    Readers never see a half-written output, and a failed write leaves the older one in force.
+    Nothing is deleted: the older output moves to ``_replaced``, from where it can be restored.
+    """
+    parent, _, name = target.rpartition("/")
+    attempt = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{parent}/_writing-{attempt}"
+    yield staging
+    if exists(spark, target):
+        make_folder(spark, f"{parent}/{REPLACED}")
+        move(spark, target, f"{parent}/{REPLACED}/{attempt}")
+    move(spark, staging, target)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,59 +7,37 @@ holes, so that a field has its declared JSON type or is null.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from candleflow.functions.numbers import is_finite
 from candleflow.functions.times import iso_text
 from candleflow.schemas import DOUBLE, STRING, TIMESTAMP
 
 _STRICT = {"allowSingleQuotes": "false"}
 
 
-def json_type(value: Column) -> Column:
-    """The type of a variant: null, boolean, integer, number, text, array or object."""
+def computed_once(*columns: Column) -> Column:
+    """The named ``columns`` as a generator of exactly one row.
 
-    def name(kind: Column) -> Column:
-        return (
-            F.when(kind == "STRING", "text")
-            .when(kind == "BIGINT", "integer")
-            .when(kind == "BOOLEAN", "boolean")
-            .when(kind.startswith("ARRAY"), "array")
-            .when(kind.startswith("OBJECT"), "object")
-            .when(kind != "VOID", "number")
-            .otherwise("null")
-        )
-
-    return _once(F.schema_of_variant(value), name)
-
-
-def json_members(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map to variants; null for other text."""
-    return _parse(text, "map<string, variant>")
-
-
-def json_record(text: Column, schema: StructType) -> Column:
-    """A generator of one row: ``is_object``, then each field of ``schema`` or null.
-
-    Filters cannot be pushed through a generator, so the text is parsed once however many
-    conditions test its fields.
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    would repeat a costly parse for every condition. It cannot push one below a generator.
     """
+    return F.inline_outer(F.array(F.struct(*columns)))
 
-    def checked(raw: Column, field: StructField) -> Column:
-        value = _typed(raw, field)
-        if field.dataType != DOUBLE:
-            return value
-        # Only the rare NaN or infinity is parsed again, to see whether it stood in quotes.
-        again = F.from_json(text, f"`{field.name}` variant", _STRICT)[field.name]
-        return F.when(value.isNull() | is_finite(value) | ~_is_text(again), value)
 
-    def fields(raw: Column) -> Column:
-        values = [checked(raw, field).alias(field.name) for field in schema]
-        return F.struct(raw.isNotNull().alias("is_object"), *values)
+def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add ``is_object`` and the fields of ``schema``, read from the JSON object in ``text``.
 
-    return F.inline_outer(F.transform(F.array(_parse(text, _wire_type(schema))), fields))
+    A field is null if it is absent or has another JSON type. No text raises an error.
+    """
+    envelope = _parse_enveloped(_hide_misquoted(text, schema), schema.simpleString())
+    return (
+        rows.select("*", computed_once(envelope.alias("_envelope")))
+        .withColumn("_object", _content(F.col("_envelope")))
+        .selectExpr("*", "_object IS NOT NULL AS is_object", "_object.*")
+        .drop("_envelope", "_object")
+    )
 
 
 def json_records(text: Column, schema: StructType) -> Column:
@@ -67,30 +45,34 @@ def json_records(text: Column, schema: StructType) -> Column:
 
     An element that is not an object is null and leaves its neighbours intact.
     """
-    wire = _wire_type(schema)
+    text, element = _hide_misquoted(text, schema), schema.simpleString()
+
+    def read(value: Column, source: Column) -> Column:
+        return F.when(F.schema_of_variant(value) != "STRING", _parse(source, element))
+
     # One stray element fails the direct parse; only then is each element read on its own.
-    one_by_one = F.zip_with(
-        _parse(text, "array<variant>"),
-        _parse(text, "array<string>"),
-        lambda value, source: F.when(~_is_text(value), _parse(source, wire)),
-    )
+    one_by_one = F.zip_with(_parse(text, "array<variant>"), _parse(text, "array<string>"), read)
+    return F.coalesce(_parse(text, f"array<{element}>"), one_by_one)
 
-    def fields(raw: Column) -> Column:
-        values = [_typed(raw, field).alias(field.name) for field in schema]
-        return F.when(raw.isNotNull(), F.struct(*values))
 
-    return F.transform(F.coalesce(_parse(text, f"array<{wire}>"), one_by_one), fields)
+def json_members(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map to variants; null for other text."""
+    return _parse(text, "map<string, variant>")
 
 
 def json_filled(text: Column, names: Sequence[str]) -> Column:
     """Those of ``names`` that a JSON object holds with any value but null, in the given order."""
     wire = ", ".join(f"`{name}`: string" for name in names)
-    return _once(
-        _parse(text, f"struct<{wire}>"),
-        lambda raw: F.filter(
-            F.array(*[F.when(raw[name].isNotNull(), name) for name in names]), F.isnotnull
-        ),
-    )
+    filled = F.to_json(_parse(text, f"struct<{wire}>"), {"ignoreNullFields": "true"})
+    return F.json_object_keys(F.coalesce(filled, F.lit("{}")))
+
+
+def variant_type(name: str) -> Column:
+    """The JSON type of a variant: null, boolean, integer, number, text, array or object."""
+    kinds = """map('VOID', 'null', 'BOOLEAN', 'boolean', 'BIGINT', 'integer',
+        'STRING', 'text', 'ARRAY', 'array', 'OBJECT', 'object')"""
+    kind = f"substring_index(schema_of_variant({name}), '<', 1)"
+    return F.expr(f"coalesce({kinds}[{kind}], 'number')")
 
 
 def json_text(schema: StructType, format_time: Callable[[str], Column] = iso_text) -> Column:
@@ -100,46 +82,41 @@ def json_text(schema: StructType, format_time: Callable[[str], Column] = iso_tex
         for field in schema
     ]
     text = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    numbers = "|".join(field.name for field in schema if field.dataType == DOUBLE)
-    return F.regexp_replace(text, f'("(?:{numbers})":)"(NaN|-?Infinity)"', "$1$2")
+    numbers = [field.name for field in schema if field.dataType == DOUBLE]
+    if not numbers:
+        return text
+    unusual = F.expr(" OR ".join(f"abs(`{name}`) >= double('inf')" for name in numbers))
+    quoted = f'("(?:{"|".join(numbers)})":)"(NaN|-?Infinity)"'
+    return F.when(unusual, F.regexp_replace(text, quoted, "$1$2")).otherwise(text)
 
 
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _parse_enveloped(text: Column, data_type: str) -> Column:
+    """Parse ``text`` inside a larger object, which makes the parser read on past its end."""
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    return F.from_json(enveloped, f"items array<{data_type}>, complete boolean", _STRICT)
 
 
-def _parse(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``; null unless it is exactly one complete JSON value.
+def _content(envelope: Column) -> Column:
+    """The value in a parsed envelope; null unless the text was exactly one complete value."""
+    items = envelope["items"]
+    return F.when(envelope["complete"] & (F.size(items) == 1), F.get(items, 0))
 
-    The text is set inside a larger object, which makes the parser read on past its end.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}')),
-        f"items array<{data_type}>, complete boolean",
-        _STRICT,
-    )
-    return _once(
-        envelope,
-        lambda parsed: F.when(
-            parsed["complete"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0)
-        ),
-    )
-
-
-def _wire_type(schema: StructType) -> str:
-    """``schema`` with its text fields as variants, which remember their JSON type."""
-    fields = [
-        f"`{field.name}`: {'variant' if field.dataType == STRING else field.dataType.simpleString()}"
-        for field in schema
-    ]
-    return f"struct<{', '.join(fields)}>"
 
+def _parse(text: Column, data_type: str) -> Column:
+    """Both steps in one expression. The lambda lets the content be read without a second parse."""
+    return F.get(F.transform(F.array(_parse_enveloped(text, data_type)), _content), 0)
 
-def _typed(raw: Column, field: StructField) -> Column:
-    value = raw[field.name]
-    return F.when(_is_text(value), value.cast("string")) if field.dataType == STRING else value
 
+def _hide_misquoted(text: Column, schema: StructType) -> Column:
+    """Rename the text fields that lack quotes and the numbers that have them, so they are absent.
 
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    These are the only wrong types that the parser would accept. The new name differs by a leading
+    underscore, which cannot change whether the text is valid JSON.
+    """
+    wrong_start = {STRING: '[^"]', DOUBLE: '"'}
+    cases = [
+        rf'(?:{names})"\s*+:\s*+{start}'
+        for kind, start in wrong_start.items()
+        if (names := "|".join(field.name for field in schema if field.dataType == kind))
+    ]
+    return F.regexp_replace(text, f'"(?={"|".join(cases)})', '"_') if cases else text

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def parse_decimal(text: Column) -> Column:
     """Digits with an optional fraction as a double; null for signs, exponents or anything else."""
-    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    return F.regexp_extract(text, r"\A[0-9]+(?:\.[0-9]+)?\z", 0).try_cast("double")
 
 
 def parse_symbol_list(text: Column) -> Column:

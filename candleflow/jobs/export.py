@@ -13,6 +13,7 @@ from candleflow.operators.quality import Rule, candle_rules, gate
 from candleflow.schemas import EXPORTED_CANDLE
 from candleflow.session import empty_frame
 from candleflow.sinks.exports import read_by_symbol, write_by_symbol, write_csv
+from candleflow.sinks.whole_table import replace_and_read, replace_table
 from candleflow.workspace import cached
 
 
@@ -67,15 +68,16 @@ def export_candles(
         if not verdict.documents or (block_on_failure and verdict.exit_status):
             nothing = empty_frame(spark, EXPORTED_CANDLE)
             return Export(verdict, False, nothing, **_reports(nothing))
-        misfits(checked).write.parquet(f"{folder}/misfits.parquet", mode="overwrite")
-        write_by_symbol(with_price_change(fitting_candles(checked)), folder)
-        write_csv(with_price_change(fitting_candles(checked)), folder)
+        replace_table(misfits(checked), f"{folder}/misfits.parquet")
+        candles = with_price_change(fitting_candles(checked))
+        write_by_symbol(candles, folder)
+        write_csv(candles, folder)
 
     view = reports.expose_view(read_by_symbol(spark, folder))
-    saved = {}
-    for name, report in _reports(view).items():
-        report.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
-        saved[name] = spark.read.schema(report.schema).parquet(f"{folder}/{name}.parquet")
+    saved = {
+        name: replace_and_read(report, f"{folder}/{name}.parquet")
+        for name, report in _reports(view).items()
+    }
     return Export(verdict, True, view, **saved)
 
 

@@ -27,6 +27,7 @@ from candleflow.schemas import CURSOR, INT, LONG, STRING, TRADE, record
 from candleflow.sinks.keyed_table import KeyedTable
 from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
+from candleflow.sinks.whole_table import replace_table
 from candleflow.workspace import cached
 
 _REJECT = record(record(page_id=LONG, element_index=INT, reason=STRING), TRADE, payload=STRING)
@@ -122,9 +123,7 @@ def poll_once(
 def extract_watchlists(trades: DataFrame, watchlists: DataFrame, folder: str) -> DataFrame:
     """Write each list's trades under ``folder/trades``, and report what every entry matched."""
     entries = list_entries(watchlists)
-    selected = join_lookup(trades, entries, "symbol")
-    writer = selected.write.option("partitionOverwriteMode", "static").partitionBy("list_name")
-    writer.parquet(f"{folder}/trades", mode="overwrite")
+    replace_table(join_lookup(trades, entries, "symbol"), f"{folder}/trades", "list_name")
     return list_coverage(entries, trades)
 
 

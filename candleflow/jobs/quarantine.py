@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.operators.documents import check_documents
+from candleflow.operators.documents import check_documents, misfits
 from candleflow.operators.messages import screen_messages
 from candleflow.operators.quality import Rule, candle_rules, with_failed_rules
 from candleflow.schemas import LOG_POSITION, TRADE
+from candleflow.sinks.whole_table import replace_and_read
 
 
 class SchemaMisfit(ValueError):
@@ -68,13 +69,11 @@ def split_documents(documents: DataFrame, folder: str, strict: bool = False) ->
 
 def require_fit(checked: DataFrame) -> None:
     """Raise :class:`SchemaMisfit`, with an example, if any checked document does not fit."""
-    example = checked.where("NOT fits").select("doc_id", "missing_fields", "mistyped_fields").first()
+    example = misfits(checked).drop("doc_json").first()
     if example:
         raise SchemaMisfit("document {!r}: missing [{}], mistyped [{}]".format(*example))
 
 
 def _write(judged: DataFrame, table: str) -> Split:
     """Write both sides in a single pass over the input, as two partitions of ``table``."""
-    writer = judged.write.option("partitionOverwriteMode", "static").partitionBy("verdict")
-    writer.parquet(table, mode="overwrite")
-    return Split.of(judged.sparkSession.read.schema(judged.schema).parquet(table))
+    return Split.of(replace_and_read(judged, table, "verdict"))

@@ -11,10 +11,11 @@ from candleflow.operators.cursors import advance_cursors, after_cursor
 from candleflow.operators.documents import apply_updates, latest_updates
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.trades import clean_trades, clean_trades_around, valid_trades
-from candleflow.schemas import CANDLE, CANDLE_KEY, DOCUMENT, LONG, STRING, record
+from candleflow.schemas import CANDLE, CANDLE_KEY, DOCUMENT, LONG, record
 from candleflow.sinks.json_lines import BatchFeed
 from candleflow.sinks.keyed_table import KeyedTable, candle_store
 from candleflow.sinks.segments import Snapshots
+from candleflow.sinks.whole_table import replace_and_read, replace_table
 from candleflow.workspace import cached, materialize
 
 _BATCHED_CANDLE = record(CANDLE, first_batch_id=LONG, last_batch_id=LONG)
@@ -97,14 +98,14 @@ def deliver_batches(batches: DataFrame, store: KeyedTable, feed: BatchFeed) -> D
 
 
 def merge_documents(documents: DataFrame, batches: DataFrame, folder: str) -> DataFrame:
-    """Write ``documents`` with the batches applied to the new table ``folder/documents``.
+    """Write ``documents`` with the batches applied as ``folder/documents``, and return that table.
 
-    Candles without a symbol have no document id; they go to ``folder/quarantine``.
+    ``documents`` may be the table that an earlier call returned. Candles without a symbol have no
+    document id; they go to ``folder/quarantine``.
     """
-    table = f"{folder}/documents"
-    apply_updates(documents.select(*DOCUMENT.names), latest_updates(batches)).write.parquet(table)
-    batches.where(F.col("symbol").isNull()).write.parquet(f"{folder}/quarantine")
-    return documents.sparkSession.read.schema(record(DOCUMENT, action=STRING)).parquet(table)
+    replace_table(batches.where(F.col("symbol").isNull()), f"{folder}/quarantine")
+    merged = apply_updates(documents.select(*DOCUMENT.names), latest_updates(batches))
+    return replace_and_read(merged, f"{folder}/documents")
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from candleflow.operators.candles import resample
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.series import exactly_earlier, with_recent
 from candleflow.schemas import CANDLE_KEY
+from candleflow.sinks.whole_table import replace_and_read
 from candleflow.workspace import materialize
 
 _RECENT_SECONDS = 15 * MINUTE
@@ -52,8 +53,7 @@ def forecast_activity(candles: DataFrame, folder: str) -> DataFrame:
     held_out = on_last_day(candles)
     examples = materialize(activity_examples(candles), "activity-examples")
     levels = examples.where(~held_out).groupBy("symbol").agg(F.avg("actual").alias("usual"))
-    levels.write.parquet(f"{folder}/levels", mode="overwrite")
-    saved_levels = candles.sparkSession.read.schema(levels.schema).parquet(f"{folder}/levels")
+    saved_levels = replace_and_read(levels, f"{folder}/levels")
 
     usual = F.coalesce("usual", "previous")
     features = {

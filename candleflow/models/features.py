@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleflow import files
 from candleflow.functions.times import DAY
 
 
@@ -35,7 +36,8 @@ def fit_linear(
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = Pipeline(stages=[assembler, estimator]).fit(training)
-    model.write().overwrite().save(f"{folder}/regression")
+    with files.staged(training.sparkSession, f"{folder}/regression") as staging:
+        model.save(staging)
     fitted = model.stages[-1]
     weights = zip(features, fitted.coefficients.toArray().tolist())
     terms = (F.col(name).cast("double") * weight for name, weight in weights)

@@ -22,7 +22,10 @@ _PASSED_ON = ["symbol", "day", "steps", "mean_square"]
 
 
 def fit_garch(
-    candles: DataFrame, grid: int = 20, least_returns: int = 10, window_seconds: int = WINDOW_SECONDS
+    candles: DataFrame,
+    grid: int = 20,
+    least_returns: int = 10,
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Per symbol, the best ``alpha`` and ``beta`` among the multiples of ``1 / grid``.
 

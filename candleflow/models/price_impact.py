@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from candleflow.analytics.candle_series import with_log_returns
 from candleflow.defaults import WINDOW_SECONDS
 from candleflow.operators.candles import build_candles
-from candleflow.schemas import CANDLE_KEY
 
 # Below this variance of the imbalance, a slope would be rounding noise.
 _LEAST_VARIANCE = 1e-12
@@ -26,7 +25,7 @@ def fit_impact(
 
     imbalance = ((taken(False) - taken(True)) / F.sum("qty")).alias("imbalance")
     candles = build_candles(clean, window_seconds, extra=[imbalance])
-    returns = with_log_returns(candles.select(*CANDLE_KEY, "last_price", "imbalance"), window_seconds)
+    returns = with_log_returns(candles, window_seconds)
     x, y = F.col("imbalance"), F.col("log_return") * 10_000
     moments = returns.where(y.isNotNull()).groupBy("symbol").agg(
         F.count("*").alias("examples"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candleflow.functions.times import MINUTE
 from candleflow.models.features import activity, swing
 from candleflow.operators.candles import resample
+from candleflow.sinks.whole_table import replace_table
 from candleflow.workspace import materialize
 
 _FEATURES = ("activity", "swing")
@@ -53,7 +54,7 @@ def cluster_regimes(candles: DataFrame, folder: str, regimes: int = 4, seed: int
         saved[name] = centres[:, axis] * scale[axis]
         saved[f"{name}_scale"] = np.full(len(centres), scale[axis])
     table = minutes.sparkSession.createDataFrame(pa.table(saved)).coalesce(1)
-    table.write.parquet(f"{folder}/centres", mode="overwrite")
+    replace_table(table, f"{folder}/centres")
     return minutes.withColumn("regime", F.lit(numbers.tolist())[_nearest(centres, scale)["index"]])
 
 
@@ -105,7 +106,10 @@ def _best_start(
             centres = moved
         return centres
 
-    return min((descend() for _ in range(_STARTS)), key=lambda c: weights @ distances(c).min(axis=0))
+    def cost(centres: np.ndarray) -> float:
+        return weights @ distances(centres).min(axis=0)
+
+    return min((descend() for _ in range(_STARTS)), key=cost)
 
 
 def _refine(
@@ -120,7 +124,8 @@ def _refine(
         labels, means, _ = _group_means(minutes, [own["index"]], scale)
         fit = centres[labels[:, 0]], means
         if len(means) < count:
-            distance, *farthest = minutes.agg(F.max(F.struct(own["distance"], *_FEATURES))).first()[0]
+            outlier = F.max(F.struct(own["distance"], *_FEATURES))
+            distance, *farthest = minutes.agg(outlier).first()[0]
             if distance > np.finfo(float).eps:
                 centres = np.vstack([fit[0], farthest / scale])
                 continue

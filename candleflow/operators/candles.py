@@ -57,12 +57,12 @@ def merged_totals() -> list[Column]:
     ]
 
 
-def merged_measures(opening: str = "window_start", closing: str = "window_start") -> list[Column]:
-    """The aggregates that make one candle of several, ordered by the two named columns."""
+def merged_measures() -> list[Column]:
+    """The aggregates that make one candle of several consecutive ones."""
     return [
         *merged_totals(),
-        F.min_by("first_price", opening).alias("first_price"),
-        F.max_by("last_price", closing).alias("last_price"),
+        F.min_by("first_price", "window_start").alias("first_price"),
+        F.max_by("last_price", "window_start").alias("last_price"),
     ]
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions.json_values import (
+    computed_once,
     json_filled,
     json_members,
-    json_record,
     json_text,
-    json_type,
+    variant_type,
+    with_json_fields,
 )
 from candleflow.functions.times import parse_iso, utc_text
 from candleflow.schemas import CANDLE, DOUBLE, LONG, STRING, TIMESTAMP, record
@@ -33,10 +34,9 @@ def check_documents(documents: DataFrame) -> DataFrame:
     keeps its ``doc_json`` and lists its ``missing_fields`` (absent or null) and its
     ``mistyped_fields``. Extra fields are ignored, and values are not judged.
     """
-    typed = documents.select("*", json_record(F.col("doc_json"), _STORED_CANDLE)).withColumns(
-        {name: parse_iso(F.col(name)) for name in ("window_start", "window_end")}
-    )
-    return _with_verdict(typed, F.col("doc_json"))
+    text = F.col("doc_json")
+    times = {name: parse_iso(F.col(name)) for name in ("window_start", "window_end")}
+    return _with_verdict(with_json_fields(documents, text, _STORED_CANDLE).withColumns(times), text)
 
 
 def check_candles(candles: DataFrame) -> DataFrame:
@@ -55,6 +55,22 @@ def misfits(checked: DataFrame) -> DataFrame:
     return checked.where("NOT fits").select("doc_id", *faults, "doc_json")
 
 
+def misfiled_documents(documents: DataFrame) -> DataFrame:
+    """The fitting documents that are not stored under the id of their symbol and window.
+
+    No upsert ever reaches such a document. Where the ``proper_id`` is taken as well, the window is
+    ``duplicated`` and appears more than once in an export.
+    """
+    taken = documents.select(F.col("doc_id").alias("proper_id"), F.lit(True).alias("taken"))
+    return (
+        check_documents(documents)
+        .withColumn("proper_id", document_id())
+        .where("fits AND doc_id != proper_id")
+        .join(taken, "proper_id", "left")
+        .select("doc_id", "proper_id", F.col("taken").isNotNull().alias("duplicated"))
+    )
+
+
 def profile_fields(documents: DataFrame) -> DataFrame:
     """Count the documents by top-level field name and JSON type, to reveal schema drift."""
     members = F.col("members")
@@ -65,11 +81,11 @@ def profile_fields(documents: DataFrame) -> DataFrame:
         lambda member, index: F.array_position(names, member["key"]) == F.size(members) - index,
     )
     no_repeats = F.size(F.array_distinct(members["key"])) == F.size(members)
-    parsed = F.explode_outer(F.array(F.map_entries(json_members(F.col("doc_json")))))
+    parsed = F.map_entries(json_members(F.col("doc_json"))).alias("members")
     return (
-        documents.select("doc_id", parsed.alias("members"))
+        documents.select("doc_id", computed_once(parsed))
         .select("doc_id", F.inline(F.when(no_repeats, members).otherwise(last_of_each)))
-        .select("doc_id", F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
+        .select("doc_id", F.col("key").alias("field"), variant_type("value").alias("json_type"))
         .groupBy("field", "json_type")
         .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc_id"))
         .withColumn("in_schema", F.col("field").isin(CANDLE.names))
@@ -110,7 +126,8 @@ def apply_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
     # Only updated documents that have fields of their own are handed to Python.
     mixed = F.col("mixed")
     merged = overlay(F.when(mixed, stored), F.when(mixed, update))
-    return joined.withColumn("mixed", update.isNotNull() & (F.size(_extra_names()) > 0)).select(
+    has_own_fields = update.isNotNull() & (F.size(_extra_names()) > 0)
+    return joined.withColumn("mixed", has_own_fields).select(
         "doc_id",
         action.otherwise("updated").alias("action"),
         F.coalesce(merged, update, stored).alias("doc_json"),
@@ -119,31 +136,37 @@ def apply_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``trade_count``, its ``vwap`` and the names of its ``extra_fields``."""
-    measures = json_record(F.col("doc_json"), record(trade_count=LONG, vwap=DOUBLE))
-    extra_fields = F.concat_ws(",", F.sort_array(_extra_names())).alias("extra_fields")
-    return documents.select("*", extra_fields, measures).drop("is_object")
+    measures = record(trade_count=LONG, vwap=DOUBLE)
+    names = F.when(F.col("is_object"), F.sort_array(_extra_names()))
+    described = with_json_fields(documents, F.col("doc_json"), measures)
+    return described.withColumn("extra_fields", F.concat_ws(",", names)).drop("is_object")
 
 
 def _extra_names() -> Column:
-    return F.array_except(F.map_keys(json_members(F.col("doc_json"))), F.lit(CANDLE.names))
+    """The top-level names of a document that are not candle fields."""
+    # Listing the names alone is the faster way, but it gives null for a document that holds NaN.
+    text = F.col("doc_json")
+    names = F.coalesce(F.json_object_keys(text), F.map_keys(json_members(text)))
+    return F.array_except(names, F.lit(CANDLE.names))
 
 
 def _with_verdict(typed: DataFrame, text: Column) -> DataFrame:
     """Judge rows whose unreadable fields are null. Only misfits have their ``text`` looked at."""
-    unread = {name: F.col(name).isNull() for name in CANDLE.names}
-    unread["symbol"] |= F.col("symbol") == ""
-    at_fault = F.array_compact(F.array(*[F.when(test, name) for name, test in unread.items()]))
+    unread = {name: f"{name} IS NULL" for name in CANDLE.names}
+    unread["symbol"] += " OR symbol = ''"
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in unread.items())
+    at_fault = F.expr(f"array_except(array({names}), array(NULL))")
     misfit = ~F.col("fits")
     return (
-        typed.withColumn("fits", ~F.greatest(*unread.values()))
+        typed.withColumn("fits", ~F.expr(" OR ".join(unread.values())))
         .withColumns({"doc_json": F.when(misfit, text), "at_fault": F.when(misfit, at_fault)})
         .withColumn("filled", F.when(misfit, json_filled(F.col("doc_json"), CANDLE.names)))
-        .select(
+        .selectExpr(
             "doc_id",
             *CANDLE.names,
             "fits",
-            F.array_join(F.array_except("at_fault", "filled"), ",").alias("missing_fields"),
-            F.array_join(F.array_intersect("at_fault", "filled"), ",").alias("mistyped_fields"),
+            "array_join(array_except(at_fault, filled), ',') AS missing_fields",
+            "array_join(array_intersect(at_fault, filled), ',') AS mistyped_fields",
             "doc_json",
         )
     )

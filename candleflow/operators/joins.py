@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-SALTS = 32
-
+from candleflow.sizing import MIB, estimated_bytes
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size for ``rows``: file sizes for a table, and huge where it is unknown."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+BROADCAST_BYTES = 16 * MIB
+SALTS = 32
 
 
 def join_lookup(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candleflow.functions.json_values import json_record, json_text
+from candleflow.functions.json_values import json_text, with_json_fields
 from candleflow.functions.numbers import all_positive
 from candleflow.operators.quality import first_failure
 from candleflow.operators.trades import with_event_time
@@ -25,7 +25,7 @@ def decode_messages(messages: DataFrame, schema: StructType = TRADE) -> DataFram
     JSON object in UTF-8.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    return messages.select("*", json_record(text, schema))
+    return with_json_fields(messages, text, schema)
 
 
 def identified_trades(messages: DataFrame) -> DataFrame:

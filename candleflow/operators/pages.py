@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.defaults import PAGE_TRADES
-from candleflow.functions.json_values import json_records
+from candleflow.functions.json_values import computed_once, json_records
 from candleflow.functions.text import parse_decimal
 from candleflow.functions.times import is_plausible_millis
 from candleflow.operators.quality import first_failure
@@ -23,9 +23,8 @@ def normalize_pages(pages: DataFrame) -> DataFrame:
 
     A field that is absent or unreadable is null and leaves the rest of its trade intact.
     """
-    regular = _parse(pages).where(F.forall("elements", F.isnotnull))
-    elements = regular.select("*", F.posexplode("elements").alias("element_index", "element"))
-    return elements.select(*ELEMENT_KEY, *_trade_columns())
+    regular = _parse(pages).where((F.size("elements") > 0) & F.forall("elements", F.isnotnull))
+    return _flatten(regular).select(*ELEMENT_KEY, *TRADE.names)
 
 
 def screen_pages(pages: DataFrame) -> DataFrame:
@@ -35,17 +34,9 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     """
     parsed = _parse(pages).withColumn("page_fault", _page_fault())
     failed = F.col("page_fault").isNotNull()
-    elements = parsed.where(failed | (F.size("elements") > 0)).select(
-        "page_id",
-        "symbol",
-        "ingest_time",
-        "page_fault",
-        F.when(failed, F.col("payload")).alias("payload"),
-        "elements",
+    kept = parsed.where(failed | (F.size("elements") > 0)).withColumn(
+        "payload", F.when(failed, F.col("payload"))
     )
-    trades = elements.select(
-        "*", F.posexplode_outer("elements").alias("element_index", "element")
-    ).select(*ELEMENT_KEY, *_trade_columns(), "payload", "page_fault")
     element_fault = first_failure(
         trade_id=F.col("trade_id").isNotNull(),
         price=F.col("price") > 0,
@@ -53,7 +44,8 @@ def screen_pages(pages: DataFrame) -> DataFrame:
         trade_time=is_plausible_millis(F.col("trade_time")),
         is_buyer_maker=F.col("is_buyer_maker").isNotNull(),
     )
-    return trades.withColumn("reason", F.coalesce("page_fault", element_fault)).drop("page_fault")
+    reason = F.coalesce("page_fault", element_fault).alias("reason")
+    return _flatten(kept).select(*ELEMENT_KEY, *TRADE.names, "payload", reason)
 
 
 def usable_elements(screened: DataFrame) -> DataFrame:
@@ -87,9 +79,9 @@ def poll_outcomes(pages: DataFrame, page_trades: int = PAGE_TRADES) -> DataFrame
 
 
 def _parse(pages: DataFrame) -> DataFrame:
-    """Add ``elements``. They come from a generator, so no later filter repeats the parse."""
-    elements = json_records(F.when(F.col("http_status") == HTTP_OK, F.col("payload")), RAW_TRADE)
-    return pages.withColumn("elements", F.explode_outer(F.array(elements)))
+    """Add the ``elements`` of each successful answer that is a complete JSON array."""
+    answer = F.when(F.col("http_status") == HTTP_OK, F.col("payload"))
+    return pages.select("*", computed_once(json_records(answer, RAW_TRADE).alias("elements")))
 
 
 def _page_fault() -> Column:
@@ -102,16 +94,14 @@ def _page_fault() -> Column:
     )
 
 
-def _trade_columns() -> list[Column]:
-    element = F.col("element")
-    price, qty = parse_decimal(element["p"]), parse_decimal(element["q"])
-    return [
-        F.col("symbol"),
-        element["a"].alias("trade_id"),
-        price.alias("price"),
-        qty.alias("qty"),
-        (price * qty).alias("quote_qty"),
-        element["T"].alias("trade_time"),
-        element["m"].alias("is_buyer_maker"),
-        F.col("ingest_time"),
-    ]
+def _flatten(parsed: DataFrame) -> DataFrame:
+    """One row per element, with the fields of a trade. A page without elements gives nulls."""
+    fields = computed_once(
+        F.col("element.a").alias("trade_id"),
+        parse_decimal(F.col("element.p")).alias("price"),
+        parse_decimal(F.col("element.q")).alias("qty"),
+        F.col("element.T").alias("trade_time"),
+        F.col("element.m").alias("is_buyer_maker"),
+    )
+    elements = parsed.select("*", F.posexplode_outer("elements").alias("element_index", "element"))
+    return elements.select("*", fields).withColumn("quote_qty", F.col("price") * F.col("qty"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candleflow.functions.numbers import floor_to
 from candleflow.functions.times import DAY, MICROS
-from candleflow.session import parallelism
+from candleflow.sizing import parallelism
 
 BLOCK = "_block"
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -68,7 +68,8 @@ class Series:
     @property
     def blocked(self) -> DataFrame:
         """The rows with their block number."""
-        return self.rows.withColumn(BLOCK, self.block)
+        # A nullable join key would earn each side its own filter, and with it its own shuffle.
+        return self.rows.withColumn(BLOCK, F.coalesce(self.block, F.lit(0)))
 
     @property
     def in_block(self) -> WindowSpec:
@@ -225,5 +226,5 @@ def with_recent(
 
 
 def exactly_earlier(value: Column | str, window: WindowSpec, seconds: int) -> Column:
-    """Within :func:`with_recent`, ``value`` in the row exactly ``seconds`` back, if there is one."""
+    """Within :func:`with_recent`, ``value`` in the row exactly ``seconds`` back, or null."""
     return F.first(value).over(window.rangeBetween(-seconds * MICROS, -seconds * MICROS))

@@ -21,8 +21,10 @@ def listed_symbols(watchlists: DataFrame, list_name: str) -> list[str]:
     return (row and row[0]) or []
 
 
-def split_symbols(spark: SparkSession, symbol_list: str) -> list[str]:
-    """The cleaned symbols of a list given as text, such as a command-line option."""
+def split_symbols(spark: SparkSession, symbol_list: str | None) -> list[str] | None:
+    """The cleaned symbols of a list given as text, such as a command-line option, if one is."""
+    if symbol_list is None:
+        return None
     return spark.range(1).select(parse_symbol_list(F.lit(symbol_list))).first()[0]
 
 

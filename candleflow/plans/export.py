@@ -7,7 +7,7 @@ from candleflow.jobs.export import export_candles
 from candleflow.jobs.quarantine import split_candles, split_documents
 from candleflow.operators import reports
 from candleflow.operators.candles import with_price_change
-from candleflow.operators.documents import check_documents, profile_fields
+from candleflow.operators.documents import check_documents, misfiled_documents, profile_fields
 from candleflow.operators.quality import candle_rules, count_violations, gate
 from candleflow.operators.watchlists import listed_symbols
 from candleflow.schemas import CANDLE, CANDLE_KEY
@@ -43,6 +43,11 @@ def profile_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_table(spark, data_dir, "candle_docs"))
 
 
+def audit_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that upserts cannot reach, because their id is not that of their window."""
+    return misfiled_documents(read_table(spark, data_dir, "candle_docs"))
+
+
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the history's violations of each of the seven candle constraints."""
     return count_violations(read_table(spark, data_dir, "candle_history"), candle_rules())

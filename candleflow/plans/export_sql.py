@@ -81,6 +81,15 @@ SELECT member.key AS field,
 FROM bodies, json_each(body) AS member WHERE json_type(body) = 'OBJECT' GROUP BY 1, 2
 """
 
+AUDIT_DOCUMENT_IDS = f"""
+WITH {_TYPED_DOCUMENTS},
+named AS (
+    SELECT doc_id, symbol || '|' || strftime(window_start, '%Y-%m-%dT%H:%M:%S') AS proper_id
+    FROM typed WHERE fits)
+SELECT *, proper_id IN (SELECT doc_id FROM candle_docs) AS duplicated
+FROM named WHERE doc_id <> proper_id
+"""
+
 CONSTRAINT_REPORT = " UNION ALL ".join(
     f"""SELECT '{label}' AS rule, count(*) FILTER (NOT ({rule})) AS violations, count(*) AS total
     FROM candle_history"""

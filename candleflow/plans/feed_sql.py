@@ -106,3 +106,30 @@ near AS (
 SELECT symbol, trade_id, price, prices[6] AS median_price, price / prices[6] AS price_ratio
 FROM near WHERE len(prices) = 11 AND (price_ratio > 1.01 OR price_ratio < 0.99)
 """
+
+POLL_REQUEST_LOAD = """
+SELECT epoch_ms(ingest_time // 60000 * 60000) AS minute_start, count(*) AS requests,
+    count(*) FILTER (http_status = 200) AS answered,
+    count(*) FILTER (http_status IN (429, 418)) AS rate_limited,
+    CASE WHEN requests > 1200 THEN 'exceeded' WHEN requests >= 1000 THEN 'tight' ELSE 'ok' END
+        AS budget
+FROM trade_pages GROUP BY 1
+"""
+
+POLL_STALLS = f"""
+SELECT symbol, page_id,
+    max(ingest_time) OVER (PARTITION BY symbol ORDER BY page_id {_EARLIER}) AS last_answer,
+    ingest_time, ingest_time - last_answer AS stall_ms
+FROM trade_pages WHERE http_status = 200 QUALIFY stall_ms > 10000
+"""
+
+LOG_READER_LAG = """
+WITH placed AS (
+    SELECT *, epoch_us(log_time) // 1000 AS published,
+        coalesce(log_offset >= next_offset, true) AS waits
+    FROM trade_messages LEFT JOIN saved_offsets USING (log_partition))
+SELECT log_partition, next_offset, max(log_offset) + 1 AS end_offset,
+    count(*) FILTER (waits) AS unread,
+    coalesce(max(published) - min(published) FILTER (waits), 0) AS lag_ms
+FROM placed GROUP BY 1, 2
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candleflow.jobs import ingest
 from candleflow.jobs.quarantine import split_messages
-from candleflow.operators.cursors import cycle_totals
+from candleflow.operators.cursors import cycle_totals, seed_cursors
 from candleflow.operators.messages import identified_trades
 from candleflow.operators.pages import normalize_pages, poll_outcomes
 from candleflow.operators.trades import describe_copies
@@ -70,6 +70,14 @@ def select_watchlist_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seed_symbol_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save cursors that start every new symbol at its latest archived trade, and return them."""
+    cursors = _cursors(spark, data_dir, new_folder(spark, "seed"))
+    positions, version = cursors.latest()
+    cursors.save(seed_cursors(positions, read_table(spark, data_dir, "trades")), version + 1)
+    return cursors.read()
+
+
 def load_trades_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived trades that are new since each symbol's cursor."""
     folder = new_folder(spark, "load")

@@ -63,6 +63,11 @@ SELECT list_name, symbol, count(trade_id) AS trade_rows, min(trade_id) AS first_
 FROM entries LEFT JOIN trades USING (symbol) GROUP BY 1, 2
 """
 
+SEED_SYMBOL_CURSORS = """
+FROM ingest_cursors UNION ALL
+SELECT symbol, max(trade_id) FROM trades ANTI JOIN ingest_cursors USING (symbol) GROUP BY symbol
+"""
+
 LOAD_TRADES_AFTER_CURSOR = f"""
 SELECT {TRADE_COLUMNS} FROM trades JOIN ingest_cursors USING (symbol) WHERE trade_id > last_trade_id
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY ingest_time) = 1

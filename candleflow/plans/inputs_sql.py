@@ -66,7 +66,8 @@ VALID_TRADES = f"""valid AS (
     WHERE {positive("price", "qty", "quote_qty")} AND {PLAUSIBLE_TIME})"""
 
 CLEAN_TRADES = f"""{VALID_TRADES}, clean AS (
-    FROM valid QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY ingest_time) = 1)"""
+    FROM valid
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY ingest_time) = 1)"""
 
 _UTC_BOUNDS = """REPLACE (make_timestamp(epoch_us(window_start)) AS window_start,
     make_timestamp(epoch_us(window_end)) AS window_end)"""

@@ -4,7 +4,8 @@ from candleflow.plans.inputs_sql import HISTORY, USABLE_CANDLES, period
 
 _ALONG = "PARTITION BY symbol ORDER BY window_start"
 
-_NUMBERED = f"{USABLE_CANDLES}, numbered AS (SELECT *, row_number() OVER ({_ALONG}) AS n FROM usable)"
+_NUMBERED = f"""{USABLE_CANDLES},
+numbered AS (SELECT *, row_number() OVER ({_ALONG}) AS n FROM usable)"""
 
 _PAIRS = f"""{USABLE_CANDLES},
 closes AS (
@@ -25,7 +26,8 @@ pairs AS (
 ROLL_UP_CANDLES = f"""
 WITH {USABLE_CANDLES},
 spread AS (SELECT *, unnest([60, 300, 3600, 86400]) AS resolution_seconds FROM usable),
-placed AS (SELECT *, {period("epoch_us(window_start)", "resolution_seconds")} AS opening FROM spread)
+placed AS (
+    SELECT *, {period("epoch_us(window_start)", "resolution_seconds")} AS opening FROM spread)
 SELECT resolution_seconds, symbol, opening AS window_start,
     opening + to_seconds(resolution_seconds) AS window_end,
     sum(trade_count)::BIGINT AS trade_count, sum(volume) AS volume,
@@ -40,7 +42,8 @@ WITH {HISTORY},
 gaps AS (
     SELECT *, lead(window_start) OVER ({_ALONG}) AS next_start FROM history
     QUALIFY next_start <= window_start + INTERVAL 300 SECOND)
-SELECT symbol, window_start, false AS filled, trade_count, volume, first_price, high, low, last_price
+SELECT symbol, window_start, false AS filled, trade_count, volume,
+    first_price, high, low, last_price
 FROM history
 UNION ALL
 SELECT symbol, unnest(range(window_start + INTERVAL 5 SECOND, next_start, INTERVAL 5 SECOND)),

@@ -27,7 +27,8 @@ WHERE new_trades > 0
 
 UPSERT_CANDLE_BATCHES = f"""
 WITH {HISTORY}, {BATCHES}
-SELECT {CANDLE_COLUMNS}, batch_id AS last_batch_id FROM (FROM batches UNION ALL BY NAME FROM history)
+SELECT {CANDLE_COLUMNS}, batch_id AS last_batch_id
+FROM (FROM batches UNION ALL BY NAME FROM history)
 QUALIFY row_number() OVER (PARTITION BY symbol, window_start ORDER BY batch_id DESC NULLS LAST) = 1
 """
 

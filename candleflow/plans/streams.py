@@ -1,38 +1,50 @@
 """Queries that run a streaming job over a captured table and return what it wrote."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.defaults import TRIGGER_SECONDS
-from candleflow.operators.trades import valid_trades
+from candleflow.operators.trades import TRADE_KEY, valid_trades
 from candleflow.schemas import LOG_POSITION, MESSAGE, READER_POSITION
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
+from candleflow.sizing import state_fits_heap
 from candleflow.sources.replay import Replay
-from candleflow.sources.tables import read_table, stream_table
+from candleflow.sources.tables import read_table, scan_table, stream_table
 from candleflow.streaming import log_consumers, monitors, windows
 from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
 from candleflow.streaming.pages import TRACED_TRADE, start_page_ingest
 from candleflow.streaming.progress import ProgressLog
-from candleflow.streaming.runner import Run, running, wait_until
+from candleflow.streaming.runner import Run, rows_read, running, wait_until
 from candleflow.workspace import new_folder
 
+_LOG = "trade_messages"
+
 
 def stream_candles_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log into final candles, for a store and a live tail, and return the store."""
-    folder, run = _new_run(spark, "candles")
+    folder, run = _new_run(spark, data_dir, _LOG, "candles")
     store = candle_store(spark, f"{folder}/store")
     sinks = CandleSinks(store, LiveTail(spark, f"{folder}/tail"))
-    start_candles(stream_table(spark, data_dir, "trade_messages"), sinks, run).awaitTermination()
+    start_candles(stream_table(spark, data_dir, _LOG), sinks, run).awaitTermination()
+    return store.read()
+
+
+def stream_provisional_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the log into candles that are stored while still open, and return the store."""
+    folder, run = _new_run(spark, data_dir, _LOG, "provisional")
+    store, messages = candle_store(spark, f"{folder}/store"), stream_table(spark, data_dir, _LOG)
+    start_candles(messages, CandleSinks(store), run, provisional=True).awaitTermination()
     return store.read()
 
 
 def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log's first day, stop, resume with the rest, and return the stored candles."""
-    folder, run = _new_run(spark, "restart")
+    folder, run = _new_run(spark, data_dir, _LOG, "restart")
     store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
     for days in (1, None):
         replay.deliver(days)
@@ -41,30 +53,34 @@ def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the named candle stream on its trigger while the log arrives, then stop it.
+    """Run the named candle stream on its trigger while the log arrives, and return the store.
 
-    Returns the stored candles.
+    The stream is told to stop once it has read everything. Instead of waiting for further
+    triggers, a last run then writes the windows that have become final.
     """
-    folder = new_folder(spark, "live-candles")
-    run = Run(f"{folder}/checkpoint", TRIGGER_SECONDS, name=folder.rpartition("/")[2])
+    folder, run = _new_run(spark, data_dir, _LOG, "live-candles")
+    live = replace(run, trigger_seconds=TRIGGER_SECONDS, name=folder.rpartition("/")[2])
     store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
     sinks = CandleSinks(store, LiveTail(spark, f"{folder}/tail"))
+    logged = scan_table(spark, data_dir, _LOG).count()
+
     replay.deliver(1)
-    with running(start_candles(replay.stream(), sinks, run)) as query:
+    with running(start_candles(replay.stream(), sinks, live)) as query:
         wait_until(query, lambda: query.status["isDataAvailable"] or bool(query.lastProgress))
         replay.deliver()
-        query.processAllAvailable()
+        wait_until(query, lambda: rows_read(query) >= logged)
+    start_candles(replay.stream(), sinks, run).awaitTermination()
     return store.read()
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log's first day and then the rest, and return one row per micro-batch."""
-    folder = new_folder(spark, "progress")
+    folder, run = _new_run(spark, data_dir, _LOG, "progress")
     replay, progress = _replay(spark, data_dir, folder), ProgressLog(spark, f"{folder}/progress")
     sinks = CandleSinks(candle_store(spark, f"{folder}/store"))
     for days in (1, None):
         replay.deliver(days)
-        query = start_candles(replay.stream(), sinks, Run(f"{folder}/checkpoint"))
+        query = start_candles(replay.stream(), sinks, run)
         query.awaitTermination()
         progress.record(query)
     return progress.read()
@@ -72,9 +88,9 @@ def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final candles from the log, in which a trade delivered several times counts once."""
-    folder, run = _new_run(spark, "distinct-candles")
+    folder, run = _new_run(spark, data_dir, _LOG, "distinct-candles")
     store = candle_store(spark, f"{folder}/store")
-    messages = stream_table(spark, data_dir, "trade_messages")
+    messages = stream_table(spark, data_dir, _LOG)
     for query in start_distinct_candles(messages, CandleSinks(store), run):
         query.awaitTermination()
     return store.read()
@@ -82,19 +98,19 @@ def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resume_after_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the log from the saved positions, and report what was consumed and what was gone."""
-    folder, run = _new_run(spark, "resume")
+    folder = new_folder(spark, "resume")
     saved = read_table(spark, data_dir, "saved_offsets")
     return log_consumers.consume_log(
-        stream_table(spark, data_dir, "trade_messages"),
+        stream_table(spark, data_dir, _LOG),
         SegmentedTable(spark, f"{folder}/messages", MESSAGE),
         Snapshots(spark, f"{folder}/positions", READER_POSITION, saved),
-        run.checkpoint,
+        f"{folder}/checkpoint",
     )
 
 
 def stream_archive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log by day with a stop halfway, and total the archive per day and symbol."""
-    folder, run = _new_run(spark, "archive")
+    folder, run = _new_run(spark, data_dir, _LOG, "archive")
     replay = _replay(spark, data_dir, folder)
     for _ in replay.deliveries(at_most=2):
         log_consumers.start_archive(replay.stream(), f"{folder}/archive", run).awaitTermination()
@@ -104,24 +120,24 @@ def stream_archive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log a day per run, and return the trades that came after their window closed."""
-    folder, run = _new_run(spark, "late")
+    folder, run = _new_run(spark, data_dir, _LOG, "late")
     table = SegmentedTable(spark, f"{folder}/late", log_consumers.LATE_TRADE)
     replay = _replay(spark, data_dir, folder)
     for _ in replay.deliveries():
         log_consumers.start_late_trades(replay.stream(), table, run).awaitTermination()
-    return table.read().select(*LOG_POSITION.names, "symbol", "trade_id", "window_start", "watermark")
+    return table.read().select(*LOG_POSITION.names, *TRADE_KEY, "window_start", "watermark")
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pages' trades behind cursors that start live, and return the log decoded."""
-    folder, run = _new_run(spark, "page-ingest")
+    folder, run = _new_run(spark, data_dir, "trade_pages", "page-ingest")
     log = TradeLog(spark, f"{folder}/log", schema=TRACED_TRADE)
     start_page_ingest(stream_table(spark, data_dir, "trade_pages"), log, run).awaitTermination()
     return log.read().select(*TRACED_TRADE.names)
 
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final one-minute candles, rolled up from the five-second candles of the trade stream."""
+    """Final one-minute candles of the trade stream, with figures on their five-second candles."""
     return _stream_trades(spark, data_dir, windows.longer_candles)
 
 
@@ -137,7 +153,7 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross pairs priced in the home asset, window by window, from the trade stream."""
-    folder, run = _new_run(spark, "cross-rates")
+    folder, run = _new_run(spark, data_dir, "trades", "cross-rates")
     table = SegmentedTable(spark, f"{folder}/rates", windows.CROSS_RATE)
     trades = valid_trades(stream_table(spark, data_dir, "trades"))
     markets = read_table(spark, data_dir, "markets")
@@ -148,8 +164,10 @@ def stream_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the log to the live ticker in instalments, and return the final ticker table."""
     folder = new_folder(spark, "ticker")
-    table, replay = monitors.ticker_table(spark, f"{folder}/ticker"), _replay(spark, data_dir, folder)
-    run = Run(f"{folder}/checkpoint", trigger_seconds=0)
+    table = monitors.ticker_table(spark, f"{folder}/ticker")
+    replay = _replay(spark, data_dir, folder)
+    # The state is one row per symbol, however long the log is.
+    run = Run(f"{folder}/checkpoint", trigger_seconds=0, state_on_heap=True)
     with running(monitors.start_ticker(replay.stream(), table, run)) as query:
         for _ in replay.deliveries(at_most=3):
             query.processAllAvailable()
@@ -158,35 +176,36 @@ def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every move of over one percent from one trade in the log to the next."""
-    folder, run = _new_run(spark, "alerts")
+    folder, run = _new_run(spark, data_dir, _LOG, "alerts")
     table = SegmentedTable(spark, f"{folder}/alerts", monitors.PRICE_JUMP)
-    messages = stream_table(spark, data_dir, "trade_messages")
-    monitors.start_jump_alerts(messages, table, run).awaitTermination()
+    monitors.start_jump_alerts(stream_table(spark, data_dir, _LOG), table, run).awaitTermination()
     return table.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the emitted batches as a stream, and return the hourly counts for each rule."""
-    folder, run = _new_run(spark, "quality")
+    folder, run = _new_run(spark, data_dir, "candle_batches", "quality")
     table = monitors.rule_count_table(spark, f"{folder}/counts")
     batches = stream_table(spark, data_dir, "candle_batches")
     monitors.start_quality_monitor(batches, table, run).awaitTermination()
     return table.read()
 
 
-def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
+def _new_run(spark: SparkSession, data_dir: str, source: str, purpose: str) -> tuple[str, Run]:
+    """A new folder, and the settings for working off the whole ``source`` table there."""
     folder = new_folder(spark, purpose)
-    return folder, Run(f"{folder}/checkpoint")
+    fits = state_fits_heap(scan_table(spark, data_dir, source))
+    return folder, Run(f"{folder}/checkpoint", state_on_heap=fits)
 
 
 def _replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
-    return Replay.by_log_day(read_table(spark, data_dir, "trade_messages"), f"{folder}/replay")
+    return Replay.by_log_day(scan_table(spark, data_dir, _LOG), f"{folder}/replay")
 
 
 def _stream_trades(
     spark: SparkSession, data_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    folder, run = _new_run(spark, "windows")
+    folder, run = _new_run(spark, data_dir, "trades", "windows")
     stream = view(valid_trades(stream_table(spark, data_dir, "trades")))
     run.to_parquet(stream, f"{folder}/table").awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{folder}/table")

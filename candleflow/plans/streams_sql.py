@@ -15,11 +15,13 @@ from candleflow.plans.inputs_sql import (
 _LOG_ORDER = "log_partition, log_offset"
 _CLOSED = "epoch_ms(window_end) <= (SELECT max(trade_time) - 10000 FROM valid)"
 
-STREAM_CANDLES_TO_STORE = f"""
+STREAM_PROVISIONAL_CANDLES = f"""
 WITH {DECODED_MESSAGES}, valid AS (FROM decoded WHERE trade_id IS NOT NULL AND {PLAUSIBLE_TIME})
-FROM ({candles_of("valid", _LOG_ORDER)}) WHERE {_CLOSED}
+FROM ({candles_of("valid", _LOG_ORDER)})
 """
 
+STREAM_CANDLES_TO_STORE = f"{STREAM_PROVISIONAL_CANDLES} WHERE {_CLOSED}"
+
 STREAM_CANDLES_RESTART = f"""
 WITH {VALID_MESSAGES},
 runs AS (SELECT *, log_day = (SELECT min(log_day) FROM decoded) AS is_first FROM valid),

@@ -34,7 +34,8 @@ VOLUME_BARS = f"""
 WITH {CLEAN_TRADES},
 sized AS (SELECT *, (qty::VARCHAR::DECIMAL(28, 8) * 100000000)::HUGEINT AS units FROM clean),
 placed AS (
-    SELECT *, sum(units) OVER (PARTITION BY symbol, trade_date ORDER BY trade_id) - units AS earlier,
+    SELECT *,
+        sum(units) OVER (PARTITION BY symbol, trade_date ORDER BY trade_id) - units AS earlier,
         sum(units) OVER (PARTITION BY symbol, trade_date) AS total
     FROM sized)
 SELECT symbol, trade_date, if(total = 0, 0, least(50 * earlier // total, 49))::INT AS bar,

@@ -25,12 +25,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The shuffle width that the user chose, or else the number of cores."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame of ``schema`` that the optimizer knows to have no rows."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

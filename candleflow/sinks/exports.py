@@ -1,7 +1,7 @@
 """Parquet and CSV exports of candles.
 
-Each export has a fixed name inside the folder it is given. A new export replaces the older one
-of that name and leaves the rest of the folder alone.
+Each export has a fixed name inside the folder it is given. Once a new export is complete, it
+takes the place of the older one of that name. The rest of the folder is left alone.
 """
 
 from collections.abc import Collection
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from candleflow import files
 from candleflow.schemas import EXPORTED_CANDLE
 from candleflow.session import empty_frame
+from candleflow.sinks.whole_table import replace_table
+from candleflow.sizing import gather_for_writing
 
 PARQUET_NAME = "candles.parquet"
 CSV_NAME = "candles.csv"
@@ -28,10 +30,9 @@ _CSV_FILE_ROWS = 2_000_000
 def write_by_symbol(candles: DataFrame, folder: str) -> None:
     """Export candles as Parquet with one directory per symbol.
 
-    Rebalancing gives a quiet symbol a single file and splits a busy one over several tasks.
+    A quiet symbol gets a single file, and a busy one is split over several tasks.
     """
-    writer = candles.hint("rebalance", "symbol").write.option("partitionOverwriteMode", "static")
-    writer.partitionBy("symbol").parquet(f"{folder}/{PARQUET_NAME}", mode="overwrite")
+    replace_table(gather_for_writing(candles, "symbol"), f"{folder}/{PARQUET_NAME}", "symbol")
 
 
 def read_by_symbol(
@@ -57,12 +58,13 @@ def read_by_symbol(
 
 def write_csv(candles: DataFrame, folder: str) -> None:
     """Export candles as CSV with a header. Null is an empty field; times lose their fraction."""
-    candles.write.options(
-        **_CSV,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_CSV_FILE_ROWS,
-    ).csv(f"{folder}/{CSV_NAME}", mode="overwrite")
+    with files.staged(candles.sparkSession, f"{folder}/{CSV_NAME}") as staging:
+        candles.write.options(
+            **_CSV,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            maxRecordsPerFile=_CSV_FILE_ROWS,
+        ).csv(staging)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType = EXPORTED_CANDLE) -> DataFrame:

@@ -62,10 +62,16 @@ class BatchFeed:
     """Every delivered candle as a JSON line, with its ``batch_id``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        first_batch = floor_to(F.col("batch_id"), _FEED_FOLDER_BATCHES)
-        options = {**TEXT_TIMES, "ignoreNullFields": "false"}
         self._table = KeyedTable(
-            spark, path, CANDLE_BATCH, CANDLE_BATCH_KEY, "from_batch", first_batch, "json", options
+            spark,
+            path,
+            CANDLE_BATCH,
+            CANDLE_BATCH_KEY,
+            partition_name="from_batch",
+            partition=floor_to(F.col("batch_id"), _FEED_FOLDER_BATCHES),
+            file_format="json",
+            options={**TEXT_TIMES, "ignoreNullFields": "false"},
+            rising="batch_id",
         )
 
     def read(self) -> DataFrame:

@@ -1,9 +1,10 @@
 """Upserts into a partitioned table of plain files."""
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,7 @@ from candleflow.functions.times import utc_text
 from candleflow.operators.joins import replace_by_key
 from candleflow.schemas import CANDLE, CANDLE_KEY
 from candleflow.session import empty_frame
+from candleflow.sizing import gather_for_writing
 from candleflow.workspace import cached
 
 
@@ -20,9 +22,13 @@ class KeyedTable:
     """A table whose rows are replaced by ``key``, so that writing a row again changes nothing.
 
     An upsert reads and rewrites only the partitions that its rows fall into. ``partition`` must
-    therefore depend on the key alone; its values are letters, digits and hyphens. Partitions are
-    swapped in only after all tasks have succeeded, so a lost executor leaves the table as it was.
-    There must be one writer at a time.
+    therefore depend on the key alone; its values are letters, digits and hyphens. Files appear
+    only after all tasks have succeeded, so a lost executor leaves the table as it was. There must
+    be one writer at a time.
+
+    ``rising`` names a key column along which rows usually arrive. Rows beyond all stored ones
+    replace nothing and are simply appended, so a live stream does not rewrite the same partition
+    on every trigger. Once appends have left ``most_files`` files, the next upsert compacts them.
     """
 
     spark: SparkSession
@@ -33,6 +39,8 @@ class KeyedTable:
     partition: Column
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    rising: str | None = None
+    most_files: int = 32
 
     def read(self) -> DataFrame:
         """The whole table; empty if nothing has been written yet."""
@@ -50,13 +58,39 @@ class KeyedTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``.
 
-        Where nothing is stored yet, ``rows`` are written as they are.
+        Where ``rows`` cannot meet a stored key, they are added as they are.
         """
         if not files.exists(self.spark, self.path):
-            self._overwrite(rows)
+            self._append(rows)
             return
         with cached(rows):
-            self._overwrite(combine(self.read_around(rows), rows.select(*self.schema.names)))
+            stored = self.read_around(rows)
+            if self._may_append(stored, rows):
+                self._append(rows)
+            else:
+                self._swap_partitions(combine(stored, rows.select(*self.schema.names)))
+
+    def _may_append(self, stored: DataFrame, rows: DataFrame) -> bool:
+        stored_files = len(stored.inputFiles())
+        if stored_files == 0:
+            return True
+        if self.rising is None or stored_files >= self.most_files:
+            return False
+        beyond = F.col(self.rising) > stored.agg(F.max(self.rising)).scalar()
+        return rows.where(~beyond.eqNullSafe(True)).isEmpty()
+
+    def _append(self, rows: DataFrame) -> None:
+        # With its own attempt number, a write never commits what a crashed one left pending.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).save(self.path, mode="append")
+
+    def _swap_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = rows.select(*self.schema.names, self._partition_value())
+        writer = gather_for_writing(placed, self.partition_name).write.format(self.file_format)
+        return writer.options(**self.options).partitionBy(self.partition_name)
 
     def _partition_value(self) -> Column:
         return F.coalesce(self.partition.cast("string"), F.lit("none")).alias(self.partition_name)
@@ -68,17 +102,6 @@ class KeyedTable:
         reader = self.spark.read.format(self.file_format).options(**self.options)
         return reader.schema(self.schema).load(present).select(*self.schema.names)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        # Rebalancing gives each partition few files, yet lets several tasks write a large one.
-        (
-            rows.select(*self.schema.names, self._partition_value())
-            .hint("rebalance", self.partition_name)
-            .write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", **self.options)
-            .partitionBy(self.partition_name)
-            .save(self.path, mode="overwrite")
-        )
-
 
 def utc_hour(time: Column | str) -> Column:
     """A partition value for the UTC hour of a timestamp, like ``2025-02-01T13``."""
@@ -87,4 +110,5 @@ def utc_hour(time: Column | str) -> Column:
 
 def candle_store(spark: SparkSession, path: str, schema: StructType = CANDLE) -> KeyedTable:
     """The record of truth: candles by symbol and window start, in hourly partitions."""
-    return KeyedTable(spark, path, schema, CANDLE_KEY, "window_hour", utc_hour("window_start"))
+    hour = utc_hour("window_start")
+    return KeyedTable(spark, path, schema, CANDLE_KEY, "window_hour", hour, rising="window_start")

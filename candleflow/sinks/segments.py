@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from candleflow import files
 from candleflow.session import empty_frame
+from candleflow.sinks.whole_table import replace_table
 
 NO_SEGMENT = -1
 _PREFIX = "segment-"
@@ -17,8 +18,8 @@ _PREFIX = "segment-"
 class SegmentedTable:
     """An append-only Parquet table with one folder per run or micro-batch.
 
-    A segment counts once Spark has put its success marker there. Writing a complete segment again
-    does nothing, which makes a replayed batch harmless.
+    A segment appears under its name only when it is complete. Writing it again does nothing,
+    which makes a replayed batch harmless.
     """
 
     spark: SparkSession
@@ -26,20 +27,22 @@ class SegmentedTable:
     schema: StructType
 
     def numbers(self, above: int = NO_SEGMENT) -> list[int]:
-        """The numbers of the complete segments greater than ``above``, in ascending order."""
-        return [number for number in self._started() if number > above and self._complete(number)]
+        """The numbers of the segments greater than ``above``, in ascending order."""
+        names = [name for name in files.children(self.spark, self.path) if name.startswith(_PREFIX)]
+        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
+        return [number for number in numbers if number > above]
 
     def last_number(self) -> int:
-        """The number of the latest complete segment, or ``NO_SEGMENT``."""
-        return next(filter(self._complete, reversed(self._started())), NO_SEGMENT)
+        """The number of the latest segment, or ``NO_SEGMENT``."""
+        return max(self.numbers(), default=NO_SEGMENT)
 
     def append(self, rows: DataFrame, number: int) -> None:
-        """Write ``rows`` as segment ``number``, unless that segment is complete already."""
-        if not self._complete(number):
-            rows.select(*self.schema.names).write.parquet(self._folder(number), mode="overwrite")
+        """Write ``rows`` as segment ``number``, unless that segment exists."""
+        if not files.exists(self.spark, self._folder(number)):
+            replace_table(rows.select(*self.schema.names), self._folder(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given segments, or of all complete ones."""
+        """The rows of the given segments, or of all."""
         folders = [self._folder(n) for n in (self.numbers() if numbers is None else numbers)]
         if not folders:
             return empty_frame(self.spark, self.schema)
@@ -50,16 +53,9 @@ class SegmentedTable:
         files.make_folder(self.spark, self.path)
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{_PREFIX}*")
 
-    def _started(self) -> list[int]:
-        names = [name for name in files.children(self.spark, self.path) if name.startswith(_PREFIX)]
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
-
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number:010d}"
 
-    def _complete(self, number: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
-
 
 class Snapshots:
     """A small table of positions, saved whole under a rising version number.

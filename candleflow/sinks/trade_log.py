@@ -1,17 +1,17 @@
 """A keyed trade log in files, with the columns of a Kafka topic."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candleflow.defaults import LOG_PARTITIONS
-from candleflow.operators.joins import join_lookup
 from candleflow.operators.messages import decode_messages, encode_messages
 from candleflow.schemas import MESSAGE, READER_POSITION, TRADE
-from candleflow.session import parallelism
-from candleflow.sinks.segments import NO_SEGMENT, SegmentedTable
+from candleflow.sinks.segments import NO_SEGMENT, SegmentedTable, Snapshots
+from candleflow.sizing import parallelism
 from candleflow.workspace import cached
 
 
@@ -30,7 +30,7 @@ class TradeLog:
         schema: StructType = TRADE,
     ):
         self._messages = SegmentedTable(spark, f"{path}/messages", MESSAGE)
-        self._ends = SegmentedTable(spark, f"{path}/end_offsets", READER_POSITION)
+        self._ends = Snapshots(spark, f"{path}/end_offsets", READER_POSITION)
         self._partitions, self._schema = partitions, schema
 
     def numbers(self, above: int = NO_SEGMENT) -> list[int]:
@@ -55,13 +55,9 @@ class TradeLog:
         if number <= previous:
             return
         with cached(self._sorted(trades)) as ordered:
-            with cached(_slice_shifts(ordered, self._end_offsets(previous))) as shifts:
-                shifts.count()
-                offset = F.col("_row") + F.col("_shifts")[F.col("log_partition")]
-                placed = join_lookup(ordered, shifts, "_slice").withColumns(
-                    {"log_offset": offset, "log_time": F.current_timestamp()}
-                )
-                self._messages.append(encode_messages(placed, self._schema), number)
+            offset = _offsets(ordered, self._end_offsets(previous))
+            placed = ordered.withColumns({"log_offset": offset, "log_time": F.current_timestamp()})
+            self._messages.append(encode_messages(placed, self._schema), number)
 
     def _sorted(self, trades: DataFrame) -> DataFrame:
         """The trades in log order, in equal slices with consecutively numbered rows.
@@ -79,35 +75,34 @@ class TradeLog:
             )
             .repartitionByRange(parallelism(trades.sparkSession), *order)
             .sortWithinPartitions(*order)
-            .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
             .drop("_origin")
         )
 
-    def _end_offsets(self, number: int) -> DataFrame:
+    def _end_offsets(self, number: int) -> dict[int, int]:
         """Each partition's next offset after segment ``number``, noted for later appends."""
         if number == NO_SEGMENT:
-            return self._ends.read([])
-        noted = self._ends.last_number()
-        known = self._ends.read([] if noted == NO_SEGMENT else [noted])
+            return {}
+        known, noted = self._ends.latest()
         since = self._messages.read(self.numbers(noted))
         ends = known.union(since.select("log_partition", F.col("log_offset") + 1))
-        self._ends.append(
-            ends.groupBy("log_partition").agg(F.max("next_offset").alias("next_offset")), number
-        )
-        return self._ends.read([number])
-
-
-def _slice_shifts(ordered: DataFrame, ends: DataFrame) -> DataFrame:
-    """Per slice, a map from log partition to what turns a row number into an offset."""
-    sizes = ordered.groupBy("log_partition", "_slice").agg(
-        F.count("*").alias("size"), F.min("_row").alias("first_row")
-    )
-    along = Window.partitionBy("log_partition").orderBy("_slice")
-    first_offset = F.coalesce("next_offset", F.lit(0)) + F.sum("size").over(along) - F.col("size")
-    entries = F.collect_list(F.struct("log_partition", "shift"))
-    return (
-        sizes.join(ends, "log_partition", "left")
-        .withColumn("shift", first_offset - F.col("first_row"))
-        .groupBy("_slice")
-        .agg(F.map_from_entries(entries).alias("_shifts"))
-    )
+        highest = F.max("next_offset").alias("next_offset")
+        self._ends.save(ends.groupBy("log_partition").agg(highest), number)
+        return dict(self._ends.read().collect())
+
+
+def _offsets(ordered: DataFrame, ends: Mapping[int, int]) -> Column:
+    """The offset of each sorted row, counting on from the ``ends`` of the log partitions.
+
+    A piece is the part of a slice that lies in one log partition. Along the sort neither number
+    ever falls, so their sum names a piece, and there are fewer pieces than slices plus partitions.
+    """
+    piece = (F.col("_slice") + F.col("log_partition")).cast("int")
+    pieces = ordered.groupBy(piece, "log_partition").agg(F.min("_row"), F.count("*")).collect()
+    reached, shifts = Counter(ends), {}
+    for number, partition, first_row, size in sorted(pieces):
+        shifts[number] = reached[partition] - first_row
+        reached[partition] += size
+    table = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return F.col("_row") + F.expr(f"array({table})")[piece]

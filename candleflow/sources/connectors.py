@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.schemas import CANDLE
+from candleflow.sizing import parallelism
 
 
 def stream_kafka_log(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
     """Stream a topic as trade log messages, from its start unless a checkpoint says otherwise.
 
-    Offsets that retention has removed are skipped instead of failing the query for good.
+    Offsets that retention has removed are skipped instead of failing the query for good. Offset
+    ranges are split, so decoding is not limited to one task per partition of the topic.
     """
     options = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": parallelism(spark),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

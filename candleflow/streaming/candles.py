@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,10 +53,10 @@ class CandleSinks:
         logger.info("%d windows written in batch %d", windows, batch_id)
 
 
-def final_candles(
+def windowed_candles(
     trades: DataFrame, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS
 ) -> DataFrame:
-    """The candles of a stream of decoded messages, each emitted once.
+    """The candles of a stream of decoded messages.
 
     A window is final when any symbol has traded ``delay_seconds`` past its end. Trades that come
     after that are dropped; ``start_late_trades`` captures them.
@@ -72,17 +72,19 @@ def start_candles(
     window_seconds: int = WINDOW_SECONDS,
     delay_seconds: int = DELAY_SECONDS,
     strict: bool = False,
+    provisional: bool = False,
 ) -> StreamingQuery:
     """Fold a stream of log messages into candles. Repeated messages count each time.
 
     Any message with a trade id and a plausible time counts, even if other fields are damaged.
     With ``strict``, only wholly valid messages do.
+
+    A candle is written once, when it is final. With ``provisional`` it is written as soon as it
+    has a trade and again whenever it changes, so readers do not wait for the delay to pass.
     """
     trades = valid_messages(messages) if strict else identified_trades(messages)
-    candles = final_candles(trades, window_seconds, delay_seconds).observe(
-        WRITTEN, F.count("*").alias("windows"), F.max(F.unix_millis("window_end")).alias("newest")
-    )
-    return run.for_each_batch(candles, sinks.write)
+    candles = _reported(windowed_candles(trades, window_seconds, delay_seconds), F.lit(True))
+    return run.for_each_batch(candles, sinks.write, "update" if provisional else "append")
 
 
 def start_distinct_candles(
@@ -110,12 +112,19 @@ def start_distinct_candles(
     candles = build_candles(
         watermarked.dropDuplicatesWithinWatermark(list(TRADE_KEY)), window_seconds
     )
+    traded = F.col("symbol").isNotNull()
     folding = run.stage("candles").for_each_batch(
-        candles, lambda batch, number: sinks.write(batch.where("symbol IS NOT NULL"), number)
+        _reported(candles, traded), lambda batch, number: sinks.write(batch.where(traded), number)
     )
     return [choosing, folding]
 
 
+def _reported(candles: DataFrame, written: Column) -> DataFrame:
+    """Put the number of ``written`` candles and the newest one's end into the progress reports."""
+    end = F.when(written, F.unix_millis("window_end"))
+    return candles.observe(WRITTEN, F.count(end).alias("windows"), F.max(end).alias("newest"))
+
+
 def _first_messages(trades: DataFrame) -> DataFrame:
     """The first message of each trade, by log position.
 

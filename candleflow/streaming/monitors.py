@@ -110,7 +110,8 @@ def start_jump_alerts(
 
 def rule_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`start_quality_monitor` maintains, with one row per hour and rule."""
-    return KeyedTable(spark, path, _RULE_COUNT, ("hour_start", "rule"), "day", utc_date("hour_start"))
+    key = ("hour_start", "rule")
+    return KeyedTable(spark, path, _RULE_COUNT, key, "day", utc_date("hour_start"))
 
 
 def hourly_rule_counts(candles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -144,6 +145,7 @@ def start_quality_monitor(
         CANDLE_BATCH_KEY,
         "window_hour",
         utc_hour("window_start"),
+        rising="batch_id",
     )
 
     def write(batch: DataFrame, _: int) -> None:
@@ -156,4 +158,5 @@ def start_quality_monitor(
 
 def _tick_rank() -> Column:
     """Greatest for the highest trade id and, among its copies, for the first in the log."""
-    return F.struct("trade_id", F.bitwise_not("log_offset").alias("earliness"), "log_offset", "price")
+    earliness = F.bitwise_not("log_offset").alias("earliness")
+    return F.struct("trade_id", earliness, "log_offset", "price")

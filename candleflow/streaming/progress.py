@@ -1,6 +1,5 @@
 """What each micro-batch of the candle stream did."""
 
-from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
@@ -31,7 +30,7 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class ProgressLog:
-    """A table with one row per micro-batch of a query from ``start_candles``.
+    """A table with one row per micro-batch of a candle stream.
 
     ``latency_ms`` is the time from the end of the newest written window until it was stored, on
     the clock of the feed: how far the trades had got, plus the batch's duration. It is meaningful
@@ -40,46 +39,55 @@ class ProgressLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = SegmentedTable(spark, path, PROGRESS)
+        self._recorded = self._table.last_number()
         self._feed_millis = 0
 
-    def record(self, query: StreamingQuery) -> None:
-        """Add the batches finished since the last call. Spark remembers only the last hundred."""
-        recorded = self._table.last_number()
-        finished = [report for report in query.recentProgress if "addBatch" in report.durationMs]
-        rows = list(self._describe(report for report in finished if report.batchId > recorded))
+    def record(self, query: StreamingQuery, least_batches: int = 1) -> None:
+        """Add the batches finished since the last call, once there are ``least_batches`` of them.
+
+        Spark remembers only the last hundred, so call this more often than that.
+        """
+        latest = query.lastProgress
+        if not latest or latest.batchId - self._recorded < least_batches:
+            return
+        rows = [
+            self._describe(report)
+            for report in query.recentProgress
+            if report.batchId > self._recorded and "addBatch" in report.durationMs
+        ]
         if rows:
             table = pa.Table.from_pylist(rows, to_arrow_schema(PROGRESS))
             frame = self._table.spark.createDataFrame(table, PROGRESS)
             self._table.append(frame.coalesce(1), rows[-1]["batch_id"])
+            self._recorded = rows[-1]["batch_id"]
 
     def read(self) -> DataFrame:
         """All recorded batches."""
         return self._table.read()
 
-    def _describe(self, reports: Iterable[StreamingQueryProgress]) -> Iterable[dict]:
-        for report in reports:
-            times = {name: datetime.fromisoformat(text) for name, text in report.eventTime.items()}
-            self._feed_millis = max(self._feed_millis, _millis(times.get("max", _EPOCH)))
-            watermark = times.get("watermark", _EPOCH)
-            started = datetime.fromisoformat(report.timestamp)
-            written, state = report.observedMetrics[WRITTEN], report.stateOperators[0]
-
-            def lag(clock: int) -> int | None:
-                return written.newest and clock + report.batchDuration - written.newest
-
-            yield {
-                "batch_id": report.batchId,
-                "started_at": started,
-                "rows_read": report.numInputRows,
-                "windows_written": written.windows,
-                "watermark": watermark if watermark > _EPOCH else None,
-                "state_rows": state.numRowsTotal,
-                "state_bytes": state.memoryUsedBytes,
-                "late_groups_dropped": state.numRowsDroppedByWatermark,
-                "duration_ms": report.batchDuration,
-                "latency_ms": lag(max(self._feed_millis, _millis(watermark))),
-                "wall_clock_lag_ms": lag(_millis(started)),
-            }
+    def _describe(self, report: StreamingQueryProgress) -> dict:
+        times = {name: datetime.fromisoformat(text) for name, text in report.eventTime.items()}
+        self._feed_millis = max([self._feed_millis, *map(_millis, times.values())])
+        watermark = times.get("watermark", _EPOCH)
+        started = datetime.fromisoformat(report.timestamp)
+        written, states = report.observedMetrics[WRITTEN], report.stateOperators
+
+        def lag(clock: int) -> int | None:
+            return written.newest and clock + report.batchDuration - written.newest
+
+        return {
+            "batch_id": report.batchId,
+            "started_at": started,
+            "rows_read": report.numInputRows,
+            "windows_written": written.windows,
+            "watermark": watermark if watermark > _EPOCH else None,
+            "state_rows": sum(state.numRowsTotal for state in states),
+            "state_bytes": sum(state.memoryUsedBytes for state in states),
+            "late_groups_dropped": sum(state.numRowsDroppedByWatermark for state in states),
+            "duration_ms": report.batchDuration,
+            "latency_ms": lag(self._feed_millis),
+            "wall_clock_lag_ms": lag(_millis(started)),
+        }
 
 
 def _millis(time: datetime) -> int:

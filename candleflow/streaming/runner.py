@@ -1,7 +1,7 @@
 """Starting and stopping streaming queries, and state that is kept as a table."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from candleflow.session import empty_frame, parallelism
+from candleflow.session import empty_frame
+from candleflow.sizing import parallelism
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# State lives off the heap and spills to disk, and only its changes are checkpointed.
-_STATE_DEFAULTS = {
+# Each task merges its own rows into sessions, so a busy symbol shrinks before the shuffle.
+_EARLY_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# State that lives off the heap and spills to disk, and of which only changes are checkpointed.
+_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -29,11 +32,15 @@ class Run:
 
     With ``trigger_seconds`` it takes a batch at that interval until it is stopped. Without, it
     works off what is available and ends. Either way it resumes from ``checkpoint``.
+
+    State is kept in RocksDB, which takes any size. ``state_on_heap`` is several times faster where
+    the state is known to fit. A checkpoint keeps the choice with which it was first started.
     """
 
     checkpoint: str
     trigger_seconds: float | None = None
     name: str | None = None
+    state_on_heap: bool = False
 
     def stage(self, name: str) -> "Run":
         """The settings for one of several queries that make up a job."""
@@ -57,16 +64,20 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds:.3f} seconds")
-        with _state_defaults(spark):
+        settings = {
+            "spark.sql.shuffle.partitions": str(parallelism(spark)),
+            **_EARLY_SESSIONS,
+            **({} if self.state_on_heap else _DISK_STATE),
+        }
+        with _defaults(spark, settings):
             return writer.start(
                 outputMode=mode, queryName=self.name, checkpointLocation=self.checkpoint
             )
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the user left open, just while a starting query copies them."""
-    wanted = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, wanted[name])
@@ -93,6 +104,11 @@ def _last_batch(query: StreamingQuery) -> str | None:
     return progress and progress.timestamp
 
 
+def rows_read(query: StreamingQuery) -> int:
+    """The input rows of the finished batches that Spark remembers, which are the last hundred."""
+    return sum(report.numInputRows for report in query.recentProgress)
+
+
 def wait_until(query: StreamingQuery, done: Callable[[], bool], poll_seconds: float = 0.05) -> None:
     """Wait until ``done`` says so or ``query`` ends. A failure of the query is raised here."""
     while query.isActive and not done():

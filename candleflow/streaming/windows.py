@@ -6,19 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.analytics.cross_asset import home_markets
 from candleflow.defaults import DELAY_SECONDS, HOME_ASSET, WINDOW_SECONDS
-from candleflow.functions.times import MINUTE
-from candleflow.operators.candles import (
-    closing_order,
-    flatten_window,
-    merged_measures,
-    merged_totals,
-    opening_order,
-    trade_measures,
-    trade_totals,
-    vwap,
-)
+from candleflow.functions.times import MILLIS, MINUTE
+from candleflow.operators.candles import build_candles, merged_totals, trade_totals, vwap
 from candleflow.operators.joins import join_lookup
-from candleflow.schemas import DOUBLE, STRING, TIMESTAMP, record
+from candleflow.schemas import CANDLE, DOUBLE, STRING, TIMESTAMP, record
 from candleflow.sinks.segments import SegmentedTable
 from candleflow.streaming.runner import Run
 from candleflow.workspace import cached, materialize
@@ -39,23 +30,21 @@ def longer_candles(
     window_seconds: int = WINDOW_SECONDS,
     delay_seconds: int = DELAY_SECONDS,
 ) -> DataFrame:
-    """Candles of ``seconds``, rolled up from the stream's short candles as those become final.
+    """Candles of ``seconds`` that also describe the short candles of which they consist.
 
-    ``candles`` counts the short candles, and ``peak_trade_count`` is that of the busiest.
+    ``candles`` counts the short candles, and ``peak_trade_count`` is that of the busiest. Each
+    short window is one counter in the long window's state, so no second stateful step is needed.
     """
     _require_multiple(seconds, window_seconds)
-    ties = ("ingest_time",)
-    short = _by_window(trades, window_seconds, delay_seconds).agg(
-        *trade_measures(ties),
-        F.min(opening_order(ties)).alias("opening"),
-        F.max(closing_order(ties)).alias("closing"),
-    )
-    merged = short.groupBy("symbol", F.window("window", f"{seconds} seconds")).agg(
-        *merged_measures("opening", "closing"),
-        F.count("*").alias("candles"),
-        F.max("trade_count").alias("peak_trade_count"),
+    slot = f"pmod(trade_time, {seconds * MILLIS:d}) div {window_seconds * MILLIS:d}"
+    counts = [f"count_if({slot} = {index})" for index in range(seconds // window_seconds)]
+    by_slot = F.expr(f"array({', '.join(counts)}) AS by_slot")
+    watermarked = _watermarked(trades, delay_seconds)
+    return build_candles(watermarked, seconds, ["ingest_time"], [by_slot]).select(
+        *CANDLE.names,
+        F.size(F.array_remove("by_slot", 0)).cast("long").alias("candles"),
+        F.array_max("by_slot").alias("peak_trade_count"),
     )
-    return flatten_window(merged)
 
 
 def sliding_vwap(
@@ -89,7 +78,7 @@ def trading_bursts(
     """
     session = F.session_window("event_time", f"{pause_millis} milliseconds")
     return (
-        trades.withWatermark("event_time", f"{delay_seconds} seconds")
+        _watermarked(trades, delay_seconds)
         .groupBy("symbol", session)
         .agg(
             F.timestamp_millis(F.min("trade_time")).alias("burst_start"),
@@ -123,16 +112,21 @@ def start_cross_rates(
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             rates = batch.withColumnsRenamed({"symbol": "rate_symbol", "vwap": "rate"})
-            pairs = join_lookup(batch, crosses, "symbol").join(rates, ["rate_symbol", "window_start"])
+            priced = join_lookup(batch, crosses, "symbol")
+            pairs = priced.join(rates, ["rate_symbol", "window_start"])
             table.append(pairs.withColumn("home_price", F.col("vwap") * F.col("rate")), batch_id)
 
     prices = totals.select("symbol", F.col("window.start").alias("window_start"), vwap())
     return run.for_each_batch(prices, write)
 
 
+def _watermarked(trades: DataFrame, delay_seconds: int) -> DataFrame:
+    return trades.withWatermark("event_time", f"{delay_seconds} seconds")
+
+
 def _by_window(trades: DataFrame, seconds: int, delay_seconds: int) -> GroupedData:
-    watermarked = trades.withWatermark("event_time", f"{delay_seconds} seconds")
-    return watermarked.groupBy("symbol", F.window("event_time", f"{seconds} seconds"))
+    window = F.window("event_time", f"{seconds} seconds")
+    return _watermarked(trades, delay_seconds).groupBy("symbol", window)
 
 
 def _require_multiple(seconds: int, step: int) -> None:

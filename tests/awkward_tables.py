@@ -27,6 +27,7 @@ MARKETS = {
     "IDLE": ("I", "ZUVK", 1.0),
 }
 SYMBOLS = [*list(MARKETS)[:-1], "007", ' a,"b"\\ ', "x/y=%41", "FLAT"]
+CURSORS = {"AZUVK": 4090, "BA": -5, "007": 2**62, "ËD": 0, "IDLE": 1}
 
 
 def write_tables(folder: Path, empty: bool = False) -> None:
@@ -41,7 +42,8 @@ def write_tables(folder: Path, empty: bool = False) -> None:
         "trade_messages": _messages(chance),
         "trade_pages": _pages(chance),
         "markets": [
-            dict(zip(TABLES["markets"].names, (symbol, *facts))) for symbol, facts in MARKETS.items()
+            dict(zip(TABLES["markets"].names, (symbol, *facts)))
+            for symbol, facts in MARKETS.items()
         ],
         "watchlists": [
             {"list_name": "main", "symbol_list": "azuvk,\tBA , ,007,ëd,AZUVK,nowhere,cb"},
@@ -49,8 +51,7 @@ def write_tables(folder: Path, empty: bool = False) -> None:
             {"list_name": "unset", "symbol_list": None},
         ],
         "ingest_cursors": [
-            {"symbol": symbol, "last_trade_id": cursor}
-            for symbol, cursor in {"AZUVK": 4090, "BA": -5, "007": 2**62, "ËD": 0, "IDLE": 1}.items()
+            {"symbol": symbol, "last_trade_id": cursor} for symbol, cursor in CURSORS.items()
         ],
         "saved_offsets": [
             {"log_partition": partition, "next_offset": offset}
@@ -122,7 +123,8 @@ def _history(chance: random.Random) -> list[dict]:
         for seconds in slots:
             opening = close
             if symbol != "FLAT":
-                close = round(close * (1 + market[seconds] * (index < 7) + chance.gauss(0, 0.001)), 4)
+                factor = 1 + market[seconds] * (index < 7) + chance.gauss(0, 0.001)
+                close = round(close * factor, 4)
             if chance.random() >= presence:
                 continue
             extremes = {"high": max(opening, close), "low": min(opening, close)}

@@ -26,7 +26,9 @@ def millis(seconds: float) -> int:
     return START_MILLIS + round(seconds * 1000)
 
 
-def trade(symbol: str, trade_id: int, seconds: float = 0, price=100.0, qty=1.0, /, **changes) -> dict:
+def trade(
+    symbol: str, trade_id: int, seconds: float = 0, price=100.0, qty=1.0, /, **changes
+) -> dict:
     return {
         "symbol": symbol,
         "trade_id": trade_id,

@@ -15,10 +15,12 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     session = build_session(
         "candleflow-tests",
-        "local[*]",
+        "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish sooner with the quick compiler alone.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a half-hour offset and summer time exposes any reliance on the session's.

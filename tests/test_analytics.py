@@ -8,13 +8,13 @@ from itertools import product
 
 import pytest
 
-from candleflow.analytics import bars, correlation, sketches
+from candleflow.analytics import bars, correlation, polling, sketches
 from candleflow.operators.trades import clean_trades
 from candleflow.plans import market, market_sql, trading
 from candleflow.plans.inputs import read_clean_trades, read_usable_candles
-from candleflow.schemas import CANDLE, TRADE
+from candleflow.schemas import CANDLE, PAGE, TRADE
 from candleflow.sources.tables import read_table
-from tests.building import candle, frame, trade
+from tests.building import candle, frame, page, trade
 from tests.comparing import assert_same_rows, run_sql, values
 
 
@@ -57,6 +57,19 @@ def test_volume_bars_add_quantities_exactly(spark):
     assert cut == [("HUGE", 0), ("HUGE", 24), ("HUGE", 49), *[("TENTHS", n) for n in range(50)]]
 
 
+def test_volume_bars_take_quantities_of_any_size(spark):
+    quantities = {"VAST": [1e300, 3e300], "FINE": [5e-9, 1e-8], "WIDE": [123456789.12] * 2}
+    rows = [trade(s, n, 0, 1, qty) for s, own in quantities.items() for n, qty in enumerate(own)]
+    cut = values(bars.equal_volume_bars(clean_trades(frame(spark, TRADE, rows))), "symbol", "bar")
+    assert cut == [("FINE", 0), ("FINE", 25), ("VAST", 0), ("VAST", 12), ("WIDE", 0), ("WIDE", 25)]
+
+
+def test_the_request_budget_is_tight_before_it_is_exceeded(spark):
+    pages = [page(second, "AAA", []) for second in (0, 60, 119, 120, 121, 122)]
+    load = polling.request_load(frame(spark, PAGE, pages), request_weight=500)
+    assert values(load, "requests", "budget") == [(1, "ok"), (2, "tight"), (3, "exceeded")]
+
+
 def test_correlation_does_not_depend_on_the_tiling(spark, data_dirs):
     candles = read_usable_candles(spark, str(data_dirs["awkward"]))
     tiled = correlation.minute_correlations(candles, tile_symbols=3, slab_seconds=240)
@@ -72,7 +85,8 @@ def test_returns_that_are_equal_only_in_the_common_minutes_have_no_correlation(s
 
 
 def test_conversion_routes(spark, data_dir):
-    listed = values(read_table(spark, str(data_dir), "markets"), "symbol", "base_asset", "quote_asset")
+    markets = read_table(spark, str(data_dir), "markets")
+    listed = values(markets, "symbol", "base_asset", "quote_asset")
     closes = defaultdict(dict)
     usable = read_usable_candles(spark, str(data_dir))
     for start, symbol, close in values(usable, "window_start", "symbol", "last_price"):
@@ -83,7 +97,8 @@ def test_conversion_routes(spark, data_dir):
         known = {"ZUVK": (0, 1.0)}
         for hops, (symbol, base, quote) in product(range(1, len(close) + 1), listed):
             for asset, nearer, power in ((base, quote, 1), (quote, base, -1)):
-                if symbol in close and asset not in known and known.get(nearer, [-1])[0] == hops - 1:
+                one_hop_on = known.get(nearer, [-1])[0] == hops - 1
+                if symbol in close and asset not in known and one_hop_on:
                     known[asset] = hops, known[nearer][1] * close[symbol] ** power
                     route = {"hops": hops, "via_symbol": symbol, "home_value": known[asset][1]}
                     expected.append({"trade_date": day, "asset": asset, **route})

@@ -49,7 +49,8 @@ def test_repeats_and_row_order_change_nothing(spark, candles):
 
 
 def test_a_damaged_first_copy_is_shown_but_not_counted(spark):
-    copies = frame(spark, TRADE, [trade("AAA", 1, price=None), trade("AAA", 1, ingest_time=millis(9))])
+    rows = [trade("AAA", 1, price=None), trade("AAA", 1, ingest_time=millis(9))]
+    copies = frame(spark, TRADE, rows)
     assert values(clean_trades(copies), "price") == [100.0]
     assert values(describe_copies(copies), "price", "copies", "conflicting") == [(None, 2, True)]
 

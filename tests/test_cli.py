@@ -4,9 +4,13 @@ import pytest
 
 from candleflow.cli import main
 from candleflow.plans import store_sql, streams_sql
+from candleflow.schemas import TRADE
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.trade_log import TradeLog
+from candleflow.streaming.log_consumers import read_archive
+from candleflow.streaming.progress import ProgressLog
+from tests.building import without
 from tests.comparing import assert_same_rows, run_sql, values
 
 
@@ -53,16 +57,41 @@ def test_a_live_stream_ends_when_the_stop_file_is_there(spark, tmp_path, candlef
 
 def test_streaming_landed_message_files(spark, tables, tmp_path, candleflow):
     line = "stream --messages {data}/trade_messages.* --store {out}/store --checkpoint {out}/c"
-    assert candleflow(line + " --once --distinct") == 0
+    assert candleflow(line + " --once --distinct --progress {out}/progress") == 0
     stored = candle_store(spark, f"{tmp_path}/store").read()
     assert_same_rows(stored, run_sql(tables, streams_sql.STREAM_DEDUP_CANDLES))
+    progress = ProgressLog(spark, f"{tmp_path}/progress").read()
+    assert sum(values(progress, "windows_written")) == stored.count()
+
+
+def test_following_pages_and_archiving_their_log(spark, tables, tmp_path, candleflow):
+    follow = "follow --pages {data}/trade_pages.* --log {out}/log --checkpoint {out}/follow"
+    archive = "archive --log {out}/log --output {out}/archive --checkpoint {out}/landing"
+    assert candleflow(follow, "--once") == candleflow(archive, "--once") == 0
+    archived = read_archive(spark, f"{tmp_path}/archive").accepted.select(*TRADE.names)
+    published = run_sql(tables, streams_sql.STREAM_PAGE_INGEST)
+    assert_same_rows(archived, [without(row, "page_id") for row in published])
+
+
+def test_a_second_refresh_has_nothing_to_do(tables, candleflow, capsys):
+    line = "refresh --trades {data}/trades.parquet --store {out}/store --cursors {out}/cursors"
+    assert candleflow(line + " --initial-cursors {data}/ingest_cursors.parquet") == 0
+    assert candleflow(line) == 0
+    touched = len(run_sql(tables, store_sql.REFRESH_CANDLES_AFTER_CURSOR))
+    assert capsys.readouterr().out == f"{touched} candles refreshed\n0 candles refreshed\n"
+
+
+def test_a_window_must_have_a_length(candleflow):
+    with pytest.raises(SystemExit, match="2"):
+        candleflow("gate --store {out}/store --window 0")
 
 
 @pytest.mark.parametrize(
     ("option", "written"), [("", True), ("--strict", False), ("--block-on-failure", False)]
 )
 def test_a_faulty_store_exits_with_one(tmp_path, candleflow, option, written):
-    assert candleflow("export --documents {data}/candle_docs.parquet --output {out}/e " + option) == 1
+    line = "export --documents {data}/candle_docs.parquet --output {out}/e "
+    assert candleflow(line + option) == 1
     assert (tmp_path / "e").exists() == written
 
 

@@ -17,7 +17,8 @@ MISFIT = document("misfit", candle("AAA", 5, vwap="100", low=None))
 
 
 def export(spark, folder, *documents, **options):
-    return export_candles(check_documents(frame(spark, DOCUMENT, documents)), str(folder), **options)
+    checked = check_documents(frame(spark, DOCUMENT, documents))
+    return export_candles(checked, str(folder), **options)
 
 
 def test_a_clean_store_passes(spark, tmp_path):
@@ -64,12 +65,14 @@ def test_a_blocked_export_keeps_the_older_one(spark, tmp_path):
 def test_nulls_in_a_typed_store_are_misfits(spark):
     rows = [candle("AAA", 0), candle(None, 5, vwap=None), candle("", 5)]
     found = misfits(check_candles(frame(spark, CANDLE, rows)))
-    assert values(found, "missing_fields", "mistyped_fields") == [("", "symbol"), ("symbol,vwap", "")]
+    faults = values(found, "missing_fields", "mistyped_fields")
+    assert faults == [("", "symbol"), ("symbol,vwap", "")]
 
 
 def test_a_field_named_twice_counts_once(spark):
     profile = profile_fields(frame(spark, DOCUMENT, [document("d", '{"a":1,"b":2.0,"a":"x"}')]))
-    assert values(profile, "field", "json_type", "documents") == [("a", "text", 1), ("b", "number", 1)]
+    counts = values(profile, "field", "json_type", "documents")
+    assert counts == [("a", "text", 1), ("b", "number", 1)]
 
 
 def test_documents_are_typed_or_kept_as_text(spark, tmp_path):
@@ -94,7 +97,8 @@ def test_rejected_messages_keep_their_bytes(spark, tmp_path):
 
 def test_the_chain_carries_on_with_more_pages(spark, tmp_path):
     pages, summaries = [], []
-    for trades in ([element(1, 0)], [element(2, 1), element(3, 16)], [element(4, 17), element(5, 60)]):
+    polls = [[element(1, 0)], [element(2, 1), element(3, 16)], [element(4, 17), element(5, 60)]]
+    for trades in polls:
         pages.append(page(len(pages), "AAA", trades))
         result = pages_to_export(frame(spark, PAGE, pages), str(tmp_path))
         summaries.append(values(result.summary, "windows", "trades"))

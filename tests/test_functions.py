@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from candleflow.functions.json_values import json_record, json_records, json_text
+from candleflow.functions.json_values import json_records, json_text, with_json_fields
 from candleflow.functions.text import parse_decimal, parse_symbol_list
 from candleflow.functions.times import iso_text, parse_iso, period_start, utc_date, utc_text
 from candleflow.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
@@ -25,7 +25,7 @@ def evaluate(spark, function, inputs, kind=STRING) -> list:
 
 def decode(spark, text):
     table = frame(spark, record(value=STRING), [{VALUE: text}])
-    return table.select(json_record(F.col(VALUE), FIELDS))
+    return with_json_fields(table, F.col(VALUE), FIELDS).drop(VALUE)
 
 
 @pytest.mark.parametrize(

@@ -96,14 +96,19 @@ def test_catching_up_goes_on_where_it_stopped(spark, tmp_path, cursors, interrup
 def test_loading_the_archive_again_returns_nothing(spark, tmp_path, cursors):
     table = SegmentedTable(spark, str(tmp_path / "trades"), TRADE)
     archive = frame(spark, TRADE, [trade(s, n) for s in ("AAA", "BBB", "IDLE") for n in (2, 3, 3)])
-    assert values(ingest.load_new_trades(archive, table, cursors), "symbol", "trade_id") == [("AAA", 3)]
+    loaded = ingest.load_new_trades(archive, table, cursors)
+    assert values(loaded, "symbol", "trade_id") == [("AAA", 3)]
     assert ingest.load_new_trades(archive, table, cursors).isEmpty()
     assert positions(cursors) == {"AAA": 3, "BBB": 3, "IDLE": 9}
 
 
 def test_each_watchlist_gets_its_own_folder(spark, tmp_path):
-    lists = [{"list_name": "one", "symbol_list": "aaa"}, {"list_name": "two", "symbol_list": "aaa,b"}]
+    lists = [
+        {"list_name": "one", "symbol_list": "aaa"},
+        {"list_name": "two", "symbol_list": "aaa,b"},
+    ]
     trades = frame(spark, TRADE, [trade(symbol, 1) for symbol in ("AAA", "B", "aaa")])
     ingest.extract_watchlists(trades, frame(spark, WATCHLIST, lists), str(tmp_path))
     for name, symbols in {"one": ["AAA"], "two": ["AAA", "B"]}.items():
-        assert values(spark.read.parquet(f"{tmp_path}/trades/list_name={name}"), "symbol") == symbols
+        written = spark.read.parquet(f"{tmp_path}/trades/list_name={name}")
+        assert values(written, "symbol") == symbols

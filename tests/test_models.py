@@ -88,7 +88,8 @@ def test_garch_finds_the_best_pair_of_the_grid(spark, folder):
         return loss / len(squares), np.sqrt(variance)
 
     grid = np.array([(a, b) for a in range(20) for b in range(20 - a)]).T / 20
-    fits = {row["symbol"]: row for row in rows_of(learning.fit_garch_volatility(spark, str(folder)))}
+    result = learning.fit_garch_volatility(spark, str(folder))
+    fits = {row["symbol"]: row for row in rows_of(result)}
     paired = with_earlier(usable(spark, folder), "last_price", 5, "previous")
     for symbol, own in paired.groupby("symbol"):
         squares = np.log(own.last_price / own.previous).to_numpy() ** 2
@@ -147,20 +148,23 @@ def test_the_direction_model_beats_counting_by_previous_move(spark, data_root, s
 def test_predictions_do_not_look_ahead(spark, data_dirs, tmp_path, model, time, outcome):
     candles = read_usable_candles(spark, str(data_dirs["captured"]))
     original = model(candles, str(tmp_path / "original"))
-    moment = F.timestamp_seconds(F.lit(original.agg(F.percentile_approx(F.unix_seconds(time), 0.5)).first()[0]))
+    halfway = original.agg(F.percentile_approx(F.unix_seconds(time), 0.5)).first()[0]
+    moment = F.timestamp_seconds(F.lit(halfway))
     factor = F.when(F.col("window_start") >= moment, 3).otherwise(1)
     altered = candles.withColumns({n: F.col(n) * factor for n in ("trade_count", "last_price")})
 
     def until_then(result):
         return result.where(F.col(time) <= moment).drop(outcome)
 
-    assert_same_rows(until_then(model(altered, str(tmp_path / "altered"))), until_then(original), 1e-6)
+    retrained = model(altered, str(tmp_path / "altered"))
+    assert_same_rows(until_then(retrained), until_then(original), 1e-6)
 
 
 def test_the_saved_direction_model_gives_the_same_probabilities(spark, data_dirs, tmp_path):
     candles = read_usable_candles(spark, str(data_dirs["captured"]))
     result = predict_direction(candles, str(tmp_path)).withColumnRenamed("probability", "direct")
-    rescored = PipelineModel.load(str(tmp_path / "regression")).transform(direction_examples(candles))
+    saved = PipelineModel.load(str(tmp_path / "regression"))
+    rescored = saved.transform(direction_examples(candles))
     pairs = result.join(rescored, KEY).select("direct", "probability").collect()
     assert pairs and all(math.isclose(direct, vector[1]) for direct, vector in pairs)
 

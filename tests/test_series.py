@@ -56,7 +56,9 @@ def test_neighbours(series, before, after):
         before,
         after,
     )
-    wanted = expected(near=lambda v: [sum(v[max(0, i - before) : i + after + 1]) for i in range(len(v))])
+    wanted = expected(
+        near=lambda v: [sum(v[max(0, i - before) : i + after + 1]) for i in range(len(v))]
+    )
     assert_same_rows(result, wanted)
 
 

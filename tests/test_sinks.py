@@ -3,12 +3,15 @@
 import json
 import math
 from collections import defaultdict
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from candleflow import files
 from candleflow.operators.candles import with_price_change
-from candleflow.operators.messages import decode_messages
+from candleflow.operators.messages import decode_messages, encode_messages
 from candleflow.plans.ingest import publish_keyed_trades
 from candleflow.schemas import CANDLE, CURSOR, MESSAGE, TRADE
 from candleflow.sinks.connectors import to_kafka_records, to_mongo_documents
@@ -39,6 +42,32 @@ def test_upsert_replaces_by_key_and_touches_only_its_partitions(spark, tmp_path)
     assert set(tmp_path.glob("store/*T02/*.parquet")) == other_hour
 
 
+def test_newer_windows_are_appended_until_their_files_are_compacted(spark, tmp_path):
+    store = replace(candle_store(spark, str(tmp_path / "store")), most_files=3)
+    rows, listings = [candle("AAA", seconds) for seconds in (0, 5, 10, 15)], []
+    for row in rows:
+        store.upsert(frame(spark, CANDLE, [row]))
+        listings.append(set(store.read().inputFiles()))
+    assert [len(listing) for listing in listings] == [1, 2, 3, 1]
+    assert listings[0] < listings[1] < listings[2]
+    assert_same_rows(store.read(), rows)
+
+
+def test_a_window_without_a_start_is_replaced_and_not_appended(spark, tmp_path):
+    store = candle_store(spark, str(tmp_path / "store"))
+    for close in (1, 2):
+        store.upsert(frame(spark, CANDLE, [candle("AAA", 0, close, window_start=None)]))
+    assert values(store.read(), "last_price") == [2.0]
+
+
+def test_what_a_crashed_write_left_pending_is_never_committed(spark, tmp_path):
+    store, rows = candle_store(spark, str(tmp_path / "store")), [candle("AAA", 0)]
+    pending = tmp_path / "store/_temporary/0/task_202401010000_0001_m_000000"
+    frame(spark, CANDLE, rows).write.parquet(str(pending / "window_hour=2024-01-01T00"))
+    store.upsert(frame(spark, CANDLE, rows))
+    assert_same_rows(store.read(), rows)
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     store = candle_store(spark, str(tmp_path / "store"))
     rows = frame(spark, CANDLE, [candle("AAA", 0)])
@@ -51,9 +80,9 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_only_complete_segments_count(spark, tmp_path):
     table = SegmentedTable(spark, str(tmp_path), TRADE)
-    for number in (0, 1):
-        table.append(frame(spark, TRADE, [trade("AAA", number)]), number)
-    (tmp_path / "segment-0000000001" / "_SUCCESS").unlink()
+    table.append(frame(spark, TRADE, [trade("AAA", 0)]), 0)
+    with patch.object(files, "move", side_effect=OSError), pytest.raises(OSError):
+        table.append(frame(spark, TRADE, [trade("AAA", 1)]), 1)
     assert (table.numbers(), values(table.read(), "trade_id")) == ([0], [0])
 
     for number in (0, 1):
@@ -96,6 +125,36 @@ def test_log_offsets_count_on_over_segments(spark, tmp_path):
     assert values(log.read(), "log_offset", "trade_id") == [(0, 1), (1, 2), (2, 3), (3, 4)]
 
 
+def test_log_offsets_survive_the_loss_of_the_sorted_trades(spark, tmp_path):
+    def lose_cached_blocks(*arguments):
+        for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(lost.id())
+        return encode_messages(*arguments)
+
+    log = TradeLog(spark, str(tmp_path), partitions=1)
+    trades = frame(spark, TRADE, [trade("AAA", n * 7 % 5000) for n in range(5000)]).repartition(3)
+    with patch("candleflow.sinks.trade_log.encode_messages", lose_cached_blocks):
+        log.append(trades, 0)
+    assert values(log.read(), "log_offset", "trade_id") == [(n, n) for n in range(5000)]
+
+
+@pytest.mark.parametrize(
+    ("write", "read"), [(write_by_symbol, read_by_symbol), (write_csv, read_csv)]
+)
+def test_an_older_export_outlasts_a_failed_one_and_is_never_deleted(spark, tmp_path, write, read):
+    older, newer = (frame(spark, CANDLE, [candle(symbol, 0)]) for symbol in ("OLD", "NEW"))
+    write(older, str(tmp_path))
+    older_files = {file.name for file in tmp_path.rglob("part-*")}
+
+    with pytest.raises(Exception, match="lost"):
+        write(newer.repartition(2).withColumn("low", F.expr("raise_error('lost') + low")), tmp_path)
+    assert_same_rows(read(spark, str(tmp_path), CANDLE), older)
+
+    write(newer, str(tmp_path))
+    assert_same_rows(read(spark, str(tmp_path), CANDLE), newer)
+    assert {file.name for file in (tmp_path / files.REPLACED).rglob("part-*")} == older_files
+
+
 def test_the_parquet_export_keeps_symbols_and_replaces_only_itself(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     write_by_symbol(frame(spark, CANDLE, [candle("OLD", 0)]), str(tmp_path))
@@ -103,7 +162,7 @@ def test_the_parquet_export_keeps_symbols_and_replaces_only_itself(spark, tmp_pa
     write_by_symbol(frame(spark, CANDLE, rows).repartition(4), str(tmp_path))
 
     assert_same_rows(read_by_symbol(spark, str(tmp_path), CANDLE), rows)
-    assert len(list(tmp_path.glob("*/*/*.parquet"))) == len(ODD_SYMBOLS)
+    assert len(list(tmp_path.glob("candles.parquet/*/*.parquet"))) == len(ODD_SYMBOLS)
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
     chosen = read_by_symbol(spark, str(tmp_path), CANDLE, ["007", ODD_SYMBOLS[-1], "ABSENT"])

@@ -72,7 +72,8 @@ def test_a_rerun_completes_a_delivery_that_failed_between_the_sinks(spark, tmp_p
 
 def test_an_empty_delivery_writes_no_data(spark, tmp_path):
     store = jobs.batched_store(spark, str(tmp_path / "store"))
-    jobs.deliver_batches(frame(spark, CANDLE_BATCH, []), store, BatchFeed(spark, f"{tmp_path}/feed"))
+    feed = BatchFeed(spark, str(tmp_path / "feed"))
+    jobs.deliver_batches(frame(spark, CANDLE_BATCH, []), store, feed)
     assert not list(tmp_path.rglob("part-*"))
 
 
@@ -91,8 +92,9 @@ def test_document_updates_keep_other_fields_and_can_be_replayed(spark, tmp_path)
     assert second["window_start"] == "2024-01-01T00:00:05.000Z"
     assert values(spark.read.parquet(f"{tmp_path}/once/quarantine"), "symbol") == [None]
 
-    twice = jobs.merge_documents(once, batches, f"{tmp_path}/twice")
-    assert values(twice, *DOCUMENT.names) == values(once, *DOCUMENT.names)
+    texts = values(once, *DOCUMENT.names)
+    in_place = jobs.merge_documents(once, batches, f"{tmp_path}/once")
+    assert values(in_place, *DOCUMENT.names) == texts
 
 
 def test_document_upsert_equals_applying_the_batches_one_by_one(spark, data_dir):

@@ -43,15 +43,20 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def in_three_runs(spark, tmp_path, data_dirs):
+def awkward(data_dirs):
+    return data_dirs["awkward"]
+
+
+@pytest.fixture
+def in_three_runs(spark, tmp_path, awkward, run):
     """Feed an awkward table to a job in three ordered parts, restarting the job for each."""
 
-    def feed(table: str, order: str, start) -> None:
-        rows = rows_of(read_table(spark, str(data_dirs["awkward"]), table).orderBy(order))
+    def feed(table: str, order: str, start, target) -> None:
+        rows = rows_of(read_table(spark, str(awkward), table).orderBy(order))
         landing = Inbox(spark, tmp_path / table, TABLES[table])
         for part in batched(rows, math.ceil(len(rows) / 3)):
             landing.land(part)
-            start(landing.stream).awaitTermination()
+            start(landing.stream, target, run).awaitTermination()
 
     return feed
 
@@ -80,6 +85,17 @@ def test_open_windows_survive_restarts_and_closed_ones_stay_closed(inbox, run, s
     ]
 
 
+def test_provisional_candles_appear_at_once_and_freeze_when_final(inbox, run, store):
+    schedule = [[trade("A", 1, 1, 7)], [trade("A", 2, 2, 8), trade("A", 4, 60)], [trade("A", 3, 3)]]
+    seen = []
+    for trades in schedule:
+        inbox.land(messages(*trades))
+        start_candles(inbox.stream, CandleSinks(store), run, provisional=True).awaitTermination()
+        seen.append(values(store.read(), "window_start", "trade_count", "last_price"))
+    assert seen[0] == [(at(0), 1, 7.0)]
+    assert seen[1] == seen[2] == [(at(0), 2, 8.0), (at(60), 1, 100.0)]
+
+
 def test_a_batch_that_failed_between_the_sinks_is_completed(spark, tmp_path, inbox, run, store):
     inbox.land(messages(trade("A", 1, 0), trade("A", 2, 1), trade("A", 3, 60)))
     full_disk = Mock(add=Mock(side_effect=OSError("disk full")))
@@ -161,11 +177,11 @@ def test_a_further_run_consumes_only_new_messages(spark, tmp_path, inbox, run):
     assert values(table.read(), "log_offset") == [4, 5, 7, 9]
 
 
-def test_the_archive_holds_every_message_once(spark, tmp_path, data_dirs, run, in_three_runs):
+def test_the_archive_holds_every_message_once(spark, tmp_path, awkward, in_three_runs):
     path = str(tmp_path / "archive")
-    in_three_runs("trade_messages", "log_offset", lambda s: log_consumers.start_archive(s, path, run))
+    in_three_runs("trade_messages", "log_offset", log_consumers.start_archive, path)
     archive = log_consumers.read_archive(spark, path)
-    logged = read_table(spark, str(data_dirs["awkward"]), "trade_messages")
+    logged = read_table(spark, str(awkward), "trade_messages")
     both = archive.accepted.unionByName(archive.rejected)
     assert values(both, "log_offset") == values(logged, "log_offset")
     rejects = set(values(archive.rejected, "log_offset", "msg_value"))
@@ -192,31 +208,31 @@ def test_a_replayed_batch_starts_from_the_same_state(spark, tmp_path, inbox, run
     assert values(table.read(), "trade_id", "window_start", "watermark") == [(1, at(100), at(107))]
 
 
-def test_page_ingest_is_the_same_across_restarts(spark, tmp_path, data_dirs, run, in_three_runs):
+def test_page_ingest_is_the_same_across_restarts(spark, tmp_path, awkward, in_three_runs):
     log = TradeLog(spark, str(tmp_path / "log"), schema=TRACED_TRADE)
-    in_three_runs("trade_pages", "page_id", lambda pages: start_page_ingest(pages, log, run))
-    expected = run_sql(data_dirs["awkward"], streams_sql.STREAM_PAGE_INGEST)
+    in_three_runs("trade_pages", "page_id", start_page_ingest, log)
+    expected = run_sql(awkward, streams_sql.STREAM_PAGE_INGEST)
     assert_same_rows(log.read().select(*TRACED_TRADE.names), expected)
     key, value = log.messages().select("msg_key", "msg_value").first()
     assert json.loads(value)["symbol"] == key.decode()
 
 
-def test_jump_alerts_are_the_same_across_restarts(spark, tmp_path, data_dirs, run, in_three_runs):
+def test_jump_alerts_are_the_same_across_restarts(spark, tmp_path, awkward, in_three_runs):
     table = SegmentedTable(spark, str(tmp_path / "alerts"), monitors.PRICE_JUMP)
-    in_three_runs("trade_messages", "log_offset", lambda s: monitors.start_jump_alerts(s, table, run))
-    assert_same_rows(table.read(), run_sql(data_dirs["awkward"], streams_sql.STREAM_PRICE_JUMP_ALERTS))
+    in_three_runs("trade_messages", "log_offset", monitors.start_jump_alerts, table)
+    assert_same_rows(table.read(), run_sql(awkward, streams_sql.STREAM_PRICE_JUMP_ALERTS))
 
 
-def test_the_ticker_is_the_same_in_any_order(spark, tmp_path, data_dirs, run, in_three_runs):
+def test_the_ticker_is_the_same_in_any_order(spark, tmp_path, awkward, in_three_runs):
     table = monitors.ticker_table(spark, str(tmp_path / "ticker"))
-    in_three_runs("trade_messages", "msg_value", lambda s: monitors.start_ticker(s, table, run))
-    assert_same_rows(table.read(), run_sql(data_dirs["awkward"], streams_sql.STREAM_LATEST_TICKER))
+    in_three_runs("trade_messages", "msg_value", monitors.start_ticker, table)
+    assert_same_rows(table.read(), run_sql(awkward, streams_sql.STREAM_LATEST_TICKER))
 
 
-def test_quality_counts_ignore_late_replays(spark, tmp_path, data_dirs, run, in_three_runs):
+def test_quality_counts_ignore_late_replays(spark, tmp_path, awkward, in_three_runs):
     table = monitors.rule_count_table(spark, str(tmp_path / "counts"))
-    in_three_runs("candle_batches", F.rand(1), lambda s: monitors.start_quality_monitor(s, table, run))
-    assert_same_rows(table.read(), run_sql(data_dirs["awkward"], streams_sql.STREAM_QUALITY_MONITOR))
+    in_three_runs("candle_batches", F.rand(1), monitors.start_quality_monitor, table)
+    assert_same_rows(table.read(), run_sql(awkward, streams_sql.STREAM_QUALITY_MONITOR))
 
 
 @pytest.mark.parametrize(
@@ -228,7 +244,10 @@ def test_quality_counts_ignore_late_replays(spark, tmp_path, data_dirs, run, in_
     ],
     ids=["rollup", "sliding", "bursts"],
 )
-def test_windows_are_the_same_across_restarts(spark, tmp_path, data_dirs, run, in_three_runs, view, sql):
+def test_windows_are_the_same_across_restarts(spark, tmp_path, awkward, in_three_runs, view, sql):
+    def start(trades, path, run):
+        return run.to_parquet(view(valid_trades(trades)), path)
+
     path = str(tmp_path / "table")
-    in_three_runs("trades", "trade_time", lambda s: run.to_parquet(view(valid_trades(s)), path))
-    assert_same_rows(spark.read.parquet(path), run_sql(data_dirs["awkward"], sql))
+    in_three_runs("trades", "trade_time", start, path)
+    assert_same_rows(spark.read.parquet(path), run_sql(awkward, sql))
