@@ -159,7 +159,7 @@ def _matrix_moments(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
     doubtful = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
     for row in np.flatnonzero(doubtful.any(axis=1)):
-        present = ~np.isnan(left[row])
+        present = ~np.isnan(left[row]) & has_y[:, doubtful[row]].any(axis=1)
         partners = right[doubtful[row]][:, present]
         moments[:, row, doubtful[row]] = _exact_moments(left[row, present], partners)
     return common, moments

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candleflow.defaults import DELAY_SECONDS, WINDOW_SECONDS
 from candleflow.functions.numbers import floor_to, strays_from_one
+from candleflow.functions.reuse import shared
 from candleflow.functions.times import HOUR, MICROS, MILLIS, MINUTE, period_start, utc_date
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.messages import decode_messages
@@ -94,11 +95,13 @@ def watermark_losses(
     earlier batches had already got past the end of its window by the delay or more.
     """
     window = window_seconds * MILLIS
-    arrivals = clean.groupBy(
+    grouped = clean.groupBy(
         floor_to(F.col("ingest_time"), batch_seconds * MILLIS).alias("batch"),
         "symbol",
         (floor_to(F.col("trade_time"), window) + window).alias("window_end"),
-    ).agg(F.count("*").alias("trades"), F.max("trade_time").alias("latest"))
+    )
+    totals = F.count("*").alias("trades"), F.max("trade_time").alias("latest")
+    arrivals = shared(grouped.agg(*totals))
     batches = arrivals.groupBy("batch").agg(F.max("latest").alias("latest"))
     clock = Series(batches, (), "batch", floor_to(F.col("batch"), HOUR * MILLIS))
     reached = clock.max_before(F.col("latest"), "reached").select("batch", "reached")
@@ -138,7 +141,7 @@ def log_order(messages: DataFrame) -> DataFrame:
             F.count_if(wrong_key).alias("wrong_keys"),
         )
     )
-    first_seen = Series.by_counter(materialize(trades, "log-trades"), lane, "log_offset")
+    first_seen = Series.by_counter(trades, lane, "log_offset")
     lanes = (
         first_seen.max_before(F.col("trade_id"), "reached")
         .groupBy(*lane)

@@ -3,7 +3,7 @@
 They count candles and not time, so gaps and day changes neither reset nor age them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.operators.series import BEFORE, Series
@@ -41,45 +41,46 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     spans = (fast, slow, signal)
     if len(set(spans)) < len(spans):
         raise ValueError("the three spans must differ")
-    close = F.col("last_price")
     gains = {f"ema_{span}": 2 / (span + 1) for span in spans}
-    inputs = [
-        F.when(F.col("position") == 0, close).otherwise(gain * close).alias(name)
-        for name, gain in gains.items()
-    ]
-    averages = Series.by_time(_in_sequence(candles).select(*CANDLE_KEY, *inputs)).decayed_sums(
-        {name: 1 - gain for name, gain in gains.items()}
-    )
+    inputs = [f"last_price * if(position = 0, 1, {gain!r}D) AS {n}" for n, gain in gains.items()]
+    series = Series.by_time(candles.select(*CANDLE_KEY, "last_price"))
+    weighted = series.continued(_in_sequence(series).selectExpr("*", *inputs))
+    averages = weighted.decayed_sums({name: 1 - gain for name, gain in gains.items()})
 
-    def lead(span: int) -> Column:
-        return (F.col(f"ema_{span}") - F.col(f"ema_{signal}")) * (span - 1) / (span - signal)
+    def lead(span: int) -> str:
+        return f"(ema_{span} - ema_{signal}) * {span - 1} / {span - signal}"
 
-    quick, steady = F.col(f"ema_{fast}"), F.col(f"ema_{slow}")
-    signal_line = (lead(fast) - lead(slow)).alias("signal_line")
-    return averages.select(*CANDLE_KEY, quick, steady, (quick - steady).alias("macd"), signal_line)
+    return averages.selectExpr(
+        *CANDLE_KEY,
+        f"ema_{fast}",
+        f"ema_{slow}",
+        f"ema_{fast} - ema_{slow} AS macd",
+        f"{lead(fast)} - {lead(slow)} AS signal_line",
+    )
 
 
 def rsi_and_atr(candles: DataFrame, length: int = 14) -> DataFrame:
     """Wilder's relative strength index and average true range, from candle ``length + 1`` on."""
-    decay, position = (length - 1) / length, F.col("position")
-    close, previous = F.col("last_price"), F.col("previous_close")
+    decay = (length - 1) / length
     moves = {
-        "gain": F.greatest(close - previous, F.lit(0.0)),
-        "loss": F.greatest(previous - close, F.lit(0.0)),
-        "atr": F.greatest("high", previous) - F.least("low", previous),
+        "gain": "greatest(last_price - previous_close, 0)",
+        "loss": "greatest(previous_close - last_price, 0)",
+        "atr": "greatest(high, previous_close) - least(low, previous_close)",
     }
     # The first moves are weighted up by the decay they will meet, so they start as a plain mean.
-    weight = F.pow(F.lit(decay), F.least(position - length, F.lit(0))) / length
-    inputs = [(move * weight).alias(name) for name, move in moves.items()]
-    moved = _in_sequence(candles).where(position > 0).select(*CANDLE_KEY, position, *inputs)
-    smoothed = Series.by_time(moved).decayed_sums(dict.fromkeys(moves, decay))
-    rsi = F.expr("coalesce(100 * try_divide(gain, gain + loss), 50D)").alias("rsi")
-    return smoothed.where(position >= length).select(*CANDLE_KEY, rsi, "atr")
+    weight = f"pow({decay!r}D, least(position - {length:d}, 0)) / {length:d}"
+    inputs = [f"({move}) * {weight} AS {name}" for name, move in moves.items()]
+    series = Series.by_time(candles.select(*CANDLE_KEY, "high", "low", "last_price"))
+    weighted = series.continued(_in_sequence(series).where("position > 0").selectExpr("*", *inputs))
+    return (
+        weighted.decayed_sums(dict.fromkeys(moves, decay))
+        .where(F.col("position") >= length)
+        .selectExpr(*CANDLE_KEY, "coalesce(100 * try_divide(gain, gain + loss), 50D) AS rsi", "atr")
+    )
 
 
-def _in_sequence(candles: DataFrame) -> DataFrame:
+def _in_sequence(series: Series) -> DataFrame:
     """Add each candle's ``position`` in its symbol's history, from 0, and ``previous_close``."""
-    series = Series.by_time(candles)
     carried = series.with_carry(
         {"size": F.count("*"), "close": F.max_by("last_price", "window_start")},
         lambda blocks: {
@@ -89,6 +90,4 @@ def _in_sequence(candles: DataFrame) -> DataFrame:
     )
     position = F.col("offset") + F.row_number().over(series.in_block) - 1
     previous_close = F.coalesce(F.lag("last_price").over(series.in_block), "carried_close")
-    return carried.select(
-        *candles.columns, position.alias("position"), previous_close.alias("previous_close")
-    )
+    return carried.withColumns({"position": position, "previous_close": previous_close})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candleflow.defaults import WINDOW_SECONDS
 from candleflow.functions.numbers import all_positive
+from candleflow.functions.reuse import shared
 from candleflow.functions.times import MICROS, MINUTE, add_seconds, period_start, utc_date
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.series import BLOCK, SO_FAR, Series, block_bits, with_recent
@@ -64,7 +65,8 @@ def slippage(
     A trade's own window always has a candle, so the candle to compare with is the one before
     that. The look-back therefore runs over candles, and trades need only an equality join.
     """
-    trades = clean.withColumn("window_start", period_start("event_time", window_seconds))
+    needed = shared(clean.select(*TRADE_KEY, "event_time", "price", "qty", "quote_qty"))
+    trades = needed.withColumn("window_start", period_start("event_time", window_seconds))
     candles = trades.groupBy(*CANDLE_KEY).agg((F.sum("quote_qty") / F.sum("qty")).alias("vwap"))
     previous = with_recent(
         candles,
@@ -90,7 +92,8 @@ def markouts(clean: DataFrame, horizons: Sequence[int] = (5, 30, 60)) -> DataFra
     Marks are looked up among the last prices of each millisecond, so a burst of simultaneous
     trades costs the look-ahead a single row.
     """
-    ticks = clean.groupBy("symbol", "event_time").agg(F.max_by("price", "trade_id").alias("last"))
+    trades = shared(clean.select(*TRADE_KEY, "event_time", "price", "is_buyer_maker"))
+    ticks = trades.groupBy("symbol", "event_time").agg(F.max_by("price", "trade_id").alias("last"))
 
     def mark(window: WindowSpec, seconds: int) -> Column:
         # A frame that only grows is evaluated incrementally; a sliding one is summed afresh.
@@ -107,7 +110,7 @@ def markouts(clean: DataFrame, horizons: Sequence[int] = (5, 30, 60)) -> DataFra
     )
     price, later_price = F.col("price"), F.col("mark")
     return (
-        clean.join(marks, ["symbol", "event_time"])
+        trades.join(marks, ["symbol", "event_time"])
         .select("symbol", "is_buyer_maker", price, F.posexplode("marks").alias("index", "mark"))
         .dropna()
         .groupBy(

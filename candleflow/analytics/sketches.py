@@ -35,7 +35,7 @@ def daily_trade_sketches(trades: DataFrame, log_buckets: int = 14) -> DataFrame:
     day = utc_date(F.timestamp_millis("trade_time")).alias("trade_date")
     sketch = F.hll_sketch_agg(F.xxhash64(*TRADE_KEY), log_buckets)
     return (
-        trades.where(is_plausible_millis(F.col("trade_time")))
+        trades.where(is_plausible_millis("trade_time"))
         .groupBy("symbol", day)
         .agg(F.count("*").alias("trade_rows"), sketch.alias("sketch"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candleflow import files
 from candleflow.jobs import ingest, store
 from candleflow.jobs.end_to_end import pages_to_export
 from candleflow.jobs.export import Export, Verdict, export_candles, judge
@@ -18,7 +19,7 @@ from candleflow.plans.catalog import named_queries
 from candleflow.schemas import CURSOR, DOCUMENT, PAGE, TRADE
 from candleflow.sinks.connectors import publish_to_kafka
 from candleflow.sinks.exports import read_by_symbol
-from candleflow.sinks.keyed_table import candle_store
+from candleflow.sinks.keyed_table import KeyedTable, candle_store
 from candleflow.sinks.segments import Snapshots
 from candleflow.sinks.trade_log import TradeLog
 from candleflow.sources.connectors import read_mongo_candles
@@ -64,13 +65,12 @@ def export(spark: SparkSession, options: Namespace) -> int:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Recompute all candles from a trade archive and upsert them into a store."""
-    archive = _read(spark, options.trades, TRADE)
-    store.backfill(archive, candle_store(spark, options.store), options.window)
+    store.backfill(_read(spark, options.trades, TRADE), _store(spark, options), options.window)
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Recompute only the candles that archived trades above the cursors touch."""
-    archive, target = _read(spark, options.trades, TRADE), candle_store(spark, options.store)
+    archive, target = _read(spark, options.trades, TRADE), _store(spark, options)
     rebuilt = store.refresh(archive, target, _cursors(spark, options), options.window)
     print(f"{rebuilt.count()} candles refreshed")
 
@@ -112,6 +112,10 @@ def _cursors(spark: SparkSession, options: Namespace) -> Snapshots:
     return ingest.cursor_table(spark, options.cursors, _initial_cursors(spark, options))
 
 
+def _store(spark: SparkSession, options: Namespace) -> KeyedTable:
+    return candle_store(spark, options.store, hourly=options.hourly)
+
+
 def _rules(options: Namespace) -> list[Rule]:
     return candle_rules(options.window, dict(options.rule or []))
 
@@ -121,6 +125,7 @@ def _checked(spark: SparkSession, options: Namespace) -> DataFrame:
         return check_documents(_read(spark, options.documents, DOCUMENT))
     if options.mongo:
         return check_candles(read_mongo_candles(spark, *options.mongo))
+    files.require(spark, options.store)
     return check_candles(candle_store(spark, options.store).read())
 
 

@@ -136,3 +136,6 @@ def _checks(parser: ArgumentParser) -> None:
 def _repair(parser: ArgumentParser) -> None:
     parser.add_argument("--trades", required=True, help="Parquet table of archived trades")
     parser.add_argument("--store", required=True, help="folder of the candle store")
+    parser.add_argument(
+        "--hourly", action="store_true", help="partition a new store by hour, as the stream does"
+    )

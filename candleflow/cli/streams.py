@@ -37,10 +37,12 @@ def follow_pages(spark: SparkSession, options: Namespace) -> None:
 
 def fold_candles(spark: SparkSession, options: Namespace) -> None:
     """Fold a trade log into candles, for a store and a live tail."""
-    sinks = CandleSinks(
-        MongoCandleStore(*options.mongo) if options.mongo else candle_store(spark, options.store),
-        LiveTail(spark, options.tail, options.tail_size) if options.tail else None,
-    )
+    if options.mongo:
+        store = MongoCandleStore(*options.mongo)
+    else:
+        store = candle_store(spark, options.store, hourly=True)
+    tail = LiveTail(spark, options.tail, options.tail_size) if options.tail else None
+    sinks = CandleSinks(store, tail)
     job = (_messages(spark, options), sinks, _run(options), options.window, options.delay)
     if options.distinct:
         queries = start_distinct_candles(*job)
@@ -64,9 +66,12 @@ def archive_log(spark: SparkSession, options: Namespace) -> None:
 def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
         return stream_kafka_log(spark, *options.kafka)
-    if options.log:
-        return TradeLog(spark, options.log).stream()
-    return spark.readStream.schema(MESSAGE).parquet(options.messages)
+    if options.messages:
+        return spark.readStream.schema(MESSAGE).parquet(options.messages)
+    # A live stream may start before the job that writes its log.
+    if options.once:
+        files.require(spark, options.log)
+    return TradeLog(spark, options.log).stream()
 
 
 def _run(options: Namespace) -> Run:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless there is something at ``path``."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"path does not exist: {path}")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)

@@ -11,21 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candleflow.functions.reuse import computed_once
 from candleflow.functions.times import iso_text
 from candleflow.schemas import DOUBLE, STRING, TIMESTAMP
 
 _STRICT = {"allowSingleQuotes": "false"}
 
 
-def computed_once(*columns: Column) -> Column:
-    """The named ``columns`` as a generator of exactly one row.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would repeat a costly parse for every condition. It cannot push one below a generator.
-    """
-    return F.inline_outer(F.array(F.struct(*columns)))
-
-
 def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add ``is_object`` and the fields of ``schema``, read from the JSON object in ``text``.
 

@@ -5,15 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LEAST_LONG = -(2**63)
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities. Spark ranks NaN above infinity."""
     return F.abs(value) < math.inf
 
 
-def all_positive(*names: str) -> Column:
-    """Whether every named column is finite and above zero, in a form that Parquet can test."""
-    return F.expr(" AND ".join(f"`{name}` > 0 AND `{name}` < double('inf')" for name in names))
+def all_positive(*names: str) -> str:
+    """The SQL condition that the named columns are finite and above zero. Parquet can test it."""
+    return " AND ".join(f"`{name}` > 0 AND `{name}` < double('inf')" for name in names)
 
 
 def floor_to(value: Column, step: int | Column) -> Column:

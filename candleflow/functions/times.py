@@ -17,13 +17,13 @@ EARLIEST_MILLIS = 946_684_800_000
 LATEST_MILLIS = 4_102_444_800_000
 
 
-def is_plausible_millis(millis: Column) -> Column:
-    """Whether ``millis`` falls in the years 2000 to 2099.
+def is_plausible_millis(name: str) -> str:
+    """The SQL condition that the named epoch milliseconds fall in the years 2000 to 2099.
 
     This catches times sent in seconds or microseconds. A single one of the latter would push a
     stream's watermark past every real window.
     """
-    return (millis >= EARLIEST_MILLIS) & (millis < LATEST_MILLIS)
+    return f"`{name}` >= {EARLIEST_MILLIS} AND `{name}` < {LATEST_MILLIS}"
 
 
 def period_start(time: Column | str, seconds: int | Column) -> Column:

@@ -95,15 +95,16 @@ def run_cycles(
     """
     positions, run = _resume(table, cursors)
     first_cycle = _last_cycle(table) + 1
-    with cached(first_fetched(usable_elements(screen_pages(pages)))) as trades:
-        planned = assign_cycles(after_cursor(trades, positions), first_cycle, cycle_trades)
+    with cached(usable_elements(screen_pages(pages))) as usable:
+        waiting = first_fetched(after_cursor(usable, positions))
+        planned = assign_cycles(waiting, first_cycle, cycle_trades)
         if cycles is not None:
             planned = planned.where(F.col("cycle") < first_cycle + cycles)
         if forward:
             forward(planned)
         table.append(planned, run)
         taken = table.read([run])
-        cursors.save(advance_cursors(seed_cursors(positions, trades), taken), run)
+        cursors.save(advance_cursors(seed_cursors(positions, usable), taken), run)
     return taken
 
 

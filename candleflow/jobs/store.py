@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.defaults import WINDOW_SECONDS
-from candleflow.functions.numbers import floor_to
-from candleflow.functions.times import MILLIS
+from candleflow.functions.numbers import LEAST_LONG
+from candleflow.functions.times import period_start
 from candleflow.operators.candles import build_candles
-from candleflow.operators.cursors import advance_cursors, after_cursor
+from candleflow.operators.cursors import advance_cursors
 from candleflow.operators.documents import apply_updates, latest_updates
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.trades import clean_trades, clean_trades_around, valid_trades
@@ -19,6 +19,8 @@ from candleflow.sinks.whole_table import replace_and_read, replace_table
 from candleflow.workspace import cached, materialize
 
 _BATCHED_CANDLE = record(CANDLE, first_batch_id=LONG, last_batch_id=LONG)
+# A refresh looks for new trades in periods of this many windows, which keeps that search small.
+_REFRESH_WINDOWS = 720
 
 
 def backfill(archive: DataFrame, store: KeyedTable, window_seconds: int = WINDOW_SECONDS) -> None:
@@ -35,11 +37,8 @@ def refresh(
     include their windows' older trades, with the number of ``new_trades``.
     """
     positions, version = cursors.latest()
-    valid = valid_trades(archive)
-    first_window = floor_to(F.min("trade_time"), window_seconds * MILLIS).alias("since")
-    starts = after_cursor(valid, positions).groupBy("symbol").agg(first_window)
-    touched = join_lookup(valid, materialize(starts, "refresh-starts"), "symbol")
-    recent = clean_trades_around(archive, touched.where(F.col("trade_time") >= F.col("since")))
+    touched = _ids_of_touched_periods(archive, positions, _REFRESH_WINDOWS * window_seconds)
+    recent = clean_trades_around(archive, touched)
 
     is_new = F.col("trade_id") > F.col("last_trade_id")
     extra = [F.count_if(is_new).alias("new_trades"), F.max("trade_id").alias("trade_id")]
@@ -108,12 +107,20 @@ def merge_documents(documents: DataFrame, batches: DataFrame, folder: str) -> Da
     return replace_and_read(merged, f"{folder}/documents")
 
 
+def _ids_of_touched_periods(archive: DataFrame, cursors: DataFrame, seconds: int) -> DataFrame:
+    """The lowest and highest ``trade_id`` of each period in which a symbol has a new trade."""
+    periods = valid_trades(archive).groupBy("symbol", period_start("event_time", seconds))
+    spans = periods.agg(F.min("trade_id").alias("lowest"), F.max("trade_id").alias("highest"))
+    touched = join_lookup(spans, cursors, "symbol").where("highest > last_trade_id")
+    return touched.selectExpr("symbol", "explode(array(lowest, highest)) AS trade_id")
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     """One row per candle, from its highest batch. A row without a batch loses to any other."""
-    rank = F.coalesce("last_batch_id", F.lit(-(2**63)))
-    values = [F.max_by(name, rank).alias(name) for name in CANDLE.names if name not in CANDLE_KEY]
+    rank = f"coalesce(last_batch_id, {LEAST_LONG})"
+    values = [name for name in CANDLE.names if name not in CANDLE_KEY]
     return versions.groupBy(*CANDLE_KEY).agg(
-        *values,
+        *[F.expr(f"max_by({name}, {rank}) AS {name}") for name in values],
         F.min("first_batch_id").alias("first_batch_id"),
         F.max("last_batch_id").alias("last_batch_id"),
     )

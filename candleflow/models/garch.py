@@ -19,6 +19,8 @@ from candleflow.operators.series import decayed_carry
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PASSED_ON = ["symbol", "day", "steps", "mean_square"]
+# This many returns, times the whole grid, stay within the processor's cache.
+_SCORED_AT_ONCE = 256
 
 
 def fit_garch(
@@ -138,5 +140,10 @@ def _score_day(
     while reach <= len(squares):
         sums[:, reach:] += betas**reach * sums[:, :-reach]
         reach *= 2
-    ratios = 1 + pairs[:, :1] / grid * sums[pairs[:, 1]]
-    return (np.log(ratios[:, :-1]) + squares / ratios[:, :-1]).sum(axis=1), ratios[:, -1].copy()
+    alphas, beta_rows = pairs[:, 0] / grid, pairs[:, 1]
+    losses = np.zeros(len(pairs))
+    for first in range(0, len(squares), _SCORED_AT_ONCE):
+        part = slice(first, min(first + _SCORED_AT_ONCE, len(squares)))
+        ratios = 1 + alphas[:, None] * sums[beta_rows, part]
+        losses += (np.log(ratios) + squares[part] / ratios).sum(axis=1)
+    return losses, 1 + alphas * sums[beta_rows, -1]

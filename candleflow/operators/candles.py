@@ -103,8 +103,8 @@ def with_price_change(candles: DataFrame) -> DataFrame:
 def usable_candles(candles: DataFrame) -> DataFrame:
     """The candles fit for ratios and logarithms: all prices and volumes finite and positive."""
     amounts = [field.name for field in CANDLE if field.dataType == DOUBLE]
-    named = F.col("symbol").isNotNull() & F.col("window_start").isNotNull()
-    return candles.where(named & all_positive(*amounts))
+    named = "symbol IS NOT NULL AND window_start IS NOT NULL"
+    return candles.where(f"{named} AND {all_positive(*amounts)}")
 
 
 def resample(candles: DataFrame, seconds: int, extra: Sequence[Column] = ()) -> DataFrame:

@@ -42,5 +42,6 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -
     both = stored.withColumn("_new", F.lit(False)).unionByName(
         incoming.select(*stored.columns, F.lit(True).alias("_new"))
     )
-    latest = [F.max_by(name, "_new").alias(name) for name in stored.columns if name not in key]
+    values = [name for name in stored.columns if name not in key]
+    latest = [F.expr(f"max_by(`{name}`, _new) AS `{name}`") for name in values]
     return both.groupBy(*key).agg(*latest).select(*stored.columns)

@@ -30,24 +30,24 @@ def decode_messages(messages: DataFrame, schema: StructType = TRADE) -> DataFram
 
 def identified_trades(messages: DataFrame) -> DataFrame:
     """Decode leniently: every message with a trade id stays, whatever else it lacks."""
-    return with_event_time(decode_messages(messages).where(F.col("trade_id").isNotNull()))
+    return with_event_time(decode_messages(messages).where("trade_id IS NOT NULL"))
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
     """Decode every message and add the first ``reason`` it would spoil a candle, or null."""
     reason = first_failure(
-        empty=F.octet_length("msg_value") > 0,
-        not_object=F.col("is_object"),
-        trade_id=F.col("trade_id").isNotNull(),
-        symbol=F.col("symbol").isNotNull(),
+        empty="octet_length(msg_value) > 0",
+        not_object="is_object",
+        trade_id="trade_id IS NOT NULL",
+        symbol="symbol IS NOT NULL",
         price=all_positive("price"),
         qty=all_positive("qty"),
         quote_qty=all_positive("quote_qty"),
-        trade_time=F.col("event_time").isNotNull(),
+        trade_time="event_time IS NOT NULL",
     )
     return with_event_time(decode_messages(messages)).withColumn("reason", reason)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Decode strictly: only the messages that :func:`screen_messages` finds no fault with."""
-    return screen_messages(messages).where(F.col("reason").isNull()).drop("reason")
+    return screen_messages(messages).where("reason IS NULL").drop("reason")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.defaults import PAGE_TRADES
-from candleflow.functions.json_values import computed_once, json_records
+from candleflow.functions.json_values import json_records
+from candleflow.functions.reuse import computed_once
 from candleflow.functions.text import parse_decimal
 from candleflow.functions.times import is_plausible_millis
 from candleflow.operators.quality import first_failure
@@ -33,16 +34,15 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     The reason is null for a usable trade. Failed pages keep their ``payload`` for inspection.
     """
     parsed = _parse(pages).withColumn("page_fault", _page_fault())
-    failed = F.col("page_fault").isNotNull()
-    kept = parsed.where(failed | (F.size("elements") > 0)).withColumn(
-        "payload", F.when(failed, F.col("payload"))
+    kept = parsed.where("page_fault IS NOT NULL OR size(elements) > 0").withColumn(
+        "payload", F.expr("if(page_fault IS NULL, NULL, payload)")
     )
     element_fault = first_failure(
-        trade_id=F.col("trade_id").isNotNull(),
-        price=F.col("price") > 0,
-        qty=F.col("qty") > 0,
-        trade_time=is_plausible_millis(F.col("trade_time")),
-        is_buyer_maker=F.col("is_buyer_maker").isNotNull(),
+        trade_id="trade_id IS NOT NULL",
+        price="price > 0",
+        qty="qty > 0",
+        trade_time=is_plausible_millis("trade_time"),
+        is_buyer_maker="is_buyer_maker IS NOT NULL",
     )
     reason = F.coalesce("page_fault", element_fault).alias("reason")
     return _flatten(kept).select(*ELEMENT_KEY, *TRADE.names, "payload", reason)
@@ -50,7 +50,7 @@ def screen_pages(pages: DataFrame) -> DataFrame:
 
 def usable_elements(screened: DataFrame) -> DataFrame:
     """The usable trades among the rows of :func:`screen_pages`, repeats included."""
-    return screened.where(F.col("reason").isNull()).select(*ELEMENT_KEY, *TRADE.names)
+    return screened.where("reason IS NULL").select(*ELEMENT_KEY, *TRADE.names)
 
 
 def first_fetched(elements: DataFrame) -> DataFrame:
@@ -80,17 +80,16 @@ def poll_outcomes(pages: DataFrame, page_trades: int = PAGE_TRADES) -> DataFrame
 
 def _parse(pages: DataFrame) -> DataFrame:
     """Add the ``elements`` of each successful answer that is a complete JSON array."""
-    answer = F.when(F.col("http_status") == HTTP_OK, F.col("payload"))
+    answer = F.expr(f"if(http_status = {HTTP_OK}, payload, NULL)")
     return pages.select("*", computed_once(json_records(answer, RAW_TRADE).alias("elements")))
 
 
 def _page_fault() -> Column:
-    status = F.col("http_status")
     return first_failure(
-        no_answer=status.isNotNull(),
-        rate_limited=~status.isin(*HTTP_RATE_LIMITED),
-        http_error=status == HTTP_OK,
-        malformed=F.col("elements").isNotNull(),
+        no_answer="http_status IS NOT NULL",
+        rate_limited=f"http_status NOT IN {HTTP_RATE_LIMITED}",
+        http_error=f"http_status = {HTTP_OK}",
+        malformed="elements IS NOT NULL",
     )
 
 

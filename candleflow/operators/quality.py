@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.defaults import WINDOW_SECONDS
+from candleflow.functions.times import HOUR, period_start
 
 # A quotient of two sums may miss the price range by this much through floating point alone.
 VWAP_TOLERANCE = 1e-9
@@ -14,57 +15,72 @@ VWAP_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Rule:
-    """A constraint, with a short ``name`` for lists and a ``label`` for reports."""
+    """A constraint, with a short ``name`` for lists and a ``label`` for reports.
+
+    It is broken where ``holds`` is false. A rule that nulls leave undecided is not broken.
+    """
 
     name: str
     label: str
     holds: Column
 
-    @property
-    def broken(self) -> Column:
-        """True where the rule is false. A rule that nulls leave undecided is not broken."""
-        return F.coalesce(~self.holds, F.lit(False))
-
 
 def candle_rules(
     window_seconds: int = WINDOW_SECONDS, extra: Mapping[str, Column | str] | None = None
 ) -> list[Rule]:
     """The seven candle constraints, then the ``extra`` ones: labelled columns or SQL conditions."""
-    low, high = F.col("low"), F.col("high")
-    vwap_in_range = F.col("vwap").between(low - VWAP_TOLERANCE, high + VWAP_TOLERANCE)
-    length = F.unix_seconds("window_end") - F.unix_seconds("window_start")
-    standard = [
-        Rule("count", "trade_count > 0", F.col("trade_count") > 0),
-        Rule("volume", "volume > 0", F.col("volume") > 0),
-        Rule("vwap", "vwap within [low, high]", vwap_in_range),
-        Rule("open", "open within [low, high]", F.col("first_price").between(low, high)),
-        Rule("close", "close within [low, high]", F.col("last_price").between(low, high)),
-        Rule("extremes", "high >= low", high >= low),
-        Rule("length", f"window is {window_seconds} seconds", length == window_seconds),
+    near_range = f"low - {VWAP_TOLERANCE}D AND high + {VWAP_TOLERANCE}D"
+    length = "unix_seconds(window_end) - unix_seconds(window_start)"
+    # Each constraint's name, its label and its condition.
+    rules = [
+        ("count", "trade_count > 0", "trade_count > 0"),
+        ("volume", "volume > 0", "volume > 0"),
+        ("vwap", "vwap within [low, high]", f"vwap BETWEEN {near_range}"),
+        ("open", "open within [low, high]", "first_price BETWEEN low AND high"),
+        ("close", "close within [low, high]", "last_price BETWEEN low AND high"),
+        ("extremes", "high >= low", "high >= low"),
+        ("length", f"window is {window_seconds} seconds", f"{length} = {window_seconds:d}"),
+        *[(label, label, test) for label, test in (extra or {}).items()],
     ]
-    return standard + [
-        Rule(label, label, F.expr(test) if isinstance(test, str) else test)
-        for label, test in (extra or {}).items()
+    return [
+        Rule(name, label, F.expr(test) if isinstance(test, str) else test)
+        for name, label, test in rules
     ]
 
 
-def first_failure(**requirements: Column) -> Column:
-    """The name of the first requirement that is false or null; null if all of them hold."""
-    return F.coalesce(
-        *[F.when(~holds.eqNullSafe(True), name) for name, holds in requirements.items()]
-    )
+def first_failure(**requirements: str) -> Column:
+    """The name of the first SQL condition that is false or null; null if all of them hold."""
+    cases = [f"WHEN ({holds}) IS NOT TRUE THEN '{name}'" for name, holds in requirements.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def count_violations(candles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its ``violations`` and the ``total`` of candles, from one scan."""
-    counts = candles.agg(_violations_by_rule(rules, F.lit(True)), F.count("*").alias("total"))
+    counts = _tested(candles, rules).agg(_violations_by_rule(rules), F.count("*").alias("total"))
     return counts.select(F.inline("by_rule"), "total")
 
 
+def hourly_rule_counts(candles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per hour and rule, the candles checked, those that break it and those nulls leave open."""
+    by_rule = F.arrays_zip(
+        F.lit([rule.name for rule in rules]),
+        _per_rule(rules, "count(*)"),
+        _per_rule(rules, "count_if(NOT {holds})"),
+        _per_rule(rules, "count_if({holds} IS NULL)"),
+    )
+    return (
+        _tested(candles, rules)
+        .groupBy(period_start("window_start", HOUR).alias("hour_start"))
+        .agg(by_rule.alias("by_rule"))
+        .selectExpr("hour_start", "inline(by_rule) AS (rule, checked, violations, undecided)")
+    )
+
+
 def with_failed_rules(candles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``failed_rules``, the broken rules' names joined by commas, and their number."""
-    names = F.concat_ws(",", *[F.when(rule.broken, rule.name) for rule in rules])
-    return candles.withColumns({"failed_rules": names, "violations": _broken_count(rules)})
+    names = F.concat_ws(",", *[F.when(~rule.holds, rule.name) for rule in rules])
+    verdict = {"failed_rules": names, "violations": _broken_count(rules)}
+    return _tested(candles, rules).withColumns(verdict).drop("_holds")
 
 
 def gate(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -73,27 +89,37 @@ def gate(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The rules apply to the rows whose ``fits`` is true. ``exit_status`` is 1 for empty input, any
     misfit or any violation. ``by_rule`` lists the violations of each rule.
     """
-    fits, broken = F.col("fits"), F.col("_broken")
-    counts = checked.withColumn("_broken", F.when(fits, _broken_count(rules))).agg(
-        F.count("*").alias("documents"),
-        F.count_if(~fits).alias("misfits"),
-        F.coalesce(F.sum(broken), F.lit(0)).alias("violations"),
-        F.count_if(broken > 0).alias("bad_candles"),
-        _violations_by_rule(rules, fits),
+    return (
+        _tested(checked, rules)
+        .withColumn("_holds", F.expr("if(fits, _holds, NULL)"))
+        .withColumn("_broken", _broken_count(rules))
+        .agg(
+            F.expr("count(*) AS documents"),
+            F.expr("count_if(NOT fits) AS misfits"),
+            F.expr("coalesce(sum(_broken), 0) AS violations"),
+            F.expr("count_if(_broken > 0) AS bad_candles"),
+            _violations_by_rule(rules),
+        )
+        .withColumn("exit_status", F.expr("int(documents = 0 OR misfits > 0 OR violations > 0)"))
     )
-    failed = F.expr("documents = 0 OR misfits > 0 OR violations > 0")
-    return counts.withColumn("exit_status", failed.cast("int"))
+
+
+def _tested(candles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``_holds``, the outcomes of the rules in their order."""
+    return candles.withColumn("_holds", F.array(*[rule.holds for rule in rules]))
+
+
+def _per_rule(rules: Sequence[Rule], template: str) -> Column:
+    """An array with the SQL ``template`` once for each rule, whose outcome fills ``{holds}``."""
+    terms = [template.format(holds=f"_holds[{index}]") for index in range(len(rules))]
+    return F.expr(f"array({', '.join(terms)})")
 
 
 def _broken_count(rules: Sequence[Rule]) -> Column:
-    return sum((rule.broken.cast("int") for rule in rules), F.lit(0))
+    return F.expr(" + ".join(f"int(_holds[{index}] IS FALSE)" for index in range(len(rules))))
 
 
-def _violations_by_rule(rules: Sequence[Rule], applies: Column) -> Column:
-    entries = [
-        F.struct(
-            F.lit(rule.label).alias("rule"), F.count_if(applies & rule.broken).alias("violations")
-        )
-        for rule in rules
-    ]
-    return F.array(*entries).alias("by_rule")
+def _violations_by_rule(rules: Sequence[Rule]) -> Column:
+    labels = F.lit([rule.label for rule in rules])
+    pairs = F.arrays_zip(labels, _per_rule(rules, "count_if(NOT {holds})"))
+    return pairs.cast("array<struct<rule: string, violations: bigint>>").alias("by_rule")

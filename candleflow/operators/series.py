@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candleflow.functions.numbers import floor_to
+from candleflow.functions.reuse import shared
 from candleflow.functions.times import DAY, MICROS
 from candleflow.sizing import parallelism
 
@@ -24,7 +25,7 @@ BEFORE = (Window.unboundedPreceding, -1)
 WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 # Rows smoothed by one closed formula: few enough for decay ** -rows to stay far from overflow.
-_SMOOTHING_RUN = 256
+_RUN_ROWS = 256
 _LEAST_DECAY = 0.3
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -43,7 +44,8 @@ def block_bits(spark: SparkSession) -> int:
 class Series:
     """Rows in ``order`` per ``keys``, with a ``block`` number that never falls along that order.
 
-    Keys and order must not be null, and the order must be unique within a key.
+    Keys and order must not be null, and the order must be unique within a key. All columns of
+    ``rows`` are shuffled, so select the needed ones first.
     """
 
     rows: DataFrame
@@ -68,7 +70,7 @@ class Series:
     @property
     def blocked(self) -> DataFrame:
         """The rows with their block number."""
-        # A nullable join key would earn each side its own filter, and with it its own shuffle.
+        # A nullable join key would earn each branch its own filter, and so its own shuffle.
         return self.rows.withColumn(BLOCK, F.coalesce(self.block, F.lit(0)))
 
     @property
@@ -76,9 +78,9 @@ class Series:
         """The ordered window over the rows of one block."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(self.order)
 
-    def of(self, rows: DataFrame) -> "Series":
-        """The same ordering applied to other rows."""
-        return replace(self, rows=rows)
+    def continued(self, rows: DataFrame) -> "Series":
+        """The series over ``rows`` that have kept their block number and need no new shuffle."""
+        return replace(self, rows=rows, block=F.col(BLOCK))
 
     def with_carry(self, summary: Mapping[str, Column], carry: WindowColumns) -> DataFrame:
         """Give every row what the other blocks of its key contribute.
@@ -86,10 +88,11 @@ class Series:
         ``summary`` holds aggregates that reduce a block to one row. ``carry`` receives the ordered
         window over those rows and returns the columns to hand to the block's own rows.
         """
-        blocked, place = self.blocked, [*self.keys, BLOCK]
+        place = [*self.keys, BLOCK]
+        blocked = shared(self.blocked.repartition(*place), place)
         blocks = blocked.groupBy(*place).agg(*[value.alias(n) for n, value in summary.items()])
         carried = dict(carry(Window.partitionBy(*self.keys).orderBy(BLOCK)))
-        return blocked.join(blocks.withColumns(carried).select(*place, *carried), place)
+        return self._join_blocks(blocked, blocks.withColumns(carried).select(*place, *carried))
 
     def running_sum(self, value: Column, name: str, total: str | None = None) -> DataFrame:
         """Add the sum of ``value`` up to and including each row, and optionally the key's total."""
@@ -148,25 +151,36 @@ class Series:
         """
         if not all(_LEAST_DECAY <= decay < 1 for decay in decays.values()):
             raise ValueError(f"a decay must be at least {_LEAST_DECAY} and below 1")
-        index = F.row_number().over(self.in_block) - 1
         run = [*self.keys, BLOCK, "_run"]
-        in_run = Window.partitionBy(*run).orderBy("_step").rowsBetween(*SO_FAR)
-        fade = {name: F.pow(F.lit(decay), "_step") for name, decay in decays.items()}
-        local = self.blocked.withColumns(
-            {"_run": F.floor(index / _SMOOTHING_RUN), "_step": index % _SMOOTHING_RUN}
-        ).withColumns({n: fade[n] * F.sum(F.col(n) / fade[n]).over(in_run) for n in decays})
+        in_run = f"(PARTITION BY {', '.join(run)} ORDER BY _step ROWS UNBOUNDED PRECEDING)"
+        fade = {name: f"pow({decay!r}D, _step)" for name, decay in decays.items()}
+        from_zero = {
+            name: F.expr(f"{fade[name]} * sum({name} / {fade[name]}) OVER {in_run}")
+            for name in decays
+        }
+        local = (
+            self.blocked.withColumn("_index", F.row_number().over(self.in_block) - 1)
+            .selectExpr("*", f"_index div {_RUN_ROWS} AS _run", f"_index % {_RUN_ROWS} AS _step")
+            .withColumns(from_zero)
+        )
 
         ends = local.groupBy(*run).agg(
             F.count("*").alias("steps"), *[F.max_by(name, "_step").alias(name) for name in decays]
         )
-        carried = decayed_carry(ends, self.keys, [BLOCK, "_run"], decays).select(
-            *run, *[F.col(name).alias(f"_before_{name}") for name in decays]
+        starts = (
+            decayed_carry(ends, self.keys, [BLOCK, "_run"], decays)
+            .groupBy(*self.keys, BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct("_run", *decays))).alias("_starts"))
         )
         whole = {
-            name: F.col(name) + F.col(f"_before_{name}") * decay * fade[name]
+            name: F.expr(f"{name} + _starts[_run].{name} * {decay!r}D * {fade[name]}")
             for name, decay in decays.items()
         }
-        return local.join(carried, run).withColumns(whole).select(*self.rows.columns)
+        return self._join_blocks(local, starts).withColumns(whole).select(*self.rows.columns)
+
+    def _join_blocks(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Send one row per block to where the block's rows already are. Nothing is broadcast."""
+        return rows.join(blocks.hint("shuffle_hash"), [*self.keys, BLOCK])
 
 
 def decayed_carry(

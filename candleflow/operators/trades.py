@@ -11,18 +11,18 @@ from candleflow.workspace import materialize
 TRADE_KEY = ("symbol", "trade_id")
 TRADE_VALUES = ("price", "qty", "quote_qty", "trade_time", "is_buyer_maker")
 
+_VALID = f"{all_positive('price', 'qty', 'quote_qty')} AND {is_plausible_millis('trade_time')}"
+
 
 def with_event_time(trades: DataFrame) -> DataFrame:
     """Add ``event_time``: ``trade_time`` as a timestamp, or null if it is not plausible."""
-    millis = F.col("trade_time")
-    event_time = F.timestamp_millis(F.when(is_plausible_millis(millis), millis))
-    return trades.withColumn("event_time", event_time)
+    event_time = f"if({is_plausible_millis('trade_time')}, timestamp_millis(trade_time), NULL)"
+    return trades.withColumn("event_time", F.expr(event_time))
 
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Keep the rows with finite positive amounts and a plausible time, repeats included."""
-    valid = all_positive("price", "qty", "quote_qty") & is_plausible_millis(F.col("trade_time"))
-    return with_event_time(trades.where(valid))
+    return with_event_time(trades.where(_VALID))
 
 
 def first_copies(trades: DataFrame, *extra: Column) -> DataFrame:
@@ -32,16 +32,15 @@ def first_copies(trades: DataFrame, *extra: Column) -> DataFrame:
     shrinks to one row per task before the shuffle. Rows that share a trade and an ingest time
     are taken to be identical.
     """
-    earliest = [F.min_by(name, "ingest_time").alias(name) for name in TRADE_VALUES]
-    return trades.groupBy(*TRADE_KEY).agg(
-        *earliest, F.min("ingest_time").alias("ingest_time"), *extra
-    )
+    earliest = [F.expr(f"min_by({name}, ingest_time) AS {name}") for name in TRADE_VALUES]
+    ingest_time = F.expr("min(ingest_time) AS ingest_time")
+    return trades.groupBy(*TRADE_KEY).agg(*earliest, ingest_time, *extra)
 
 
 def clean_trades(trades: DataFrame) -> DataFrame:
     """The valid trades, each once, with their ``event_time``. A damaged copy never wins."""
-    named = trades.where(F.col("symbol").isNotNull() & F.col("trade_id").isNotNull())
-    return with_event_time(first_copies(valid_trades(named)))
+    sound = trades.where(f"symbol IS NOT NULL AND trade_id IS NOT NULL AND {_VALID}")
+    return with_event_time(first_copies(sound))
 
 
 def clean_trades_around(trades: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -55,16 +54,15 @@ def clean_trades_around(trades: DataFrame, wanted: DataFrame) -> DataFrame:
         F.min("trade_id").alias("_lowest"), F.max("trade_id").alias("_highest")
     )
     bounded = join_lookup(trades, materialize(spans, "id-spans"), "symbol")
-    return clean_trades(bounded.where(F.expr("trade_id BETWEEN _lowest AND _highest")))
+    return clean_trades(bounded.where("trade_id BETWEEN _lowest AND _highest"))
 
 
 def describe_copies(trades: DataFrame) -> DataFrame:
     """Each trade's earliest copy, damaged or not, with ``copies`` and ``conflicting``."""
     # A hash skips nulls, so each value is followed by whether it is null.
-    parts = [part for name in TRADE_VALUES for part in (F.col(name), F.isnull(name))]
-    fingerprint = F.xxhash64(*parts)
+    fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in TRADE_VALUES)})"
     return first_copies(
-        trades,
-        F.count("*").alias("copies"),
-        (F.min(fingerprint) != F.max(fingerprint)).alias("conflicting"),
+        trades.withColumn("_fingerprint", F.expr(fingerprint)),
+        F.expr("count(*) AS copies"),
+        F.expr("min(_fingerprint) != max(_fingerprint) AS conflicting"),
     )

@@ -12,14 +12,14 @@ from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
-from candleflow.sizing import state_fits_heap
+from candleflow.sizing import spread_for_parsing, state_fits_heap
 from candleflow.sources.replay import Replay
 from candleflow.sources.tables import read_table, scan_table, stream_table
 from candleflow.streaming import log_consumers, monitors, windows
 from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
 from candleflow.streaming.pages import TRACED_TRADE, start_page_ingest
 from candleflow.streaming.progress import ProgressLog
-from candleflow.streaming.runner import Run, rows_read, running, wait_until
+from candleflow.streaming.runner import Run, has_settled, running, wait_until
 from candleflow.workspace import new_folder
 
 _LOG = "trade_messages"
@@ -55,8 +55,7 @@ def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the named candle stream on its trigger while the log arrives, and return the store.
 
-    The stream is told to stop once it has read everything. Instead of waiting for further
-    triggers, a last run then writes the windows that have become final.
+    The stream is told to stop once it has read everything and written what became final.
     """
     folder, run = _new_run(spark, data_dir, _LOG, "live-candles")
     live = replace(run, trigger_seconds=TRIGGER_SECONDS, name=folder.rpartition("/")[2])
@@ -68,8 +67,7 @@ def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame
     with running(start_candles(replay.stream(), sinks, live)) as query:
         wait_until(query, lambda: query.status["isDataAvailable"] or bool(query.lastProgress))
         replay.deliver()
-        wait_until(query, lambda: rows_read(query) >= logged)
-    start_candles(replay.stream(), sinks, run).awaitTermination()
+        wait_until(query, lambda: has_settled(query, logged))
     return store.read()
 
 
@@ -119,12 +117,21 @@ def stream_archive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log a day per run, and return the trades that came after their window closed."""
+    """Stream the log a day per batch, and return the trades that came after their window closed.
+
+    The stream is stopped and resumed after the first day.
+    """
     folder, run = _new_run(spark, data_dir, _LOG, "late")
     table = SegmentedTable(spark, f"{folder}/late", log_consumers.LATE_TRADE)
     replay = _replay(spark, data_dir, folder)
-    for _ in replay.deliveries():
-        log_consumers.start_late_trades(replay.stream(), table, run).awaitTermination()
+    messages = spread_for_parsing(replay.stream(), replay.slice_bytes)
+
+    replay.deliver(1)
+    log_consumers.start_late_trades(messages, table, run).awaitTermination()
+    resumed = log_consumers.start_late_trades(messages, table, replace(run, trigger_seconds=0))
+    with running(resumed):
+        for _ in replay.deliveries():
+            resumed.processAllAvailable()
     return table.read().select(*LOG_POSITION.names, *TRADE_KEY, "window_start", "watermark")
 
 

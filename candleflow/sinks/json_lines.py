@@ -71,7 +71,7 @@ class BatchFeed:
             partition=floor_to(F.col("batch_id"), _FEED_FOLDER_BATCHES),
             file_format="json",
             options={**TEXT_TIMES, "ignoreNullFields": "false"},
-            rising="batch_id",
+            rising=F.col("batch_id"),
         )
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Upserts into a partitioned table of plain files."""
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candleflow import files
-from candleflow.functions.times import utc_text
+from candleflow.functions.numbers import LEAST_LONG
+from candleflow.functions.times import utc_date, utc_text
 from candleflow.operators.joins import replace_by_key
 from candleflow.schemas import CANDLE, CANDLE_KEY
 from candleflow.session import empty_frame
@@ -26,9 +27,10 @@ class KeyedTable:
     only after all tasks have succeeded, so a lost executor leaves the table as it was. There must
     be one writer at a time.
 
-    ``rising`` names a key column along which rows usually arrive. Rows beyond all stored ones
-    replace nothing and are simply appended, so a live stream does not rewrite the same partition
-    on every trigger. Once appends have left ``most_files`` files, the next upsert compacts them.
+    ``rising`` is an integer, also derived from the key, along which rows usually arrive. Rows
+    beyond all stored ones replace nothing and are simply appended, so a live stream does not
+    rewrite the same partition on every trigger. Once appends have left ``most_files`` files, the
+    next upsert compacts them.
     """
 
     spark: SparkSession
@@ -39,7 +41,7 @@ class KeyedTable:
     partition: Column
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    rising: str | None = None
+    rising: Column | None = None
     most_files: int = 32
 
     def read(self) -> DataFrame:
@@ -48,8 +50,7 @@ class KeyedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that ``rows`` fall into. No other folder is listed."""
-        touched = rows.select(self._partition_value()).distinct().collect()
-        return self._load([f"{self.path}/{self.partition_name}={value}" for (value,) in touched])
+        return self._load(self._touched(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys are distinct, in place of stored rows with the same keys."""
@@ -64,20 +65,30 @@ class KeyedTable:
             self._append(rows)
             return
         with cached(rows):
-            stored = self.read_around(rows)
-            if self._may_append(stored, rows):
+            touched = self._touched(rows)
+            if not touched:
+                return
+            stored = self._load(touched)
+            if self._may_append(stored, min(touched.values())):
                 self._append(rows)
             else:
                 self._swap_partitions(combine(stored, rows.select(*self.schema.names)))
 
-    def _may_append(self, stored: DataFrame, rows: DataFrame) -> bool:
+    def _touched(self, rows: DataFrame) -> dict[str, int]:
+        """The folder of each partition that ``rows`` fall into, with their earliest place in it."""
+        found = rows.groupBy(self._partition_value()).agg(F.min(self._place())).collect()
+        return {f"{self.path}/{self.partition_name}={value}": place for value, place in found}
+
+    def _place(self) -> Column:
+        return F.coalesce(F.lit(self.rising), F.lit(LEAST_LONG))
+
+    def _may_append(self, stored: DataFrame, earliest: int) -> bool:
         stored_files = len(stored.inputFiles())
         if stored_files == 0:
             return True
         if self.rising is None or stored_files >= self.most_files:
             return False
-        beyond = F.col(self.rising) > stored.agg(F.max(self.rising)).scalar()
-        return rows.where(~beyond.eqNullSafe(True)).isEmpty()
+        return stored.where(self._place() >= earliest).isEmpty()
 
     def _append(self, rows: DataFrame) -> None:
         # With its own attempt number, a write never commits what a crashed one left pending.
@@ -95,7 +106,7 @@ class KeyedTable:
     def _partition_value(self) -> Column:
         return F.coalesce(self.partition.cast("string"), F.lit("none")).alias(self.partition_name)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, folders: Iterable[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
             return empty_frame(self.spark, self.schema)
@@ -108,7 +119,16 @@ def utc_hour(time: Column | str) -> Column:
     return F.substring_index(utc_text(time, "T"), ":", 1)
 
 
-def candle_store(spark: SparkSession, path: str, schema: StructType = CANDLE) -> KeyedTable:
-    """The record of truth: candles by symbol and window start, in hourly partitions."""
-    hour = utc_hour("window_start")
-    return KeyedTable(spark, path, schema, CANDLE_KEY, "window_hour", hour, rising="window_start")
+def candle_store(
+    spark: SparkSession, path: str, schema: StructType = CANDLE, hourly: bool = False
+) -> KeyedTable:
+    """The record of truth: candles by symbol and window start.
+
+    A new store has a partition per day, which suits bulk loads, or ``hourly`` ones, which keep
+    the rewrites of a live stream small. An existing store keeps the layout that it has.
+    """
+    layouts = {"window_day": utc_date, "window_hour": utc_hour}
+    found = {entry.partition("=")[0] for entry in files.children(spark, path)} & layouts.keys()
+    name = min(found, default="window_hour" if hourly else "window_day")
+    partition, time = layouts[name]("window_start"), F.unix_micros("window_start")
+    return KeyedTable(spark, path, schema, CANDLE_KEY, name, partition, rising=time)

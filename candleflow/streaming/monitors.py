@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.functions.numbers import strays_from_one
-from candleflow.functions.times import HOUR, period_start, utc_date
+from candleflow.functions.times import utc_date
 from candleflow.operators.candles import closing_order, trade_totals
 from candleflow.operators.messages import valid_messages
-from candleflow.operators.quality import Rule, candle_rules
+from candleflow.operators.quality import Rule, candle_rules, hourly_rule_counts
 from candleflow.operators.series import Series
 from candleflow.schemas import (
     CANDLE_BATCH,
@@ -114,25 +114,10 @@ def rule_count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _RULE_COUNT, key, "day", utc_date("hour_start"))
 
 
-def hourly_rule_counts(candles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per hour and rule, the candles checked, those that break it and those nulls leave open."""
-    outcomes = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.count("*").alias("checked"),
-            F.count_if(rule.broken).alias("violations"),
-            F.count_if(rule.holds.isNull()).alias("undecided"),
-        )
-        for rule in rules
-    ]
-    hours = candles.groupBy(period_start("window_start", HOUR).alias("hour_start"))
-    return hours.agg(F.array(*outcomes).alias("rules")).select("hour_start", F.inline("rules"))
-
-
 def start_quality_monitor(
     batches: DataFrame, table: KeyedTable, run: Run, rules: Sequence[Rule] | None = None
 ) -> StreamingQuery:
-    """Keep :func:`hourly_rule_counts` for a stream of emitted candle batches.
+    """Keep ``hourly_rule_counts`` for a stream of emitted candle batches.
 
     A replayed row counts once however late it comes. Spark's deduplication would need state that
     grows for ever, so the rows seen are kept in an hourly table instead, and each micro-batch
@@ -145,7 +130,7 @@ def start_quality_monitor(
         CANDLE_BATCH_KEY,
         "window_hour",
         utc_hour("window_start"),
-        rising="batch_id",
+        rising=F.col("batch_id"),
     )
 
     def write(batch: DataFrame, _: int) -> None:

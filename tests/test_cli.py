@@ -102,9 +102,17 @@ def test_the_gate_takes_further_rules(candleflow, capsys):
     assert lines[-1].split() == [lines[0].split()[0], "quiet"]
 
 
-def test_a_wrong_path_is_not_mistaken_for_a_failed_check(candleflow, capsys):
-    assert candleflow("gate --documents {out}/absent.parquet") == 2
-    assert "absent.parquet" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    "line",
+    [
+        "gate --documents {out}/absent",
+        "gate --store {out}/absent",
+        "stream --log {out}/absent --store {out}/store --checkpoint {out}/c --once",
+    ],
+)
+def test_a_wrong_path_is_not_mistaken_for_empty_input(tmp_path, candleflow, capsys, line):
+    assert candleflow(line) == 2
+    assert f"{tmp_path}/absent" in capsys.readouterr().err
 
 
 def test_poll_and_the_whole_chain(candleflow, capsys):

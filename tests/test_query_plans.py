@@ -48,6 +48,27 @@ def test_all_figures_come_from_a_single_scan(spark, tables, query):
     assert len(steps(physical_plan(query(spark, tables)), "Scan")) == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        feed.ingest_latency_percentiles,
+        feed.log_order_audit,
+        feed.price_spikes,
+        feed.trade_time_reversals,
+        feed.watermark_loss_by_delay,
+        market.ema_macd,
+        trading.trade_markouts,
+        trading.trade_slippage_to_last_candle,
+        trading.volume_bars,
+    ],
+)
+def test_branches_share_their_scan_at_run_time(spark, tables, query):
+    result = query(spark, tables)
+    result.collect()
+    final, _ = physical_plan(result).split("== Initial Plan ==")
+    assert final.count("Scan parquet") == 1
+
+
 def test_the_most_volatile_windows_are_found_without_a_shuffle(spark, tables):
     plan = physical_plan(export.most_volatile_windows(spark, tables))
     assert steps(plan, "TakeOrderedAndProject") and not steps(plan, "Exchange")

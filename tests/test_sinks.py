@@ -29,7 +29,7 @@ ODD_SYMBOLS = ["007", "010", " padded ", 'a,"b"', "back\\slash", "two\nlines", "
 
 
 def test_upsert_replaces_by_key_and_touches_only_its_partitions(spark, tmp_path):
-    store = candle_store(spark, str(tmp_path / "store"))
+    store = candle_store(spark, str(tmp_path / "store"), hourly=True)
     kept = [candle("AAA", 0), candle("AAA", 7200)]
     store.upsert(frame(spark, CANDLE, [*kept, candle("AAA", 5), candle(None, 5)]))
     other_hour = set(tmp_path.glob("store/*T02/*.parquet"))
@@ -42,6 +42,15 @@ def test_upsert_replaces_by_key_and_touches_only_its_partitions(spark, tmp_path)
     assert set(tmp_path.glob("store/*T02/*.parquet")) == other_hour
 
 
+@pytest.mark.parametrize("hourly", [False, True])
+def test_a_store_keeps_the_layout_with_which_it_began(spark, tmp_path, hourly):
+    for close, wish in enumerate([hourly, not hourly]):
+        store = candle_store(spark, str(tmp_path), hourly=wish)
+        store.upsert(frame(spark, CANDLE, [candle("AAA", 0, close), candle("AAA", 3600, close)]))
+    assert values(store.read(), "last_price") == [1.0, 1.0]
+    assert len(list(tmp_path.glob("window_*"))) == (2 if hourly else 1)
+
+
 def test_newer_windows_are_appended_until_their_files_are_compacted(spark, tmp_path):
     store = replace(candle_store(spark, str(tmp_path / "store")), most_files=3)
     rows, listings = [candle("AAA", seconds) for seconds in (0, 5, 10, 15)], []
@@ -63,7 +72,7 @@ def test_a_window_without_a_start_is_replaced_and_not_appended(spark, tmp_path):
 def test_what_a_crashed_write_left_pending_is_never_committed(spark, tmp_path):
     store, rows = candle_store(spark, str(tmp_path / "store")), [candle("AAA", 0)]
     pending = tmp_path / "store/_temporary/0/task_202401010000_0001_m_000000"
-    frame(spark, CANDLE, rows).write.parquet(str(pending / "window_hour=2024-01-01T00"))
+    frame(spark, CANDLE, rows).write.parquet(str(pending / "window_day=2024-01-01"))
     store.upsert(frame(spark, CANDLE, rows))
     assert_same_rows(store.read(), rows)
 
