@@ -169,23 +169,25 @@ def top_movers(candles: DataFrame, count: int = 5) -> DataFrame:
 def deepest_drawdowns(candles: DataFrame) -> DataFrame:
     """Each symbol's deepest fall of the close from an earlier peak, and when it was made good."""
     closes = candles.select(*CANDLE_KEY, "last_price")
-    earliness = (-F.unix_micros("window_start")).alias("earliness")
-    own = F.struct(F.col("last_price").alias("price"), earliness)
-    peak = F.greatest("earlier_peak", own)
-    fall = F.struct(
-        (1 - F.col("last_price") / peak["price"]).alias("max_drawdown"),
-        earliness,
-        peak["price"].alias("peak_price"),
-        F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
-        F.col("window_start").alias("trough_at"),
-    )
-    falls = Series.by_time(closes).max_before(own, "earlier_peak")
-    worst = falls.groupBy("symbol").agg(F.max(fall).alias("fall")).select("symbol", "fall.*")
-    deepest = materialize(worst.drop("earliness"), "drawdowns")
-    recoveries = (
-        join_lookup(closes, deepest, "symbol")
-        .where("window_start > trough_at AND last_price >= peak_price")
-        .groupBy("symbol")
-        .agg(F.min("window_start").alias("recovered_at"))
+    peak = "greatest(earlier_peak, last_price)"
+    worst = f"""max(struct(
+        1 - last_price / {peak} AS max_drawdown,
+        -unix_micros(window_start) AS earliness,
+        {peak} AS peak_price,
+        window_start AS trough_at)) AS fall"""
+    falls = Series.by_time(closes).max_before(F.col("last_price"), "earlier_peak")
+    troughs = falls.groupBy("symbol").agg(F.expr(worst)).select("symbol", "fall.*")
+
+    def first_time(condition: str) -> Column:
+        return F.expr(f"min(window_start) FILTER (WHERE {condition})")
+
+    return (
+        join_lookup(closes, materialize(troughs, "troughs"), "symbol")
+        .where("last_price >= peak_price")
+        .groupBy("symbol", "max_drawdown", "peak_price", "trough_at")
+        .agg(
+            first_time("last_price = peak_price").alias("peak_at"),
+            first_time("window_start > trough_at").alias("recovered_at"),
+        )
+        .select("symbol", "max_drawdown", "peak_price", "peak_at", "trough_at", "recovered_at")
     )
-    return deepest.join(recoveries, "symbol", "left")

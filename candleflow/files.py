@@ -1,10 +1,12 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # Beside an output, the folder in which its earlier versions are kept.
@@ -28,7 +30,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetched as one text: a call into the JVM for each entry takes seconds for a long-lived log.
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -51,16 +57,21 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     Readers never see a half-written output, and a failed write leaves the older one in force.
     Nothing is deleted: the older output moves to ``_replaced``, from where it can be restored.
     """
-    parent, _, name = target.rpartition("/")
+    parent, name = posixpath.split(target.rstrip("/"))
     attempt = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = f"{parent}/_writing-{attempt}"
+    staging = posixpath.join(parent, f"_writing-{attempt}")
     yield staging
     if exists(spark, target):
-        make_folder(spark, f"{parent}/{REPLACED}")
-        move(spark, target, f"{parent}/{REPLACED}/{attempt}")
+        make_folder(spark, posixpath.join(parent, REPLACED))
+        move(spark, target, posixpath.join(parent, REPLACED, attempt))
     move(spark, staging, target)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its form."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -17,18 +17,25 @@ from candleflow.schemas import DOUBLE, STRING, TIMESTAMP
 
 _STRICT = {"allowSingleQuotes": "false"}
 
+# How an array, a number or a boolean looks once Spark has read it into a string field.
+_LIKE_OTHER_TYPE = r'^([\["]|([-+.0-9eE]+|[-+]?(NaN|INF|Infinity)|true|false)$)'
+
 
 def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add ``is_object`` and the fields of ``schema``, read from the JSON object in ``text``.
 
-    A field is null if it is absent or has another JSON type. No text raises an error.
+    A field is null if it is absent or has another JSON type. No text raises an error. Most text
+    needs only Spark's plain parse; the rest is parsed a second time, strictly.
     """
-    envelope = _parse_enveloped(_hide_misquoted(text, schema), schema.simpleString())
+    source = F.col("_text")
+    strict = _parse(_hide_misquoted(source, schema), schema.simpleString())
     return (
-        rows.select("*", computed_once(envelope.alias("_envelope")))
-        .withColumn("_object", _content(F.col("_envelope")))
+        rows.withColumn("_text", text)
+        .withColumn("_plain", F.from_json(source, schema, _STRICT))
+        .withColumn("_exact", F.when(_beyond_doubt(schema), F.col("_plain")).otherwise(strict))
+        .select("*", computed_once(F.col("_exact").alias("_object")))
         .selectExpr("*", "_object IS NOT NULL AS is_object", "_object.*")
-        .drop("_envelope", "_object")
+        .drop("_text", "_plain", "_exact", "_object")
     )
 
 
@@ -82,6 +89,18 @@ def json_text(schema: StructType, format_time: Callable[[str], Column] = iso_tex
     return F.when(unusual, F.regexp_replace(text, quoted, "$1$2")).otherwise(text)
 
 
+def _beyond_doubt(schema: StructType) -> Column:
+    """Whether ``_plain``, the plain parse of ``_text``, cannot have fallen into one of the holes.
+
+    Nothing follows the first closing brace, every field was read, every number is finite, and no
+    text looks like a value of another type.
+    """
+    tests = {DOUBLE: "abs({}) < double('inf')", STRING: f"NOT {{}} RLIKE r'{_LIKE_OTHER_TYPE}'"}
+    fields = [tests.get(f.dataType, "{} IS NOT NULL").format(f"_plain.`{f.name}`") for f in schema]
+    ends_there = "octet_length(substring_index(_text, '}', 1)) + 1 = octet_length(_text)"
+    return F.expr(" AND ".join([ends_there, *fields]))
+
+
 def _parse_enveloped(text: Column, data_type: str) -> Column:
     """Parse ``text`` inside a larger object, which makes the parser read on past its end."""
     enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
@@ -105,7 +124,7 @@ def _hide_misquoted(text: Column, schema: StructType) -> Column:
     These are the only wrong types that the parser would accept. The new name differs by a leading
     underscore, which cannot change whether the text is valid JSON.
     """
-    wrong_start = {STRING: '[^"]', DOUBLE: '"'}
+    wrong_start = {STRING: '(?!")', DOUBLE: '"'}
     cases = [
         rf'(?:{names})"\s*+:\s*+{start}'
         for kind, start in wrong_start.items()

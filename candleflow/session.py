@@ -19,6 +19,9 @@ def build_session(
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Recording the call site of every column slows down plans built per micro-batch.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Micro-batches repeat the same plans; these two let them reuse the compiled code.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

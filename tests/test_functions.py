@@ -53,6 +53,21 @@ def test_a_field_has_its_declared_type_or_is_null(spark, text, expected):
     assert_same_rows(decode(spark, text), [{"is_object": True, **NOTHING, **expected}])
 
 
+def test_a_single_fault_is_noticed_in_an_otherwise_complete_object(spark):
+    sound = {"s": "x", "i": 1, "d": 2.0, "b": True}
+    not_text = ["417", "-1.5E+3", "1e999", "NaN", "-Infinity", "true", "[]", "{}"]
+    texts = {f'{{"s":{value},"i":1,"d":2,"b":true}}': {**sound, "s": None} for value in not_text}
+    texts['{"s":"x","i":1,"d":"Infinity","b":true}'] = {**sound, "d": None}
+    texts['{"s":"417","i":1,"d":2,"b":true}'] = {**sound, "s": "417"}
+    whole = json.dumps(sound)
+    broken = [f"{whole} x", f"{whole}{{", f"[{whole}", f"{whole[:-1]},}}", f'{whole[:-1]},"e":{{}}']
+    texts |= dict.fromkeys(broken, NOTHING)
+
+    table = frame(spark, record(value=STRING), [{VALUE: text} for text in texts])
+    expected = [{VALUE: t, "is_object": t not in broken, **fields} for t, fields in texts.items()]
+    assert_same_rows(with_json_fields(table, F.col(VALUE), FIELDS), expected)
+
+
 def test_a_stray_element_does_not_spoil_its_array(spark):
     texts = ['[{"i":1},2,null,"{\\"i\\":3}",{"i":1.0}]', "[]", '[{"i":1}', '{"i":1}']
     parsed = evaluate(spark, lambda text: json_records(text, record(i=LONG)), texts)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from operator import or_
 
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -28,7 +29,9 @@ texts = st.text(max_size=4) | st.sampled_from(["NaN", "1.5", "true", '"s":1', '"
 names = st.sampled_from([*FIELDS.names, "S", 'x"s', "_s"])
 scalars = st.none() | st.booleans() | longs | st.floats() | texts
 members = scalars | st.lists(scalars, max_size=2) | st.dictionaries(names, scalars, max_size=2)
-objects = st.dictionaries(names, members, max_size=5)
+complete = st.fixed_dictionaries({"s": texts, "i": longs, "d": st.floats(), "b": st.booleans()})
+few_changes = st.dictionaries(names, members, max_size=1)
+objects = st.dictionaries(names, members, max_size=5) | st.builds(or_, complete, few_changes)
 layouts = st.sampled_from([{}, {"separators": (",", ":")}, {"separators": (" ,\n", "\t: ")}])
 
 

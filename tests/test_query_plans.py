@@ -76,7 +76,8 @@ def test_the_most_volatile_windows_are_found_without_a_shuffle(spark, tables):
 
 def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, tables):
     plan = physical_plan(valid_messages(read_table(spark, tables, "trade_messages")))
-    assert plan.count("from_json") == 1
+    every_row, _, doubtful_rows = plan.partition("THEN _plain")
+    assert (every_row.count("from_json"), doubtful_rows.count("from_json")) == (1, 1)
     assert "Python" not in plan
 
 
