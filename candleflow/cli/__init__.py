@@ -22,6 +22,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except SchemaMisfit as misfit:
         print(f"schema check failed: {misfit}", file=sys.stderr)
         return 1
-    except (AnalysisException, FileNotFoundError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError) as error:
         print(f"candleflow: {error}", file=sys.stderr)
         return 2

@@ -101,21 +101,20 @@ def _beyond_doubt(schema: StructType) -> Column:
     return F.expr(" AND ".join([ends_there, *fields]))
 
 
-def _parse_enveloped(text: Column, data_type: str) -> Column:
-    """Parse ``text`` inside a larger object, which makes the parser read on past its end."""
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    return F.from_json(enveloped, f"items array<{data_type}>, complete boolean", _STRICT)
-
+def _parse(text: Column, data_type: str) -> Column:
+    """``text`` as ``data_type``; null unless it is exactly one complete JSON value.
 
-def _content(envelope: Column) -> Column:
-    """The value in a parsed envelope; null unless the text was exactly one complete value."""
-    items = envelope["items"]
-    return F.when(envelope["complete"] & (F.size(items) == 1), F.get(items, 0))
+    The text is set inside a larger object, which makes the parser read on past its end.
+    """
 
+    def content(envelope: Column) -> Column:
+        items = envelope["items"]
+        return F.when(envelope["complete"] & (F.size(items) == 1), F.get(items, 0))
 
-def _parse(text: Column, data_type: str) -> Column:
-    """Both steps in one expression. The lambda lets the content be read without a second parse."""
-    return F.get(F.transform(F.array(_parse_enveloped(text, data_type)), _content), 0)
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(enveloped, f"items array<{data_type}>, complete boolean", _STRICT)
+    # As the argument of a lambda, the result can be used three times without a second parse.
+    return F.get(F.transform(F.array(parsed), content), 0)
 
 
 def _hide_misquoted(text: Column, schema: StructType) -> Column:

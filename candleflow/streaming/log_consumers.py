@@ -61,7 +61,7 @@ def consume_log(
         placed = join_lookup(batch, starts, "log_partition", "left")
         table.append(placed.where("start IS NULL OR log_offset >= start"), batch_id)
 
-    Run(checkpoint).for_each_batch(messages, write).awaitTermination()
+    Run(checkpoint).to_segments(messages, table, write).awaitTermination()
 
     batches = table.numbers(above=version)
     read = table.read(batches).groupBy("log_partition").agg(
@@ -108,7 +108,7 @@ def start_late_trades(
             clock.save(times.agg(F.max("trade_time").alias("trade_time")), batch_id)
 
     trades = valid_messages(messages).select(*LOG_POSITION.names, *TRADE.names)
-    return run.for_each_batch(trades, write)
+    return run.to_segments(trades, table, write)
 
 
 def _archive_rows(messages: DataFrame) -> DataFrame:

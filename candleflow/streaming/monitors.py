@@ -105,7 +105,7 @@ def start_jump_alerts(
             last = ticks.groupBy("log_partition", "symbol").agg(F.max(_tick_rank()).alias("last"))
             state.save(last.select("*", "last.*"), batch_id)
 
-    return run.for_each_batch(valid_messages(messages).select(*_TICK.names), write)
+    return run.to_segments(valid_messages(messages).select(*_TICK.names), table, write)
 
 
 def rule_count_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -28,4 +28,4 @@ def start_page_ingest(pages: DataFrame, log: TradeLog, run: Run) -> StreamingQue
             log.append(beyond_earlier_pages(batch, cursors), batch_id)
             state.save(advance_cursors(cursors, batch), batch_id)
 
-    return run.for_each_batch(usable_elements(screen_pages(pages)), write)
+    return run.to_segments(usable_elements(screen_pages(pages)), log, write)

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from candleflow import files
 from candleflow.session import empty_frame
+from candleflow.sinks.segments import SegmentedTable
+from candleflow.sinks.trade_log import TradeLog
 from candleflow.sizing import parallelism
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -54,6 +57,19 @@ class Run:
         """Hand each batch to ``write``, which must cope with getting the last batch again."""
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(write), mode)
 
+    def to_segments(
+        self, stream: DataFrame, output: SegmentedTable | TradeLog, write: BatchWriter
+    ) -> StreamingQuery:
+        """Like :meth:`for_each_batch`, where ``write`` appends to ``output`` under the batch id.
+
+        A new checkpoint counts its batches from zero. If the output had segments already, they
+        would pass for replays and their rows would be lost, so that is refused.
+        """
+        resumes = files.exists(stream.sparkSession, f"{self.checkpoint}/offsets")
+        if not resumes and output.numbers():
+            raise FileExistsError(f"the output has segments, but {self.checkpoint} is new")
+        return self.for_each_batch(stream, write)
+
     def to_parquet(self, stream: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append each row exactly once to the Parquet table at ``path``."""
         writer = stream.writeStream.format("parquet").option("path", path)

@@ -117,7 +117,7 @@ def start_cross_rates(
             table.append(pairs.withColumn("home_price", F.col("vwap") * F.col("rate")), batch_id)
 
     prices = totals.select("symbol", F.col("window.start").alias("window_start"), vwap())
-    return run.for_each_batch(prices, write)
+    return run.to_segments(prices, table, write)
 
 
 def _watermarked(trades: DataFrame, delay_seconds: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candleflow.operators.trades import valid_trades
 from candleflow.plans import streams, streams_sql
-from candleflow.schemas import MESSAGE, READER_POSITION
+from candleflow.schemas import MESSAGE, PAGE, READER_POSITION, TRADE
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.segments import SegmentedTable, Snapshots
@@ -217,6 +217,13 @@ def test_page_ingest_is_the_same_across_restarts(spark, tmp_path, awkward, in_th
     assert json.loads(value)["symbol"] == key.decode()
 
 
+def test_a_new_checkpoint_may_not_take_over_a_written_log(spark, tmp_path, run):
+    log, pages = TradeLog(spark, str(tmp_path / "log")), Inbox(spark, tmp_path / "pages", PAGE)
+    log.append(frame(spark, TRADE, [trade("A", 1)]), 0)
+    with pytest.raises(FileExistsError, match="is new"):
+        start_page_ingest(pages.stream, log, run)
+
+
 def test_jump_alerts_are_the_same_across_restarts(spark, tmp_path, awkward, in_three_runs):
     table = SegmentedTable(spark, str(tmp_path / "alerts"), monitors.PRICE_JUMP)
     in_three_runs("trade_messages", "log_offset", monitors.start_jump_alerts, table)
