@@ -215,9 +215,13 @@ def silences(candles: DataFrame, longer_than_seconds: int = MINUTE) -> DataFrame
     That number is the difference of two ranks on the timeline of all windows, so no range join
     is needed. Where it is 0, the whole feed was down.
     """
-    starts = candles.select("symbol", F.col("window_start").alias("next_seen"))
-    paired = Series.by_time(starts, order="next_seen").with_neighbours(
-        lambda window: {"last_seen": F.lag("next_seen").over(window)}, before=1
+    # No long pause fits into one of these periods, so only their first and last candles matter.
+    periods = candles.groupBy("symbol", period_start("window_start", longer_than_seconds))
+    spans = periods.agg(F.min("window_start"), F.max("window_start")).toDF(
+        "symbol", "period", "next_seen", "latest"
+    )
+    paired = Series.by_time(spans, order="next_seen").with_neighbours(
+        lambda window: {"last_seen": F.lag("latest").over(window)}, before=1
     )
     length = F.unix_micros("next_seen") - F.unix_micros("last_seen")
     pauses = paired.where(length > longer_than_seconds * MICROS)

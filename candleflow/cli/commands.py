@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from candleflow import files
 from candleflow.jobs import ingest, store
 from candleflow.jobs.end_to_end import pages_to_export
-from candleflow.jobs.export import Export, Verdict, export_candles, judge
+from candleflow.jobs.export import Export, Verdict, export_candles, run_gate
 from candleflow.operators.documents import check_candles, check_documents
 from candleflow.operators.quality import Rule, candle_rules
 from candleflow.operators.reports import expose_view
@@ -52,7 +52,7 @@ def poll(spark: SparkSession, options: Namespace) -> None:
 
 def gate(spark: SparkSession, options: Namespace) -> int:
     """Check stored candles against the schema and the constraints; exit with 1 if they fail."""
-    return _show_verdict(judge(_checked(spark, options), _rules(options)))
+    return _show_verdict(run_gate(_checked(spark, options), _rules(options)))
 
 
 def export(spark: SparkSession, options: Namespace) -> int:

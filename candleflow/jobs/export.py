@@ -40,7 +40,7 @@ class Export:
     most_volatile: DataFrame
 
 
-def judge(checked: DataFrame, rules: Sequence[Rule] | None = None) -> Verdict:
+def run_gate(checked: DataFrame, rules: Sequence[Rule] | None = None) -> Verdict:
     """Run the quality gate over the output of ``check_documents`` or ``check_candles``."""
     counts = gate(checked, rules or candle_rules()).first().asDict()
     return Verdict(**{**counts, "by_rule": dict(counts["by_rule"])})
@@ -62,7 +62,7 @@ def export_candles(
     """
     spark = checked.sparkSession
     with cached(checked):
-        verdict = judge(checked, rules)
+        verdict = run_gate(checked, rules)
         if strict and verdict.misfits:
             require_fit(checked)
         if not verdict.documents or (block_on_failure and verdict.exit_status):

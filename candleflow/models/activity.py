@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions.times import MICROS, MINUTE
-from candleflow.models.features import activity, fit_linear, on_last_day
+from candleflow.models.features import activity, fit_linear, last_day_start
 from candleflow.operators.candles import resample
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.series import exactly_earlier, with_recent
@@ -50,7 +50,7 @@ def forecast_activity(candles: DataFrame, folder: str) -> DataFrame:
     The forecast starts halfway between the previous minute and the symbol's usual level. One
     ridge regression, shared by all symbols, learns the correction to that.
     """
-    held_out = on_last_day(candles)
+    held_out = F.col("window_start") >= last_day_start(candles)
     examples = materialize(activity_examples(candles), "activity-examples")
     levels = examples.where(~held_out).groupBy("symbol").agg(F.avg("actual").alias("usual"))
     saved_levels = replace_and_read(levels, f"{folder}/levels")

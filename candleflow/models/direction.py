@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.defaults import WINDOW_SECONDS
-from candleflow.models.features import fit_linear, on_last_day
+from candleflow.functions.times import add_seconds
+from candleflow.models.features import fit_linear, last_day_start
 from candleflow.operators.series import exactly_earlier, with_recent
 from candleflow.schemas import CANDLE_KEY
 from candleflow.workspace import cached
@@ -49,9 +50,9 @@ def predict_direction(
     The features take only a few hundred values, so a single pass condenses any amount of history
     into weighted examples. The logistic regression then iterates over those alone.
     """
-    held_out = on_last_day(candles)
-    examples = direction_examples(candles, window_seconds)
-    counts = examples.where(~held_out).groupBy(*_FEATURES, "rose").agg(F.count("*").alias("weight"))
+    start, split = F.col("window_start"), last_day_start(candles)
+    history = direction_examples(candles.where(start < split), window_seconds)
+    counts = history.groupBy(*_FEATURES, "rose").agg(F.count("*").alias("weight"))
     weighted = counts.unionByName(candles.sparkSession.sql(_PRIOR))
 
     with cached(weighted.withColumn("label", F.col("rose").cast("double")).coalesce(1)) as training:
@@ -61,4 +62,6 @@ def predict_direction(
 
     bounded = F.least(F.greatest(log_odds, F.lit(-_MOST_LOG_ODDS)), F.lit(_MOST_LOG_ODDS))
     probability = (1 / (1 + F.exp(-bounded))).alias("probability")
-    return examples.where(held_out).select(*CANDLE_KEY, "rose", probability)
+    with_lead_in = candles.where(start >= add_seconds(split, -2 * window_seconds))
+    held_out = direction_examples(with_lead_in, window_seconds).where(start >= split)
+    return held_out.select(*CANDLE_KEY, "rose", probability)

@@ -21,10 +21,10 @@ def swing(high: Column, low: Column) -> Column:
     return F.ln(1 + 10_000 * F.abs(F.ln(high / low)))
 
 
-def on_last_day(candles: DataFrame) -> Column:
-    """A test for whether ``window_start`` is on the last UTC day of ``candles``."""
+def last_day_start(candles: DataFrame) -> Column:
+    """The start of the last UTC day of ``candles``, as a constant by which a scan can filter."""
     latest = candles.agg(F.max(F.unix_seconds("window_start"))).first()[0] or 0
-    return F.col("window_start") >= F.timestamp_seconds(F.lit(latest - latest % DAY))
+    return F.timestamp_seconds(F.lit(latest - latest % DAY))
 
 
 def fit_linear(

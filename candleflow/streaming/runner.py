@@ -120,15 +120,6 @@ def _last_batch(query: StreamingQuery) -> str | None:
     return progress and progress.timestamp
 
 
-def has_settled(query: StreamingQuery, rows: int) -> bool:
-    """Whether recent batches have read that many ``rows``, and one without input has followed.
-
-    That last batch is the one that emits what the newest rows made final.
-    """
-    counts = [report.numInputRows for report in query.recentProgress]
-    return sum(counts) >= rows and counts[-1:] == [0]
-
-
 def wait_until(query: StreamingQuery, done: Callable[[], bool], poll_seconds: float = 0.05) -> None:
     """Wait until ``done`` says so or ``query`` ends. A failure of the query is raised here."""
     while query.isActive and not done():
