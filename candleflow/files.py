@@ -25,6 +25,12 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"path does not exist: {path}")
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same to programs that lack Spark's settings."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)

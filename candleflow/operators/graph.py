@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleflow.operators.joins import splittable
 from candleflow.workspace import materialize
 
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleflow.functions.reuse import shared
 from candleflow.sizing import MIB, estimated_bytes
 
 BROADCAST_BYTES = 16 * MIB
@@ -33,6 +34,15 @@ def join_lookup(
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate in a form that lets Spark split the hot keys of a table joined to it.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. It would reuse the
+    aggregate's partitioning instead, so that is hidden, at the cost of shuffling one row per key.
+    """
+    return shared(aggregated)
+
+
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key``: the incoming one if there is one, else the stored one. Nulls match.
 
