@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from candleflow.llm.capture_index import index_captures
 from candleflow.llm.embedding_dedup import find_similar_embeddings
+from candleflow.llm.license_rules import NAME_PRIORITY, RULES, Rule
+from candleflow.llm.licenses import scan_licenses
 from candleflow.llm.minhash import find_near_duplicates
 from candleflow.llm.mixing import Recipe, cycled_weights, plan_mix, word_count
 from candleflow.llm.packing import pack_documents
@@ -16,6 +18,7 @@ from candleflow.llm.sharding import assign_shards, shard_of
 from candleflow.llm.shingles import Resemblance
 from candleflow.llm.token_files import read_token_files, write_token_files
 from candleflow.llm.tokenizing import DocumentEncoder, tokenizer_path
+from candleflow.llm.toxicity import SubwordClassifier, score_toxicity, train_toxicity
 from candleflow.llm.vectors import is_finite
 from candleflow.llm.warc import write_warc
 from candleflow.workspace import new_folder
@@ -26,6 +29,14 @@ SEQUENCE_TOKENS = 2048
 SHARDS = 40
 # What a row takes in a shard beside its text.
 ROW_BYTES = 16
+TOXIC_FROM = 0.7
+# Plain phrases whose every mention is reported, even inside a more exact notice.
+BASE_PHRASES = (
+    Rule("gpl", "gnu license", "gnu general public license", NAME_PRIORITY),
+    Rule("apache", "apache license", "apache license", NAME_PRIORITY),
+    Rule("cc-by", "cc", "cc by", NAME_PRIORITY),
+    Rule("mit", "mit license", "mit license", NAME_PRIORITY),
+)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,6 +68,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_captures(archives).select(*described, "url_key", "range", "position")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it mentions one of the base phrases."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    base = F.filter("detections", lambda detection: detection["rule"] < len(BASE_PHRASES))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(docs, BASE_PHRASES + RULES).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "labels")).alias("labels"),
+        "score",
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with the same label that are linked by cosines of 0.93 or more."""
     return find_similar_embeddings(read_input(spark, data_dir, "embeddings"), 0.93, "label")
@@ -71,6 +102,17 @@ def tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out third."""
+    docs = read_input(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot by its id, and its shard once one more is appended."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -101,3 +143,13 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, encoder, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "tokens"
     )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> SubwordClassifier:
+    """A model fitted to ``docs`` and the folder's labels, except for those held out."""
+    labels = read_input(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
