@@ -1,5 +1,6 @@
 """The subcommands that run a batch job. One that checks data returns an exit status."""
 
+import inspect
 from argparse import Namespace
 from functools import partial
 
@@ -89,7 +90,10 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a data folder, and show or write its result."""
-    result = named_queries()[options.name](spark, options.data)
+    run = named_queries()[options.name]
+    if "save_to" in inspect.signature(run).parameters:
+        run = partial(run, save_to=options.save_to)
+    result = run(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

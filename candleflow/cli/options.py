@@ -58,6 +58,7 @@ def build_parser() -> ArgumentParser:
     add("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     add("--data", required=True, help="folder of the input tables")
     add("--output", help="new folder for the result as Parquet")
+    add("--save-to", help="folder for the model or sketches, if the query saves any")
     return parser
 
 

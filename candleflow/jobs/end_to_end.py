@@ -9,7 +9,6 @@ from candleflow.jobs.ingest import cursor_table, page_quarantine, publish_pages
 from candleflow.operators.documents import check_candles
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.trade_log import TradeLog
-from candleflow.sizing import state_fits_heap
 from candleflow.streaming.candles import CandleSinks, start_candles
 from candleflow.streaming.runner import Run
 
@@ -30,6 +29,6 @@ def pages_to_export(
     cursors = cursor_table(spark, f"{folder}/cursors", initial_cursors)
 
     publish_pages(pages, log, cursors, page_quarantine(spark, f"{folder}/quarantine"), symbols)
-    run = Run(f"{folder}/checkpoint", state_on_heap=state_fits_heap(log.messages()))
+    run = Run(f"{folder}/checkpoint")
     start_candles(log.stream(), CandleSinks(store), run).awaitTermination()
     return export_candles(check_candles(store.read()), f"{folder}/export")

@@ -15,7 +15,7 @@ from candleflow.workspace import materialize
 
 _RECENT_SECONDS = 15 * MINUTE
 _CLOSING_SECONDS = 20
-# The untrained forecast weighs as much as this many examples, and stands alone with fewer.
+# The untrained forecast weighs as much as this many examples.
 _PRIOR_EXAMPLES = 30
 
 
@@ -64,12 +64,14 @@ def forecast_activity(candles: DataFrame, folder: str) -> DataFrame:
     }
     forecast = (F.col("previous") + usual) / 2
     table = join_lookup(examples, saved_levels, "symbol", "left").withColumns(features)
-    training = table.where(~held_out).withColumn("label", F.col("actual") - forecast)
+    label = (F.col("actual") - forecast).alias("label")
+    # Two examples that need no correction give the regression a solution however few others exist.
+    neutral = [F.col("id").cast("double").alias(name) for name in features]
+    prior = candles.sparkSession.range(2, numPartitions=1).select(*neutral, F.lit(0.0))
+    training = table.where(~held_out).select(*features, label).union(prior)
 
-    size = training.count()
-    if size >= _PRIOR_EXAMPLES:
-        regression = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / size)
-        forecast += fit_linear(regression, training, list(features), folder)
+    regression = LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / training.count())
+    forecast += fit_linear(regression, training, list(features), folder)
     return table.where(held_out).select(
         "symbol", F.col("window_start").alias("minute_start"), "actual", forecast.alias("forecast")
     )

@@ -1,5 +1,7 @@
 """Sorting minutes into market regimes by k-means on their activity and swing."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ _MOST_PASSES = 100
 # The fit has settled when fewer than this share of the minutes would change regime.
 _SETTLED = 0.005
 
+logger = logging.getLogger(__name__)
+
 
 def cluster_regimes(candles: DataFrame, folder: str, regimes: int = 4, seed: int = 0) -> DataFrame:
     """Give each symbol's minutes a ``regime``, from 0 for the calmest, and save the centres.
@@ -131,6 +135,7 @@ def _refine(
                 continue
         changes = own["index"] != F.lit(labels[:, 0].tolist())[_nearest(means, scale)["index"]]
         if minutes.agg(F.avg(changes.cast("int"))).first()[0] < _SETTLED:
-            break
+            return fit
         centres = means
+    logger.warning("the regimes have not settled after %d passes", _MOST_PASSES)
     return fit

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleflow.analytics import feed_health, polling
 from candleflow.plans.inputs import read_clean_trades
-from candleflow.sources.tables import read_table, scan_table
+from candleflow.sources.tables import read_table
 
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +50,15 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's polls against the exchange's request budget."""
-    return polling.request_load(scan_table(spark, data_dir, "trade_pages"))
+    return polling.request_load(read_table(spark, data_dir, "trade_pages"))
 
 
 def poll_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a symbol went unanswered for longer than the candle stream waits."""
-    return polling.stalls(scan_table(spark, data_dir, "trade_pages"))
+    return polling.stalls(read_table(spark, data_dir, "trade_pages"))
 
 
 def log_reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the reader at the saved positions is behind, in messages and in time."""
     saved = read_table(spark, data_dir, "saved_offsets")
-    return feed_health.reader_lag(scan_table(spark, data_dir, "trade_messages"), saved)
+    return feed_health.reader_lag(read_table(spark, data_dir, "trade_messages"), saved)

@@ -1,4 +1,4 @@
-"""Queries that fit a model."""
+"""Queries that fit a model. Those that save theirs put it in the folder ``save_to``, if given."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +17,28 @@ def fit_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_impact(read_clean_trades(spark, data_dir))
 
 
-def forecast_minute_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_minute_activity(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Forecasts of each minute's activity on the last day, learnt from the days before."""
-    return forecast_activity(read_usable_candles(spark, data_dir), new_folder(spark, "activity"))
+    folder = save_to or new_folder(spark, "activity")
+    return forecast_activity(read_usable_candles(spark, data_dir), folder)
 
 
-def predict_next_candle_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_next_candle_direction(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """The chance of a higher close for each candle of the last day, learnt from the days before."""
-    return predict_direction(read_usable_candles(spark, data_dir), new_folder(spark, "direction"))
+    folder = save_to or new_folder(spark, "direction")
+    return predict_direction(read_usable_candles(spark, data_dir), folder)
 
 
-def cluster_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_market_regimes(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Each symbol's minutes in four regimes, from calm to wild."""
-    return cluster_regimes(read_usable_candles(spark, data_dir), new_folder(spark, "regimes"))
+    folder = save_to or new_folder(spark, "regimes")
+    return cluster_regimes(read_usable_candles(spark, data_dir), folder)
 
 
 def score_candle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,8 @@ from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
-from candleflow.sizing import spread_for_parsing, state_fits_heap
 from candleflow.sources.replay import Replay
-from candleflow.sources.tables import read_table, scan_table, stream_table
+from candleflow.sources.tables import read_table, stream_table
 from candleflow.streaming import log_consumers, monitors, windows
 from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
 from candleflow.streaming.pages import TRACED_TRADE, start_page_ingest
@@ -27,7 +26,7 @@ _LOG = "trade_messages"
 
 def stream_candles_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log into final candles, for a store and a live tail, and return the store."""
-    folder, run = _new_run(spark, data_dir, _LOG, "candles")
+    folder, run = _new_run(spark, "candles")
     store = candle_store(spark, f"{folder}/store")
     sinks = CandleSinks(store, LiveTail(spark, f"{folder}/tail"))
     start_candles(stream_table(spark, data_dir, _LOG), sinks, run).awaitTermination()
@@ -36,7 +35,7 @@ def stream_candles_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_provisional_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log into candles that are stored while still open, and return the store."""
-    folder, run = _new_run(spark, data_dir, _LOG, "provisional")
+    folder, run = _new_run(spark, "provisional")
     store, messages = candle_store(spark, f"{folder}/store"), stream_table(spark, data_dir, _LOG)
     start_candles(messages, CandleSinks(store), run, provisional=True).awaitTermination()
     return store.read()
@@ -44,7 +43,7 @@ def stream_provisional_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log's first day, stop, resume with the rest, and return the stored candles."""
-    folder, run = _new_run(spark, data_dir, _LOG, "restart")
+    folder, run = _new_run(spark, "restart")
     store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
     for days in (1, None):
         replay.deliver(days)
@@ -57,7 +56,7 @@ def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame
 
     The stream is told to stop once it has read everything and written what became final.
     """
-    folder, run = _new_run(spark, data_dir, _LOG, "live-candles")
+    folder, run = _new_run(spark, "live-candles")
     live = replace(run, trigger_seconds=TRIGGER_SECONDS, name=folder.rpartition("/")[2])
     store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
     sinks = CandleSinks(store, LiveTail(spark, f"{folder}/tail"))
@@ -72,7 +71,7 @@ def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log's first day and then the rest, and return one row per micro-batch."""
-    folder, run = _new_run(spark, data_dir, _LOG, "progress")
+    folder, run = _new_run(spark, "progress")
     replay, progress = _replay(spark, data_dir, folder), ProgressLog(spark, f"{folder}/progress")
     sinks = CandleSinks(candle_store(spark, f"{folder}/store"))
     for days in (1, None):
@@ -85,7 +84,7 @@ def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final candles from the log, in which a trade delivered several times counts once."""
-    folder, run = _new_run(spark, data_dir, _LOG, "distinct-candles")
+    folder, run = _new_run(spark, "distinct-candles")
     store = candle_store(spark, f"{folder}/store")
     messages = stream_table(spark, data_dir, _LOG)
     for query in start_distinct_candles(messages, CandleSinks(store), run):
@@ -107,7 +106,7 @@ def stream_resume_after_log_loss(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_archive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log by day with a stop halfway, and total the archive per day and symbol."""
-    folder, run = _new_run(spark, data_dir, _LOG, "archive")
+    folder, run = _new_run(spark, "archive")
     replay = _replay(spark, data_dir, folder)
     for _ in replay.deliveries(at_most=2):
         log_consumers.start_archive(replay.stream(), f"{folder}/archive", run).awaitTermination()
@@ -120,10 +119,10 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stream is stopped and resumed after the first day.
     """
-    folder, run = _new_run(spark, data_dir, _LOG, "late")
+    folder, run = _new_run(spark, "late")
     table = SegmentedTable(spark, f"{folder}/late", log_consumers.LATE_TRADE)
     replay = _replay(spark, data_dir, folder)
-    messages = spread_for_parsing(replay.stream(), replay.slice_bytes)
+    messages = replay.stream()
 
     replay.deliver(1)
     log_consumers.start_late_trades(messages, table, run).awaitTermination()
@@ -136,7 +135,7 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pages' trades behind cursors that start live, and return the log decoded."""
-    folder, run = _new_run(spark, data_dir, "trade_pages", "page-ingest")
+    folder, run = _new_run(spark, "page-ingest")
     log = TradeLog(spark, f"{folder}/log", schema=TRACED_TRADE)
     start_page_ingest(stream_table(spark, data_dir, "trade_pages"), log, run).awaitTermination()
     return log.read().select(*TRACED_TRADE.names)
@@ -159,7 +158,7 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross pairs priced in the home asset, window by window, from the trade stream."""
-    folder, run = _new_run(spark, data_dir, "trades", "cross-rates")
+    folder, run = _new_run(spark, "cross-rates")
     table = SegmentedTable(spark, f"{folder}/rates", windows.CROSS_RATE)
     trades = valid_trades(stream_table(spark, data_dir, "trades"))
     markets = read_table(spark, data_dir, "markets")
@@ -182,7 +181,7 @@ def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every move of over one percent from one trade in the log to the next."""
-    folder, run = _new_run(spark, data_dir, _LOG, "alerts")
+    folder, run = _new_run(spark, "alerts")
     table = SegmentedTable(spark, f"{folder}/alerts", monitors.PRICE_JUMP)
     monitors.start_jump_alerts(stream_table(spark, data_dir, _LOG), table, run).awaitTermination()
     return table.read()
@@ -190,28 +189,27 @@ def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the emitted batches as a stream, and return the hourly counts for each rule."""
-    folder, run = _new_run(spark, data_dir, "candle_batches", "quality")
+    folder, run = _new_run(spark, "quality")
     table = monitors.rule_count_table(spark, f"{folder}/counts")
     batches = stream_table(spark, data_dir, "candle_batches")
     monitors.start_quality_monitor(batches, table, run).awaitTermination()
     return table.read()
 
 
-def _new_run(spark: SparkSession, data_dir: str, source: str, purpose: str) -> tuple[str, Run]:
-    """A new folder, and the settings for working off the whole ``source`` table there."""
+def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
+    """A new folder, and the settings for working off a stream there."""
     folder = new_folder(spark, purpose)
-    fits = state_fits_heap(scan_table(spark, data_dir, source))
-    return folder, Run(f"{folder}/checkpoint", state_on_heap=fits)
+    return folder, Run(f"{folder}/checkpoint")
 
 
 def _replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
-    return Replay.by_log_day(scan_table(spark, data_dir, _LOG), f"{folder}/replay")
+    return Replay.by_log_day(read_table(spark, data_dir, _LOG), f"{folder}/replay")
 
 
 def _stream_trades(
     spark: SparkSession, data_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    folder, run = _new_run(spark, data_dir, "trades", "windows")
+    folder, run = _new_run(spark, "windows")
     stream = view(valid_trades(stream_table(spark, data_dir, "trades")))
     run.to_parquet(stream, f"{folder}/table").awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{folder}/table")

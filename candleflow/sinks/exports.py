@@ -14,7 +14,6 @@ from candleflow import files
 from candleflow.schemas import EXPORTED_CANDLE
 from candleflow.session import empty_frame
 from candleflow.sinks.whole_table import replace_table
-from candleflow.sizing import gather_for_writing
 
 PARQUET_NAME = "candles.parquet"
 CSV_NAME = "candles.csv"
@@ -32,7 +31,7 @@ def write_by_symbol(candles: DataFrame, folder: str) -> None:
 
     A quiet symbol gets a single file, and a busy one is split over several tasks.
     """
-    replace_table(gather_for_writing(candles, "symbol"), f"{folder}/{PARQUET_NAME}", "symbol")
+    replace_table(candles.hint("rebalance", "symbol"), f"{folder}/{PARQUET_NAME}", "symbol")
 
 
 def read_by_symbol(

@@ -14,7 +14,6 @@ from candleflow.functions.times import utc_date, utc_text
 from candleflow.operators.joins import replace_by_key
 from candleflow.schemas import CANDLE, CANDLE_KEY
 from candleflow.session import empty_frame
-from candleflow.sizing import gather_for_writing
 from candleflow.workspace import cached
 
 
@@ -100,7 +99,7 @@ class KeyedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         placed = rows.select(*self.schema.names, self._partition_value())
-        writer = gather_for_writing(placed, self.partition_name).write.format(self.file_format)
+        writer = placed.hint("rebalance", self.partition_name).write.format(self.file_format)
         return writer.options(**self.options).partitionBy(self.partition_name)
 
     def _partition_value(self) -> Column:

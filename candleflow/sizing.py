@@ -1,55 +1,23 @@
-"""Choices that depend on how large a table is. Each has a way that works at any size."""
+"""How wide a job runs, and how large a table is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-KIB = 1024
-MIB = 1024 * KIB
+MIB = 1 << 20
 
-# Below this many stored bytes per task, a shuffle costs more than parallel parsing saves.
-_LEAST_PARSE_BYTES = 128 * KIB
-# From this many stored bytes per core on, Spark's own file splits keep the cores busy.
-_SELF_SPLITTING_BYTES = 2 * MIB
-# Little enough for one task to write, even if it all belongs in the same folder.
-_SMALL_WRITE_BYTES = 32 * MIB
-# Heap to allow for window state, per stored byte of the trades that fill the windows.
-_STATE_PER_STORED_BYTE = 25
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The shuffle width that the user chose, or else the number of cores."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    """The session's shuffle width. A local session that sets none gets its number of cores.
+
+    A cluster's cores are never used: they come and go, while a checkpoint keeps its width for good.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(_SHUFFLE_WIDTH, None) is None and context.master.startswith("local["):
+        return context.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_WIDTH))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``: file sizes for a table, and huge where it is unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_for_parsing(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Share out JSON text that compresses so well that its files would occupy only a few cores.
-
-    A large table is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // _LEAST_PARSE_BYTES)
-    worthwhile = tasks > 1 and stored_bytes < cores * _SELF_SPLITTING_BYTES
-    return rows.repartition(tasks) if worthwhile else rows
-
-
-def gather_for_writing(rows: DataFrame, folder_column: str) -> DataFrame:
-    """Bring the rows of each output folder together, so that it gets few files.
-
-    Rebalancing also splits a large folder over several tasks. It would give a small table to one
-    task, though, which then opens every file in turn, so a small table is hashed instead.
-    """
-    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-        return rows.repartition(parallelism(rows.sparkSession), folder_column)
-    return rows.hint("rebalance", folder_column)
-
-
-def state_fits_heap(backlog: DataFrame) -> bool:
-    """Whether the executors' memory can hold the state of a stream that takes ``backlog`` whole."""
-    executors = backlog.sparkSession._jsc.sc().statusTracker().getExecutorInfos()
-    memory = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    return estimated_bytes(backlog) * _STATE_PER_STORED_BYTE <= memory

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 
 from candleflow import files
 from candleflow.functions.times import utc_date
-from candleflow.sizing import estimated_bytes
 
 
 class Replay:
@@ -23,7 +22,6 @@ class Replay:
         files.make_folder(self._spark, self._inbox)
         names = files.children(self._spark, self._waiting)
         self._slices = [name for name in names if name.startswith("slice=")]
-        self.slice_bytes = estimated_bytes(rows) // max(1, len(self._slices))
 
     @classmethod
     def by_log_day(cls, messages: DataFrame, folder: str) -> "Replay":

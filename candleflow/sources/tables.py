@@ -5,7 +5,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from candleflow import schemas
-from candleflow.sizing import estimated_bytes, spread_for_parsing
 
 TABLES = {
     "trade_pages": schemas.PAGE,
@@ -20,26 +19,14 @@ TABLES = {
     "saved_offsets": schemas.READER_POSITION,
 }
 
-# The tables whose rows are mostly JSON text.
-_JSON_TABLES = ("trade_pages", "trade_messages", "candle_docs")
-
-
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table with its declared schema, split as its files are."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table with its declared schema, split so that all cores can share its parsing."""
-    table = scan_table(spark, data_dir, name)
-    return spread_for_parsing(table, estimated_bytes(table)) if name in _JSON_TABLES else table
+    """The named table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table as a stream: what is there now in one batch, then files as they land."""
     # The file source accepts a single file only when its path is written as a pattern.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    stream = spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
-    if name not in _JSON_TABLES:
-        return stream
-    return spread_for_parsing(stream, estimated_bytes(scan_table(spark, data_dir, name)))
+    return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")

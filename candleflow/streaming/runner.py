@@ -36,8 +36,8 @@ class Run:
     With ``trigger_seconds`` it takes a batch at that interval until it is stopped. Without, it
     works off what is available and ends. Either way it resumes from ``checkpoint``.
 
-    State is kept in RocksDB, which takes any size. ``state_on_heap`` is several times faster where
-    the state is known to fit. A checkpoint keeps the choice with which it was first started.
+    State is kept in RocksDB, which takes any size. ``state_on_heap`` can be faster where the
+    state is known to fit. A checkpoint keeps the choice with which it was first started.
     """
 
     checkpoint: str

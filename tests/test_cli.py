@@ -127,3 +127,8 @@ def test_a_named_query_writes_its_result(spark, tables, tmp_path, candleflow):
     assert candleflow("query candles_from_trades --data {data} --output {out}/result") == 0
     written = spark.read.parquet(f"{tmp_path}/result")
     assert_same_rows(written, run_sql(tables, store_sql.CANDLES_FROM_TRADES))
+
+
+def test_a_query_saves_its_sketches_where_it_is_told(spark, tmp_path, candleflow):
+    assert candleflow("query approx_distinct_trades --data {data} --save-to {out}") == 0
+    assert spark.read.parquet(f"{tmp_path}/sketches").count()

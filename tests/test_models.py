@@ -216,3 +216,17 @@ def test_as_many_regimes_as_distinct_points(spark, tmp_path, highs, regimes):
     result = cluster_regimes(frame(spark, CANDLE, rows), str(tmp_path))
     assert [regime for _, regime in values(result, "minute_start", "regime")] == regimes
     assert values(spark.read.parquet(str(tmp_path / "centres")), "regime") == sorted(set(regimes))
+
+
+@pytest.mark.parametrize("minutes", [0, 3])
+def test_the_activity_model_is_saved_however_little_history_there_is(spark, tmp_path, minutes):
+    history = [candle("AAA", 60 * n, trade_count=n * n) for n in range(minutes)]
+    last_day = [candle("AAA", 86_400), candle("AAA", 86_460)]
+    forecasts = forecast_activity(frame(spark, CANDLE, history + last_day), str(tmp_path))
+    (forecast,) = values(forecasts, "forecast")
+
+    regression = PipelineModel.load(f"{tmp_path}/regression").stages[-1]
+    previous = np.log(3)
+    usual = dict(spark.read.parquet(f"{tmp_path}/levels").collect()).get("AAA", previous)
+    correction = regression.coefficients.dot([previous - usual, previous - usual, -previous, 0])
+    assert forecast == pytest.approx((previous + usual) / 2 + regression.intercept + correction)

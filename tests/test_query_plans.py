@@ -13,7 +13,7 @@ from candleflow.operators.joins import join_lookup
 from candleflow.operators.messages import valid_messages
 from candleflow.operators.series import BLOCK, Series, block_bits
 from candleflow.plans import export, feed, ingest, market, store, trading
-from candleflow.sources.tables import read_table, scan_table
+from candleflow.sources.tables import read_table
 
 
 def physical_plan(result) -> str:
@@ -118,15 +118,13 @@ def test_a_single_busy_symbol_is_cut_into_bounded_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] == 2 ** block_bits(spark)
 
 
-@pytest.mark.parametrize(("size", "shuffles"), [(1_000, 0), (sizing.MIB, 1), (10**12, 0)])
-def test_only_a_table_of_middling_size_is_shuffled_for_parsing(spark, tables, size, shuffles):
-    spread = sizing.spread_for_parsing(scan_table(spark, tables, "candle_docs"), size)
-    assert len(steps(physical_plan(spread), "Exchange")) == shuffles
-
-
-def test_a_large_table_is_rebalanced_for_writing_and_keeps_its_state_on_disk(spark, tables):
-    trades = read_table(spark, tables, "trades")
-    assert sizing.state_fits_heap(trades)
-    with patch.object(sizing, "estimated_bytes", return_value=10**12):
-        assert not sizing.state_fits_heap(trades)
-        assert "REBALANCE" in physical_plan(sizing.gather_for_writing(trades, "symbol"))
+def test_a_cluster_takes_no_width_from_the_cores_that_it_has_just_now(spark):
+    width = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(width)
+    spark.conf.unset(width)
+    try:
+        assert sizing.parallelism(spark) == spark.sparkContext.defaultParallelism
+        with patch.object(spark.sparkContext, "master", "yarn"):
+            assert sizing.parallelism(spark) == 200
+    finally:
+        spark.conf.set(width, chosen)
