@@ -73,6 +73,17 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
     move(spark, staging, target)
 
 
+@contextmanager
+def scratch(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new hidden path in ``parent``, and afterwards remove what the block left there."""
+    path = f"{parent}/_writing-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 

@@ -1,21 +1,28 @@
-"""Keeping the candle store complete: backfills, refreshes and the delivery of emitted batches."""
+"""Keeping the candle store complete: backfills, repairs, compaction and emitted batches."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.defaults import WINDOW_SECONDS
 from candleflow.functions.numbers import LEAST_LONG
-from candleflow.functions.times import period_start
+from candleflow.functions.times import add_seconds, period_start, utc_date
 from candleflow.operators.candles import build_candles
 from candleflow.operators.cursors import advance_cursors
-from candleflow.operators.documents import apply_updates, latest_updates
+from candleflow.operators.documents import apply_updates, document_id, latest_updates
 from candleflow.operators.joins import join_lookup
-from candleflow.operators.trades import clean_trades, clean_trades_around, valid_trades
-from candleflow.schemas import CANDLE, CANDLE_KEY, DOCUMENT, LONG, record
+from candleflow.operators.trades import (
+    clean_trades,
+    clean_trades_around,
+    valid_trades,
+    with_event_time,
+)
+from candleflow.schemas import CANDLE, CANDLE_KEY, DOCUMENT, LOG_POSITION, LONG, STRING, record
 from candleflow.sinks.json_lines import BatchFeed
-from candleflow.sinks.keyed_table import KeyedTable, candle_store
+from candleflow.sinks.keyed_table import LAYER_NUMBER, KeyedTable, candle_store
 from candleflow.sinks.segments import Snapshots
-from candleflow.sinks.whole_table import replace_and_read, replace_table
+from candleflow.sinks.whole_table import replace_table
 from candleflow.workspace import cached, materialize
 
 _BATCHED_CANDLE = record(CANDLE, first_batch_id=LONG, last_batch_id=LONG)
@@ -49,9 +56,46 @@ def refresh(
     return rebuilt.drop("trade_id")
 
 
+def repair_late(
+    archived: DataFrame, late: DataFrame, store: KeyedTable, window_seconds: int = WINDOW_SECONDS
+) -> None:
+    """Recompute the candles that ``late`` trades missed from the archived log, and upsert them.
+
+    Only the archive's days with such windows are read. As in the stream, repeated messages count.
+    """
+    start = period_start(F.timestamp_millis("trade_time"), window_seconds).alias("window_start")
+    windows = materialize(late.select("symbol", start).distinct(), "late-windows")
+    first, last = utc_date("window_start"), utc_date(add_seconds("window_start", window_seconds - 1))
+    days = [day for (day,) in windows.select(F.explode(F.sequence(first, last))).distinct().collect()]
+    on_those_days = archived.where(F.col("trade_date").isin(days)).select("*", start)
+    trades = with_event_time(on_those_days.join(windows, list(CANDLE_KEY), "semi"))
+    store.upsert(build_candles(trades, window_seconds, LOG_POSITION.names))
+
+
+def compact_finished(store: KeyedTable) -> list[str]:
+    """Compact all days or hours of a candle store but the latest, which is still being written."""
+    return store.compact([value for value in store.partitions() if value[0].isdigit()][:-1])
+
+
+def store_census(store: KeyedTable) -> DataFrame:
+    """Per ``candle_date``, the stored ``rows``, superseded or not, and the ``files`` with them."""
+    days = store.versions().groupBy(utc_date("window_start").alias("candle_date"))
+    return days.agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+
+
 def batched_store(spark: SparkSession, path: str) -> KeyedTable:
-    """A candle store that remembers the first and the last batch that wrote each candle."""
-    return candle_store(spark, path, _BATCHED_CANDLE)
+    """A candle store that remembers the first and the last batch that wrote each candle.
+
+    The highest batch is current, whenever it was written. A row without a batch loses to any other.
+    """
+    rank = f"coalesce(last_batch_id, {LEAST_LONG} + {LAYER_NUMBER})"
+    values = [name for name in CANDLE.names if name not in CANDLE_KEY]
+    resolve = [
+        *(F.expr(f"max_by({name}, {rank}) AS {name}") for name in values),
+        F.min("first_batch_id").alias("first_batch_id"),
+        F.max("last_batch_id").alias("last_batch_id"),
+    ]
+    return replace(candle_store(spark, path, _BATCHED_CANDLE), resolve=resolve)
 
 
 def load_history(candles: DataFrame, store: KeyedTable) -> None:
@@ -61,13 +105,12 @@ def load_history(candles: DataFrame, store: KeyedTable) -> None:
 
 
 def apply_batches(batches: DataFrame, store: KeyedTable) -> None:
-    """Upsert any number of batches into a :func:`batched_store` in one pass.
+    """Add any number of batches to a :func:`batched_store`, without a shuffle.
 
     The highest batch id wins, so even an old batch that is replayed late changes nothing.
     """
     batch = F.col("batch_id")
-    incoming = batches.withColumns({"first_batch_id": batch, "last_batch_id": batch})
-    store.merge(_latest(incoming), lambda stored, new: _latest(stored.unionByName(new)))
+    store.add_versions(batches.withColumns({"first_batch_id": batch, "last_batch_id": batch}))
 
 
 def deliver_batches(batches: DataFrame, store: KeyedTable, feed: BatchFeed) -> DataFrame:
@@ -96,15 +139,25 @@ def deliver_batches(batches: DataFrame, store: KeyedTable, feed: BatchFeed) -> D
     )
 
 
-def merge_documents(documents: DataFrame, batches: DataFrame, folder: str) -> DataFrame:
-    """Write ``documents`` with the batches applied as ``folder/documents``, and return that table.
+def document_store(spark: SparkSession, path: str) -> KeyedTable:
+    """Documents by id, each with the ``action`` that wrote it, in a partition per day of the id."""
+    day = F.regexp_substr("doc_id", F.lit(r"(?<=\|)\d{4}-\d\d-\d\d(?=T[\d:]+\z)"))
+    return KeyedTable(spark, path, record(DOCUMENT, action=STRING), ("doc_id",), "window_day", day)
+
+
+def load_documents(documents: DataFrame, store: KeyedTable) -> None:
+    """Put a dump of documents into a :func:`document_store`, as ``untouched``."""
+    store.upsert(documents.withColumn("action", F.lit("untouched")))
+
+
+def merge_documents(batches: DataFrame, store: KeyedTable, quarantine: str) -> None:
+    """Apply batches to a :func:`document_store`, reading only their days and writing only their ids.
 
-    ``documents`` may be the table that an earlier call returned. Candles without a symbol have no
-    document id; they go to ``folder/quarantine``.
+    Candles without a symbol have no document id; they become the table at ``quarantine``.
     """
-    replace_table(batches.where(F.col("symbol").isNull()), f"{folder}/quarantine")
-    merged = apply_updates(documents.select(*DOCUMENT.names), latest_updates(batches))
-    return replace_and_read(merged, f"{folder}/documents")
+    replace_table(batches.where(F.col("symbol").isNull()), quarantine)
+    stored = store.read_around(batches.select(document_id().alias("doc_id")).dropna())
+    store.upsert(apply_updates(stored, latest_updates(batches)))
 
 
 def _ids_of_touched_periods(archive: DataFrame, cursors: DataFrame, seconds: int) -> DataFrame:
@@ -113,14 +166,3 @@ def _ids_of_touched_periods(archive: DataFrame, cursors: DataFrame, seconds: int
     spans = periods.agg(F.min("trade_id").alias("lowest"), F.max("trade_id").alias("highest"))
     touched = join_lookup(spans, cursors, "symbol").where("highest > last_trade_id")
     return touched.selectExpr("symbol", "explode(array(lowest, highest)) AS trade_id")
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    """One row per candle, from its highest batch. A row without a batch loses to any other."""
-    rank = f"coalesce(last_batch_id, {LEAST_LONG})"
-    values = [name for name in CANDLE.names if name not in CANDLE_KEY]
-    return versions.groupBy(*CANDLE_KEY).agg(
-        *[F.expr(f"max_by({name}, {rank}) AS {name}") for name in values],
-        F.min("first_batch_id").alias("first_batch_id"),
-        F.max("last_batch_id").alias("last_batch_id"),
-    )

@@ -1,21 +1,29 @@
 """Candles as schemaless JSON documents: enforcing a schema on them, profiling and updating them."""
 
 import json
+import re
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions.json_values import (
-    computed_once,
     json_filled,
     json_members,
     json_text,
     variant_type,
     with_json_fields,
 )
+from candleflow.functions.reuse import computed_once, shared
 from candleflow.functions.times import parse_iso, utc_text
 from candleflow.schemas import CANDLE, DOUBLE, LONG, STRING, TIMESTAMP, record
 
+# Tasks carry the code that they run, so executors need not have candleflow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SEPARATORS = re.compile(r"[\s,:]*")
+
 # A candle as JSON holds it: the two times are text.
 _STORED_CANDLE = record(
     **{field.name: STRING if field.dataType == TIMESTAMP else field.dataType for field in CANDLE}
@@ -105,33 +113,19 @@ def latest_updates(batches: DataFrame) -> DataFrame:
 
 
 def apply_updates(documents: DataFrame, updates: DataFrame) -> DataFrame:
-    """Set the fields of each update in the document with its id. Other fields survive.
+    """The document that each update makes of the one with its id. Other fields survive verbatim.
 
-    ``action`` says whether a document was ``inserted``, ``updated`` or left ``untouched``.
+    ``action`` says whether the document is ``inserted`` or ``updated``.
     """
-
-    # Spark's JSON functions cannot copy a nested value of unknown type without altering NaN.
-    @F.udf("string", useArrow=True)
-    def overlay(stored: str | None, update: str | None) -> str | None:
-        if stored is None or update is None:
-            return None
-        try:
-            return json.dumps({**json.loads(stored), **json.loads(update)})
-        except (TypeError, ValueError):
-            return update
-
-    stored, update = F.col("doc_json"), F.col("update")
-    action = F.when(update.isNull(), "untouched").when(stored.isNull(), "inserted")
-    joined = documents.join(updates.withColumnRenamed("doc_json", "update"), "doc_id", "full")
-    # Only updated documents that have fields of their own are handed to Python.
-    mixed = F.col("mixed")
-    merged = overlay(F.when(mixed, stored), F.when(mixed, update))
-    has_own_fields = update.isNotNull() & (F.size(_extra_names()) > 0)
-    return joined.withColumn("mixed", has_own_fields).select(
-        "doc_id",
-        action.otherwise("updated").alias("action"),
-        F.coalesce(merged, update, stored).alias("doc_json"),
-    )
+    stored = documents.select("doc_id", "doc_json")
+    joined = shared(updates.withColumnRenamed("doc_json", "update").join(stored, "doc_id", "left"))
+    action = F.when(F.col("doc_json").isNull(), "inserted").otherwise("updated").alias("action")
+    mixed = F.coalesce(F.size(_extra_names()) > 0, F.lit(False))
+    # Spark's JSON functions cannot copy a value without rewriting its numbers, so the documents
+    # that have fields of their own, and only those, pass through Python.
+    overlay = F.udf(_overlay, "string", useArrow=True)("doc_json", "update")
+    plain = joined.where(~mixed).select("doc_id", action, F.col("update").alias("doc_json"))
+    return plain.union(joined.where(mixed).select("doc_id", action, overlay))
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
@@ -142,6 +136,21 @@ def describe_documents(documents: DataFrame) -> DataFrame:
     return described.withColumn("extra_fields", F.concat_ws(",", names)).drop("is_object")
 
 
+def _overlay(stored: str, update: str) -> str:
+    """The object ``update``, followed by the text of the members that only ``stored`` has."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    members, end = [update[1:-1]], stored.index("{") + 1
+    try:
+        while stored[start := _SEPARATORS.match(stored, end).end()] != "}":
+            name, end = decoder.raw_decode(stored, start)
+            _, end = decoder.raw_decode(stored, _SEPARATORS.match(stored, end).end())
+            if name not in CANDLE.names:
+                members.append(stored[start:end])
+    except ValueError:
+        return update
+    return "{" + ",".join(members) + "}"
+
+
 def _extra_names() -> Column:
     """The top-level names of a document that are not candle fields."""
     # Listing the names alone is the faster way, but it gives null for a document that holds NaN.

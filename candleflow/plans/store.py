@@ -1,7 +1,9 @@
 """Queries that build candles and keep them in stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from candleflow.functions.times import utc_date
 from candleflow.jobs import store as jobs
 from candleflow.jobs.ingest import cursor_table
 from candleflow.operators.candles import build_candles, with_price_change
@@ -9,6 +11,7 @@ from candleflow.operators.documents import describe_documents
 from candleflow.operators.trades import clean_trades
 from candleflow.sinks.json_lines import BatchFeed, LiveTail
 from candleflow.sinks.keyed_table import candle_store
+from candleflow.sizing import parallelism
 from candleflow.sources.tables import read_table
 from candleflow.workspace import new_folder
 
@@ -46,14 +49,42 @@ def upsert_candle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("first_batch_id")
 
 
+def compact_candle_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the emitted batches in many files, compact the finished days, and report on each."""
+    store = jobs.batched_store(spark, new_folder(spark, "store"))
+    batches = read_table(spark, data_dir, "candle_batches")
+    jobs.apply_batches(batches.repartition(parallelism(spark), "batch_id"), store)
+    # A census goes on reading the layers that were in force when it was taken.
+    before = jobs.store_census(store).alias("before")
+    compacted = jobs.compact_finished(store)
+    after = jobs.store_census(store).alias("after")
+
+    days = store.read().groupBy(utc_date("window_start").alias("candle_date"))
+    current = days.agg(F.count("*").alias("candles"), F.sum("trade_count").alias("trades"))
+    return (
+        current.join(before, "candle_date")
+        .join(after, "candle_date")
+        .select(
+            "candle_date",
+            F.col("candle_date").cast("string").isin(compacted).alias("compacted"),
+            F.col("before.rows").alias("rows_before"),
+            F.col("after.rows").alias("rows_after"),
+            "candles",
+            "trades",
+            F.col("before.files").alias("files_before"),
+            F.col("after.files").alias("files_after"),
+        )
+    )
+
+
 def upsert_candle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the emitted batches to the document store, keeping fields that they do not name."""
-    merged = jobs.merge_documents(
-        read_table(spark, data_dir, "candle_docs"),
-        read_table(spark, data_dir, "candle_batches"),
-        new_folder(spark, "documents"),
-    )
-    described = describe_documents(merged)
+    folder = new_folder(spark, "documents")
+    store = jobs.document_store(spark, f"{folder}/store")
+    batches = read_table(spark, data_dir, "candle_batches")
+    jobs.load_documents(read_table(spark, data_dir, "candle_docs"), store)
+    jobs.merge_documents(batches, store, f"{folder}/quarantine")
+    described = describe_documents(store.read())
     return described.select("doc_id", "action", "trade_count", "vwap", "extra_fields", "doc_json")
 
 

@@ -38,24 +38,16 @@ class LiveTail:
 
     def replace(self, history: DataFrame) -> None:
         """Start over with the newest candles of ``history``."""
-        self._write(newest_of_history(history, self.size))
+        with files.staged(self.spark, f"{self.path}/tail=newest") as staging:
+            _lines(newest_of_history(history, self.size)).write.text(staging)
 
     def add(self, candles: DataFrame) -> None:
         """Add ``candles`` and drop the oldest. A window that is added again appears once."""
-        merged = replace_by_key(self.read(), newest(candles, self.size), CANDLE_KEY)
-        self._write(newest(merged, self.size))
-
-    def _write(self, tail: DataFrame) -> None:
+        merged = replace_by_key(self.read(), newest_of_history(candles, self.size), CANDLE_KEY)
         # As a partition, the old tail stays readable until the new one is complete.
-        (
-            tail.coalesce(1)
-            .sortWithinPartitions("window_start", "symbol")
-            .select(json_text(CANDLE, utc_text).alias("line"), F.lit("newest").alias("tail"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tail")
-            .mode("overwrite")
-            .text(self.path)
-        )
+        lines = _lines(newest(merged, self.size)).withColumn("tail", F.lit("newest"))
+        writer = lines.write.option("partitionOverwriteMode", "dynamic").partitionBy("tail")
+        writer.mode("overwrite").text(self.path)
 
 
 class BatchFeed:
@@ -71,18 +63,18 @@ class BatchFeed:
             partition=floor_to(F.col("batch_id"), _FEED_FOLDER_BATCHES),
             file_format="json",
             options={**TEXT_TIMES, "ignoreNullFields": "false"},
-            rising=F.col("batch_id"),
         )
 
     def read(self) -> DataFrame:
         """All lines, with their times cut to whole seconds."""
-        return self._table.read()
+        return self._table.versions().select(*CANDLE_BATCH.names)
 
     def add(self, batches: DataFrame) -> None:
-        """Add whole batches. A batch that is added again replaces its earlier lines."""
-        self._table.merge(
-            batches,
-            lambda stored, incoming: stored.join(
-                incoming.select("batch_id").distinct(), "batch_id", "anti"
-            ).unionByName(incoming),
-        )
+        """Add whole batches. A batch appears at once, so one that is there already is skipped."""
+        present = self._table.versions(self._table.partitions_of(batches))
+        self._table.upsert(batches.join(present.select("batch_id").distinct(), "batch_id", "anti"))
+
+
+def _lines(tail: DataFrame) -> DataFrame:
+    ordered = tail.coalesce(1).sortWithinPartitions("window_start", "symbol")
+    return ordered.select(json_text(CANDLE, utc_text).alias("line"))

@@ -1,35 +1,41 @@
-"""Upserts into a partitioned table of plain files."""
+"""Upserts into a partitioned table of plain files that are never changed once written.
 
-import secrets
-from collections.abc import Callable, Iterable, Mapping, Sequence
+Each partition is a stack of numbered layers. An upsert adds one layer to every partition that its
+rows fall into, by a single rename, and touches nothing else. A layer is one of two kinds:
+
+- ``whole``: the partition's current rows as of its number. Readers ignore everything below it.
+- ``part``: further versions of rows, which readers resolve against the layers below.
+
+Compaction turns a stack into one whole layer, under the number of the last layer that it read.
+It can therefore run beside the writer, whose later layers stay on top.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candleflow import files
-from candleflow.functions.numbers import LEAST_LONG
 from candleflow.functions.times import utc_date, utc_text
-from candleflow.operators.joins import replace_by_key
-from candleflow.schemas import CANDLE, CANDLE_KEY
+from candleflow.schemas import CANDLE, CANDLE_KEY, STRING, record
 from candleflow.session import empty_frame
-from candleflow.workspace import cached
+
+# The column that names a stored version's layer, and SQL for the number in that name.
+LAYER = "layer"
+LAYER_NUMBER = f"bigint(substring_index({LAYER}, '-', 1))"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows are replaced by ``key``, so that writing a row again changes nothing.
 
-    An upsert reads and rewrites only the partitions that its rows fall into. ``partition`` must
-    therefore depend on the key alone; its values are letters, digits and hyphens. Files appear
-    only after all tasks have succeeded, so a lost executor leaves the table as it was. There must
-    be one writer at a time.
-
-    ``rising`` is an integer, also derived from the key, along which rows usually arrive. Rows
-    beyond all stored ones replace nothing and are simply appended, so a live stream does not
-    rewrite the same partition on every trigger. Once appends have left ``most_files`` files, the
-    next upsert compacts them.
+    ``partition`` must depend on the key alone; its values are letters, digits and hyphens. The
+    version written last is current, unless ``resolve`` gives other aggregates over a key's versions
+    for the remaining columns. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -40,77 +46,128 @@ class KeyedTable:
     partition: Column
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    rising: Column | None = None
-    most_files: int = 32
+    resolve: Sequence[Column] = ()
 
-    def read(self) -> DataFrame:
-        """The whole table; empty if nothing has been written yet."""
-        return self._load([self.path])
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of these ``partitions``, or of all. Compacted ones need no shuffle."""
+        return self._current(self._stacks(partitions))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored partitions that ``rows`` fall into. No other folder is listed."""
-        return self._load(self._touched(rows))
+        """The current rows of the partitions that ``rows`` fall into. No other folder is listed."""
+        return self.read(self.partitions_of(rows))
+
+    def versions(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Every version that readers consider, with its partition, ``layer`` and ``file``."""
+        return self._load(self._stacks(partitions))
+
+    def partitions(self) -> list[str]:
+        """The values of the partitions that have rows, in ascending order."""
+        return sorted(self._stacks())
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values of the partitions that ``rows`` fall into."""
+        return [value for (value,) in rows.select(self._placed()).distinct().collect()]
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys are distinct, in place of stored rows with the same keys."""
-        self.merge(rows, lambda stored, incoming: replace_by_key(stored, incoming, self.key))
+        self._add(rows, distinct=True)
+
+    def add_versions(self, rows: DataFrame) -> None:
+        """Store ``rows`` as they are split, with no shuffle. ``resolve`` must rank equal keys."""
+        self._add(rows, distinct=False)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``.
+    def compact(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """Rewrite these ``partitions``, or all, as their current rows; return those that needed it.
 
-        Where ``rows`` cannot meet a stored key, they are added as they are.
+        The new files take over only if they read back as the old ones do. The old ones stay in
+        place for readers that are under way; ``superseded`` lists them.
         """
-        if not files.exists(self.spark, self.path):
-            self._append(rows)
-            return
-        with cached(rows):
-            touched = self._touched(rows)
-            if not touched:
-                return
-            stored = self._load(touched)
-            if self._may_append(stored, min(touched.values())):
-                self._append(rows)
-            else:
-                self._swap_partitions(combine(stored, rows.select(*self.schema.names)))
-
-    def _touched(self, rows: DataFrame) -> dict[str, int]:
-        """The folder of each partition that ``rows`` fall into, with their earliest place in it."""
-        found = rows.groupBy(self._partition_value()).agg(F.min(self._place())).collect()
-        return {f"{self.path}/{self.partition_name}={value}": place for value, place in found}
-
-    def _place(self) -> Column:
-        return F.coalesce(F.lit(self.rising), F.lit(LEAST_LONG))
-
-    def _may_append(self, stored: DataFrame, earliest: int) -> bool:
-        stored_files = len(stored.inputFiles())
-        if stored_files == 0:
-            return True
-        if self.rising is None or stored_files >= self.most_files:
-            return False
-        return stored.where(self._place() >= earliest).isEmpty()
-
-    def _append(self, rows: DataFrame) -> None:
-        # With its own attempt number, a write never commits what a crashed one left pending.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).options(**attempt).save(self.path, mode="append")
-
-    def _swap_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = rows.select(*self.schema.names, self._partition_value())
-        writer = placed.hint("rebalance", self.partition_name).write.format(self.file_format)
-        return writer.options(**self.options).partitionBy(self.partition_name)
-
-    def _partition_value(self) -> Column:
+        stacks = {value: s for value, s in self._stacks(partitions).items() if not _is_whole(s[-1])}
+        if not stacks:
+            return []
+        current = self._current(stacks)
+        with self._staged(current, gather=True) as staged:
+            rewritten = self._reader().load(list(staged.values()))
+            if _fingerprint(rewritten, self.schema) != _fingerprint(current, self.schema):
+                raise OSError(f"the compacted files of {self.path} differ from the current rows")
+            for value, folder in staged.items():
+                self._publish(folder, value, _number(stacks[value][-1]), whole=True)
+        return sorted(stacks)
+
+    def superseded(self) -> list[str]:
+        """The layer folders that no new reader opens, and that a retention rule may remove."""
+        return [
+            self._folder(value, layer)
+            for value, layers in self._layers(None).items()
+            for layer in layers[: -len(_in_force(layers))]
+        ]
+
+    def _add(self, rows: DataFrame, distinct: bool) -> None:
+        with self._staged(rows, gather=distinct) as staged:
+            stacks = self._stacks(staged)
+            for value, folder in staged.items():
+                number = _number(stacks[value][-1]) + 1 if value in stacks else 0
+                self._publish(folder, value, number, whole=distinct and number == 0)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, gather: bool) -> Iterator[dict[str, str]]:
+        """Write ``rows`` out of readers' sight, and yield the folder of each partition."""
+        placed = rows.select(*self.schema.names, self._placed())
+        if gather:
+            placed = placed.hint("rebalance", self.partition_name)
+        with files.scratch(self.spark, self.path) as staging:
+            writer = placed.write.format(self.file_format).options(**self.options)
+            writer.partitionBy(self.partition_name).save(staging)
+            names = [name for name in files.children(self.spark, staging) if "=" in name]
+            yield {name.partition("=")[2]: f"{staging}/{name}" for name in names}
+
+    def _publish(self, folder: str, value: str, number: int, whole: bool) -> None:
+        target = self._folder(value, f"{number:010d}-{'whole' if whole else 'part'}")
+        files.make_folder(self.spark, target.rpartition("/")[0])
+        files.move(self.spark, folder, target)
+
+    def _layers(self, partitions: Iterable[str] | None) -> dict[str, list[str]]:
+        """The layers of each of these partitions that has any, oldest first."""
+        prefix = f"{self.partition_name}="
+        if partitions is None:
+            names = files.children(self.spark, self.path)
+            partitions = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        layers = defaultdict(list)
+        for value in partitions:
+            for name in files.children(self.spark, f"{self.path}/{prefix}{value}"):
+                if name.startswith(f"{LAYER}="):
+                    layers[value].append(name.partition("=")[2])
+                elif not name.startswith(("_", ".")):
+                    raise OSError(f"{self.path}/{prefix}{value} holds {name} outside any layer")
+        return dict(layers)
+
+    def _stacks(self, partitions: Iterable[str] | None = None) -> dict[str, list[str]]:
+        return {value: _in_force(layers) for value, layers in self._layers(partitions).items()}
+
+    def _current(self, stacks: Mapping[str, Sequence[str]]) -> DataFrame:
+        layered = {value: stack for value, stack in stacks.items() if not _is_whole(stack[-1])}
+        settled = self._load({value: s for value, s in stacks.items() if value not in layered})
+        values = [name for name in self.schema.names if name not in self.key]
+        latest = [F.expr(f"max_by(`{name}`, {LAYER_NUMBER}) AS `{name}`") for name in values]
+        resolved = self._load(layered).groupBy(*self.key).agg(*(self.resolve or latest))
+        return settled.select(*self.schema.names).union(resolved.select(*self.schema.names))
+
+    def _load(self, stacks: Mapping[str, Sequence[str]]) -> DataFrame:
+        stored = record(self.schema, **{self.partition_name: STRING, LAYER: STRING})
+        if not stacks:
+            return empty_frame(self.spark, record(stored, file=STRING))
+        folders = [self._folder(value, layer) for value, stack in stacks.items() for layer in stack]
+        reader = self._reader().schema(stored).option("basePath", self.path)
+        return reader.load(folders).selectExpr("*", "_metadata.file_path AS file")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).options(**self.options).schema(self.schema)
+
+    def _placed(self) -> Column:
         return F.coalesce(self.partition.cast("string"), F.lit("none")).alias(self.partition_name)
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not present:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).options(**self.options)
-        return reader.schema(self.schema).load(present).select(*self.schema.names)
+    def _folder(self, value: str, layer: str) -> str:
+        return f"{self.path}/{self.partition_name}={value}/{LAYER}={layer}"
 
 
 def utc_hour(time: Column | str) -> Column:
@@ -123,11 +180,29 @@ def candle_store(
 ) -> KeyedTable:
     """The record of truth: candles by symbol and window start.
 
-    A new store has a partition per day, which suits bulk loads, or ``hourly`` ones, which keep
-    the rewrites of a live stream small. An existing store keeps the layout that it has.
+    A new store has a partition per day, which suits bulk loads, or ``hourly`` ones, which a live
+    stream finishes sooner for compaction. An existing store keeps the layout that it has.
     """
     layouts = {"window_day": utc_date, "window_hour": utc_hour}
     found = {entry.partition("=")[0] for entry in files.children(spark, path)} & layouts.keys()
     name = min(found, default="window_hour" if hourly else "window_day")
-    partition, time = layouts[name]("window_start"), F.unix_micros("window_start")
-    return KeyedTable(spark, path, schema, CANDLE_KEY, name, partition, rising=time)
+    return KeyedTable(spark, path, schema, CANDLE_KEY, name, layouts[name]("window_start"))
+
+
+def _number(layer: str) -> int:
+    return int(layer.partition("-")[0])
+
+
+def _is_whole(layer: str) -> bool:
+    return layer.endswith("-whole")
+
+
+def _in_force(layers: list[str]) -> list[str]:
+    """The last whole layer and those above it."""
+    return layers[max((at for at, layer in enumerate(layers) if _is_whole(layer)), default=0) :]
+
+
+def _fingerprint(rows: DataFrame, schema: StructType) -> Row:
+    """The number of rows and the sum of their hashes. A hash skips nulls, so they are marked."""
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in schema.names)
+    return rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(28)))").first()

@@ -120,23 +120,30 @@ def start_quality_monitor(
     """Keep ``hourly_rule_counts`` for a stream of emitted candle batches.
 
     A replayed row counts once however late it comes. Spark's deduplication would need state that
-    grows for ever, so the rows seen are kept in an hourly table instead, and each micro-batch
-    counts the hours that it touched afresh.
+    grows for ever, so the keys seen are kept in an hourly table in the checkpoint instead. Each
+    micro-batch checks only its new rows, and adds their counts to those of the earlier ones.
     """
-    seen = KeyedTable(
-        batches.sparkSession,
-        f"{run.checkpoint}/seen",
-        CANDLE_BATCH,
-        CANDLE_BATCH_KEY,
-        "window_hour",
-        utc_hour("window_start"),
-        rising=F.col("batch_id"),
-    )
 
-    def write(batch: DataFrame, _: int) -> None:
+    def by_hour(name: str, schema: StructType, key: Sequence[str], time: str) -> KeyedTable:
+        path, stamped = f"{run.checkpoint}/{name}", record(schema, micro_batch=LONG)
+        return KeyedTable(batches.sparkSession, path, stamped, key, "hour", utc_hour(time))
+
+    keys = StructType([CANDLE_BATCH[name] for name in CANDLE_BATCH_KEY])
+    seen = by_hour("seen", keys, CANDLE_BATCH_KEY, "window_start")
+    added = by_hour("added", _RULE_COUNT, (*table.key, "micro_batch"), "hour_start")
+    sums = [F.sum(name).alias(name) for name in _RULE_COUNT.names if name not in table.key]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stamp = F.lit(batch_id).cast("long")
         with cached(batch.distinct()) as once:
-            seen.upsert(once)
-            table.upsert(hourly_rule_counts(seen.read_around(once), rules or candle_rules()))
+            hours = seen.partitions_of(once)
+            earlier = seen.versions(hours).where(F.col("micro_batch") < batch_id)
+            same = [once[name].eqNullSafe(earlier[name]) for name in CANDLE_BATCH_KEY]
+            new = once.join(earlier, same, "anti")
+            counts = hourly_rule_counts(new, rules or candle_rules())
+            added.upsert(counts.withColumn("micro_batch", stamp))
+            seen.upsert(new.withColumn("micro_batch", stamp))
+        table.upsert(added.read(hours).groupBy(*table.key).agg(*sums))
 
     return run.for_each_batch(batches, write)
 

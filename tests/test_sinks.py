@@ -3,7 +3,6 @@
 import json
 import math
 from collections import defaultdict
-from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -14,6 +13,7 @@ from candleflow.operators.candles import with_price_change
 from candleflow.operators.messages import decode_messages, encode_messages
 from candleflow.plans.ingest import publish_keyed_trades
 from candleflow.schemas import CANDLE, CURSOR, MESSAGE, TRADE
+from candleflow.sinks import keyed_table
 from candleflow.sinks.connectors import to_kafka_records, to_mongo_documents
 from candleflow.sinks.exports import read_by_symbol, read_csv, write_by_symbol, write_csv
 from candleflow.sinks.json_lines import LiveTail
@@ -32,14 +32,14 @@ def test_upsert_replaces_by_key_and_touches_only_its_partitions(spark, tmp_path)
     store = candle_store(spark, str(tmp_path / "store"), hourly=True)
     kept = [candle("AAA", 0), candle("AAA", 7200)]
     store.upsert(frame(spark, CANDLE, [*kept, candle("AAA", 5), candle(None, 5)]))
-    other_hour = set(tmp_path.glob("store/*T02/*.parquet"))
+    other_hour = set(tmp_path.glob("store/*T02/*/*.parquet"))
 
     changed = [candle("AAA", 5, 97, vwap=None), candle(None, 5, 1), candle("BBB", 3600)]
     for _ in range(2):
         store.upsert(frame(spark, CANDLE, changed))
         assert_same_rows(store.read(), kept + changed)
     assert len(other_hour) == 1
-    assert set(tmp_path.glob("store/*T02/*.parquet")) == other_hour
+    assert set(tmp_path.glob("store/*T02/*/*.parquet")) == other_hour
 
 
 @pytest.mark.parametrize("hourly", [False, True])
@@ -51,15 +51,68 @@ def test_a_store_keeps_the_layout_with_which_it_began(spark, tmp_path, hourly):
     assert len(list(tmp_path.glob("window_*"))) == (2 if hourly else 1)
 
 
-def test_newer_windows_are_appended_until_their_files_are_compacted(spark, tmp_path):
-    store = replace(candle_store(spark, str(tmp_path / "store")), most_files=3)
-    rows, listings = [candle("AAA", seconds) for seconds in (0, 5, 10, 15)], []
-    for row in rows:
+def test_an_upsert_writes_only_its_own_rows_and_disturbs_no_reader(spark, tmp_path):
+    store = candle_store(spark, str(tmp_path / "store"))
+    rows = [candle("AAA", 5 * n) for n in range(80)]
+    store.add_versions(frame(spark, CANDLE, rows).coalesce(1).repartition(40))
+    under_way = store.read()
+    assert len(under_way.inputFiles()) == 40
+
+    changes = [candle("AAA", 400), candle("AAA", 0, 7)]
+    for row in changes:
         store.upsert(frame(spark, CANDLE, [row]))
-        listings.append(set(store.read().inputFiles()))
-    assert [len(listing) for listing in listings] == [1, 2, 3, 1]
-    assert listings[0] < listings[1] < listings[2]
-    assert_same_rows(store.read(), rows)
+    assert set(under_way.inputFiles()) < set(store.read().inputFiles())
+    assert store.versions().count() == 82
+    assert_same_rows(store.read(), rows[1:] + changes)
+
+    assert store.compact() == ["2024-01-01"]
+    assert (len(store.read().inputFiles()), len(store.superseded())) == (1, 3)
+    assert_same_rows(store.read(), rows[1:] + changes)
+    assert_same_rows(under_way, rows)
+    assert store.compact() == []
+
+
+def test_a_crash_during_a_commit_leaves_every_partition_whole(spark, tmp_path):
+    store, move = candle_store(spark, str(tmp_path / "store")), files.move
+
+    def only_the_first_day(spark, source, target):
+        if "2024-01-02" in target:
+            raise OSError
+        move(spark, source, target)
+
+    def upsert(close):
+        store.upsert(frame(spark, CANDLE, [candle("AAA", 0, close), candle("AAA", 86_400, close)]))
+
+    upsert(1)
+    upsert(2)
+    for interrupted in (lambda: upsert(3), store.compact):
+        with patch.object(files, "move", only_the_first_day), pytest.raises(OSError):
+            interrupted()
+        assert values(store.read(), "window_start", "high") == [(at(0), 3.0), (at(86_400), 2.0)]
+    assert store.compact() == ["2024-01-02"]
+
+
+def test_an_upsert_during_a_compaction_stays_on_top(spark, tmp_path):
+    store, fingerprint = candle_store(spark, str(tmp_path / "store")), keyed_table._fingerprint
+    for close in (1, 2):
+        store.upsert(frame(spark, CANDLE, [candle("AAA", 0, close)]))
+
+    def write_meanwhile(*arguments):
+        store.upsert(frame(spark, CANDLE, [candle("AAA", 0, 3)]))
+        return fingerprint(*arguments)
+
+    with patch.object(keyed_table, "_fingerprint", side_effect=[1, 2]), pytest.raises(OSError):
+        store.compact()
+    assert store.superseded() == []
+    with patch.object(keyed_table, "_fingerprint", write_meanwhile):
+        store.compact()
+    assert (values(store.read(), "high"), len(store.superseded())) == ([3.0], 2)
+
+
+def test_files_outside_any_layer_are_not_passed_over(spark, tmp_path):
+    frame(spark, CANDLE, [candle("AAA", 0)]).write.parquet(f"{tmp_path}/window_day=2024-01-01")
+    with pytest.raises(OSError, match="outside any layer"):
+        candle_store(spark, str(tmp_path)).read()
 
 
 def test_a_window_without_a_start_is_replaced_and_not_appended(spark, tmp_path):
@@ -83,7 +136,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     store.upsert(rows)
     failing = F.when(F.col("volume") > 0, F.raise_error(F.lit("lost"))).otherwise(0.0)
     with pytest.raises(Exception, match="lost"):
-        store.merge(rows, lambda stored, _: stored.withColumn("volume", failing))
+        store.upsert(store.read().withColumn("volume", failing))
     assert_same_rows(store.read(), rows)
 
 
@@ -210,6 +263,8 @@ def test_the_tail_is_one_bounded_file_without_repeats(spark, tmp_path):
 
     tail.replace(frame(spark, CANDLE, [candle("CCC", 0)]))
     assert values(tail.read(), "symbol") == ["CCC"]
+    tail.replace(frame(spark, CANDLE, []))
+    assert tail.read().isEmpty()
 
 
 def test_kafka_records_decode_to_the_trades_in_order(spark):

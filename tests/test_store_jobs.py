@@ -2,13 +2,14 @@
 
 import json
 import math
+from collections import defaultdict
 from unittest.mock import Mock
 
 import pytest
 
 from candleflow.jobs import store as jobs
 from candleflow.jobs.ingest import cursor_table
-from candleflow.plans.store import upsert_candle_documents
+from candleflow.plans.store import compact_candle_store, upsert_candle_documents
 from candleflow.schemas import CANDLE, CANDLE_BATCH, CURSOR, DOCUMENT, TRADE
 from candleflow.sinks.json_lines import BatchFeed
 from candleflow.sinks.keyed_table import candle_store
@@ -84,17 +85,48 @@ def test_document_updates_keep_other_fields_and_can_be_replayed(spark, tmp_path)
     rows = batch(2, candle("AAA", 0, vwap=None), candle("AAA", 5), candle(None, 0))
     batches = frame(spark, CANDLE_BATCH, rows + batch(1, candle("AAA", 0.5)))
 
-    once = jobs.merge_documents(frame(spark, DOCUMENT, stored), batches, f"{tmp_path}/once")
+    store = jobs.document_store(spark, f"{tmp_path}/store")
+    jobs.load_documents(frame(spark, DOCUMENT, stored), store)
+    jobs.merge_documents(batches, store, f"{tmp_path}/quarantine")
+    once = store.read()
     first, second = (json.loads(text) for _, text in values(once, *DOCUMENT.names))
     assert {name: first[name] for name in (*own, "vwap")} == {**own, "vwap": None}
     assert isinstance(first["VWAP"], float)
     assert list(second) == CANDLE.names
     assert second["window_start"] == "2024-01-01T00:00:05.000Z"
-    assert values(spark.read.parquet(f"{tmp_path}/once/quarantine"), "symbol") == [None]
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "symbol") == [None]
 
     texts = values(once, *DOCUMENT.names)
-    in_place = jobs.merge_documents(once, batches, f"{tmp_path}/once")
-    assert values(in_place, *DOCUMENT.names) == texts
+    jobs.merge_documents(batches, store, f"{tmp_path}/quarantine")
+    assert values(store.read(), *DOCUMENT.names) == texts
+
+
+def test_a_document_update_keeps_every_digit_and_writes_no_other_document(spark, tmp_path):
+    own = '"fee" : 0.12345678901234567890123,"note":{"vwap": "},\\""}'
+    ids = ["AAA|2024-01-01T00:00:00", "AAA|2024-01-01T00:00:05", "AAA|2024-01-02T00:00:00", "0a1b"]
+    store = jobs.document_store(spark, f"{tmp_path}/store")
+    stored = [document(doc_id, f' {{ "vwap": 1, {own} }}') for doc_id in ids]
+    jobs.load_documents(frame(spark, DOCUMENT, stored), store)
+    batches = frame(spark, CANDLE_BATCH, batch(1, candle("AAA", 0)))
+    jobs.merge_documents(batches, store, f"{tmp_path}/quarantine")
+
+    (text,) = values(store.read().where("action = 'updated'"), "doc_json")
+    assert text.endswith(f",{own}}}") and json.loads(text)["vwap"] == 100
+    assert values(store.versions(), "doc_id") == sorted([*ids, ids[0]])
+
+
+def test_compaction_covers_all_days_but_the_latest(spark, data_dir):
+    by_day = defaultdict(list)
+    for row in rows_of(read_table(spark, str(data_dir), "candle_batches").orderBy("batch_id")):
+        by_day[row["window_start"].date()].append(row)
+    report = rows_of(compact_candle_store(spark, str(data_dir)))
+    assert sorted(row["candle_date"] for row in report) == sorted(by_day)
+    for day, compacted, *counts, files_before, files_after in map(dict.values, report):
+        current = {(row["symbol"], row["window_start"]): row["trade_count"] for row in by_day[day]}
+        left = len(current if compacted else by_day[day])
+        assert compacted == (day < max(by_day))
+        assert counts == [len(by_day[day]), left, len(current), sum(current.values())]
+        assert files_after == (1 if compacted else files_before)
 
 
 def test_document_upsert_equals_applying_the_batches_one_by_one(spark, data_dir):
