@@ -22,9 +22,11 @@ _LICENSE = "licen[cs]e"
 _LICENSED = "(licen[cs]ed|released|distributed|published|provided|available|offered)"
 _UNDER = f"{_LICENSED} under( the terms of)?( the| an?)?"
 _V = "(version |ver |v ?)?"
+_SHORT_V = "( version | ver | v ?| |v)?"
 _SPDX = "spdx license identifier"
 _CC = "creativecommons org"
 _NC, _ND, _SA = "non ?commercial", "no ?deriv(s|atives|ative works)", "share ?alike"
+_ES_BY = "atribución|reconocimiento"
 _WORD = "license|licence"
 
 # Machine-readable tags, and the addresses of the license texts.
@@ -103,7 +105,7 @@ _WORDINGS = (
     ("bsd", "redistribution binary", "redistribution and use in source and binary forms"),
     ("bsd-3-clause", "endorse promote", "may be used to endorse or promote products derived from"),
     ("bsd-4-clause", "advertising mentioning", "all advertising materials mentioning features"),
-    ("bsl-1.0", "hereby organization", "hereby granted free of charge to any person or organization"),
+    ("bsl-1.0", "charge organization", "granted free of charge to any person or organization"),
     ("cc0", "waived neighboring", "waived all copyright and related or neighboring rights"),
     ("cddl", "cddl header", "include this cddl header in each file"),
     ("gfdl", "invariant cover", "with no invariant sections no front cover texts"),
@@ -114,11 +116,11 @@ _WORDINGS = (
     ("json", "evil software", "the software shall be used for good not evil"),
     ("lgpl-3.0", "lesser incorporates", "lesser general public license incorporates the terms"),
     ("mit", "hereby obtaining", "hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial portions", "included in all copies or substantial portions of the software"),
+    ("mit", "substantial portions", "in all copies or substantial portions of the software"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("ms-pl", "governs accompanying", "this license governs use of the accompanying software"),
     ("ofl", "font sold", "neither the font software nor any of its ~ may be sold by itself"),
-    ("openssl", "openssl toolkit", "developed by the openssl project for use in the openssl toolkit"),
+    ("openssl", "openssl toolkit", "by the openssl project for use in the openssl toolkit"),
     ("postgresql", "hereby fee", "without fee and without a written agreement is hereby granted"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
@@ -129,7 +131,7 @@ _WORDINGS = (
 _EXACT_NAMES = (
     ("afl-3.0", "academic free", f"academic free {_LICENSE}( afl)? {_V}3( 0)?"),
     ("agpl-3.0", "affero", f"(gnu )?affero (general public {_LICENSE}|gpl) {_V}3( 0)?"),
-    ("agpl-3.0", "agpl|agpl3|agplv3", f"agpl ?{_V}3( 0)?"),
+    ("agpl-3.0", "agpl|agpl3|agplv3", f"agpl{_SHORT_V}3( 0)?"),
     ("apache-1.0", "apache", f"apache( software)? {_LICENSE} {_V}1 0"),
     ("apache-1.1", "apache", f"apache( software)? {_LICENSE} {_V}1 1"),
     ("apache-2.0", "apache", f"apache( software| public)? {_LICENSE} {_V}2( 0)?"),
@@ -162,13 +164,13 @@ _EXACT_NAMES = (
     ("cc-by-nc", "attribution commerciale", "attribution pas d( |’)utilisation commerciale"),
     ("cc-by-nd", "attribution pas", "attribution pas de modification"),
     ("cc-by-sa", "attribution partage", "attribution partage dans les mêmes conditions"),
-    ("cc-by-nc", "atribución|reconocimiento", "(atribución|reconocimiento) no ?comercial"),
-    ("cc-by-nd", "atribución|reconocimiento", "(atribución|reconocimiento) sin ?(obra ?)?derivadas?"),
-    ("cc-by-sa", "atribución|reconocimiento", "(atribución|reconocimiento) compartir ?igual"),
+    ("cc-by-nc", _ES_BY, f"({_ES_BY}) no ?comercial"),
+    ("cc-by-nd", _ES_BY, f"({_ES_BY}) sin ?(obra ?)?derivadas?"),
+    ("cc-by-sa", _ES_BY, f"({_ES_BY}) compartir ?igual"),
     ("cc0", "cc0", "cc0( 1 0)?( universal)?( public domain dedication)?"),
     ("cc0", "commons zero", "creative commons zero"),
     ("cdla-permissive", "permissive", f"(cdla|community data {_LICENSE} agreement) permissive"),
-    ("cdla-sharing", "sharing cdla|agreement", f"(cdla|community data {_LICENSE} agreement) sharing"),
+    ("cdla-sharing", "sharing", f"(cdla|community data {_LICENSE} agreement) sharing"),
     ("cecill-b", "cecill", "cecill b"),
     ("cecill-c", "cecill", "cecill c"),
     ("ecl-2.0", "educational community", f"educational community {_LICENSE} {_V}2( 0)?"),
@@ -183,18 +185,18 @@ _EXACT_NAMES = (
     ("gpl-2.0", "gnu general", f"gnu general public {_LICENSE}( gpl)? {_V}2( 0)?"),
     ("gpl-2.0", "gnu published", f"gnu general public {_LICENSE} as published ~ version 2"),
     ("gpl-2.0", "gnu version", f"version 2 of the gnu general public {_LICENSE}"),
-    ("gpl-2.0", "gpl|gpl2|gplv2", f"gpl ?{_V}2( 0)?"),
+    ("gpl-2.0", "gpl|gpl2|gplv2", f"gpl{_SHORT_V}2( 0)?"),
     ("gpl-3.0", "gnu general", f"gnu general public {_LICENSE}( gpl)? {_V}3( 0)?"),
     ("gpl-3.0", "gnu published", f"gnu general public {_LICENSE} as published ~ version 3"),
     ("gpl-3.0", "gnu version", f"version 3 of the gnu general public {_LICENSE}"),
-    ("gpl-3.0", "gpl|gpl3|gplv3", f"gpl ?{_V}3( 0)?"),
+    ("gpl-3.0", "gpl|gpl3|gplv3", f"gpl{_SHORT_V}3( 0)?"),
     ("lgpl-2.0", "library general", f"(gnu )?library general public {_LICENSE}( {_V}2( 0)?)?"),
     ("lgpl-2.1", "lesser", f"(gnu )?lesser general public {_LICENSE}( lgpl)? {_V}2 1"),
-    ("lgpl-2.1", "lesser published", f"lesser general public {_LICENSE} as published ~ version 2 1"),
-    ("lgpl-2.1", "lgpl|lgpl2|lgplv2", f"lgpl ?{_V}2 1"),
+    ("lgpl-2.1", "lesser version", f"lesser general public {_LICENSE} as published ~ version 2 1"),
+    ("lgpl-2.1", "lgpl|lgpl2|lgplv2", f"lgpl{_SHORT_V}2 1"),
     ("lgpl-3.0", "lesser", f"(gnu )?lesser general public {_LICENSE}( lgpl)? {_V}3( 0)?"),
-    ("lgpl-3.0", "lesser published", f"lesser general public {_LICENSE} as published ~ version 3"),
-    ("lgpl-3.0", "lgpl|lgpl3|lgplv3", f"lgpl ?{_V}3( 0)?"),
+    ("lgpl-3.0", "lesser version", f"lesser general public {_LICENSE} as published ~ version 3"),
+    ("lgpl-3.0", "lgpl|lgpl3|lgplv3", f"lgpl{_SHORT_V}3( 0)?"),
     ("lppl-1.3", "latex|lppl", f"(latex project public {_LICENSE}|lppl) {_V}1 3[abc]?"),
     ("mit-0", "mit attribution", f"mit no attribution( {_LICENSE})?"),
     ("mpl-1.0", "mozilla|mpl", f"(mozilla public {_LICENSE}|mpl) {_V}1 0"),
@@ -301,7 +303,7 @@ _STATEMENTS = (
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("cc", "creative commons", f"creative commons( {_LICENSE})?"),
     ("cc", "rights reserved", "some rights reserved"),
-    ("no-ai-training", "train|training", "(may|must|shall) not be used ~ train(ing)? ~ (ai|models?)"),
+    ("no-ai-training", "train|training", "(may|must) not be used ~ train(ing)? ~ (ai|models?)"),
     ("no-ai-training", "mining reserved", "text and data mining ~ reserved"),
     ("no-redistribution", "reproduced", "no part of this ~ may be reproduced"),
     ("no-redistribution", "redistributed", "may not be ~ redistributed"),
@@ -310,7 +312,9 @@ _STATEMENTS = (
     ("non-commercial", "commercial", "not for commercial use"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "user agreement", f"end user {_LICENSE} agreement"),
-    ("public-domain", "public domain", "(is|are|placed|released|dedicated) (in|into|to) the public domain"),
+    (
+        "public-domain", "domain", "(is|are|placed|released|dedicated) (in(to)?|to) the public domain"
+    ),
     ("research-only", "research|academic only", "for (academic|research) (use|purposes) only"),
 )
 

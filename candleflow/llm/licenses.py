@@ -6,12 +6,11 @@ is suppressed. So "CC BY-NC" is not also reported as "CC BY". Nothing is shuffle
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleflow.functions.reuse import computed_once
 from candleflow.llm.frames import unwrap, wrap
 from candleflow.llm.license_rules import RULES, Rule
 
@@ -19,7 +18,7 @@ from candleflow.llm.license_rules import RULES, Rule
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The one character beyond ASCII whose lower case is an ASCII letter, and a stand-in that has none.
 _KELVIN, _NOT_ASCII = "\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}"
-_RULES = "array<struct<rule int, label string, priority int, gate array<array<string>>, regex string>>"
+_RULE = "struct<rule int, label string, priority int, gate array<array<string>>, regex string>"
 
 
 def scan_licenses(
@@ -35,30 +34,39 @@ def scan_licenses(
     A null or empty text has no words, no labels and the score 0. Each row is scanned on its own,
     whatever its length. Input columns named like the added ones are replaced.
     """
+    rows = wrap(docs, scan=license_scan(F.col(text_column), rules))
+    return unwrap(rows.select("row", "scan.*"), "n_words", "detections", "labels", "score")
+
+
+def license_scan(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The four results of ``scan_licenses`` for ``text``, as a struct."""
     keywords = sorted({word for rule in rules for choice in _gate(rule) for word in choice})
-    text = F.replace(F.coalesce(text_column, F.lit("")), F.lit(_KELVIN), F.lit(_NOT_ASCII))
-    rows = wrap(docs, words=F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
-
-    # Each step is evaluated once per row, although the next one uses it inside a loop.
-    rows = rows.select("row", computed_once("words"))
-    present = F.array_intersect("words", F.split(F.lit(" ".join(keywords)), " "))
-    rows = rows.select("*", computed_once(present.alias("keywords")))
-    rows = rows.select("*", computed_once(_admitted(rules, F.col("keywords")).alias("admitted")))
-    numbered = F.when(F.size("admitted") > 0, _numbered(F.col("words"))).alias("numbered")
-    n_words = F.size("words").cast("long").alias("n_words")
-    rows = rows.select("row", "admitted", computed_once(numbered, n_words))
-    found = _matches(F.col("numbered"), F.col("admitted")).alias("found")
-    rows = rows.select("row", "n_words", computed_once(found))
-    reach = F.array_max(F.transform("found", lambda d: d["last_word"] - d["first_word"]))
-    rows = rows.select("*", computed_once(reach.alias("reach")))
-    rows = rows.select("*", computed_once(_resolved(F.col("found"), F.col("reach")).alias("detections")))
-
-    standing = F.filter("detections", lambda detection: ~detection["suppressed"])
-    summary = {
-        "labels": F.array_sort(F.array_distinct(standing["label"])),
-        "score": F.coalesce(F.array_max(standing["priority"]), F.lit(0)) / 100,
-    }
-    return unwrap(rows.withColumns(summary), "n_words", "detections", "labels", "score")
+
+    def of_words(words: Column) -> Column:
+        def detect(admitted: Column) -> Column:
+            numbered = F.when(F.size(admitted) > 0, _numbered(words))
+            return _let(_let(numbered, lambda line: _matches(line, admitted)), _resolved)
+
+        def summarize(detections: Column) -> Column:
+            standing = F.filter(detections, lambda detection: ~detection["suppressed"])
+            return F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                detections.alias("detections"),
+                F.array_sort(F.array_distinct(standing["label"])).alias("labels"),
+                (F.coalesce(F.array_max(standing["priority"]), F.lit(0)) / 100).alias("score"),
+            )
+
+        present = F.array_intersect(words, F.split(F.lit(" ".join(keywords)), " "))
+        admitted = _let(present, lambda found: _admitted(rules, found))
+        return _let(_let(admitted, detect), summarize)
+
+    plain = F.replace(F.coalesce(text, F.lit("")), F.lit(_KELVIN), F.lit(_NOT_ASCII))
+    return _let(F.regexp_extract_all(F.lower(plain), F.lit(_WORD), 0), of_words)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once even if it is used inside a loop."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _gate(rule: Rule) -> list[list[str]]:
@@ -74,7 +82,7 @@ def _admitted(rules: Sequence[Rule], keywords: Column) -> Column:
         for index, rule in enumerate(rules)
     ]
     admitted = F.filter(
-        F.from_json(F.lit(json.dumps(table)), _RULES),
+        F.from_json(F.lit(json.dumps(table)), f"array<{_RULE}>"),
         lambda rule: F.forall(rule["gate"], lambda choice: F.arrays_overlap(choice, keywords)),
     )
     return F.when(F.size(keywords) > 0, admitted).otherwise(F.array())
@@ -82,12 +90,14 @@ def _admitted(rules: Sequence[Rule], keywords: Column) -> Column:
 
 def _numbered(words: Column) -> Column:
     """The words as `` mit@7 license@8``, so that every match tells its own position."""
-    return F.array_join(F.transform(words, lambda w, at: F.concat(F.lit(" "), w, F.lit("@"), at)), "")
+    marked = F.transform(words, lambda word, at: F.concat(F.lit(" "), word, F.lit("@"), at))
+    return F.array_join(marked, "")
 
 
 def _regex(pattern: str) -> str:
     """A rule's pattern, rewritten to match whole words of a numbered text."""
-    numbered = pattern.replace(" ", r"@\d+ ").replace(r"~@\d+ ", r"(?:\S+ ){0,8}?")
+    parts = [part.replace(" ", r"(?:@\d+ )") for part in pattern.split(" ~ ")]
+    numbered = r"@\d+ (?:\S+ ){0,8}?".join(parts)
     return rf" (?:{numbered})@\d+"
 
 
@@ -107,21 +117,24 @@ def _matches(numbered: Column, rules: Column) -> Column:
     return F.sort_array(F.flatten(F.transform(rules, of_rule)))
 
 
-def _resolved(found: Column, reach: Column) -> Column:
+def _resolved(found: Column) -> Column:
     """Mark the detections that another beats.
 
-    No detection spans more than ``reach`` further words, so each is compared only with those that
-    start nearby. A text that consists of notices thus takes no quadratic time.
+    Each is compared only with those that start within the length of the longest. A text that
+    consists of notices thus takes no quadratic time.
     """
     starts = found["first_word"]
-    lows = _counts_below(starts, F.transform(starts, lambda start: start - reach))
-    highs = _counts_below(starts, F.transform(starts, lambda start: start + reach + 1))
-    neighbours = F.zip_with(lows, highs, lambda low, high: F.slice(found, low + 1, high - low))
-    return F.zip_with(
-        found,
-        neighbours,
-        lambda one, near: one.withField("suppressed", F.exists(near, lambda rival: _beats(rival, one))),
-    )
+
+    def neighbours(reach: Column) -> Column:
+        lows = _counts_below(starts, F.transform(starts, lambda start: start - reach))
+        highs = _counts_below(starts, F.transform(starts, lambda start: start + reach + 1))
+        return F.zip_with(lows, highs, lambda low, high: F.slice(found, low + 1, high - low))
+
+    def judged(one: Column, near: Column) -> Column:
+        return one.withField("suppressed", F.exists(near, lambda rival: _beats(rival, one)))
+
+    longest = F.array_max(F.transform(found, lambda one: one["last_word"] - one["first_word"]))
+    return F.zip_with(found, _let(longest, neighbours), judged)
 
 
 def _beats(rival: Column, one: Column) -> Column:
