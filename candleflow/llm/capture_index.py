@@ -28,7 +28,8 @@ RANGE_CAPTURES = 200_000
 MOST_RANGES = 1 << 17
 SPLITTER_LENGTH = 512
 
-_URL = re.compile(r"(\w+)://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?")
+# Scheme, host, port, path and query.
+_URL = re.compile(r"(\w+)://(?:[^/?]*@)?(?:www\d*\.)?([^/?]*?)(?::(\d*))?(/[^?]*)?(?:\?(.*))?")
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 _ENTRY = pa.schema([("sort_key", pa.string()), *(f for f in CAPTURE if f.name != "payload")])
 _SLICE = pa.schema({"range": pa.int32(), "entries": pa.list_(pa.struct(_ENTRY))})

@@ -121,7 +121,8 @@ def _cell_members(distinct: DataFrame, threshold: float, tile_vectors: int) -> D
                     cells[row] = found.tolist()
         return pa.array(cells, pa.list_(pa.int32()))
 
-    placed = materialize(distinct.withColumn("cells", cells_of("space", "length", "vector")), "cells")
+    placed = distinct.withColumn("cells", cells_of("space", "length", "vector"))
+    placed = materialize(placed, "vector-cells")
     return placed.withColumn("pivot", F.explode("cells")).select(
         F.struct("group", "length", "pivot").alias("cell"),
         (F.col("pivot") == F.element_at("cells", -1)).alias("host"),

@@ -95,7 +95,9 @@ def drop_near_duplicates(
     return unwrap(kept.unionByName(rows.where("id IS NULL")))
 
 
-def _sketch(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    resemblance: Resemblance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     salts = resemblance.salts()
     for batch in text_slices(batches):
         sets = _shingle_sets(batch["text"], resemblance)
@@ -117,7 +119,8 @@ def _shingle_sets(texts: pa.Array, resemblance: Resemblance) -> list[np.ndarray]
 
 def _cell_members(sets: DataFrame, least: int) -> DataFrame:
     """For each ``cell`` and ``id``, the ``codes`` of the cell's lists in that document's prefix."""
-    postings = shared(sets.select("id", "signature")).select("id", F.explode("signature").alias("code"))
+    signatures = shared(sets.select("id", "signature"))
+    postings = signatures.select("id", F.explode("signature").alias("code"))
     lengths = postings.groupBy("code").count().where("count > 1")
     # A document's lists of length 1 come first in its prefix, and hold no partner.
     prefix = F.slice("lists.code", 1, F.size("lists") - least + 1)

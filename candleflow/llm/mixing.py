@@ -69,8 +69,8 @@ def cycled_weights(*weights: float) -> Weighting:
         ranges = materialize(ranges.withColumn("range", F.spark_partition_id()), "source-ranges")
         counted = ranges.withColumns({"one": F.lit(1), "last": F.col("source").isNull()})
         ranked = prefix_sums(counted, "one", None, ["range"], ["last", "source"])
-        cycle = F.lit([float(weight) for weight in weights])
-        return ranked.select(*sources.columns, cycle[F.col("before") % len(weights)].alias("weight"))
+        weight = F.lit(list(map(float, weights)))[F.col("before") % len(weights)]
+        return ranked.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 

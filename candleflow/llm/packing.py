@@ -152,7 +152,7 @@ def _merge_bins(bins: DataFrame, capacity: int, enough: float) -> DataFrame:
     """Give each underfull ``bin`` its ``sequence_id``, and the ``shift`` at which it lies there."""
     waiting = bins.selectExpr("bin", "bin AS sequence_id", "0L AS shift", "fill")
     settled = []
-    branches = None
+    branches, width = None, parallelism(bins.sparkSession)
     while branches != 1:
         count, emptiest = waiting.agg(F.count("*"), F.min("fill")).first()
         if count < 2 or 2 * emptiest > capacity:
@@ -161,7 +161,7 @@ def _merge_bins(bins: DataFrame, capacity: int, enough: float) -> DataFrame:
         hopeful = (F.col("fill") < enough) & (F.col("fill") + emptiest <= capacity)
         settled.append(waiting.where(~hopeful))
         needed = -(-count // GROUP_BINS)
-        branches = -(-branches // FAN_IN) if branches else max(needed, parallelism(bins.sparkSession))
+        branches = -(-branches // FAN_IN) if branches else max(needed, width)
         # If bins fail to fill up, the groups stay apart but are dealt anew, so none overflows.
         group = F.pmod(F.xxhash64("sequence_id", F.lit(branches)), max(branches, needed))
         groups = waiting.where(hopeful).withColumn("group", group).groupBy("group")

@@ -28,7 +28,8 @@ class SubwordBags:
     def __init__(self, texts: pa.Array):
         split = pc.utf8_split_whitespace(texts.fill_null(""))
         found = split.flatten().dictionary_encode()
-        words = pc.utf8_trim(pc.utf8_lower(found.dictionary), string.punctuation).dictionary_encode()
+        cleaned = pc.utf8_trim(pc.utf8_lower(found.dictionary), string.punctuation)
+        words = cleaned.dictionary_encode()
         self._words = words.indices.to_numpy()[found.indices.to_numpy()]
         self._texts = pc.list_parent_indices(split).to_numpy()
         self._shape = len(texts), len(words.dictionary)

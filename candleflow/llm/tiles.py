@@ -39,7 +39,7 @@ def in_tiles(members: DataFrame, heavy: DataFrame) -> DataFrame:
     dealt = F.xxhash64("cell", "id")
     chunk = F.when(host, F.pmod(dealt, hosts)).when(guests > 0, hosts + F.pmod(dealt, guests))
     partners = F.sequence(F.lit(0), F.when(host, hosts + guests).otherwise(hosts) - 1)
-    copies = members.withColumn("chunk", chunk.otherwise(0)).withColumn("other", F.explode(partners))
+    copies = members.withColumns({"chunk": chunk.otherwise(0), "other": F.explode(partners)})
     first, second = F.least("chunk", "other"), F.greatest("chunk", "other")
     placed = {
         "tile": F.struct("cell", first.alias("first"), second.alias("second")),

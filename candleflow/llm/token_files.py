@@ -24,7 +24,14 @@ from candleflow import files
 from candleflow.llm.batches import binary_runs, text_slices
 from candleflow.llm.frames import id_and_text
 from candleflow.llm.prefix_sums import prefix_sums
-from candleflow.llm.storage import MANIFEST, creating, new_output, one_task_each, open_file, read_manifest
+from candleflow.llm.storage import (
+    MANIFEST,
+    creating,
+    new_output,
+    one_task_each,
+    open_file,
+    read_manifest,
+)
 from candleflow.llm.tokenizing import TOKEN, DocumentEncoder
 
 # Tokens in a batch of documents that are read back.
@@ -57,8 +64,8 @@ def write_token_files(
     rows = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
     write = partial(_write_part, address, encoder)
     written = rows.sortWithinPartitions(*order).mapInArrow(write, _PART)
-    manifest = prefix_sums(written, "tokens", None, [], ["part"]).withColumnRenamed("before", "base")
-    manifest.write.parquet(f"{folder}/{MANIFEST}")
+    manifest = prefix_sums(written, "tokens", None, [], ["part"])
+    manifest.withColumnRenamed("before", "base").write.parquet(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
 

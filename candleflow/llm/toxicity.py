@@ -1,14 +1,14 @@
 """Scoring toxicity with a bag-of-subwords classifier.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016): the
-vectors of a text's subwords are averaged and fed to a linear softmax, and both are trained together.
+vectors of a text's subwords are averaged and fed to a linear softmax, and both are trained jointly.
 A misspelt insult shares most of its character n-grams, and so its vectors, with the known one.
 
 It is fitted in NumPy on a bounded sample, and then applied to whole texts without any shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
@@ -25,6 +25,7 @@ from candleflow.workspace import materialize
 _LEAST_SURPRISE = 4.0
 # A subword is a tiny share of its text, so its vector must move in steps this much larger.
 _STRIDE = 25.0
+_SAVED = "buckets array<long>, vectors array<double>, output array<double>, bias array<double>"
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,8 @@ class SubwordClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder, as one Parquet row."""
-        row = [part.ravel().tolist() for part in (self.buckets, self.vectors, self.output, self.bias)]
-        schema = "buckets array<long>, vectors array<double>, output array<double>, bias array<double>"
-        spark.createDataFrame([row], schema).coalesce(1).write.parquet(folder)
+        row = [part.ravel().tolist() for part in astuple(self)]
+        spark.createDataFrame([row], _SAVED).coalesce(1).write.parquet(folder)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. Null and empty texts have the zero mean."""
@@ -132,7 +132,9 @@ def train_toxicity(
     )
 
 
-def score_toxicity(docs: DataFrame, model: SubwordClassifier, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: SubwordClassifier, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, from 0 to 1, to every row, replacing a column of that name.
 
     A score depends on the whole text and on nothing else. A null text scores as an empty one.

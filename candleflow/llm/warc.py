@@ -25,7 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from candleflow import files
 from candleflow.llm.batches import SLICE_BYTES, text_slices
 from candleflow.llm.frames import broadcast_if_small
-from candleflow.llm.storage import MANIFEST, creating, new_output, one_task_each, open_file, read_manifest
+from candleflow.llm.storage import (
+    MANIFEST,
+    creating,
+    new_output,
+    one_task_each,
+    open_file,
+    read_manifest,
+)
 from candleflow.workspace import materialize
 
 ARCHIVE_BYTES = 1 << 30
