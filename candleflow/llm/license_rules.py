@@ -312,9 +312,8 @@ _STATEMENTS = (
     ("non-commercial", "commercial", "not for commercial use"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "user agreement", f"end user {_LICENSE} agreement"),
-    (
-        "public-domain", "domain", "(is|are|placed|released|dedicated) (in(to)?|to) the public domain"
-    ),
+    ("public-domain", "domain", "(is|are|placed) in the public domain"),
+    ("public-domain", "domain", "(released|dedicated) (in)?to the public domain"),
     ("research-only", "research|academic only", "for (academic|research) (use|purposes) only"),
 )
 
