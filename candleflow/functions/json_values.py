@@ -5,17 +5,19 @@ takes a quoted ``"NaN"`` for a number and writes NaN in quotes. The functions he
 holes, so that a field has its declared JSON type or is null.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from candleflow.functions.reuse import computed_once
 from candleflow.functions.times import iso_text
-from candleflow.schemas import DOUBLE, STRING, TIMESTAMP
+from candleflow.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 
 _STRICT = {"allowSingleQuotes": "false"}
+_SEAL = str(10**17 + secrets.randbelow(10**18))
 
 # How an array, a number or a boolean looks once Spark has read it into a string field.
 _LIKE_OTHER_TYPE = r'^([\["]|([-+.0-9eE]+|[-+]?(NaN|INF|Infinity)|true|false)$)'
@@ -28,7 +30,7 @@ def with_json_fields(rows: DataFrame, text: Column, schema: StructType) -> DataF
     needs only Spark's plain parse; the rest is parsed a second time, strictly.
     """
     source = F.col("_text")
-    strict = _parse(_hide_misquoted(source, schema), schema.simpleString())
+    strict = _parse(_hide_misquoted(source, schema), schema)
     return (
         rows.withColumn("_text", text)
         .withColumn("_plain", F.from_json(source, schema, _STRICT))
@@ -44,25 +46,25 @@ def json_records(text: Column, schema: StructType) -> Column:
 
     An element that is not an object is null and leaves its neighbours intact.
     """
-    text, element = _hide_misquoted(text, schema), schema.simpleString()
+    text = _hide_misquoted(text, schema)
 
     def read(value: Column, source: Column) -> Column:
-        return F.when(F.schema_of_variant(value) != "STRING", _parse(source, element))
+        return F.when(F.schema_of_variant(value) != "STRING", _parse(source, schema))
 
     # One stray element fails the direct parse; only then is each element read on its own.
-    one_by_one = F.zip_with(_parse(text, "array<variant>"), _parse(text, "array<string>"), read)
-    return F.coalesce(_parse(text, f"array<{element}>"), one_by_one)
+    values, sources = (_parse(text, ArrayType(kind)) for kind in (VariantType(), STRING))
+    return F.coalesce(_parse(text, ArrayType(schema)), F.zip_with(values, sources, read))
 
 
 def json_members(text: Column) -> Column:
     """The top-level fields of a JSON object as a map to variants; null for other text."""
-    return _parse(text, "map<string, variant>")
+    return _parse(text, MapType(STRING, VariantType()))
 
 
 def json_filled(text: Column, names: Sequence[str]) -> Column:
     """Those of ``names`` that a JSON object holds with any value but null, in the given order."""
-    wire = ", ".join(f"`{name}`: string" for name in names)
-    filled = F.to_json(_parse(text, f"struct<{wire}>"), {"ignoreNullFields": "true"})
+    wire = record(**dict.fromkeys(names, STRING))
+    filled = F.to_json(_parse(text, wire), {"ignoreNullFields": "true"})
     return F.json_object_keys(F.coalesce(filled, F.lit("{}")))
 
 
@@ -101,22 +103,37 @@ def _beyond_doubt(schema: StructType) -> Column:
     return F.expr(" AND ".join([ends_there, *fields]))
 
 
-def _parse(text: Column, data_type: str) -> Column:
+def _parse(text: Column, data_type: DataType) -> Column:
     """``text`` as ``data_type``; null unless it is exactly one complete JSON value.
 
-    The text is set inside a larger object, which makes the parser read on past its end.
+    The text is set in an array before a second value, which makes the parser read on past its end.
+    That value and the array's name are a secret, so a text that closes the array is found out.
     """
 
     def content(envelope: Column) -> Column:
-        items = envelope["items"]
-        return F.when(envelope["complete"] & (F.size(items) == 1), F.get(items, 0))
+        items = envelope[_SEAL]
+        sealed = F.get(items, 1).cast("string").contains(_SEAL)
+        return F.when((F.size(items) == 2) & sealed, F.get(items, 0))
 
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(enveloped, f"items array<{data_type}>, complete boolean", _STRICT)
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{_sealed(data_type)}]}}"))
+    parsed = F.from_json(enveloped, record(**{_SEAL: ArrayType(data_type)}), _STRICT)
     # As the argument of a lambda, the result can be used three times without a second parse.
     return F.get(F.transform(F.array(parsed), content), 0)
 
 
+def _sealed(data_type: DataType) -> str:
+    """JSON of ``data_type`` that holds the secret. A struct needs a text or integer field."""
+    match data_type:
+        case ArrayType():
+            return f"[{_sealed(data_type.elementType)}]"
+        case MapType():
+            return f'{{"seal":{_SEAL}}}'
+        case StructType():
+            name = next(field.name for field in data_type if field.dataType in (STRING, LONG))
+            return f'{{"{name}":{_SEAL}}}'
+    return _SEAL
+
+
 def _hide_misquoted(text: Column, schema: StructType) -> Column:
     """Rename the text fields that lack quotes and the numbers that have them, so they are absent.
 

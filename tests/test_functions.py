@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from candleflow.functions.json_values import json_records, json_text, with_json_fields
+from candleflow.functions.json_values import json_members, json_records, json_text, with_json_fields
 from candleflow.functions.text import parse_decimal, parse_symbol_list
 from candleflow.functions.times import iso_text, parse_iso, period_start, utc_date, utc_text
 from candleflow.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
@@ -53,6 +53,13 @@ def test_a_field_has_its_declared_type_or_is_null(spark, text, expected):
     assert_same_rows(decode(spark, text), [{"is_object": True, **NOTHING, **expected}])
 
 
+@pytest.mark.parametrize("rest", ['],"x":[1', ",{}]}", ',{}],"x":[1', '],"items":[{}', ",[]]} "])
+def test_text_that_tries_to_close_the_envelope_is_not_json(spark, rest):
+    assert_same_rows(decode(spark, '{"i":1}' + rest), [{"is_object": False, **NOTHING}])
+    assert evaluate(spark, lambda text: json_records(text, FIELDS), ['[{"i":1}]' + rest]) == [None]
+    assert evaluate(spark, lambda text: json_members(text).isNull(), ["{}" + rest]) == [True]
+
+
 def test_a_single_fault_is_noticed_in_an_otherwise_complete_object(spark):
     sound = {"s": "x", "i": 1, "d": 2.0, "b": True}
     not_text = ["417", "-1.5E+3", "1e999", "NaN", "-Infinity", "true", "[]", "{}"]
