@@ -15,15 +15,17 @@ from candleflow.jobs.export import Export, Verdict, export_candles, run_gate
 from candleflow.operators.documents import check_candles, check_documents
 from candleflow.operators.quality import Rule, candle_rules
 from candleflow.operators.reports import expose_view
-from candleflow.operators.watchlists import only_symbols, split_symbols
+from candleflow.operators.watchlists import split_symbols
 from candleflow.plans.catalog import named_queries
 from candleflow.schemas import CURSOR, DOCUMENT, PAGE, TRADE
-from candleflow.sinks.connectors import publish_to_kafka
+from candleflow.sinks.connectors import KafkaLog
 from candleflow.sinks.exports import read_by_symbol
+from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import KeyedTable, candle_store
-from candleflow.sinks.segments import Snapshots
+from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
 from candleflow.sources.connectors import read_mongo_candles
+from candleflow.streaming.log_consumers import LATE_TRADE, read_archive
 
 _SHOWN_ROWS = 50
 
@@ -35,6 +37,8 @@ def publish(spark: SparkSession, options: Namespace) -> None:
         TradeLog(spark, options.log, options.log_partitions),
         _cursors(spark, options),
         ingest.page_quarantine(spark, options.quarantine or f"{options.log}/quarantine"),
+        split_symbols(spark, options.symbols),
+        _forward(spark, options),
     )
     print(f"{published.count()} trades published")
 
@@ -46,7 +50,8 @@ def poll(spark: SparkSession, options: Namespace) -> None:
         ingest.cycle_table(spark, options.trades),
         _cursors(spark, options),
         options.cycle_trades,
-        partial(publish_to_kafka, *options.kafka) if options.kafka else None,
+        _forward(spark, options),
+        split_symbols(spark, options.symbols),
     )
     _show(report.orderBy(F.desc("sent"), "symbol"))
 
@@ -76,10 +81,35 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     print(f"{rebuilt.count()} candles refreshed")
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Recompute from an archived log the candles that lost late trades, and upsert them."""
+    for path in (options.archive, options.late, options.store):
+        files.require(spark, path)
+    archived = read_archive(spark, options.archive).accepted
+    late = SegmentedTable(spark, options.late, LATE_TRADE).read()
+    store.repair_late(archived, late, candle_store(spark, options.store), options.window)
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Compact the finished days or hours of a store, and list the folders no longer needed."""
+    files.require(spark, options.store)
+    table = (store.batched_store if options.batched else candle_store)(spark, options.store)
+    compacted = store.compact_finished(table)
+    print(f"{len(compacted)} partitions compacted", *table.superseded(), sep="\n")
+
+
 def end_to_end(spark: SparkSession, options: Namespace) -> int:
     """Run ingest, candle stream and export in a chain, keeping all state in one folder."""
-    initial = _initial_cursors(spark, options)
-    return _show_export(pages_to_export(_pages(spark, options), options.output, initial))
+    result = pages_to_export(
+        _pages(spark, options),
+        options.output,
+        _initial_cursors(spark, options),
+        split_symbols(spark, options.symbols),
+        options.window,
+        options.delay,
+        LiveTail(spark, options.tail, options.tail_size) if options.tail else None,
+    )
+    return _show_export(result)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -105,7 +135,11 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
-    return only_symbols(_read(spark, options.pages, PAGE), split_symbols(spark, options.symbols))
+    return _read(spark, options.pages, PAGE)
+
+
+def _forward(spark: SparkSession, options: Namespace) -> ingest.Forward | None:
+    return KafkaLog(spark, *options.kafka).send if options.kafka else None
 
 
 def _initial_cursors(spark: SparkSession, options: Namespace) -> DataFrame | None:

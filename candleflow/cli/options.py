@@ -25,18 +25,24 @@ def build_parser() -> ArgumentParser:
 
     add = command("ingest", commands.publish, _pages, _cursors, _log)
     add("--quarantine", help="folder for unusable pages and elements (default: in the log's)")
+    add("--kafka", **_KAFKA, help="also send the trades to this topic")
 
     add = command("poll", commands.poll, _pages, _cursors)
     add("--trades", required=True, help="folder of the trades taken")
     add("--cycle-trades", type=_count, default=defaults.CYCLE_TRADES, help="allowance per symbol")
     add("--kafka", **_KAFKA, help="also send the trades to this topic")
 
-    command("follow", streams.follow_pages, _pages, _log, _run)
-    command("stream", streams.fold_candles, _messages, _candle_stream, _window, _run)
+    command("follow", streams.follow_pages, _pages, _log_or_topic, _run)
+    folding = (_candle_sinks, _tail, _window, _delay, _run)
+    command("stream", streams.fold_candles, _messages, _counting, *folding)
+    command("live", streams.live_chain, _pages, _log_or_topic, *folding)
 
     add = command("archive", streams.archive_log, _messages, _run)
     add("--output", required=True, help="folder of the archive")
 
+    add = command("late", streams.capture_late, _messages, _window, _delay, _run)
+    add("--output", required=True, help="folder of the late trades")
+
     command("gate", commands.gate, _checks, _window)
 
     add = command("export", commands.export, _checks, _window)
@@ -47,7 +53,17 @@ def build_parser() -> ArgumentParser:
     command("backfill", commands.backfill, _repair, _window)
     command("refresh", commands.refresh, _repair, _cursors, _window)
 
-    add = command("end-to-end", commands.end_to_end, _pages, _initial_cursors)
+    add = command("repair", commands.repair, _window)
+    add("--archive", required=True, help="folder written by archive")
+    add("--late", required=True, help="folder written by late")
+    add("--store", required=True, help="folder of the candle store")
+
+    add = command("compact", commands.compact)
+    add("--store", required=True, help="folder of the candle store")
+    add("--batched", action="store_true", help="the store's candles carry batch ids")
+
+    chain = (_pages, _initial_cursors, _tail, _window, _delay)
+    add = command("end-to-end", commands.end_to_end, *chain)
     add("--output", required=True, help="folder for log, cursors, checkpoint, store and export")
 
     add = command("sql", commands.sql)
@@ -73,6 +89,16 @@ def _window(parser: ArgumentParser) -> None:
     add("--window", type=_count, default=defaults.WINDOW_SECONDS, help="candle length in seconds")
 
 
+def _delay(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--delay", type=int, default=defaults.DELAY_SECONDS, help="seconds to wait for late trades")
+
+
+def _tail(parser: ArgumentParser) -> None:
+    parser.add_argument("--tail", help="folder of the JSON Lines tail")
+    parser.add_argument("--tail-size", type=_count, default=defaults.TAIL_CANDLES)
+
+
 def _pages(parser: ArgumentParser) -> None:
     parser.add_argument("--pages", required=True, help="Parquet table of landed pages")
     parser.add_argument("--symbols", help="comma-separated symbols (default: all)")
@@ -92,6 +118,13 @@ def _log(parser: ArgumentParser) -> None:
     parser.add_argument("--log-partitions", type=_count, default=defaults.LOG_PARTITIONS)
 
 
+def _log_or_topic(parser: ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--log", help="folder of the trade log")
+    target.add_argument("--kafka", **_KAFKA)
+    parser.add_argument("--log-partitions", type=_count, default=defaults.LOG_PARTITIONS)
+
+
 def _messages(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="folder of a trade log written by ingest or follow")
@@ -104,20 +137,21 @@ def _run(parser: ArgumentParser) -> None:
     add("--checkpoint", required=True, help="folder for read positions and state")
     add("--trigger", type=float, default=defaults.TRIGGER_SECONDS, help="seconds between batches")
     add("--once", action="store_true", help="work off what is there and end")
+    add("--batch-size", type=_count, help="most files, or messages of a topic, in one batch")
     add("--state-on-heap", action="store_true", help="keep state in memory instead of RocksDB")
     add("--name", default=parser.prog.replace(" ", "-"), help="name of the streaming query")
     add("--stop-file", help="stop when this path appears, as on SIGINT or SIGTERM")
 
 
-def _candle_stream(parser: ArgumentParser) -> None:
+def _candle_sinks(parser: ArgumentParser) -> None:
     sink = parser.add_mutually_exclusive_group(required=True)
     sink.add_argument("--store", help="folder of the candle store")
     sink.add_argument("--mongo", **_MONGO)
+    parser.add_argument("--progress", help="folder for a table with one row per micro-batch")
+
+
+def _counting(parser: ArgumentParser) -> None:
     add = parser.add_argument
-    add("--tail", help="folder of the JSON Lines tail")
-    add("--tail-size", type=_count, default=defaults.TAIL_CANDLES)
-    add("--progress", help="folder for a table with one row per micro-batch")
-    add("--delay", type=int, default=defaults.DELAY_SECONDS, help="seconds to wait for late trades")
     add("--strict", action="store_true", help="ignore messages with any damaged field")
     add = parser.add_mutually_exclusive_group().add_argument
     add("--distinct", action="store_true", help="count each trade once; implies --strict")

@@ -5,6 +5,7 @@ import threading
 from argparse import Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from candleflow import files
 from candleflow.operators.watchlists import only_symbols, split_symbols
 from candleflow.schemas import MESSAGE, PAGE
-from candleflow.sinks.connectors import MongoCandleStore
+from candleflow.sinks.connectors import KafkaLog, MongoCandleStore
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
+from candleflow.sinks.segments import SegmentedTable
 from candleflow.sinks.trade_log import TradeLog
-from candleflow.sources.connectors import stream_kafka_log
+from candleflow.sources.tables import stream_files
 from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
-from candleflow.streaming.log_consumers import start_archive
-from candleflow.streaming.pages import start_page_ingest
+from candleflow.streaming.log_consumers import LATE_TRADE, start_archive, start_late_trades
+from candleflow.streaming.pages import start_live_chain, start_page_ingest
 from candleflow.streaming.progress import ProgressLog
 from candleflow.streaming.runner import Run, running, wait_until
 
@@ -29,32 +31,26 @@ _PROGRESS_BATCHES = 12
 
 def follow_pages(spark: SparkSession, options: Namespace) -> None:
     """Publish trades to a log as their pages land, each symbol starting live."""
-    pages = spark.readStream.schema(PAGE).parquet(options.pages)
-    wanted = only_symbols(pages, split_symbols(spark, options.symbols))
-    log = TradeLog(spark, options.log, options.log_partitions)
-    _supervise(spark, [start_page_ingest(wanted, log, _run(options))], options.stop_file)
+    query = start_page_ingest(_pages(spark, options), _log(spark, options), _run(options))
+    _supervise(spark, [query], options.stop_file)
 
 
 def fold_candles(spark: SparkSession, options: Namespace) -> None:
     """Fold a trade log into candles, for a store and a live tail."""
-    if options.mongo:
-        store = MongoCandleStore(*options.mongo)
-    else:
-        store = candle_store(spark, options.store, hourly=True)
-    tail = LiveTail(spark, options.tail, options.tail_size) if options.tail else None
-    sinks = CandleSinks(store, tail)
+    sinks = _sinks(spark, options)
     job = (_messages(spark, options), sinks, _run(options), options.window, options.delay)
     if options.distinct:
-        queries = start_distinct_candles(*job)
+        query = start_distinct_candles(*job)
     else:
-        queries = [start_candles(*job, strict=options.strict, provisional=options.provisional)]
+        query = start_candles(*job, strict=options.strict, provisional=options.provisional)
+    _supervise_candles(spark, [query], sinks, options)
 
-    if not options.progress:
-        _supervise(spark, queries, options.stop_file)
-        return
-    log, folding = ProgressLog(spark, options.progress), queries[-1]
-    _supervise(spark, queries, options.stop_file, lambda: log.record(folding, _PROGRESS_BATCHES))
-    log.record(folding)
+
+def live_chain(spark: SparkSession, options: Namespace) -> None:
+    """Publish trades as their pages land, and fold them into a store and a live tail."""
+    sinks = _sinks(spark, options)
+    job = (_pages(spark, options), _log(spark, options), sinks, _run(options))
+    _supervise_candles(spark, start_live_chain(*job, options.window, options.delay), sinks, options)
 
 
 def archive_log(spark: SparkSession, options: Namespace) -> None:
@@ -63,15 +59,40 @@ def archive_log(spark: SparkSession, options: Namespace) -> None:
     _supervise(spark, [query], options.stop_file)
 
 
+def capture_late(spark: SparkSession, options: Namespace) -> None:
+    """Keep the trades that arrive after their window has closed, for a later repair."""
+    job = (_messages(spark, options), SegmentedTable(spark, options.output, LATE_TRADE))
+    query = start_late_trades(*job, _run(options), options.window, options.delay)
+    _supervise(spark, [query], options.stop_file)
+
+
+def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
+    pages = stream_files(spark, options.pages, PAGE, options.batch_size)
+    return only_symbols(pages, split_symbols(spark, options.symbols))
+
+
+def _log(spark: SparkSession, options: Namespace) -> TradeLog | KafkaLog:
+    if options.kafka:
+        return KafkaLog(spark, *options.kafka)
+    return TradeLog(spark, options.log, options.log_partitions)
+
+
 def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.kafka:
-        return stream_kafka_log(spark, *options.kafka)
+        return KafkaLog(spark, *options.kafka).stream(options.batch_size)
     if options.messages:
-        return spark.readStream.schema(MESSAGE).parquet(options.messages)
+        return stream_files(spark, options.messages, MESSAGE, options.batch_size)
     # A live stream may start before the job that writes its log.
     if options.once:
         files.require(spark, options.log)
-    return TradeLog(spark, options.log).stream()
+    return TradeLog(spark, options.log).stream(options.batch_size)
+
+
+def _sinks(spark: SparkSession, options: Namespace) -> CandleSinks:
+    tail = LiveTail(spark, options.tail, options.tail_size) if options.tail else None
+    if options.mongo:
+        return CandleSinks(MongoCandleStore(*options.mongo), tail)
+    return CandleSinks(candle_store(spark, options.store, hourly=True), tail)
 
 
 def _run(options: Namespace) -> Run:
@@ -79,6 +100,18 @@ def _run(options: Namespace) -> Run:
     return Run(options.checkpoint, trigger_seconds, options.name, options.state_on_heap)
 
 
+def _supervise_candles(
+    spark: SparkSession, queries: Sequence[StreamingQuery], sinks: CandleSinks, options: Namespace
+) -> None:
+    """Supervise ``queries``, and record the progress of the last if that is asked for."""
+    if not options.progress:
+        _supervise(spark, queries, options.stop_file)
+        return
+    record = partial(ProgressLog(spark, options.progress).record, queries[-1], sinks)
+    _supervise(spark, queries, options.stop_file, partial(record, _PROGRESS_BATCHES))
+    record()
+
+
 def _supervise(
     spark: SparkSession,
     queries: Sequence[StreamingQuery],

@@ -4,9 +4,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from candleflow.defaults import DELAY_SECONDS, WINDOW_SECONDS
 from candleflow.jobs.export import Export, export_candles
 from candleflow.jobs.ingest import cursor_table, page_quarantine, publish_pages
 from candleflow.operators.documents import check_candles
+from candleflow.operators.quality import candle_rules
+from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.trade_log import TradeLog
 from candleflow.streaming.candles import CandleSinks, start_candles
@@ -18,6 +21,9 @@ def pages_to_export(
     folder: str,
     initial_cursors: DataFrame | None = None,
     symbols: Collection[str] | None = None,
+    window_seconds: int = WINDOW_SECONDS,
+    delay_seconds: int = DELAY_SECONDS,
+    tail: LiveTail | None = None,
 ) -> Export:
     """Take raw pages all the way to the export. Each stage reads what the one before wrote.
 
@@ -29,6 +35,7 @@ def pages_to_export(
     cursors = cursor_table(spark, f"{folder}/cursors", initial_cursors)
 
     publish_pages(pages, log, cursors, page_quarantine(spark, f"{folder}/quarantine"), symbols)
-    run = Run(f"{folder}/checkpoint")
-    start_candles(log.stream(), CandleSinks(store), run).awaitTermination()
-    return export_candles(check_candles(store.read()), f"{folder}/export")
+    sinks, run = CandleSinks(store, tail), Run(f"{folder}/checkpoint")
+    start_candles(log.stream(), sinks, run, window_seconds, delay_seconds).awaitTermination()
+    rules = candle_rules(window_seconds)
+    return export_candles(check_candles(store.read()), f"{folder}/export", rules)

@@ -3,6 +3,9 @@
 Every job writes its trades as one segment and only then saves the cursors, under the same number.
 If it dies in between, the next run finds a segment that is newer than the cursors and counts
 those trades as handled. No trade is lost or written twice.
+
+Last of all it notes, beside the cursors, which pages or files it is done with. The next run leaves
+those out, so its cost follows the new data and not the history.
 """
 
 from collections.abc import Callable, Collection
@@ -22,14 +25,18 @@ from candleflow.operators.cursors import (
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.pages import ELEMENT_KEY, first_fetched, screen_pages, usable_elements
 from candleflow.operators.trades import first_copies
-from candleflow.operators.watchlists import list_coverage, list_entries, only_symbols
+from candleflow.operators.watchlists import list_coverage, list_entries
 from candleflow.schemas import CURSOR, INT, LONG, STRING, TRADE, record
 from candleflow.sinks.keyed_table import KeyedTable
 from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
 from candleflow.sinks.whole_table import replace_table
+from candleflow.sources.arrivals import PageBookmark, unseen_files
 from candleflow.workspace import cached
 
+# Receives a run's trades before anything is recorded, so after a failure they are offered again.
+Forward = Callable[[DataFrame], None]
+
 _REJECT = record(record(page_id=LONG, element_index=INT, reason=STRING), TRADE, payload=STRING)
 _REJECT_FOLDER_PAGES = 1_000_000
 
@@ -56,6 +63,7 @@ def publish_pages(
     cursors: Snapshots,
     quarantine: KeyedTable,
     symbols: Collection[str] | None = None,
+    forward: Forward | None = None,
 ) -> DataFrame:
     """Publish the new trades on the pages of ``symbols``, or of all symbols, each once.
 
@@ -63,19 +71,25 @@ def publish_pages(
     messages that this run added.
     """
     positions, run = _resume(log, cursors)
-    with cached(screen_pages(only_symbols(pages, symbols))) as screened:
+    bookmark = PageBookmark(pages, symbols, cursors.path)
+    with cached(screen_pages(bookmark.unhandled)) as screened:
         quarantine.upsert(screened.where(F.col("reason").isNotNull()))
         usable = usable_elements(screened)
-        log.append(first_fetched(after_cursor(usable, positions)), run)
+        new = first_fetched(after_cursor(usable, positions))
+        if forward:
+            forward(new)
+        log.append(new, run)
         cursors.save(advance_cursors(positions, usable), run)
+    bookmark.advance()
     return log.messages([run])
 
 
 def load_new_trades(archive: DataFrame, table: SegmentedTable, cursors: Snapshots) -> DataFrame:
     """Append the first copy of each archived trade above its cursor, and return those rows."""
     positions, run = _resume(table, cursors)
-    table.append(first_copies(after_cursor(archive, positions)), run)
-    cursors.save(advance_cursors(positions, archive), run)
+    with unseen_files(archive, cursors.path) as arrived:
+        table.append(first_copies(after_cursor(arrived, positions)), run)
+        cursors.save(advance_cursors(positions, arrived), run)
     return table.read([run])
 
 
@@ -85,17 +99,18 @@ def run_cycles(
     cursors: Snapshots,
     cycles: int | None = None,
     cycle_trades: int = CYCLE_TRADES,
-    forward: Callable[[DataFrame], None] | None = None,
+    forward: Forward | None = None,
+    symbols: Collection[str] | None = None,
 ) -> DataFrame:
     """Run that many poll ``cycles``, or as many as the backlog needs, and return their trades.
 
     In each cycle a symbol takes its ``cycle_trades`` lowest ids above its cursor; the rest wait.
-    Cycle numbers go on from those in ``table``. ``forward`` receives the trades before anything
-    is recorded, so a failure there makes the next run offer them again.
+    Cycle numbers go on from those in ``table``.
     """
     positions, run = _resume(table, cursors)
     first_cycle = _last_cycle(table) + 1
-    with cached(usable_elements(screen_pages(pages))) as usable:
+    bookmark = PageBookmark(pages, symbols, cursors.path)
+    with cached(usable_elements(screen_pages(bookmark.unhandled))) as usable:
         waiting = first_fetched(after_cursor(usable, positions))
         planned = assign_cycles(waiting, first_cycle, cycle_trades)
         if cycles is not None:
@@ -105,6 +120,7 @@ def run_cycles(
         table.append(planned, run)
         taken = table.read([run])
         cursors.save(advance_cursors(seed_cursors(positions, usable), taken), run)
+        bookmark.advance(waiting=after_cursor(usable, cursors.read()))
     return taken
 
 
@@ -113,11 +129,12 @@ def poll_once(
     table: SegmentedTable,
     cursors: Snapshots,
     cycle_trades: int = CYCLE_TRADES,
-    forward: Callable[[DataFrame], None] | None = None,
+    forward: Forward | None = None,
+    symbols: Collection[str] | None = None,
 ) -> DataFrame:
     """Run a single cycle and report per symbol what it sent and who is still behind."""
     before, _ = _resume(table, cursors)
-    taken = run_cycles(pages, table, cursors, 1, cycle_trades, forward)
+    taken = run_cycles(pages, table, cursors, 1, cycle_trades, forward, symbols)
     return cycle_report(before, cursors.read(), taken, cycle_trades)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.defaults import WINDOW_SECONDS
-from candleflow.functions.numbers import LEAST_LONG
-from candleflow.functions.times import add_seconds, period_start, utc_date
+from candleflow.functions.numbers import LEAST_LONG, floor_to
+from candleflow.functions.times import MILLIS, add_seconds, period_start, utc_date
 from candleflow.operators.candles import build_candles
-from candleflow.operators.cursors import advance_cursors
+from candleflow.operators.cursors import advance_cursors, after_cursor
 from candleflow.operators.documents import apply_updates, document_id, latest_updates
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.trades import (
@@ -23,6 +23,7 @@ from candleflow.sinks.json_lines import BatchFeed
 from candleflow.sinks.keyed_table import LAYER_NUMBER, KeyedTable, candle_store
 from candleflow.sinks.segments import Snapshots
 from candleflow.sinks.whole_table import replace_table
+from candleflow.sources.arrivals import unseen_files
 from candleflow.workspace import cached, materialize
 
 _BATCHED_CANDLE = record(CANDLE, first_batch_id=LONG, last_batch_id=LONG)
@@ -40,19 +41,24 @@ def refresh(
 ) -> DataFrame:
     """Rebuild the candles that trades above the cursors touch, then advance the cursors.
 
-    Only the recent end of each symbol's archive is shuffled. Returns the rebuilt candles, which
-    include their windows' older trades, with the number of ``new_trades``.
+    New trades are looked for only in the files that have arrived since the last run. Older files
+    are opened just for the earlier trades and copies that belong to the same windows. Returns the
+    rebuilt candles, with the number of ``new_trades``.
     """
     positions, version = cursors.latest()
-    touched = _ids_of_touched_periods(archive, positions, _REFRESH_WINDOWS * window_seconds)
-    recent = clean_trades_around(archive, touched)
-
     is_new = F.col("trade_id") > F.col("last_trade_id")
     extra = [F.count_if(is_new).alias("new_trades"), F.max("trade_id").alias("trade_id")]
-    candles = build_candles(join_lookup(recent, positions, "symbol"), window_seconds, extra=extra)
-    rebuilt = materialize(candles.where(F.col("new_trades") > 0), "refreshed-candles")
-    store.upsert(rebuilt)
-    cursors.save(advance_cursors(positions, rebuilt), version + 1)
+    with unseen_files(archive, cursors.path) as arrived:
+        new = after_cursor(valid_trades(arrived), positions)
+        earliest = new.agg(floor_to(F.min("trade_time"), window_seconds * MILLIS)).first()[0]
+        lately = archive.where(F.col("trade_time") >= F.lit(earliest))
+        touched = _ids_of_touched_periods(lately, positions, _REFRESH_WINDOWS * window_seconds)
+        recent = clean_trades_around(archive.where(F.lit(earliest).isNotNull()), touched)
+        known = join_lookup(recent, positions, "symbol")
+        candles = build_candles(known, window_seconds, extra=extra).where("new_trades > 0")
+        rebuilt = materialize(candles, "refreshed-candles")
+        store.upsert(rebuilt)
+        cursors.save(advance_cursors(positions, rebuilt), version + 1)
     return rebuilt.drop("trade_id")
 
 
@@ -65,8 +71,9 @@ def repair_late(
     """
     start = period_start(F.timestamp_millis("trade_time"), window_seconds).alias("window_start")
     windows = materialize(late.select("symbol", start).distinct(), "late-windows")
-    first, last = utc_date("window_start"), utc_date(add_seconds("window_start", window_seconds - 1))
-    days = [day for (day,) in windows.select(F.explode(F.sequence(first, last))).distinct().collect()]
+    last_second = add_seconds("window_start", window_seconds - 1)
+    covered = F.explode(F.sequence(utc_date("window_start"), utc_date(last_second)))
+    days = [day for (day,) in windows.select(covered).distinct().collect()]
     on_those_days = archived.where(F.col("trade_date").isin(days)).select("*", start)
     trades = with_event_time(on_those_days.join(windows, list(CANDLE_KEY), "semi"))
     store.upsert(build_candles(trades, window_seconds, LOG_POSITION.names))
@@ -151,7 +158,7 @@ def load_documents(documents: DataFrame, store: KeyedTable) -> None:
 
 
 def merge_documents(batches: DataFrame, store: KeyedTable, quarantine: str) -> None:
-    """Apply batches to a :func:`document_store`, reading only their days and writing only their ids.
+    """Apply batches to a :func:`document_store`, reading only their days and writing their ids.
 
     Candles without a symbol have no document id; they become the table at ``quarantine``.
     """

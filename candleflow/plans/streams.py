@@ -4,10 +4,13 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.defaults import TRIGGER_SECONDS
+from candleflow.jobs.store import repair_late
 from candleflow.operators.trades import TRADE_KEY, valid_trades
-from candleflow.schemas import LOG_POSITION, MESSAGE, READER_POSITION
+from candleflow.schemas import CANDLE_KEY, LOG_POSITION, MESSAGE, READER_POSITION
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.segments import SegmentedTable, Snapshots
@@ -16,12 +19,13 @@ from candleflow.sources.replay import Replay
 from candleflow.sources.tables import read_table, stream_table
 from candleflow.streaming import log_consumers, monitors, windows
 from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
-from candleflow.streaming.pages import TRACED_TRADE, start_page_ingest
+from candleflow.streaming.pages import TRACED_TRADE, start_live_chain, start_page_ingest
 from candleflow.streaming.progress import ProgressLog
-from candleflow.streaming.runner import Run, running, wait_until
+from candleflow.streaming.runner import Run, catch_up, finished_batches, running
 from candleflow.workspace import new_folder
 
 _LOG = "trade_messages"
+_INSTALMENTS = 3
 
 
 def stream_candles_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +37,24 @@ def stream_candles_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def stream_pages_to_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pages through a log into a store and a tail, and mark the candles in the tail."""
+    folder, run = _new_run(spark, "live-chain")
+    store, tail = candle_store(spark, f"{folder}/store"), LiveTail(spark, f"{folder}/tail")
+    pages, log = stream_table(spark, data_dir, "trade_pages"), TradeLog(spark, f"{folder}/log")
+    for query in start_live_chain(pages, log, CandleSinks(store, tail), run):
+        query.awaitTermination()
+    newest = tail.read().select(*CANDLE_KEY, F.lit(True).alias("in_tail"))
+    return store.read().join(newest, list(CANDLE_KEY), "left").fillna({"in_tail": False})
+
+
 def stream_provisional_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the log into candles that are stored while still open, and return the store."""
+    """Fold the log, in instalments, into candles that are stored while open and then revised."""
     folder, run = _new_run(spark, "provisional")
-    store, messages = candle_store(spark, f"{folder}/store"), stream_table(spark, data_dir, _LOG)
-    start_candles(messages, CandleSinks(store), run, provisional=True).awaitTermination()
+    store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
+    job = (replay.stream(), CandleSinks(store), replace(run, trigger_seconds=0))
+    with running(start_candles(*job, provisional=True)) as query:
+        _feed(replay, query, instalments=_INSTALMENTS)
     return store.read()
 
 
@@ -51,21 +68,20 @@ def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def stream_candles_live_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_candles_live_trigger(
+    spark: SparkSession, data_dir: str, trigger_seconds: float = TRIGGER_SECONDS
+) -> DataFrame:
     """Run the named candle stream on its trigger while the log arrives, and return the store.
 
-    The stream is told to stop once it has read everything and written what became final.
+    Each instalment arrives once the one before has been written, so trades that come after their
+    window has closed are dropped whatever the timing. Then the stream is told to stop.
     """
     folder, run = _new_run(spark, "live-candles")
-    live = replace(run, trigger_seconds=TRIGGER_SECONDS, name=folder.rpartition("/")[2])
+    live = replace(run, trigger_seconds=trigger_seconds, name=folder.rpartition("/")[2])
     store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
     sinks = CandleSinks(store, LiveTail(spark, f"{folder}/tail"))
-
-    replay.deliver(1)
     with running(start_candles(replay.stream(), sinks, live)) as query:
-        wait_until(query, lambda: query.status["isDataAvailable"] or bool(query.lastProgress))
-        replay.deliver()
-        query.processAllAvailable()
+        _feed(replay, query, instalments=_INSTALMENTS)
     return store.read()
 
 
@@ -78,7 +94,7 @@ def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.deliver(days)
         query = start_candles(replay.stream(), sinks, run)
         query.awaitTermination()
-        progress.record(query)
+        progress.record(query, sinks)
     return progress.read()
 
 
@@ -87,8 +103,7 @@ def stream_dedup_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = _new_run(spark, "distinct-candles")
     store = candle_store(spark, f"{folder}/store")
     messages = stream_table(spark, data_dir, _LOG)
-    for query in start_distinct_candles(messages, CandleSinks(store), run):
-        query.awaitTermination()
+    start_distinct_candles(messages, CandleSinks(store), run).awaitTermination()
     return store.read()
 
 
@@ -128,11 +143,28 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     log_consumers.start_late_trades(messages, table, run).awaitTermination()
     resumed = log_consumers.start_late_trades(messages, table, replace(run, trigger_seconds=0))
     with running(resumed):
-        for _ in replay.deliveries():
-            resumed.processAllAvailable()
+        _feed(replay, resumed)
     return table.read().select(*LOG_POSITION.names, *TRADE_KEY, "window_start", "watermark")
 
 
+def repair_late_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log a day per batch, then mend the candles that lost trades from its archive."""
+    folder, run = _new_run(spark, "repair")
+    store, replay = candle_store(spark, f"{folder}/store"), _replay(spark, data_dir, folder)
+    late = SegmentedTable(spark, f"{folder}/late", log_consumers.LATE_TRADE)
+    log, live = replay.stream(), replace(run, trigger_seconds=0)
+    with (
+        running(start_candles(log, CandleSinks(store), live.stage("fold"), strict=True)) as folding,
+        running(log_consumers.start_late_trades(log, late, live.stage("late"))) as capturing,
+    ):
+        _feed(replay, folding, capturing)
+    log_consumers.start_archive(log, f"{folder}/archive", run.stage("archive")).awaitTermination()
+
+    repair_late(log_consumers.read_archive(spark, f"{folder}/archive").accepted, late.read(), store)
+    missed = late.read().groupBy(*CANDLE_KEY).agg(F.count("*").alias("late_trades"))
+    return store.read().join(missed, list(CANDLE_KEY), "left").fillna({"late_trades": 0})
+
+
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pages' trades behind cursors that start live, and return the log decoded."""
     folder, run = _new_run(spark, "page-ingest")
@@ -174,8 +206,7 @@ def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     # The state is one row per symbol, however long the log is.
     run = Run(f"{folder}/checkpoint", trigger_seconds=0, state_on_heap=True)
     with running(monitors.start_ticker(replay.stream(), table, run)) as query:
-        for _ in replay.deliveries(at_most=3):
-            query.processAllAvailable()
+        _feed(replay, query, instalments=_INSTALMENTS)
     return table.read()
 
 
@@ -206,6 +237,15 @@ def _replay(spark: SparkSession, data_dir: str, folder: str) -> Replay:
     return Replay.by_log_day(read_table(spark, data_dir, _LOG), f"{folder}/replay")
 
 
+def _feed(replay: Replay, *queries: StreamingQuery, instalments: int | None = None) -> None:
+    """Deliver the rest of ``replay``, each part once all ``queries`` have dealt with the last."""
+    done = dict.fromkeys(queries, 0)
+    for _ in replay.deliveries(instalments):
+        for query in queries:
+            catch_up(query, done[query])
+            done[query] = finished_batches(query)
+
+
 def _stream_trades(
     spark: SparkSession, data_dir: str, view: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

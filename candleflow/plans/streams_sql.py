@@ -15,12 +15,42 @@ from candleflow.plans.inputs_sql import (
 _LOG_ORDER = "log_partition, log_offset"
 _CLOSED = "epoch_ms(window_end) <= (SELECT max(trade_time) - 10000 FROM valid)"
 
+_LENIENT = f"""{DECODED_MESSAGES},
+valid AS (FROM decoded WHERE trade_id IS NOT NULL AND {PLAUSIBLE_TIME})"""
+
+
+def _marks(trades: str, delivery: str) -> str:
+    """The watermark in force when each ``delivery`` of a relation of trades arrives."""
+    return f"""marks AS (
+    SELECT {delivery}, coalesce(max(max(trade_time)) OVER (ORDER BY {delivery}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 10000 AS mark
+    FROM {trades} GROUP BY {delivery})"""
+
+
+_LATE = "trade_time // 5000 * 5000 + 5000 <= mark"
+
+STREAM_CANDLES_TO_STORE = f"""
+WITH {_LENIENT}
+FROM ({candles_of("valid", _LOG_ORDER)}) WHERE {_CLOSED}
+"""
+
 STREAM_PROVISIONAL_CANDLES = f"""
-WITH {DECODED_MESSAGES}, valid AS (FROM decoded WHERE trade_id IS NOT NULL AND {PLAUSIBLE_TIME})
-FROM ({candles_of("valid", _LOG_ORDER)})
+WITH {_LENIENT},
+parts AS (SELECT log_day, -ntile(3) OVER (ORDER BY log_day DESC) AS part FROM decoded GROUP BY 1),
+parted AS (FROM valid JOIN parts USING (log_day)),
+{_marks("parted", "part")},
+timely AS (FROM parted JOIN marks USING (part) WHERE NOT {_LATE})
+FROM ({candles_of("timely", _LOG_ORDER)})
 """
 
-STREAM_CANDLES_TO_STORE = f"{STREAM_PROVISIONAL_CANDLES} WHERE {_CLOSED}"
+FINAL_CANDLES_OF_INSTALMENTS = f"{STREAM_PROVISIONAL_CANDLES} WHERE {_CLOSED}"
+
+REPAIR_LATE_CANDLES = f"""
+WITH {VALID_MESSAGES}, {_marks("valid", "log_day")},
+marked AS (FROM valid JOIN marks USING (log_day))
+FROM ({candles_of("marked", _LOG_ORDER, 5, f", count(*) FILTER ({_LATE}) AS late_trades")})
+WHERE {_CLOSED}
+"""
 
 STREAM_CANDLES_RESTART = f"""
 WITH {VALID_MESSAGES},
@@ -60,14 +90,10 @@ FROM valid GROUP BY 1, 2
 """
 
 STREAM_LATE_TRADES = f"""
-WITH {VALID_MESSAGES},
-marks AS (
-    SELECT log_day, max(max(trade_time))
-        OVER (ORDER BY log_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000 AS mark
-    FROM valid GROUP BY log_day)
+WITH {VALID_MESSAGES}, {_marks("valid", "log_day")}
 SELECT log_partition, log_offset, symbol, trade_id,
     epoch_ms(trade_time // 5000 * 5000) AS window_start, epoch_ms(mark) AS watermark
-FROM valid JOIN marks USING (log_day) WHERE trade_time // 5000 * 5000 + 5000 <= mark
+FROM valid JOIN marks USING (log_day) WHERE {_LATE}
 """
 
 STREAM_PAGE_INGEST = f"""
@@ -79,6 +105,12 @@ SELECT {TRADE_COLUMNS}, page_id FROM fresh
 QUALIFY row_number() OVER (PARTITION BY page_id, trade_id ORDER BY element_index) = 1
 """
 
+STREAM_PAGES_TO_LIVE_TAIL = f"""
+WITH valid AS ({STREAM_PAGE_INGEST})
+SELECT *, row_number() OVER (ORDER BY window_start DESC, symbol) <= 10000 AS in_tail
+FROM ({candles_of("valid")}) WHERE {_CLOSED}
+"""
+
 _SHORT_CANDLES = ", count(DISTINCT trade_time // 5000) AS candles, max(burst) AS peak_trade_count"
 
 STREAM_MINUTE_ROLLUP = f"""

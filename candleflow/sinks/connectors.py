@@ -2,19 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.operators.documents import document_id
 from candleflow.operators.messages import encode_messages
 from candleflow.schemas import CANDLE
+from candleflow.sources.connectors import stream_kafka_log
 
 
 def to_kafka_records(trades: DataFrame) -> DataFrame:
     """Trades as ``key`` and ``value`` for Spark's Kafka sink, each symbol in id order.
 
-    A broker keeps order only within one producer, so each symbol goes through one task. Give
-    this one poll cycle at a time, whose size per symbol is bounded.
+    A broker keeps order only within one producer, so each symbol goes through one task, as it
+    goes to one partition of the topic. Work off a large backlog in poll cycles, which bound that.
     """
     ordered = trades.repartition("symbol").sortWithinPartitions("symbol", "trade_id")
     return encode_messages(ordered).select(
@@ -22,14 +23,37 @@ def to_kafka_records(trades: DataFrame) -> DataFrame:
     )
 
 
-def publish_to_kafka(brokers: str, topic: str, trades: DataFrame) -> None:
-    """Send one poll cycle to a topic. A retried task sends again, so deduplicate downstream."""
-    options = {
-        "kafka.bootstrap.servers": brokers,
-        "kafka.enable.idempotence": "true",
-        "topic": topic,
-    }
-    to_kafka_records(trades).write.format("kafka").options(**options).save()
+@dataclass(frozen=True)
+class KafkaLog:
+    """A topic that can stand in for the file log. Its partitions and offsets are the broker's."""
+
+    spark: SparkSession
+    brokers: str
+    topic: str
+
+    # A retried task or batch sends its trades again.
+    repeats_messages = True
+
+    def send(self, trades: DataFrame) -> None:
+        """Publish ``trades``, keyed by symbol and each symbol in id order."""
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "kafka.enable.idempotence": "true",
+            "topic": self.topic,
+        }
+        to_kafka_records(trades).write.format("kafka").options(**options).save()
+
+    def numbers(self) -> list[int]:
+        """None: a topic does not know which batches it holds."""
+        return []
+
+    def append(self, trades: DataFrame, number: int, writer: str) -> None:
+        """Send a stream's batch."""
+        self.send(trades)
+
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """All present and future messages, in batches of up to ``batch_size``."""
+        return stream_kafka_log(self.spark, self.brokers, self.topic, batch_size)
 
 
 def to_mongo_documents(candles: DataFrame) -> DataFrame:

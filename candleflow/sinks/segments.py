@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from candleflow import files
 from candleflow.session import empty_frame
-from candleflow.sinks.whole_table import replace_table
+from candleflow.sources.tables import stream_files
 
 NO_SEGMENT = -1
+# The writer of all segments that no stream wrote. A stream goes by the id in its checkpoint.
+BATCH_JOB = "batch"
 _PREFIX = "segment-"
 
 
@@ -18,8 +20,9 @@ _PREFIX = "segment-"
 class SegmentedTable:
     """An append-only Parquet table with one folder per run or micro-batch.
 
-    A segment appears under its name only when it is complete. Writing it again does nothing,
-    which makes a replayed batch harmless.
+    A segment appears under its name only when it is complete. It is signed by its writer, for
+    whom writing it again does nothing, which makes a replayed batch harmless. Any other writer
+    gets an error, since skipping would lose its rows.
     """
 
     spark: SparkSession
@@ -36,10 +39,20 @@ class SegmentedTable:
         """The number of the latest segment, or ``NO_SEGMENT``."""
         return max(self.numbers(), default=NO_SEGMENT)
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Write ``rows`` as segment ``number``, unless that segment exists."""
-        if not files.exists(self.spark, self._folder(number)):
-            replace_table(rows.select(*self.schema.names), self._folder(number))
+    def holds(self, number: int, writer: str) -> bool:
+        """Whether ``writer`` has written segment ``number``. It must be theirs or still to come."""
+        if files.exists(self.spark, _signed(self._folder(number), writer)):
+            return True
+        if number <= self.last_number():
+            raise FileExistsError(f"another job has written up to segment {number} of {self.path}")
+        return False
+
+    def append(self, rows: DataFrame, number: int, writer: str = BATCH_JOB) -> None:
+        """Write ``rows`` as segment ``number``, unless ``writer`` has done so."""
+        if not self.holds(number, writer):
+            with files.staged(self.spark, self._folder(number)) as staging:
+                rows.select(*self.schema.names).write.parquet(staging)
+                files.make_folder(self.spark, _signed(staging, writer))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given segments, or of all."""
@@ -48,10 +61,10 @@ class SegmentedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def stream(self) -> DataFrame:
-        """The rows of all present and future segments, as a stream."""
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """The rows of all present and future segments, in batches of up to ``batch_size`` files."""
         files.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{_PREFIX}*")
+        return stream_files(self.spark, f"{self.path}/{_PREFIX}*", self.schema, batch_size)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number:010d}"
@@ -66,6 +79,7 @@ class Snapshots:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, initial: DataFrame | None = None
     ):
+        self.path = path
         self._versions = SegmentedTable(spark, path, schema)
         self._initial = empty_frame(spark, schema) if initial is None else initial
 
@@ -81,3 +95,7 @@ class Snapshots:
     def save(self, rows: DataFrame, version: int) -> None:
         """Put ``rows`` in force as ``version``."""
         self._versions.append(rows, version)
+
+
+def _signed(segment: str, writer: str) -> str:
+    return f"{segment}/_writer-{writer}"

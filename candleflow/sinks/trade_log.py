@@ -1,27 +1,26 @@
 """A keyed trade log in files, with the columns of a Kafka topic."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candleflow.defaults import LOG_PARTITIONS
 from candleflow.operators.messages import decode_messages, encode_messages
-from candleflow.schemas import MESSAGE, READER_POSITION, TRADE
-from candleflow.sinks.segments import NO_SEGMENT, SegmentedTable, Snapshots
-from candleflow.sizing import parallelism
-from candleflow.workspace import cached
+from candleflow.schemas import MESSAGE, TRADE
+from candleflow.sinks.segments import BATCH_JOB, NO_SEGMENT, SegmentedTable
 
 
 class TradeLog:
     """Trades as JSON messages keyed by symbol.
 
-    A symbol always goes to the same log partition. Within a segment its offsets rise with the
-    trade id, and each partition's offsets count on without holes from segment to segment.
+    A symbol always goes to the same log partition. Offsets are unique and rise from segment to
+    segment, and within a segment with each symbol's trade id. They are not consecutive.
     """
 
+    repeats_messages = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -30,7 +29,6 @@ class TradeLog:
         schema: StructType = TRADE,
     ):
         self._messages = SegmentedTable(spark, f"{path}/messages", MESSAGE)
-        self._ends = Snapshots(spark, f"{path}/end_offsets", READER_POSITION)
         self._partitions, self._schema = partitions, schema
 
     def numbers(self, above: int = NO_SEGMENT) -> list[int]:
@@ -45,64 +43,40 @@ class TradeLog:
         """The :meth:`messages` with their decoded fields."""
         return decode_messages(self.messages(numbers), self._schema)
 
-    def stream(self) -> DataFrame:
-        """All present and future messages, undecoded, as a stream."""
-        return self._messages.stream()
-
-    def append(self, trades: DataFrame, number: int) -> None:
-        """Publish every row of ``trades`` as segment ``number``, unless that has been done."""
-        previous = self._messages.last_number()
-        if number <= previous:
-            return
-        with cached(self._sorted(trades)) as ordered:
-            offset = _offsets(ordered, self._end_offsets(previous))
-            placed = ordered.withColumns({"log_offset": offset, "log_time": F.current_timestamp()})
-            self._messages.append(encode_messages(placed, self._schema), number)
+    def stream(self, batch_size: int | None = None) -> DataFrame:
+        """All present and future messages, undecoded, in batches of up to ``batch_size`` files."""
+        return self._messages.stream(batch_size)
 
-    def _sorted(self, trades: DataFrame) -> DataFrame:
-        """The trades in log order, in equal slices with consecutively numbered rows.
+    def append(self, trades: DataFrame, number: int, writer: str = BATCH_JOB) -> None:
+        """Publish every row of ``trades`` as segment ``number``, unless ``writer`` has done so.
 
         Range partitioning spreads a log partition, a busy symbol and even the copies of a single
-        trade over all cores.
+        trade over the cluster. An offset is made of the number of its slice and its row there, so
+        the sorted trades are written in one pass and never counted.
         """
+        if self._messages.holds(number, writer):
+            return
         partition = F.pmod(F.crc32(F.col("symbol").cast("binary")), F.lit(self._partitions))
         order = ["log_partition", "symbol", "trade_id", "ingest_time", "_origin"]
-        return (
+        offset = F.monotonically_increasing_id() + self._end_offset()
+        placed = (
             trades.select(
                 *self._schema.names,
                 F.coalesce(partition, F.lit(0)).alias("log_partition"),
                 F.spark_partition_id().alias("_origin"),
             )
-            .repartitionByRange(parallelism(trades.sparkSession), *order)
+            .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .withColumn("_slice", F.spark_partition_id())
-            .withColumn("_row", F.monotonically_increasing_id())
-            .drop("_origin")
+            .withColumns({"log_offset": offset, "log_time": F.current_timestamp()})
         )
-
-    def _end_offsets(self, number: int) -> dict[int, int]:
-        """Each partition's next offset after segment ``number``, noted for later appends."""
-        if number == NO_SEGMENT:
-            return {}
-        known, noted = self._ends.latest()
-        since = self._messages.read(self.numbers(noted))
-        ends = known.union(since.select("log_partition", F.col("log_offset") + 1))
-        highest = F.max("next_offset").alias("next_offset")
-        self._ends.save(ends.groupBy("log_partition").agg(highest), number)
-        return dict(self._ends.read().collect())
-
-
-def _offsets(ordered: DataFrame, ends: Mapping[int, int]) -> Column:
-    """The offset of each sorted row, counting on from the ``ends`` of the log partitions.
-
-    A piece is the part of a slice that lies in one log partition. Along the sort neither number
-    ever falls, so their sum names a piece, and there are fewer pieces than slices plus partitions.
-    """
-    piece = (F.col("_slice") + F.col("log_partition")).cast("int")
-    pieces = ordered.groupBy(piece, "log_partition").agg(F.min("_row"), F.count("*")).collect()
-    reached, shifts = Counter(ends), {}
-    for number, partition, first_row, size in sorted(pieces):
-        shifts[number] = reached[partition] - first_row
-        reached[partition] += size
-    table = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return F.col("_row") + F.expr(f"array({table})")[piece]
+        self._messages.append(encode_messages(placed, self._schema), number, writer)
+
+    def _end_offset(self) -> int:
+        """An offset above all published ones. Older segments are read only if newer are empty."""
+        numbers, reach = self.numbers(), 1
+        while numbers:
+            highest = self.messages(numbers[-reach:]).agg(F.max("log_offset")).first()[0]
+            if highest is not None:
+                return highest + 1
+            numbers, reach = numbers[:-reach], 16 * reach
+        return 0

@@ -7,11 +7,14 @@ from candleflow.schemas import CANDLE
 from candleflow.sizing import parallelism
 
 
-def stream_kafka_log(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
+def stream_kafka_log(
+    spark: SparkSession, brokers: str, topic: str, batch_size: int | None = None
+) -> DataFrame:
     """Stream a topic as trade log messages, from its start unless a checkpoint says otherwise.
 
     Offsets that retention has removed are skipped instead of failing the query for good. Offset
-    ranges are split, so decoding is not limited to one task per partition of the topic.
+    ranges are split, so decoding is not limited to one task per partition of the topic. A batch
+    takes at most ``batch_size`` messages.
     """
     options = {
         "kafka.bootstrap.servers": brokers,
@@ -19,6 +22,7 @@ def stream_kafka_log(spark: SparkSession, brokers: str, topic: str) -> DataFrame
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "minPartitions": parallelism(spark),
+        **({"maxOffsetsPerTrigger": batch_size} if batch_size else {}),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

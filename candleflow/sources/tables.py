@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candleflow import schemas
 
@@ -30,3 +31,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source accepts a single file only when its path is written as a pattern.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_size: int | None = None
+) -> DataFrame:
+    """Parquet files as they land, oldest first, in batches of up to ``batch_size`` files."""
+    limit = {"maxFilesPerTrigger": batch_size} if batch_size else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)

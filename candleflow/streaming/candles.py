@@ -1,29 +1,37 @@
 """The candle stream: from the trade log to final candles in a store and a live tail."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleflow.defaults import DELAY_SECONDS, WINDOW_SECONDS
+from candleflow.functions.numbers import floor_to
+from candleflow.functions.times import MILLIS
 from candleflow.operators.candles import build_candles
 from candleflow.operators.messages import identified_trades, valid_messages
-from candleflow.operators.trades import TRADE_KEY
-from candleflow.schemas import DOUBLE, LOG_POSITION, LONG, STRING, TIMESTAMP, record
+from candleflow.operators.trades import TRADE_KEY, with_event_time
+from candleflow.schemas import DOUBLE, LOG_POSITION, LONG, STRING, record
 from candleflow.sinks.json_lines import LiveTail
-from candleflow.sinks.segments import SegmentedTable
-from candleflow.streaming.runner import Run
+from candleflow.streaming.runner import CarriedState, Run
 from candleflow.workspace import cached
 
-# The name under which a batch's output appears in the query's progress reports.
-WRITTEN = "written"
-
-_DISTINCT_TRADE = record(
-    symbol=STRING, trade_id=LONG, price=DOUBLE, qty=DOUBLE, quote_qty=DOUBLE, event_time=TIMESTAMP
+_COPY = record(
+    LOG_POSITION,
+    symbol=STRING,
+    trade_id=LONG,
+    price=DOUBLE,
+    qty=DOUBLE,
+    quote_qty=DOUBLE,
+    trade_time=LONG,
 )
+_HELD_TRADE = record(_COPY, latest=LONG)
+
+# More batches than Spark keeps progress reports for.
+_REMEMBERED_BATCHES = 1_000
 
 logger = logging.getLogger(__name__)
 
@@ -37,20 +45,27 @@ class CandleStore(Protocol):
 
 @dataclass(frozen=True)
 class CandleSinks:
-    """Where final candles go: first to the store, which is the record of truth, then to a tail."""
+    """Where final candles go: first to the store, which is the record of truth, then to a tail.
+
+    ``written`` has, for each recent batch, its ``windows`` and the ``newest`` end in milliseconds.
+    """
 
     store: CandleStore
     tail: LiveTail | None = None
+    written: dict[int, Row] = field(default_factory=dict, init=False)
 
     def write(self, candles: DataFrame, batch_id: int) -> None:
         """Compute a batch once and write it to each sink. An empty batch writes nothing."""
         with cached(candles):
-            windows = candles.count()
-            if windows:
+            figures = ("count(*) AS windows", "max(unix_millis(window_end)) AS newest")
+            batch = candles.selectExpr(*figures).first()
+            if batch.windows:
                 self.store.upsert(candles)
                 if self.tail:
                     self.tail.add(candles)
-        logger.info("%d windows written in batch %d", windows, batch_id)
+        self.written[batch_id] = batch
+        self.written.pop(batch_id - _REMEMBERED_BATCHES, None)
+        logger.info("%d windows written in batch %d", batch.windows, batch_id)
 
 
 def windowed_candles(
@@ -83,7 +98,7 @@ def start_candles(
     has a trade and again whenever it changes, so readers do not wait for the delay to pass.
     """
     trades = valid_messages(messages) if strict else identified_trades(messages)
-    candles = _reported(windowed_candles(trades, window_seconds, delay_seconds), F.lit(True))
+    candles = windowed_candles(trades, window_seconds, delay_seconds)
     return run.for_each_batch(candles, sinks.write, "update" if provisional else "append")
 
 
@@ -93,53 +108,42 @@ def start_distinct_candles(
     run: Run,
     window_seconds: int = WINDOW_SECONDS,
     delay_seconds: int = DELAY_SECONDS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Fold valid messages into candles in which each trade counts once, as its first message.
 
-    Spark's streaming deduplication keeps an arbitrary copy within a batch, and copies may
-    disagree. So a first query picks the first copy in each batch and hands it on through a table.
-    A second drops ids that earlier batches had, remembering them until the watermark passes, and
-    builds the candles. Without a trigger interval, the first has ended when this returns.
-    """
-    relay = SegmentedTable(messages.sparkSession, f"{run.checkpoint}/relay", _DISTINCT_TRADE)
-    choosing = run.stage("copies").for_each_batch(
-        valid_messages(messages), lambda batch, number: relay.append(_first_messages(batch), number)
-    )
-    if run.trigger_seconds is None:
-        choosing.awaitTermination()
-
-    watermarked = relay.stream().withWatermark("event_time", f"{delay_seconds} seconds")
-    candles = build_candles(
-        watermarked.dropDuplicatesWithinWatermark(list(TRADE_KEY)), window_seconds
-    )
-    traded = F.col("symbol").isNotNull()
-    folding = run.stage("candles").for_each_batch(
-        _reported(candles, traded), lambda batch, number: sinks.write(batch.where(traded), number)
-    )
-    return [choosing, folding]
-
-
-def _reported(candles: DataFrame, written: Column) -> DataFrame:
-    """Put the number of ``written`` candles and the newest one's end into the progress reports."""
-    end = F.when(written, F.unix_millis("window_end"))
-    return candles.observe(WRITTEN, F.count(end).alias("windows"), F.max(end).alias("newest"))
-
-
-def _first_messages(trades: DataFrame) -> DataFrame:
-    """The first message of each trade, by log position.
-
-    A discarded copy with a later time still moves the clock, through a row without a symbol.
+    Spark's streaming deduplication keeps an arbitrary copy, and drops trades behind the watermark
+    even while their window is open. So this stream carries the trades of open windows itself, and
+    remembers each trade for a further ``delay_seconds`` after its window has closed.
     """
-    values = [name for name in _DISTINCT_TRADE.names if name not in TRADE_KEY]
-    chosen = trades.groupBy(*TRADE_KEY).agg(
-        F.min(F.struct(*LOG_POSITION.names, *values)).alias("first"),
-        F.max("event_time").alias("latest"),
-    )
-    tick = F.struct(
-        F.lit(None).cast("string").alias("symbol"),
-        *_DISTINCT_TRADE.names[1:-1],
-        F.col("latest").alias("event_time"),
+    state = CarriedState(run, _HELD_TRADE)
+    delay, length = delay_seconds * MILLIS, window_seconds * MILLIS
+
+    def window_end(millis: str) -> Column:
+        return floor_to(F.col(millis), length) + length
+
+    def watermark(trades: DataFrame) -> int:
+        return (trades.agg(F.max("latest")).first()[0] or 0) - delay
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = state.before(batch.sparkSession, batch_id)
+        was_open = window_end("trade_time") > watermark(held)
+        # A copy in a closed window stands if it came in time, and else yields to any other.
+        earlier = held.withColumn("rank", was_open.cast("int"))
+        arrived = batch.select(*_COPY.names, "trade_time", F.when(was_open, 1).otherwise(2))
+        with cached(_first_copies(earlier.union(arrived))) as trades:
+            reached = watermark(trades)
+            final = trades.where(was_open & (window_end("trade_time") <= reached))
+            sinks.write(build_candles(with_event_time(final), window_seconds), batch_id)
+            state.save(trades.where(window_end("latest") > reached - delay), batch_id)
+
+    trades = valid_messages(messages).withWatermark("event_time", f"{delay_seconds} seconds")
+    return run.for_each_batch(trades.select(*_COPY.names), write)
+
+
+def _first_copies(copies: DataFrame) -> DataFrame:
+    """Each trade's first copy by ``rank`` and log position, and the ``latest`` time of any copy."""
+    values = [name for name in _COPY.names if name not in TRADE_KEY]
+    chosen = copies.groupBy(*TRADE_KEY).agg(
+        F.min(F.struct("rank", *values)).alias("first"), F.max("latest").alias("latest")
     )
-    both = F.array(F.struct(*_DISTINCT_TRADE.names), tick)
-    needed = F.when(F.col("latest") > F.col("event_time"), 2).otherwise(1)
-    return chosen.select(*TRADE_KEY, "first.*", "latest").select(F.inline(F.slice(both, 1, needed)))
+    return chosen.select(*TRADE_KEY, "first.*", "latest")

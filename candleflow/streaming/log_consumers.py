@@ -8,12 +8,11 @@ from candleflow import files
 from candleflow.defaults import DELAY_SECONDS, WINDOW_SECONDS
 from candleflow.functions.times import MILLIS, add_seconds, period_start, utc_date
 from candleflow.jobs.quarantine import Split, judged_messages
-from candleflow.operators.joins import join_lookup
 from candleflow.operators.messages import valid_messages
 from candleflow.schemas import LOG_POSITION, LONG, MESSAGE, TIMESTAMP, TRADE, record
 from candleflow.session import empty_frame
 from candleflow.sinks.segments import SegmentedTable, Snapshots
-from candleflow.streaming.runner import CarriedState, Run
+from candleflow.streaming.runner import Append, CarriedState, Run
 from candleflow.workspace import cached
 
 LATE_TRADE = record(LOG_POSITION, TRADE, window_start=TIMESTAMP, watermark=TIMESTAMP)
@@ -52,16 +51,15 @@ def consume_log(
     """Copy the available messages from the saved positions on, then save the new positions.
 
     A partition without a position starts at its oldest message. Offsets that are gone are no
-    error; the returned report counts them per partition as ``lost_offsets``.
+    error; the returned report counts them per partition as ``lost_offsets``, which presumes a log
+    with consecutive offsets, such as a broker's.
     """
     saved, version = positions.latest()
-    starts = saved.withColumnRenamed("next_offset", "start")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        placed = join_lookup(batch, starts, "log_partition", "left")
-        table.append(placed.where("start IS NULL OR log_offset >= start"), batch_id)
-
-    Run(checkpoint).to_segments(messages, table, write).awaitTermination()
+    starts = saved.selectExpr("log_partition", "next_offset AS start")
+    # One position per log partition. As constants they reach the scan, which skips by them.
+    unread = [f"(log_partition != {p} OR log_offset >= {n})" for p, n in starts.dropna().collect()]
+    wanted = messages.where(" AND ".join(["true", *unread]))
+    Run(checkpoint).to_segments(wanted, table, lambda rows, _, add: add(rows)).awaitTermination()
 
     batches = table.numbers(above=version)
     read = table.read(batches).groupBy("log_partition").agg(
@@ -94,7 +92,7 @@ def start_late_trades(
     """
     clock = CarriedState(run, record(trade_time=LONG))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, append: Append) -> None:
         earlier = clock.before(batch.sparkSession, batch_id)
         reached = F.lit((earlier.first() or [None])[0]).cast("long")
         bounds = {
@@ -103,7 +101,7 @@ def start_late_trades(
         }
         closed = add_seconds("window_start", window_seconds) <= F.col("watermark")
         with cached(batch):
-            table.append(batch.withColumns(bounds).where(closed), batch_id)
+            append(batch.withColumns(bounds).where(closed))
             times = earlier.unionByName(batch.select("trade_time"))
             clock.save(times.agg(F.max("trade_time").alias("trade_time")), batch_id)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from candleflow.functions.numbers import strays_from_one
 from candleflow.functions.times import utc_date
@@ -24,7 +25,7 @@ from candleflow.schemas import (
 )
 from candleflow.sinks.keyed_table import KeyedTable, utc_hour
 from candleflow.sinks.segments import SegmentedTable
-from candleflow.streaming.runner import CarriedState, Run
+from candleflow.streaming.runner import Append, CarriedState, Run
 from candleflow.workspace import cached
 
 _TICK = record(LOG_POSITION, symbol=STRING, trade_id=LONG, price=DOUBLE)
@@ -98,10 +99,10 @@ def start_jump_alerts(
     """Append the :func:`price_jumps` of a log whose partitions arrive in offset order."""
     state = CarriedState(run, _TICK)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, append: Append) -> None:
         with cached(batch):
             ticks = batch.unionByName(state.before(batch.sparkSession, batch_id))
-            table.append(price_jumps(ticks, tolerance), batch_id)
+            append(price_jumps(ticks, tolerance))
             last = ticks.groupBy("log_partition", "symbol").agg(F.max(_tick_rank()).alias("last"))
             state.save(last.select("*", "last.*"), batch_id)
 

@@ -1,20 +1,23 @@
-"""Continuous ingest: publishing trades as pages land."""
+"""Continuous ingest: publishing trades as pages land, and folding them into candles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candleflow.defaults import DELAY_SECONDS, WINDOW_SECONDS
 from candleflow.operators.cursors import advance_cursors, beyond_earlier_pages
 from candleflow.operators.pages import screen_pages, usable_elements
 from candleflow.schemas import CURSOR, LONG, TRADE, record
+from candleflow.sinks.connectors import KafkaLog
 from candleflow.sinks.trade_log import TradeLog
-from candleflow.streaming.runner import CarriedState, Run
+from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
+from candleflow.streaming.runner import Append, CarriedState, Run
 from candleflow.workspace import cached
 
 # For a log whose messages also name the page that they came from.
 TRACED_TRADE = record(TRADE, page_id=LONG)
 
 
-def start_page_ingest(pages: DataFrame, log: TradeLog, run: Run) -> StreamingQuery:
+def start_page_ingest(pages: DataFrame, log: TradeLog | KafkaLog, run: Run) -> StreamingQuery:
     """Publish each page's trades above the highest id on its symbol's earlier pages.
 
     A symbol's first page only starts its cursor, so the log begins live. Pages must land in
@@ -22,10 +25,35 @@ def start_page_ingest(pages: DataFrame, log: TradeLog, run: Run) -> StreamingQue
     """
     state = CarriedState(run, CURSOR)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, append: Append) -> None:
         cursors = state.before(batch.sparkSession, batch_id)
         with cached(batch):
-            log.append(beyond_earlier_pages(batch, cursors), batch_id)
+            append(beyond_earlier_pages(batch, cursors))
             state.save(advance_cursors(cursors, batch), batch_id)
 
     return run.to_segments(usable_elements(screen_pages(pages)), log, write)
+
+
+def start_live_chain(
+    pages: DataFrame,
+    log: TradeLog | KafkaLog,
+    sinks: CandleSinks,
+    run: Run,
+    window_seconds: int = WINDOW_SECONDS,
+    delay_seconds: int = DELAY_SECONDS,
+) -> list[StreamingQuery]:
+    """Publish the pages' trades to ``log`` with one query, and fold that log with a second.
+
+    Without a trigger interval, the first has ended when this returns. If the log can repeat a
+    message after a failure, as a topic can, the candles count each trade once.
+    """
+    publishing = start_page_ingest(pages, log, run.stage("ingest"))
+    fold = start_distinct_candles if log.repeats_messages else start_candles
+    try:
+        if run.trigger_seconds is None:
+            publishing.awaitTermination()
+        folding = fold(log.stream(), sinks, run.stage("candles"), window_seconds, delay_seconds)
+    except BaseException:
+        publishing.stop()
+        raise
+    return [publishing, folding]

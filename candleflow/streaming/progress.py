@@ -3,14 +3,14 @@
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from candleflow.schemas import LONG, TIMESTAMP, record
 from candleflow.sinks.segments import SegmentedTable
-from candleflow.streaming.candles import WRITTEN
+from candleflow.streaming.candles import CandleSinks
 
 PROGRESS = record(
     batch_id=LONG,
@@ -42,7 +42,7 @@ class ProgressLog:
         self._recorded = self._table.last_number()
         self._feed_millis = 0
 
-    def record(self, query: StreamingQuery, least_batches: int = 1) -> None:
+    def record(self, query: StreamingQuery, sinks: CandleSinks, least_batches: int = 1) -> None:
         """Add the batches finished since the last call, once there are ``least_batches`` of them.
 
         Spark remembers only the last hundred, so call this more often than that.
@@ -51,7 +51,7 @@ class ProgressLog:
         if not latest or latest.batchId - self._recorded < least_batches:
             return
         rows = [
-            self._describe(report)
+            self._describe(report, sinks.written[report.batchId])
             for report in query.recentProgress
             if report.batchId > self._recorded and "addBatch" in report.durationMs
         ]
@@ -65,12 +65,12 @@ class ProgressLog:
         """All recorded batches."""
         return self._table.read()
 
-    def _describe(self, report: StreamingQueryProgress) -> dict:
+    def _describe(self, report: StreamingQueryProgress, written: Row) -> dict:
         times = {name: datetime.fromisoformat(text) for name, text in report.eventTime.items()}
         self._feed_millis = max([self._feed_millis, *map(_millis, times.values())])
         watermark = times.get("watermark", _EPOCH)
         started = datetime.fromisoformat(report.timestamp)
-        written, states = report.observedMetrics[WRITTEN], report.stateOperators
+        states = report.stateOperators
 
         def lag(clock: int) -> int | None:
             return written.newest and clock + report.batchDuration - written.newest

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from candleflow import files
 from candleflow.session import empty_frame
-from candleflow.sinks.segments import SegmentedTable
-from candleflow.sinks.trade_log import TradeLog
 from candleflow.sizing import parallelism
 
 BatchWriter = Callable[[DataFrame, int], None]
+Append = Callable[[DataFrame], None]
+SegmentWriter = Callable[[DataFrame, int, Append], None]
 
 # Each task merges its own rows into sessions, so a busy symbol shrinks before the shuffle.
 _EARLY_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -29,6 +30,16 @@ _DISK_STATE = {
 }
 
 
+class Segments(Protocol):
+    """An output that grows by numbered segments."""
+
+    def numbers(self) -> list[int]:
+        """The numbers of the segments that it is known to hold."""
+
+    def append(self, rows: DataFrame, number: int, writer: str, /) -> None:
+        """Add ``rows`` as the segment ``number`` of ``writer``."""
+
+
 @dataclass(frozen=True)
 class Run:
     """How a query runs.
@@ -58,17 +69,23 @@ class Run:
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(write), mode)
 
     def to_segments(
-        self, stream: DataFrame, output: SegmentedTable | TradeLog, write: BatchWriter
+        self, stream: DataFrame, output: Segments, write: SegmentWriter
     ) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, where ``write`` appends to ``output`` under the batch id.
+        """Like :meth:`for_each_batch`, where ``write`` also gets a function to append its segment.
 
-        A new checkpoint counts its batches from zero. If the output had segments already, they
-        would pass for replays and their rows would be lost, so that is refused.
+        Segments are numbered by batch and signed with the id that the checkpoint keeps. The stream
+        fails rather than take another job's segment for a replay, and so it cannot begin with a
+        new checkpoint on an output that has segments.
         """
-        resumes = files.exists(stream.sparkSession, f"{self.checkpoint}/offsets")
-        if not resumes and output.numbers():
+        spark = stream.sparkSession
+        if not files.exists(spark, f"{self.checkpoint}/offsets") and output.numbers():
             raise FileExistsError(f"the output has segments, but {self.checkpoint} is new")
-        return self.for_each_batch(stream, write)
+
+        def signed(batch: DataFrame, batch_id: int) -> None:
+            writer = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            write(batch, batch_id, lambda rows: output.append(rows, batch_id, writer))
+
+        return self.for_each_batch(stream, signed)
 
     def to_parquet(self, stream: DataFrame, path: str, *partition_by: str) -> StreamingQuery:
         """Append each row exactly once to the Parquet table at ``path``."""
@@ -115,6 +132,25 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+def catch_up(query: StreamingQuery, batches: int) -> None:
+    """Wait until ``query`` has read data in a batch after its first ``batches``, and is idle again.
+
+    Spark's own wait can end on a look at the source that began just before the data landed.
+    """
+
+    def has_read() -> bool:
+        return any(p.numInputRows and p.batchId >= batches for p in query.recentProgress)
+
+    wait_until(query, has_read, poll_seconds=0.1)
+    query.processAllAvailable()
+
+
+def finished_batches(query: StreamingQuery) -> int:
+    """How many batches ``query`` is known to have run, those before a restart included."""
+    ran = (report.batchId for report in query.recentProgress if "addBatch" in report.durationMs)
+    return max(ran, default=-1) + 1
+
+
 def _last_batch(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress and progress.timestamp

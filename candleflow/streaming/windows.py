@@ -11,7 +11,7 @@ from candleflow.operators.candles import build_candles, merged_totals, trade_tot
 from candleflow.operators.joins import join_lookup
 from candleflow.schemas import CANDLE, DOUBLE, STRING, TIMESTAMP, record
 from candleflow.sinks.segments import SegmentedTable
-from candleflow.streaming.runner import Run
+from candleflow.streaming.runner import Append, Run
 from candleflow.workspace import cached, materialize
 
 CROSS_RATE = record(
@@ -109,12 +109,12 @@ def start_cross_rates(
         F.sum("qty").alias("volume"), F.sum("quote_qty").alias("quote_volume")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, _: int, append: Append) -> None:
         with cached(batch):
             rates = batch.withColumnsRenamed({"symbol": "rate_symbol", "vwap": "rate"})
             priced = join_lookup(batch, crosses, "symbol")
             pairs = priced.join(rates, ["rate_symbol", "window_start"])
-            table.append(pairs.withColumn("home_price", F.col("vwap") * F.col("rate")), batch_id)
+            append(pairs.withColumn("home_price", F.col("vwap") * F.col("rate")))
 
     prices = totals.select("symbol", F.col("window.start").alias("window_start"), vwap())
     return run.to_segments(prices, table, write)

@@ -1,16 +1,19 @@
 """The command line, from arguments to exit status."""
 
+from unittest.mock import patch
+
 import pytest
 
 from candleflow.cli import main
 from candleflow.plans import store_sql, streams_sql
-from candleflow.schemas import TRADE
+from candleflow.schemas import PAGE, TRADE
+from candleflow.sinks.connectors import KafkaLog, to_kafka_records
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.trade_log import TradeLog
 from candleflow.streaming.log_consumers import read_archive
 from candleflow.streaming.progress import ProgressLog
-from tests.building import without
+from tests.building import Inbox, element, page, without
 from tests.comparing import assert_same_rows, run_sql, values
 
 
@@ -115,12 +118,15 @@ def test_a_wrong_path_is_not_mistaken_for_empty_input(tmp_path, candleflow, caps
     assert f"{tmp_path}/absent" in capsys.readouterr().err
 
 
-def test_poll_and_the_whole_chain(candleflow, capsys):
+def test_poll_and_the_whole_chain(spark, tmp_path, candleflow, capsys):
     pages = " --pages {data}/trade_pages.parquet --initial-cursors {data}/ingest_cursors.parquet"
     assert candleflow("poll --trades {out}/trades --cursors {out}/cursors" + pages) == 0
     assert "total_sent" in capsys.readouterr().out
-    assert candleflow("end-to-end --output {out}/chain" + pages) == 0
+    chain = "end-to-end --output {out}/chain --window 10 --delay 0 --tail {out}/tail --tail-size 2"
+    assert candleflow(chain + pages) == 0
     assert "avg_vwap" in capsys.readouterr().out
+    tail = values(LiveTail(spark, f"{tmp_path}/tail").read(), "window_start", "window_end")
+    assert [(end - start).seconds for start, end in tail] == [10, 10]
 
 
 def test_a_named_query_writes_its_result(spark, tables, tmp_path, candleflow):
@@ -132,3 +138,39 @@ def test_a_named_query_writes_its_result(spark, tables, tmp_path, candleflow):
 def test_a_query_saves_its_sketches_where_it_is_told(spark, tmp_path, candleflow):
     assert candleflow("query approx_distinct_trades --data {data} --save-to {out}") == 0
     assert spark.read.parquet(f"{tmp_path}/sketches").count()
+
+
+def test_follow_and_ingest_hand_their_trades_to_a_topic(spark, tables, tmp_path, candleflow):
+    sent = {}
+
+    def send(log: KafkaLog, trades) -> None:
+        sent[log.topic] = to_kafka_records(trades).count()
+
+    pages = " --pages {data}/trade_pages.* --kafka broker.invalid:9092 "
+    cursors = " --cursors {out}/cursors --initial-cursors {data}/ingest_cursors.parquet"
+    with patch.object(KafkaLog, "send", send):
+        assert candleflow("follow --once --checkpoint {out}/c" + pages + "live") == 0
+        assert candleflow("ingest --log {out}/log" + cursors + pages + "bulk") == 0
+    live = len(run_sql(tables, streams_sql.STREAM_PAGE_INGEST))
+    assert sent == {"live": live, "bulk": TradeLog(spark, f"{tmp_path}/log").messages().count()}
+
+
+def test_a_live_store_is_repaired_and_compacted(spark, tmp_path, candleflow, capsys):
+    pages = Inbox(spark, tmp_path / "pages", PAGE)
+    live = "live --pages {out}/pages --store {out}/store --tail {out}/tail --checkpoint {out}/a"
+    late = "late --output {out}/late --checkpoint {out}/b --batch-size 1"
+    archive = "archive --output {out}/archive --checkpoint {out}/c"
+    timely = [element(1, 1), element(2, 7200), element(3, 7300)]
+    for landed in (
+        [page(0, "A", [element(0)]), page(1, "A", timely)], [page(2, "A", [element(4, 2)])]
+    ):
+        pages.land(landed)
+        assert candleflow(live + " --log {out}/log --once") == 0
+    store = candle_store(spark, f"{tmp_path}/store")
+    assert values(store.read(), "trade_count") == [1, 1]
+
+    assert [candleflow(line + " --log {out}/log --once") for line in (late, archive)] == [0, 0]
+    assert candleflow("repair --archive {out}/archive --late {out}/late --store {out}/store") == 0
+    assert candleflow("compact --store {out}/store") == 0
+    assert capsys.readouterr().out.splitlines() == ["1 partitions compacted", *store.superseded()]
+    assert values(store.versions(), "trade_count") == [1, 2]

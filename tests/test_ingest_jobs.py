@@ -1,14 +1,16 @@
 """Loading behind cursors loses and repeats nothing, wherever a run stops."""
 
+import os
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from candleflow.jobs import ingest
 from candleflow.schemas import CURSOR, PAGE, TRADE, WATCHLIST
 from candleflow.sinks.segments import SegmentedTable, Snapshots
 from candleflow.sinks.trade_log import TradeLog
-from tests.building import element, frame, page, trade
+from tests.building import Inbox, arrow_table, element, frame, page, trade
 from tests.comparing import values
 
 PAGES = [
@@ -112,3 +114,49 @@ def test_each_watchlist_gets_its_own_folder(spark, tmp_path):
     for name, symbols in {"one": ["AAA"], "two": ["AAA", "B"]}.items():
         written = spark.read.parquet(f"{tmp_path}/trades/list_name={name}")
         assert values(written, "symbol") == symbols
+
+
+@pytest.fixture
+def parsed_pages():
+    """The ids of the pages that each run parsed."""
+    with patch.object(ingest, "screen_pages", wraps=ingest.screen_pages) as screen:
+        yield lambda: [values(call.args[0], "page_id") for call in screen.call_args_list]
+
+
+def test_published_pages_are_not_parsed_again_for_the_same_symbols(
+    spark, tmp_path, cursors, parsed_pages
+):
+    sinks = TradeLog(spark, f"{tmp_path}/log"), cursors, ingest.page_quarantine(
+        spark, f"{tmp_path}/q"
+    )
+    for landed, symbols in [(3, ["AAA"]), (5, ["AAA"]), (5, ["AAA"]), (5, None)]:
+        ingest.publish_pages(frame(spark, PAGE, PAGES[:landed]), *sinks, symbols)
+    assert parsed_pages() == [[1, 3], [4, 5], [], [1, 2, 3, 4, 5]]
+
+
+def test_a_page_is_parsed_until_its_last_trade_is_taken(spark, tmp_path, cursors, parsed_pages):
+    table = ingest.cycle_table(spark, str(tmp_path / "trades"))
+    for _ in range(3):
+        ingest.run_cycles(frame(spark, PAGE, PAGES), table, cursors, 1, cycle_trades=3)
+    assert parsed_pages() == [[1, 2, 3, 4, 5], [3, 4, 5], []]
+
+
+def test_loading_opens_only_new_or_changed_files(spark, tmp_path, cursors):
+    table = SegmentedTable(spark, str(tmp_path / "trades"), TRADE)
+    archive = Inbox(spark, tmp_path / "archive", TRADE)
+
+    def load() -> list[int]:
+        stored = spark.read.schema(TRADE).parquet(f"{tmp_path}/archive")
+        return values(ingest.load_new_trades(stored, table, cursors), "trade_id")
+
+    archive.land([trade("AAA", 3)])
+    assert load() == [3]
+    # The old file is garbled on purpose, keeping its size and time: opening it would fail.
+    old = tmp_path / "archive/0.parquet"
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    archive.land([trade("AAA", 4)])
+    assert load() == [4]
+    pq.write_table(arrow_table(TRADE, [trade("AAA", 3), trade("AAA", 5)]), old)
+    assert load() == [5]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candleflow import files
 from candleflow.operators.candles import with_price_change
-from candleflow.operators.messages import decode_messages, encode_messages
+from candleflow.operators.messages import decode_messages
 from candleflow.plans.ingest import publish_keyed_trades
 from candleflow.schemas import CANDLE, CURSOR, MESSAGE, TRADE
 from candleflow.sinks import keyed_table
@@ -175,7 +175,7 @@ def test_the_log_gives_back_the_archive_with_each_symbol_in_order(spark, data_di
         ids[symbol].append(trade_id)
         homes[symbol].add(partition)
     assert set(offsets) <= {0, 1, 2}
-    assert all(found == list(range(len(found))) for found in offsets.values())
+    assert all(len(set(found)) == len(found) and found[0] >= 0 for found in offsets.values())
     assert all(found == sorted(found) for found in ids.values())
     assert all(len(found) == 1 for found in homes.values())
 
@@ -187,17 +187,25 @@ def test_log_offsets_count_on_over_segments(spark, tmp_path):
     assert values(log.read(), "log_offset", "trade_id") == [(0, 1), (1, 2), (2, 3), (3, 4)]
 
 
-def test_log_offsets_survive_the_loss_of_the_sorted_trades(spark, tmp_path):
-    def lose_cached_blocks(*arguments):
-        for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
-            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(lost.id())
-        return encode_messages(*arguments)
-
+def test_log_offsets_rise_across_slices_and_nothing_is_cached(spark, tmp_path):
     log = TradeLog(spark, str(tmp_path), partitions=1)
-    trades = frame(spark, TRADE, [trade("AAA", n * 7 % 5000) for n in range(5000)]).repartition(3)
-    with patch("candleflow.sinks.trade_log.encode_messages", lose_cached_blocks):
-        log.append(trades, 0)
-    assert values(log.read(), "log_offset", "trade_id") == [(n, n) for n in range(5000)]
+    trades = frame(spark, TRADE, [trade("AAA", n * 7 % 30_000, n) for n in range(30_000)])
+    with patch.object(type(trades), "persist", side_effect=AssertionError):
+        log.append(trades.repartition(3), 0)
+        log.append(frame(spark, TRADE, [trade("AAA", 30_000)]), 1)
+    offsets, ids = zip(*values(log.read(), "log_offset", "trade_id"))
+    assert len(log.messages([0]).inputFiles()) > 1
+    assert (list(ids), len(set(offsets))) == (list(range(30_001)), 30_001)
+
+
+def test_a_segment_is_a_replay_only_for_its_own_writer(spark, tmp_path):
+    table, rows = SegmentedTable(spark, str(tmp_path), TRADE), frame(spark, TRADE, [trade("A", 1)])
+    for _ in range(2):
+        table.append(rows, 3, "one")
+    for number, writer in [(3, "other"), (2, "one")]:
+        with pytest.raises(FileExistsError):
+            table.append(rows, number, writer)
+    assert table.read().count() == 1
 
 
 @pytest.mark.parametrize(

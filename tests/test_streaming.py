@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+from dataclasses import replace
 from itertools import batched
 from unittest.mock import Mock, patch
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from candleflow.jobs import ingest
 from candleflow.operators.trades import valid_trades
 from candleflow.plans import streams, streams_sql
 from candleflow.schemas import MESSAGE, PAGE, READER_POSITION, TRADE
@@ -20,10 +22,10 @@ from candleflow.sinks.trade_log import TradeLog
 from candleflow.sources.tables import TABLES, read_table
 from candleflow.streaming import log_consumers, monitors, windows
 from candleflow.streaming.candles import CandleSinks, start_candles, start_distinct_candles
-from candleflow.streaming.pages import TRACED_TRADE, start_page_ingest
+from candleflow.streaming.pages import TRACED_TRADE, start_live_chain, start_page_ingest
 from candleflow.streaming.progress import ProgressLog
-from candleflow.streaming.runner import CarriedState, Run, running
-from tests.building import Inbox, at, frame, message, trade
+from candleflow.streaming.runner import CarriedState, Run, catch_up, running
+from tests.building import Inbox, at, element, frame, message, page, trade
 from tests.comparing import assert_same_rows, rows_of, run_sql, values
 
 
@@ -65,7 +67,8 @@ def messages(*trades: dict, first_offset: int = 0) -> list[dict]:
     return [message(offset, row) for offset, row in enumerate(trades, first_offset)]
 
 
-def test_open_windows_survive_restarts_and_closed_ones_stay_closed(inbox, run, store):
+@pytest.mark.parametrize("start", [start_candles, start_distinct_candles])
+def test_open_windows_survive_restarts_and_closed_ones_stay_closed(inbox, run, store, start):
     schedule = [
         [trade("A", 1, 101), trade("A", 2, 106)],
         [trade("A", 3, 115)],
@@ -74,7 +77,7 @@ def test_open_windows_survive_restarts_and_closed_ones_stay_closed(inbox, run, s
     ]
     for trades in schedule:
         inbox.land(messages(*trades))
-        query = start_candles(inbox.stream, CandleSinks(store), run)
+        query = start(inbox.stream, CandleSinks(store), run)
         query.awaitTermination()
         assert sum(report.numInputRows for report in query.recentProgress) == len(trades)
     assert values(store.read(), "symbol", "window_start", "trade_count") == [
@@ -112,13 +115,14 @@ def test_a_named_query_runs_until_stopped_and_reports_its_batches(spark, tmp_pat
     progress = ProgressLog(spark, str(tmp_path / "progress"))
     settings = spark.conf.getAll
     live = Run(str(tmp_path / "checkpoint"), trigger_seconds=0.1, name="live")
-    with running(start_candles(inbox.stream, CandleSinks(store), live, 60, 0)) as query:
+    sinks = CandleSinks(store)
+    with running(start_candles(inbox.stream, sinks, live, 60, 0)) as query:
         assert [active.name for active in spark.streams.active] == ["live"]
         for trade_id, seconds in enumerate((1, 62)):
             inbox.land(messages(trade("A", trade_id, seconds)))
             query.processAllAvailable()
-            progress.record(query)
-    progress.record(query)
+            progress.record(query, sinks)
+    progress.record(query, sinks)
 
     assert not spark.streams.active
     assert spark.conf.getAll == settings
@@ -138,13 +142,14 @@ def test_progress_accounts_for_every_message_and_candle(spark, data_dir, caplog)
     assert sum(values(progress, "rows_read")) == logged
 
 
-def test_messages_that_arrive_between_triggers_all_count(spark, data_dir):
-    stored = streams.stream_candles_live_trigger(spark, str(data_dir))
-    assert_same_rows(stored, run_sql(data_dir, streams_sql.STREAM_CANDLES_TO_STORE))
+@pytest.mark.parametrize(("tables", "trigger"), [("captured", 0.1), ("awkward", 2), ("empty", 1)])
+def test_what_counts_does_not_depend_on_the_trigger(spark, data_dirs, tables, trigger):
+    stored = streams.stream_candles_live_trigger(spark, str(data_dirs[tables]), trigger)
+    assert_same_rows(stored, run_sql(data_dirs[tables], streams_sql.FINAL_CANDLES_OF_INSTALMENTS))
     assert not spark.streams.active
 
 
-def test_the_first_copy_counts_within_and_across_batches(inbox, run, store):
+def test_the_first_copy_counts_within_and_across_batches(spark, inbox, run, store):
     schedule = [
         [message(9, trade("A", 1, 101, 7), partition=1), message(50, trade("A", 1, 101, 5))],
         messages(trade("A", 1, 101, 9), trade("A", 2, 102, 6), first_offset=60),
@@ -152,10 +157,25 @@ def test_the_first_copy_counts_within_and_across_batches(inbox, run, store):
     ]
     for rows in schedule:
         inbox.land(rows)
-        _, folding = start_distinct_candles(inbox.stream, CandleSinks(store), run)
-        folding.awaitTermination()
+        start_distinct_candles(inbox.stream, CandleSinks(store), run).awaitTermination()
     assert values(store.read(), "trade_count", "first_price", "high") == [(2, 5.0, 6.0)]
-    assert [state.numRowsTotal for state in folding.lastProgress.stateOperators] == [1, 1]
+    assert values(CarriedState(run, TRADE).before(spark, 3), "trade_id") == [3]
+
+
+def test_a_live_distinct_stream_keeps_a_trade_behind_the_watermark_in_an_open_window(
+    inbox, run, store
+):
+    schedule = [
+        [trade("A", 1, 106), trade("A", 3, 117)],
+        [trade("B", 1, 104)],
+        [trade("A", 2, 106.5), trade("A", 1, 106), trade("A", 4, 120)],
+    ]
+    live = replace(run, trigger_seconds=0)
+    with running(start_distinct_candles(inbox.stream, CandleSinks(store), live)) as query:
+        for done, trades in enumerate(schedule):
+            inbox.land(messages(*trades, first_offset=10 * done))
+            catch_up(query, done)
+    assert values(store.read(), "symbol", "window_start", "trade_count") == [("A", at(105), 2)]
 
 
 def test_a_further_run_consumes_only_new_messages(spark, tmp_path, inbox, run):
@@ -224,6 +244,62 @@ def test_a_new_checkpoint_may_not_take_over_a_written_log(spark, tmp_path, run):
         start_page_ingest(pages.stream, log, run)
 
 
+def test_a_resumed_stream_does_not_take_another_jobs_segment_for_its_own(spark, tmp_path, run):
+    log, pages = TradeLog(spark, str(tmp_path / "log")), Inbox(spark, tmp_path / "pages", PAGE)
+    pages.land([page(0, "A", [element(0)]), page(1, "A", [element(1)])])
+    start_page_ingest(pages.stream, log, run).awaitTermination()
+    others = ingest.cursor_table(spark, f"{tmp_path}/c"), ingest.page_quarantine(
+        spark, f"{tmp_path}/q"
+    )
+    ingest.publish_pages(frame(spark, PAGE, [page(2, "A", [element(2)])]), log, *others)
+
+    pages.land([page(3, "A", [element(3), element(4)])])
+    with pytest.raises(StreamingQueryException, match="another job"):
+        start_page_ingest(pages.stream, log, run).awaitTermination()
+    assert not (tmp_path / "checkpoint/commits/1").exists()
+
+
+@pytest.mark.parametrize("repeats_messages", [False, True])
+def test_the_live_chain_loses_and_repeats_nothing_across_a_failure(
+    spark, tmp_path, run, store, repeats_messages
+):
+    log, pages = TradeLog(spark, str(tmp_path / "log")), Inbox(spark, tmp_path / "pages", PAGE)
+    target = log
+    if repeats_messages:
+        # Like a topic, this log takes a replayed batch a second time.
+        target = Mock(numbers=list, stream=log.stream)
+        target.append = lambda trades, *_: log.append(trades, len(log.numbers()))
+
+    def work_off() -> None:
+        start_live_chain(
+            pages.stream, target, CandleSinks(store), run, 10, 0
+        )[-1].awaitTermination()
+
+    pages.land([page(0, "A", [element(0)]), page(1, "A", [element(1, 1), element(2, 2)])])
+    with patch.object(CarriedState, "save", side_effect=OSError), pytest.raises(Exception):
+        work_off()
+    work_off()
+    pages.land([page(2, "A", [element(2, 2), element(3, 9), element(4, 10)])])
+    work_off()
+    assert log.read().count() == (6 if repeats_messages else 4)
+    assert values(store.read(), "window_start", "trade_count") == [(at(0), 3)]
+
+
+def test_saved_offsets_reach_the_scan(spark, tmp_path, inbox, run):
+    saved = frame(spark, READER_POSITION, [{"log_partition": 0, "next_offset": 3}])
+    positions = Snapshots(spark, str(tmp_path / "positions"), READER_POSITION, saved)
+    table, start, started = SegmentedTable(spark, f"{tmp_path}/read", MESSAGE), Run.to_segments, []
+
+    def remembered(*arguments):
+        started.append(start(*arguments))
+        return started[0]
+
+    inbox.land([message(5, None)])
+    with patch.object(Run, "to_segments", remembered):
+        log_consumers.consume_log(inbox.stream, table, positions, run.checkpoint)
+    assert "GreaterThanOrEqual(log_offset,3)" in started[0]._jsq.explainInternal(False)
+
+
 def test_jump_alerts_are_the_same_across_restarts(spark, tmp_path, awkward, in_three_runs):
     table = SegmentedTable(spark, str(tmp_path / "alerts"), monitors.PRICE_JUMP)
     in_three_runs("trade_messages", "log_offset", monitors.start_jump_alerts, table)
