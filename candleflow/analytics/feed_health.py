@@ -159,19 +159,18 @@ def reader_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per log partition, what a reader at the saved ``positions`` has still to read.
 
     ``lag_ms`` is the time from the oldest unread message to the newest message of the partition.
+    A position whose partition has no messages is listed too, without an ``end_offset``.
     """
     unread = F.expr("next_offset IS NULL OR log_offset >= next_offset")
     oldest_unread = F.min(F.when(unread, F.col("log_time")))
     lag = F.unix_millis(F.max("log_time")) - F.unix_millis(oldest_unread)
-    return (
-        join_lookup(messages, positions, "log_partition", "left")
-        .groupBy("log_partition", "next_offset")
-        .agg(
-            (F.max("log_offset") + 1).alias("end_offset"),
-            F.count_if(unread).alias("unread"),
-            F.coalesce(lag, F.lit(0)).alias("lag_ms"),
-        )
+    placed = join_lookup(messages, positions, "log_partition", "left")
+    totals = placed.groupBy("log_partition").agg(
+        (F.max("log_offset") + 1).alias("end_offset"),
+        F.count_if(unread).alias("unread"),
+        lag.alias("lag_ms"),
     )
+    return positions.join(totals, "log_partition", "full").fillna(0, ["unread", "lag_ms"])
 
 
 def reconcile(

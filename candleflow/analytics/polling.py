@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from candleflow.defaults import DELAY_SECONDS
 from candleflow.functions.times import MILLIS, MINUTE, period_start
-from candleflow.operators.pages import HTTP_OK, HTTP_RATE_LIMITED
+from candleflow.operators.pages import HTTP_OK, HTTP_RATE_LIMITED, answered_polls
 from candleflow.operators.series import Series
+from candleflow.workspace import materialize
 
 # The request weight per minute that the exchange allows, and from which a poller should pause.
 WEIGHT_LIMIT = 1_200
@@ -21,31 +22,45 @@ def request_load(
 ) -> DataFrame:
     """Each minute's polls against the request budget. Payloads are not even read.
 
-    ``budget`` is ``exceeded`` above the ``limit``, ``tight`` from the ``warning`` on, else ``ok``.
-    Rate-limited answers in an ``ok`` minute mean that something else shares the address.
+    ``budget`` is ``exceeded`` above the ``limit``. Below it, a minute with rate-limited answers is
+    ``throttled``: polls weigh more than assumed, or something else shares the address. Any other
+    minute is ``tight`` from the ``warning`` on, and else ``ok``.
     """
     status, weight = F.col("http_status"), F.count("*") * request_weight
-    budget = F.when(weight > limit, "exceeded").when(weight >= warning, "tight").otherwise("ok")
+    refused = F.count_if(status.isin(*HTTP_RATE_LIMITED))
+    budget = F.when(weight > limit, "exceeded").when(refused > 0, "throttled")
+    budget = budget.when(weight >= warning, "tight").otherwise("ok")
     minute = period_start(F.timestamp_millis("ingest_time"), MINUTE).alias("minute_start")
     return pages.groupBy(minute).agg(
         F.count("*").alias("requests"),
         F.count_if(status == HTTP_OK).alias("answered"),
-        F.count_if(status.isin(*HTTP_RATE_LIMITED)).alias("rate_limited"),
+        refused.alias("rate_limited"),
         budget.alias("budget"),
     )
 
 
 def stalls(pages: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """The successful polls that came more than ``delay_seconds`` after their symbol's last one.
+    """The spans of more than ``delay_seconds`` in which a symbol got no readable answer.
 
-    All symbols share one watermark. While one of them stalls for that long the others close its
-    windows, so these are the periods to backfill.
+    A stall lasts from ``since``, the symbol's last answer or else its first poll, to ``until``, the
+    answer on ``page_id``. If none ever came, ``page_id`` is null and it lasts to the feed's latest
+    poll. All symbols share one watermark: while one stalls, the others close its windows. So these
+    are the periods to backfill.
     """
-    time, last_answer = F.col("ingest_time"), F.col("last_answer")
-    answers = pages.where(F.col("http_status") == HTTP_OK).select("symbol", "page_id", time)
+    polls = materialize(answered_polls(pages), "polls")
+    time, answer = F.col("ingest_time"), F.when(F.col("answered"), F.col("ingest_time"))
+    # Greatest for the latest answer or, if there is none, for the earliest poll.
+    waiting = F.struct("answered", F.coalesce(answer, -time), time)
+    ended = (
+        Series.by_counter(polls, order="page_id")
+        .max_before(waiting, "before")
+        .where("answered")
+        .selectExpr("symbol", "page_id", "before.ingest_time AS since", "ingest_time AS until")
+    )
+    lasting = polls.groupBy("symbol").agg(F.max(waiting).alias("last"))
+    latest = polls.agg(F.max(time)).scalar()
     return (
-        Series.by_counter(answers, order="page_id")
-        .max_before(time, "last_answer")
-        .select("symbol", "page_id", last_answer, time, (time - last_answer).alias("stall_ms"))
+        ended.union(lasting.select("symbol", F.lit(None), "last.ingest_time", latest))
+        .withColumn("stall_ms", F.col("until") - F.col("since"))
         .where(F.col("stall_ms") > delay_seconds * MILLIS)
     )

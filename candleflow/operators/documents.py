@@ -17,7 +17,9 @@ from candleflow.functions.json_values import (
 )
 from candleflow.functions.reuse import computed_once, shared
 from candleflow.functions.times import parse_iso, utc_text
+from candleflow.operators.joins import splittable
 from candleflow.schemas import CANDLE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from candleflow.workspace import materialize
 
 # Tasks carry the code that they run, so executors need not have candleflow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,19 +66,17 @@ def misfits(checked: DataFrame) -> DataFrame:
 
 
 def misfiled_documents(documents: DataFrame) -> DataFrame:
-    """The fitting documents that are not stored under the id of their symbol and window.
+    """The documents that name a symbol and a window, but are not stored under the id of those.
 
-    No upsert ever reaches such a document. Where the ``proper_id`` is taken as well, the window is
-    ``duplicated`` and appears more than once in an export.
+    No upsert ever reaches such a document, whatever its other fields hold. It is ``duplicated`` if
+    another document names the same window or is stored under the ``proper_id``.
     """
-    taken = documents.select(F.col("doc_id").alias("proper_id"), F.lit(True).alias("taken"))
-    return (
-        check_documents(documents)
-        .withColumn("proper_id", document_id())
-        .where("fits AND doc_id != proper_id")
-        .join(taken, "proper_id", "left")
-        .select("doc_id", "proper_id", F.col("taken").isNotNull().alias("duplicated"))
-    )
+    named = check_documents(documents).select("doc_id", document_id().alias("proper_id"))
+    named = materialize(named, "document-ids")
+    claims = named.select(F.explode(F.array_distinct(F.array(*named.columns))).alias("proper_id"))
+    crowded = claims.groupBy("proper_id").agg((F.count("*") > 1).alias("duplicated"))
+    strays = named.where("doc_id != proper_id").join(splittable(crowded), "proper_id")
+    return strays.select("doc_id", "proper_id", "duplicated")
 
 
 def profile_fields(documents: DataFrame) -> DataFrame:

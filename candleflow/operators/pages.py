@@ -56,9 +56,11 @@ def usable_elements(screened: DataFrame) -> DataFrame:
 def first_fetched(elements: DataFrame) -> DataFrame:
     """Each trade once, as it first appeared: on the earliest page, at the earliest position."""
     values = [name for name in TRADE.names if name not in TRADE_KEY]
-    earliest = F.min(F.struct(*ELEMENT_KEY, *values)).alias("earliest")
-    chosen = elements.groupBy(*TRADE_KEY).agg(earliest).select(*TRADE_KEY, "earliest.*")
-    return chosen.select(*TRADE.names, "page_id")
+    # One number orders by page and position. Unlike a struct, it allows a hash aggregation.
+    place = F.col("page_id").cast("decimal(19)") * 2**31 + F.col("element_index")
+    earliest = [F.min_by(name, "_place").alias(name) for name in values]
+    copies = elements.withColumn("_place", place).groupBy(*TRADE_KEY)
+    return copies.agg(*earliest, F.min("page_id").alias("page_id"))
 
 
 def poll_outcomes(pages: DataFrame, page_trades: int = PAGE_TRADES) -> DataFrame:
@@ -78,6 +80,12 @@ def poll_outcomes(pages: DataFrame, page_trades: int = PAGE_TRADES) -> DataFrame
     )
 
 
+def answered_polls(pages: DataFrame) -> DataFrame:
+    """Each poll without its payload, and whether it was ``answered`` by a complete JSON array."""
+    answered = F.col("elements").isNotNull().alias("answered")
+    return _parse(pages).select("symbol", "page_id", "ingest_time", answered)
+
+
 def _parse(pages: DataFrame) -> DataFrame:
     """Add the ``elements`` of each successful answer that is a complete JSON array."""
     answer = F.expr(f"if(http_status = {HTTP_OK}, payload, NULL)")

@@ -85,8 +85,9 @@ AUDIT_DOCUMENT_IDS = f"""
 WITH {_TYPED_DOCUMENTS},
 named AS (
     SELECT doc_id, symbol || '|' || strftime(window_start, '%Y-%m-%dT%H:%M:%S') AS proper_id
-    FROM typed WHERE fits)
-SELECT *, proper_id IN (SELECT doc_id FROM candle_docs) AS duplicated
+    FROM typed)
+SELECT *, count(*) OVER (PARTITION BY proper_id) > 1
+    OR proper_id IN (SELECT doc_id FROM candle_docs) AS duplicated
 FROM named WHERE doc_id <> proper_id
 """
 

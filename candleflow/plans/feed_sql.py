@@ -1,6 +1,12 @@
 """The results of the feed audits, in DuckDB's SQL."""
 
-from candleflow.plans.inputs_sql import CLEAN_TRADES, DECODED_MESSAGES, HISTORY, candles_of
+from candleflow.plans.inputs_sql import (
+    CLEAN_TRADES,
+    DECODED_MESSAGES,
+    HISTORY,
+    PAGE_ELEMENTS,
+    candles_of,
+)
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -111,23 +117,29 @@ POLL_REQUEST_LOAD = """
 SELECT epoch_ms(ingest_time // 60000 * 60000) AS minute_start, count(*) AS requests,
     count(*) FILTER (http_status = 200) AS answered,
     count(*) FILTER (http_status IN (429, 418)) AS rate_limited,
-    CASE WHEN requests > 1200 THEN 'exceeded' WHEN requests >= 1000 THEN 'tight' ELSE 'ok' END
-        AS budget
+    CASE WHEN requests > 1200 THEN 'exceeded' WHEN rate_limited > 0 THEN 'throttled'
+        WHEN requests >= 1000 THEN 'tight' ELSE 'ok' END AS budget
 FROM trade_pages GROUP BY 1
 """
 
 POLL_STALLS = f"""
+WITH {PAGE_ELEMENTS},
+polls AS (
+    SELECT symbol, page_id, ingest_time, items IS NOT NULL AS answered FROM parsed_pages
+    UNION ALL
+    SELECT DISTINCT symbol, NULL, max(ingest_time) OVER (), true FROM trade_pages)
 SELECT symbol, page_id,
-    max(ingest_time) OVER (PARTITION BY symbol ORDER BY page_id {_EARLIER}) AS last_answer,
-    ingest_time, ingest_time - last_answer AS stall_ms
-FROM trade_pages WHERE http_status = 200 QUALIFY stall_ms > 10000
+    coalesce(max(ingest_time) FILTER (answered) OVER before, min(ingest_time) OVER before) AS since,
+    ingest_time AS until, until - since AS stall_ms
+FROM polls WINDOW before AS (PARTITION BY symbol ORDER BY page_id NULLS LAST {_EARLIER})
+QUALIFY answered AND stall_ms > 10000
 """
 
 LOG_READER_LAG = """
 WITH placed AS (
     SELECT *, epoch_us(log_time) // 1000 AS published,
-        coalesce(log_offset >= next_offset, true) AS waits
-    FROM trade_messages LEFT JOIN saved_offsets USING (log_partition))
+        coalesce(log_offset >= next_offset, log_offset IS NOT NULL) AS waits
+    FROM trade_messages FULL JOIN saved_offsets USING (log_partition))
 SELECT log_partition, next_offset, max(log_offset) + 1 AS end_offset,
     count(*) FILTER (waits) AS unread,
     coalesce(max(published) - min(published) FILTER (waits), 0) AS lag_ms

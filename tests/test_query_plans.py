@@ -81,7 +81,7 @@ def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, tables):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [feed.poll_request_load, feed.poll_stalls, feed.log_reader_lag])
+@pytest.mark.parametrize("query", [feed.poll_request_load, feed.log_reader_lag])
 def test_audits_of_the_envelope_do_not_read_the_text(spark, tables, query):
     plan = physical_plan(query(spark, tables))
     assert "payload" not in plan and "msg_value" not in plan
