@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleflow.analytics import candle_series, correlation, cross_asset, indicators
+from candleflow.analytics import backtest, candle_series, correlation, cross_asset, indicators
 from candleflow.operators.candles import roll_up
 from candleflow.plans.inputs import read_usable_candles
 from candleflow.sources.tables import read_table
@@ -58,6 +58,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_series.deepest_drawdowns(read_usable_candles(spark, data_dir))
 
 
+def backtest_breakout_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trading on breakouts over 12, 60 and 180 candles would have done against holding."""
+    return backtest.breakout_results(read_usable_candles(spark, data_dir))
+
+
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of minute returns between every two symbols."""
     return correlation.minute_correlations(read_usable_candles(spark, data_dir))

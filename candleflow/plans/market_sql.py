@@ -199,3 +199,34 @@ SELECT symbol, via_asset, date_trunc('hour', window_start) AS hour_start, count(
     avg(ratio) AS mean_ratio, min(ratio) AS min_ratio, max(ratio) AS max_ratio
 FROM ratios GROUP BY 1, 2, 3
 """
+
+_BREAKOUTS = " UNION ALL ".join(
+    f"""SELECT symbol, {lookback} AS lookback, window_start, first_price, last_price,
+        lead(first_price) OVER along AS next_open,
+        CASE WHEN next_open IS NULL OR count(*) OVER before < {lookback} THEN NULL
+            WHEN last_price > max(last_price) OVER before THEN true
+            WHEN last_price < min(last_price) OVER before THEN false END AS buys
+    FROM usable WINDOW along AS (PARTITION BY symbol ORDER BY window_start),
+        before AS (along ROWS BETWEEN {lookback} PRECEDING AND 1 PRECEDING)"""
+    for lookback in (12, 60, 180)
+)
+
+BACKTEST_BREAKOUT_RULE = f"""
+WITH {USABLE_CANDLES}, signals AS ({_BREAKOUTS}),
+fills AS (
+    FROM signals WHERE buys IS NOT NULL
+    QUALIFY buys != lag(buys, 1, false) OVER (PARTITION BY symbol, lookback ORDER BY window_start)),
+trips AS (
+    SELECT symbol, lookback, next_open AS bought,
+        lead(next_open) OVER (PARTITION BY symbol, lookback ORDER BY window_start) AS sold
+    FROM fills QUALIFY buys),
+ends AS (
+    SELECT symbol, lookback, arg_min(first_price, window_start) AS opening,
+        arg_max(last_price, window_start) AS closing
+    FROM signals GROUP BY ALL)
+SELECT symbol, lookback, count(bought) AS round_trips,
+    count(*) FILTER (coalesce(sold, closing) > bought) AS winners,
+    coalesce(product(coalesce(sold, closing) / bought), 1) AS growth,
+    closing / opening AS hold_growth
+FROM ends LEFT JOIN trips USING (symbol, lookback) GROUP BY symbol, lookback, hold_growth
+"""
