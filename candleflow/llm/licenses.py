@@ -32,7 +32,8 @@ def scan_licenses(
     their highest priority on a scale from 0 to 1.
 
     A null or empty text has no words, no labels and the score 0. Each row is scanned on its own,
-    whatever its length. Input columns named like the added ones are replaced.
+    whatever its length and even if it is repeated. Input columns named like the added ones are
+    replaced. An empty table gives an empty one.
     """
     rows = wrap(docs, scan=license_scan(F.col(text_column), rules))
     return unwrap(rows.select("row", "scan.*"), "n_words", "detections", "labels", "score")

@@ -89,8 +89,8 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size``, ``source_size``, the source's ``target`` and the ``copies`` that the mix takes.
 
-    ``size`` is the number of words in ``text`` unless another measure is given. The result
-    depends on the rows and the seed alone, not on how the rows are partitioned.
+    ``size`` is the number of words in the whole ``text`` unless another measure is given. The
+    result depends on the rows and the seed alone, not on how the rows are partitioned.
 
     A null size is 0, and null sources form one source. A source of size 0 gets no copies. Every
     row counts as a document, also if it is repeated or has no id; rows that tie in source, size

@@ -62,7 +62,8 @@ def assign_shards(
     so even a key that most rows share is numbered by many tasks.
 
     Every row is kept. Null keys share one shard, and rows with the same id get neighbouring
-    slots. No other column is read. Input columns named ``shard`` or ``slot`` are replaced.
+    slots. No other column is read, so texts may be null or of any length. Input columns named
+    ``shard`` or ``slot`` are replaced. An empty table gives an empty one.
     """
     shuffled = F.xxhash64(F.lit("slot"), id_column)
     placed = wrap(

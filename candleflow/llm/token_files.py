@@ -53,9 +53,9 @@ def write_token_files(
     Tokens take 2 bytes if the vocabulary allows. Without ``parts``, Spark's shuffle settings size
     them. A task streams its part, and a repeated task writes the same bytes under the same names.
 
-    A null or empty text is only its end id. Every row is written: rows without an id come first,
-    and rows with the same id follow one another in a repeatable order. Other columns are ignored.
-    An empty table gives an empty manifest.
+    A null or empty text is only its end id, and a long one is never cut. Every row is written: rows
+    without an id come first, and rows with the same id follow one another in a repeatable order.
+    Other columns are ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     address = new_output(spark, folder)

@@ -137,7 +137,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, to every row, replacing a column of that name.
 
-    A score depends on the whole text and on nothing else. A null text scores as an empty one.
+    A score depends on the whole text, however long, and on nothing else, so repeated rows score
+    alike. A null text scores as an empty one. An empty table gives an empty one.
     """
     return docs.withColumn("score", model.score(F.col(text_column)))
 
@@ -145,7 +146,7 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: SubwordClassifier, threshold: float, text_column: str = "text"
 ) -> DataFrame:
-    """The unchanged rows of ``docs`` whose score is below ``threshold``."""
+    """The unchanged rows of ``docs`` that ``score_toxicity`` puts strictly below ``threshold``."""
     return docs.where(model.score(F.col(text_column)) < threshold)
 
 

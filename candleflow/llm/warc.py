@@ -97,7 +97,7 @@ def write_warc(
     Null HTML is an empty payload, and a missing capture time is the start of 1970. White space,
     control characters and non-ASCII in a URL are percent-encoded. A null URL or id reads back as
     null, and a null id counts as the largest. A row repeated in full gives the same record again.
-    Other columns are ignored. An empty table gives no archives.
+    No payload is ever cut. Other columns are ignored. An empty table gives no archives.
     """
     spark = pages.sparkSession
     address = new_output(spark, folder)
