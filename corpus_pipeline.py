@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, and any further ones, unchanged. Texts are used
+whole, however long, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
