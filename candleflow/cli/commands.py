@@ -93,7 +93,9 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Compact the finished days or hours of a store, and list the folders no longer needed."""
     files.require(spark, options.store)
-    table = (store.batched_store if options.batched else candle_store)(spark, options.store)
+    table = candle_store(spark, options.store)
+    if table.partitions() and "last_batch_id" in spark.read.parquet(options.store).columns:
+        table = store.batched_store(spark, options.store)
     compacted = store.compact_finished(table)
     print(f"{len(compacted)} partitions compacted", *table.superseded(), sep="\n")
 

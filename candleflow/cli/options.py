@@ -60,7 +60,6 @@ def build_parser() -> ArgumentParser:
 
     add = command("compact", commands.compact)
     add("--store", required=True, help="folder of the candle store")
-    add("--batched", action="store_true", help="the store's candles carry batch ids")
 
     chain = (_pages, _initial_cursors, _tail, _window, _delay)
     add = command("end-to-end", commands.end_to_end, *chain)

@@ -42,6 +42,8 @@ _TICKER = record(
     low=DOUBLE,
 )
 _TICKER_BUCKETS = 4
+# No part of the ticker is ever finished, so its stream compacts it: by default every five minutes.
+_TICKER_COMPACTION_BATCHES = 60
 
 _RULE_COUNT = record(
     hour_start=TIMESTAMP, rule=STRING, checked=LONG, violations=LONG, undecided=LONG
@@ -69,7 +71,13 @@ def start_ticker(messages: DataFrame, table: KeyedTable, run: Run) -> StreamingQ
     )
     totals = valid_messages(messages).groupBy("symbol").agg(last.alias("last"), *trade_totals())
     changed = totals.select("*", "last.*").select(*_TICKER.names)
-    return run.for_each_batch(changed, lambda batch, _: table.upsert(batch), mode="update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch)
+        if (batch_id + 1) % _TICKER_COMPACTION_BATCHES == 0:
+            table.compact()
+
+    return run.for_each_batch(changed, write, mode="update")
 
 
 def price_jumps(ticks: DataFrame, tolerance: float = 0.01) -> DataFrame:

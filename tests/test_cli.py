@@ -5,15 +5,16 @@ from unittest.mock import patch
 import pytest
 
 from candleflow.cli import main
+from candleflow.jobs.store import apply_batches, batched_store
 from candleflow.plans import store_sql, streams_sql
-from candleflow.schemas import PAGE, TRADE
+from candleflow.schemas import CANDLE_BATCH, PAGE, TRADE
 from candleflow.sinks.connectors import KafkaLog, to_kafka_records
 from candleflow.sinks.json_lines import LiveTail
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sinks.trade_log import TradeLog
 from candleflow.streaming.log_consumers import read_archive
 from candleflow.streaming.progress import ProgressLog
-from tests.building import Inbox, element, page, without
+from tests.building import Inbox, candle, element, frame, page, without
 from tests.comparing import assert_same_rows, run_sql, values
 
 
@@ -174,3 +175,12 @@ def test_a_live_store_is_repaired_and_compacted(spark, tmp_path, candleflow, cap
     assert candleflow("compact --store {out}/store") == 0
     assert capsys.readouterr().out.splitlines() == ["1 partitions compacted", *store.superseded()]
     assert values(store.versions(), "trade_count") == [1, 2]
+
+
+def test_compacting_a_store_of_batches_keeps_the_highest_batch(spark, tmp_path, candleflow):
+    store = batched_store(spark, f"{tmp_path}/store")
+    for batch_id in (2, 1):
+        rows = [{"batch_id": batch_id, **candle("A", seconds, batch_id)} for seconds in (0, 86_400)]
+        apply_batches(frame(spark, CANDLE_BATCH, rows), store)
+    assert candleflow("compact --store {out}/store") == 0
+    assert values(store.versions(["2024-01-01"]), "high", "first_batch_id") == [(2.0, 1)]
