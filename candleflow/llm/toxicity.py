@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.llm.batches import text_spans
@@ -44,7 +44,7 @@ class Training:
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.05
-    sparsity: float = 1e-4
+    sparsity: float = 2e-5
     seed: int = 0
 
 
@@ -123,10 +123,13 @@ def train_toxicity(
     texts = id_and_text(docs, id_column, text_column).join(F.broadcast(clean.union(toxic)), "id")
     drawn = materialize(one_per_id(texts, F.xxhash64("text")).fillna(""), "labelled-sample")
 
-    # Only the sizes of the drawn texts are ranked in one place, a class at a time.
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw", "id"))
-    fitting = drawn.select("id", (so_far <= training.sample_bytes // 2).alias("fits")).where("fits")
-    sample = drawn.join(F.broadcast(fitting), "id", "semi").toArrow().sort_by("id")
+    room, chosen = [training.sample_bytes // 2] * 2, ["NULL"]
+    sizes = drawn.select("draw", "id", "label", F.octet_length("text"))
+    for _, doc_id, label, size in sorted(sizes.collect()):
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append(f"{doc_id}L")
+    sample = drawn.where(f"id IN ({', '.join(chosen)})").toArrow().sort_by("id")
     return SubwordClassifier.fit(
         sample["text"].combine_chunks(), sample["label"].to_numpy(), training
     )

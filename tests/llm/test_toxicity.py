@@ -85,6 +85,8 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     docs = documents(spark, [(n, "x" * (100 if n % 2 else 10)) for n in range(100)])
     marks = labels(spark, [(n, n % 2) for n in range(100)])
     assert train_toxicity(docs, marks, Training(sample_rows=20, sample_bytes=800)) == [10, 4]
+    giants = documents(spark, [(n, "x" * (10 if n < 6 else 1000)) for n in range(100)])
+    assert train_toxicity(giants, marks, Training(sample_bytes=800)) == [3, 3]
 
 
 def test_without_both_classes_all_texts_score_alike(spark):
