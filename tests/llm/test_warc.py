@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candleflow.llm.capture_index import capture_history, index_captures, merge_runs, url_key
-from candleflow.llm.warc import read_captures, read_warc, write_warc
+from candleflow.llm.storage import creating
+from candleflow.llm.warc import list_archives, read_captures, read_warc, write_warc
 from tests.llm.corpus import prose, with_clashes
 
 
@@ -115,3 +116,15 @@ def test_url_keys(url, key):
 @given(st.lists(st.lists(st.integers(0, 30)).map(sorted)))
 def test_the_loser_tree_sorts(runs):
     assert list(merge_runs(runs)) == sorted(item for run in runs for item in run)
+
+
+def test_what_a_lost_executor_left_behind_is_not_read(spark, tmp_path):
+    write_warc(pages(spark, [(1, "u", "a")]), str(tmp_path))
+    (file,) = tmp_path.glob("*.warc.gz")
+    (tmp_path / "part-of-a-lost-attempt.warc.gz").write_bytes(file.read_bytes())
+    with pytest.raises(OSError), creating(str(file)) as draft:
+        draft.write(b"half")
+        raise OSError
+    assert [
+        row.payload for row in read_warc(list_archives(spark, str(tmp_path))).collect()
+    ] == [b"a"]
