@@ -71,8 +71,8 @@ def misfiled_documents(documents: DataFrame) -> DataFrame:
     No upsert ever reaches such a document, whatever its other fields hold. It is ``duplicated`` if
     another document names the same window or is stored under the ``proper_id``.
     """
-    named = check_documents(documents).select("doc_id", document_id().alias("proper_id"))
-    named = materialize(named, "document-ids")
+    proper_id = F.when(F.col("symbol") != "", document_id()).alias("proper_id")
+    named = materialize(check_documents(documents).select("doc_id", proper_id), "document-ids")
     claims = named.select(F.explode(F.array_distinct(F.array(*named.columns))).alias("proper_id"))
     crowded = claims.groupBy("proper_id").agg((F.count("*") > 1).alias("duplicated"))
     strays = named.where("doc_id != proper_id").join(splittable(crowded), "proper_id")
