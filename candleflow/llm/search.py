@@ -24,10 +24,11 @@ from candleflow.workspace import materialize
 # The vector components in a block. Blocks shrink up to 32-fold to occupy a wide cluster.
 BLOCK_VALUES = 1 << 20
 _SHRINK = 32
-# The candidates that are scored first. Each further step takes twice as many.
-_FIRST_STEP = 64
-# Bounds are loosened by this share of the squared lengths, which covers all rounding errors.
-_SLACK = 1e-9
+# Candidates are scored in steps that double, up to a size that stays in the processor's cache.
+_FIRST_STEP, _LARGEST_STEP = 64, 1024
+# Bounds are worked out in single precision, on vectors scaled to a length of at most 1. They are
+# loosened by many times their rounding error.
+_SLACK = 1e-5
 
 
 class PivotTable:
@@ -36,7 +37,8 @@ class PivotTable:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: int):
         self.ids, self.vectors = ids, vectors
         self.scored = 0
-        points = vectors.astype(np.float64)
+        self._unit = _lengths(vectors).max() or 1.0
+        points = vectors / self._unit
         self._squares = np.square(points).sum(axis=1)
         chosen, distances = [], []
         remoteness = self._squares
@@ -44,34 +46,36 @@ class PivotTable:
             chosen.append(remoteness.argmax())
             distances.append(np.linalg.norm(points - points[chosen[-1]], axis=1))
             remoteness = np.minimum(remoteness, distances[-1]) if chosen[1:] else distances[0]
-        self._pivots, self._distances = points[chosen], np.array(distances)
+        self._pivots, self._distances = points[chosen], np.array(distances, np.float32)
+        self._gaps = np.empty_like(self._distances)
 
     def search(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best vectors, best first, but for the id ``skip``."""
-        ceilings = self._ceilings(query.astype(np.float64))
+        ceilings = self._ceilings(query)
         order = np.argsort(-ceilings)
         if skip is not None:
             order = order[self.ids[order] != skip]
         ids, scores = self.ids[:0], np.empty(0, self.vectors.dtype)
         step = max(k, _FIRST_STEP)
-        while len(order):
-            rows, order, step = order[:step], order[step:], 2 * step
-            found = self.vectors[rows] @ query
+        # A bound equal to the k-th score may still win the tie by its id.
+        while len(order) and (len(ids) < k or ceilings[order[0]] >= scores[-1]):
+            rows, order, step = order[:step], order[step:], min(2 * step, _LARGEST_STEP)
+            found = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
             self.scored += len(rows)
             if len(ids) == k:
                 rows, found = rows[found >= scores[-1]], found[found >= scores[-1]]
-            ids, scores = np.append(ids, self.ids[rows]), np.append(scores, found)
+            ids, scores = np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, found])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            # A bound equal to the k-th score may still win the tie by its id.
-            order = order[ceilings[order] >= scores[-1]]
         return ids, scores
 
     def _ceilings(self, query: np.ndarray) -> np.ndarray:
-        gaps = self._distances - np.linalg.norm(self._pivots - query, axis=1)[:, None]
+        """For each vector, a value that its inner product with ``query`` cannot exceed."""
+        length = _lengths(query) or 1.0
+        to_pivots = np.linalg.norm(self._pivots - query / length, axis=1)
+        gaps = np.subtract(self._distances, to_pivots.astype(np.float32)[:, None], out=self._gaps)
         nearest = np.abs(gaps, out=gaps).max(axis=0)
-        slack = _SLACK * (query @ query + self._squares.max())
-        return (query @ query + self._squares - np.square(nearest)) / 2 + slack
+        return ((1 + self._squares - np.square(nearest)) / 2 + _SLACK) * length * self._unit
 
 
 def top_k_search(
@@ -126,12 +130,17 @@ def top_k_search(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors so short that their squares would vanish."""
+    return np.hypot.reduce(vectors, axis=-1, dtype=np.float64, initial=0)
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> DataFrame:
     rows = rows.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).cast(f"array<{kind}>").alias("vector"),
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    limit = 2.0**63 * (1 - _SLACK) if kind == "long" else 1e307
+    limit = 9.22e18 if kind == "long" else 1e307
     rows = one_per_id(rows.where(is_finite(F.col("vector")) & (square < limit)), F.col("vector"))
     return materialize(rows.withColumn("length", F.size("vector")), "vectors")
