@@ -16,10 +16,10 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def text_spans(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with about ``SLICE_BYTES`` of text each. No text is ever cut."""
+def text_spans(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows with about ``size`` bytes of text each. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    _, starts = np.unique(offsets_of(sizes)[1:] // SLICE_BYTES, return_index=True)
+    _, starts = np.unique(offsets_of(sizes)[1:] // size, return_index=True)
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -28,6 +28,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span in text_spans(batch["text"]):
             yield batch[span]
+            # Arrow would keep freed pages for itself, on top of those that NumPy uses next.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

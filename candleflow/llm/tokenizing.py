@@ -7,10 +7,11 @@ exactly that of encoding whole texts, which is how all other tokenizers are run.
 
 import json
 import os
-from itertools import batched, islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,10 +20,11 @@ from candleflow.llm.batches import flat_bytes
 # In a DataFrame, a run of token ids is a binary value that holds them in this type.
 TOKEN = np.dtype("<u4")
 
-# A worker remembers up to this many words of up to this many characters: some 130 MB.
-REMEMBERED_WORDS = 690_000
-REMEMBERED_LENGTH = 32
+# What a worker spends on remembering words: enough for some 800,000.
+REMEMBERED_BYTES = 32 << 20
 
+_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
+_MOST_CHUNKS = 256
 _WORDS_PER_CALL = 1024
 # The split pattern of the tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -65,8 +67,7 @@ class DocumentEncoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        tokens, word_offsets = flat_bytes(encoded.take(words.indices))
+        tokens, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
         ended = np.insert(tokens.view(TOKEN), offsets[1:], self.end_id)
         return ended, offsets + np.arange(len(offsets))
@@ -86,30 +87,31 @@ class DocumentEncoder:
         opens_word[bounds] = False
         return starts | (space & opens_word[1:])
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        tokenizer, known = self._shared.value
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``. Only new ones go to the tokenizer."""
+        _, memory = self._shared.value
+        known = memory.get("words", _WORDS.empty_table())
+        found = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        learnt = pa.table([new, pa.array(self._tokenize(new), pa.binary())], schema=_WORDS)
+        known = pa.concat_tables([known, learnt])
+        # Common words turn up early, so the newest are worth the least.
+        while known.nbytes > REMEMBERED_BYTES:
+            known = known[: len(known) * 3 // 4]
+        scattered = known["ids"].num_chunks > _MOST_CHUNKS
+        memory["words"] = known.combine_chunks() if scattered else known
+        both = pa.concat_tables([found, learnt])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _tokenize(self, words: pa.Array) -> Iterator[bytes]:
+        tokenizer, _ = self._shared.value
         tokenizer.encode_special_tokens = self._special_as_text
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        found = list(map(known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            new = [words[at] for at in places]
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                _forget_newest(known)
-            encodings = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for at, word, encoding in zip(places, new, encodings):
-                found[at] = np.array(encoding.ids, TOKEN).tobytes()
-                if len(word) <= REMEMBERED_LENGTH:
-                    known[word] = found[at]
-        return found
-
-
-def _forget_newest(known: dict[str, bytes]) -> None:
-    """Make room. Common words turn up early, so the newest half is worth the least."""
-    oldest = dict(islice(known.items(), len(known) // 2))
-    known.clear()
-    known.update(oldest)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_pylist()
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoding.ids, TOKEN).tobytes()
 
 
 def _keeps_words_apart(settings: dict) -> bool:

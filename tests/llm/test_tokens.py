@@ -40,7 +40,7 @@ def encoded(encoder: DocumentEncoder, texts: list[str | None]) -> list[list[int]
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
 def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 3000)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 100_000)
     draw = random.Random(0)
     texts = [
         None, "", *("".join(draw.choices(AWKWARD, k=draw.randrange(9))) for _ in range(20_000))
