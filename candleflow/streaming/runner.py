@@ -135,14 +135,20 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
 def catch_up(query: StreamingQuery, batches: int) -> None:
     """Wait until ``query`` has read data in a batch after its first ``batches``, and is idle again.
 
-    Spark's own wait can end on a look at the source that began just before the data landed.
+    By then it has also run the batch that closes windows. Spark's own wait could end on a look at
+    the source that began just before the data landed.
     """
 
     def has_read() -> bool:
         return any(p.numInputRows and p.batchId >= batches for p in query.recentProgress)
 
+    def is_idle() -> bool:
+        status = query.status
+        busy = status["isDataAvailable"] or status["isTriggerActive"]
+        return status["message"].startswith("Waiting") and not busy
+
     wait_until(query, has_read, poll_seconds=0.1)
-    query.processAllAvailable()
+    wait_until(query, is_idle)
 
 
 def finished_batches(query: StreamingQuery) -> int:

@@ -1,6 +1,7 @@
 """Builders of small inputs. Every symbol, price and message in the tests is made up."""
 
 import json
+import os
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import count
@@ -112,3 +113,10 @@ class Inbox:
         hidden = self._folder / "_landing"
         pq.write_table(arrow_table(self._schema, rows), hidden)
         hidden.rename(self._folder / f"{next(self._numbers)}.parquet")
+
+    def garble(self) -> None:
+        """Make the landed files unreadable on purpose, while keeping their sizes and times."""
+        for file in self._folder.iterdir():
+            status = file.stat()
+            file.write_bytes(bytes(status.st_size))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))

@@ -1,6 +1,5 @@
 """Loading behind cursors loses and repeats nothing, wherever a run stops."""
 
-import os
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -151,12 +150,9 @@ def test_loading_opens_only_new_or_changed_files(spark, tmp_path, cursors):
 
     archive.land([trade("AAA", 3)])
     assert load() == [3]
-    # The old file is garbled on purpose, keeping its size and time: opening it would fail.
-    old = tmp_path / "archive/0.parquet"
-    status = old.stat()
-    old.write_bytes(bytes(status.st_size))
-    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    archive.garble()
     archive.land([trade("AAA", 4)])
     assert load() == [4]
-    pq.write_table(arrow_table(TRADE, [trade("AAA", 3), trade("AAA", 5)]), old)
+    longer = arrow_table(TRADE, [trade("AAA", 3), trade("AAA", 5)])
+    pq.write_table(longer, tmp_path / "archive/0.parquet")
     assert load() == [5]

@@ -14,7 +14,7 @@ from candleflow.schemas import CANDLE, CANDLE_BATCH, CURSOR, DOCUMENT, TRADE
 from candleflow.sinks.json_lines import BatchFeed
 from candleflow.sinks.keyed_table import candle_store
 from candleflow.sources.tables import read_table
-from tests.building import at, candle, document, frame, millis, trade
+from tests.building import Inbox, at, candle, document, frame, millis, trade
 from tests.comparing import assert_same_rows, rows_of, values
 
 
@@ -47,6 +47,23 @@ def test_a_refresh_keeps_older_trades_and_moves_the_cursors(spark, tmp_path):
     assert values(cursors.read(), "last_trade_id") == [3]
 
 
+def test_a_refresh_finds_new_files_and_the_older_trades_of_their_windows(spark, tmp_path):
+    store, archive = candle_store(spark, f"{tmp_path}/store"), Inbox(spark, tmp_path / "in", TRADE)
+    initial = frame(spark, CURSOR, [{"symbol": "AAA", "last_trade_id": 0}])
+    cursors = cursor_table(spark, str(tmp_path / "cursors"), initial)
+
+    def refresh() -> list:
+        rebuilt = jobs.refresh(spark.read.schema(TRADE).parquet(f"{tmp_path}/in"), store, cursors)
+        return values(rebuilt, "window_start", "trade_count", "new_trades")
+
+    archive.land([trade("AAA", 1, 0), trade("AAA", 2, 6)])
+    assert refresh() == [(at(0), 1, 1), (at(5), 1, 1)]
+    archive.land([trade("AAA", 3, 7), trade("AAA", 1, 8, ingest_time=millis(50))])
+    assert refresh() == [(at(5), 2, 1)]
+    archive.garble()
+    assert refresh() == []
+
+
 def test_an_old_batch_replayed_late_changes_nothing(spark, tmp_path):
     store = jobs.batched_store(spark, str(tmp_path / "store"))
     for batch_id in (1, 2, 1):
