@@ -7,7 +7,8 @@ exactly that of encoding whole texts, which is how all other tokenizers are run.
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from candleflow.llm.batches import flat_bytes
+from candleflow.llm.batches import binary_runs, flat_bytes
 
 # In a DataFrame, a run of token ids is a binary value that holds them in this type.
 TOKEN = np.dtype("<u4")
@@ -25,7 +26,9 @@ REMEMBERED_BYTES = 32 << 20
 
 _WORDS = pa.schema({"word": pa.large_string(), "ids": pa.binary()})
 _MOST_CHUNKS = 256
-_WORDS_PER_CALL = 1024
+_WORDS_PER_ROW = 64
+_TEXTS_PER_CALL = 32
+_DIGIT = "0"
 # The split pattern of the tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which white space beyond ASCII begins in UTF-8.
@@ -92,8 +95,7 @@ class DocumentEncoder:
         _, memory = self._shared.value
         known = memory.get("words", _WORDS.empty_table())
         found = known.filter(pc.is_in(known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, found["word"])))
-        learnt = pa.table([new, pa.array(self._tokenize(new), pa.binary())], schema=_WORDS)
+        learnt = self._learn(words.filter(pc.invert(pc.is_in(words, found["word"]))))
         known = pa.concat_tables([known, learnt])
         # Common words turn up early, so the newest are worth the least.
         while known.nbytes > REMEMBERED_BYTES:
@@ -103,15 +105,30 @@ class DocumentEncoder:
         both = pa.concat_tables([found, learnt])
         return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
-    def _tokenize(self, words: pa.Array) -> Iterator[bytes]:
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """``words``, in any order, with their ids.
+
+        Each text costs the library as much as a word does. So words that consist of letters are
+        sent in rows, each followed by a digit, at which both known layouts end a word.
+        """
+        lettered = pc.and_(pc.match_substring_regex(words, r"^[ \n]?\pL+$"), self._by_word)
+        plain, others = words.filter(lettered), words.filter(pc.invert(lettered))
+        rows = (_DIGIT.join([*row, ""]) for row in batched(plain.to_pylist(), _WORDS_PER_ROW))
+        tokens = np.concatenate([np.empty(0, TOKEN), *self._tokenize(rows)])
+        ends = np.flatnonzero(tokens == tokens[-1:])
+        runs = binary_runs(np.delete(tokens, ends), np.append(0, ends - np.arange(len(ends))))
+        rest = pa.array([ids.tobytes() for ids in self._tokenize(others.to_pylist())], pa.binary())
+        columns = [pa.concat_arrays([plain, others]), pa.concat_arrays([runs, rest])]
+        return pa.table(columns, schema=_WORDS)
+
+    def _tokenize(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         tokenizer, _ = self._shared.value
         tokenizer.encode_special_tokens = self._special_as_text
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
+        for some in batched(texts, _TEXTS_PER_CALL):
             for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN).tobytes()
+                yield np.array(encoding.ids, TOKEN)
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -119,9 +136,11 @@ def _keeps_words_apart(settings: dict) -> bool:
     for token in settings["added_tokens"]:
         if token["lstrip"] or token["rstrip"] or token["single_word"]:
             return False
-        if set(token["content"]) & set(" \n.,"):
+        if set(token["content"]) & set(" \n.," + _DIGIT):
             return False
-    if settings["model"].get("dropout"):
+    model = settings["model"]
+    digit = _DIGIT + (model.get("end_of_word_suffix") or "")
+    if model["type"] != "BPE" or model["dropout"] or digit not in model["vocab"]:
         return False
     match settings["normalizer"], settings["pre_tokenizer"]:
         case None, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}:
