@@ -27,6 +27,7 @@ RANGE_CAPTURES = 200_000
 # These two bound the splitters, which are broadcast. Any splitters give the same order.
 MOST_RANGES = 1 << 17
 SPLITTER_LENGTH = 512
+_KEYS_PER_SPLITTER = 200
 
 # Scheme, host, port, path and query.
 _URL = re.compile(r"(\w+)://(?:[^/?]*@)?(?:www\d*\.)?([^/?]*?)(?::(\d*))?(/[^?]*)?(?:\?(.*))?")
@@ -119,9 +120,11 @@ def _sort_key(capture: Capture) -> str:
 
 def _splitters(runs: DataFrame) -> list[str]:
     """Keys that cut the entries into ranges of about equal size."""
-    ranges = max(parallelism(runs.sparkSession), -(-runs.count() // RANGE_CAPTURES))
+    count = max(runs.count(), 1)
+    ranges = min(max(parallelism(runs.sparkSession), -(-count // RANGE_CAPTURES)), MOST_RANGES)
     keys = runs.select(F.substring("sort_key", 1, SPLITTER_LENGTH).alias("key"))
-    spread = keys.repartitionByRange(min(ranges, MOST_RANGES), "key")
+    drawn = keys.sample(min(1.0, ranges * _KEYS_PER_SPLITTER / count), seed=0)
+    spread = drawn.repartitionByRange(ranges, "key")
     lowest = spread.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key"))
     return sorted(row["key"] for row in lowest.collect())[1:]
 
