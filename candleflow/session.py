@@ -17,8 +17,7 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # JSON compresses so well that a megabyte of it is much work, so splits may be small.
-            "spark.sql.files.openCostInBytes": "128k",
+            # A megabyte of rows can be hundreds of files to write, so let more cores share it.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             # Recording the call site of every column slows down plans built per micro-batch.
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -20,17 +20,21 @@ TABLES = {
     "saved_offsets": schemas.READER_POSITION,
 }
 
+# A session setting. If given, tables of JSON text are shuffled to that many tasks before parsing.
+PARSE_TASKS = "spark.candleflow.parseTasks"
+_JSON_TABLES = ("trade_pages", "trade_messages", "candle_docs")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _shared_out(spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet"), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table as a stream: what is there now in one batch, then files as they land."""
     # The file source accepts a single file only when its path is written as a pattern.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return spark.readStream.schema(TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return _shared_out(stream_files(spark, f"{folder}/{{{name}.parquet}}", TABLES[name]), name)
 
 
 def stream_files(
@@ -39,3 +43,8 @@ def stream_files(
     """Parquet files as they land, oldest first, in batches of up to ``batch_size`` files."""
     limit = {"maxFilesPerTrigger": batch_size} if batch_size else {}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
+def _shared_out(table: DataFrame, name: str) -> DataFrame:
+    tasks = table.sparkSession.conf.get(PARSE_TASKS, None)
+    return table.repartition(int(tasks)) if tasks and name in _JSON_TABLES else table

@@ -13,7 +13,7 @@ from candleflow.operators.joins import join_lookup
 from candleflow.operators.messages import valid_messages
 from candleflow.operators.series import BLOCK, Series, block_bits
 from candleflow.plans import export, feed, ingest, market, store, trading
-from candleflow.sources.tables import read_table
+from candleflow.sources.tables import PARSE_TASKS, read_table
 
 
 def physical_plan(result) -> str:
@@ -118,6 +118,15 @@ def test_a_single_busy_symbol_is_cut_into_bounded_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] == 2 ** block_bits(spark)
 
 
+def test_json_is_shuffled_for_parsing_only_on_request(spark, tables):
+    assert not steps(physical_plan(read_table(spark, tables, "candle_docs")), "Exchange")
+    spark.conf.set(PARSE_TASKS, 3)
+    try:
+        assert steps(physical_plan(read_table(spark, tables, "candle_docs")), "Exchange")
+    finally:
+        spark.conf.unset(PARSE_TASKS)
+
+
 def test_a_cluster_takes_no_width_from_the_cores_that_it_has_just_now(spark):
     width = "spark.sql.shuffle.partitions"
     chosen = spark.conf.get(width)
