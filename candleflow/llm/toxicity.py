@@ -25,6 +25,8 @@ from candleflow.workspace import materialize
 _LEAST_SURPRISE = 4.0
 # A subword is a tiny share of its text, so its vector must move in steps this much larger.
 _STRIDE = 25.0
+# Text taken apart at once. Its subwords take some hundred times as much memory.
+_SLICE_BYTES = 1 << 19
 _SAVED = "buckets array<long>, vectors array<double>, output array<double>, bias array<double>"
 
 
@@ -87,7 +89,7 @@ class SubwordClassifier:
         evidence = np.zeros(BUCKETS, np.float32)
         evidence[self.buckets] = np.diff(self.vectors @ self.output)[:, 0]
         margins = np.full(len(texts), self.bias[1] - self.bias[0], np.float64)
-        for span in text_spans(texts):
+        for span in text_spans(texts, _SLICE_BYTES):
             margins[span] += SubwordBags(texts[span]).means(evidence)
         return (1 + np.tanh(margins / 2)) / 2
 
@@ -154,7 +156,7 @@ def drop_toxic(
 
 
 def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
-    for span in text_spans(texts):
+    for span in text_spans(texts, _SLICE_BYTES):
         yield from SubwordBags(texts[span]).each()
 
 
