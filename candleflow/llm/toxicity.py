@@ -108,21 +108,24 @@ def train_toxicity(
 ) -> SubwordClassifier:
     """Fit a model to a repeatable sample of the ``docs`` that have a label of 0 or 1.
 
+    Labels of other documents take no room in the sample, so they may cover a far larger corpus.
     Only texts are features. Rows with a null id or label are not used, and a null text is empty.
     An id counts once, as toxic if any of its labels says so. Without examples of both classes
     nothing can be learnt: every text then gets the same score, which is 0.5 without any example.
     """
+    texts = id_and_text(docs, id_column, text_column)
     labelled = (
         labels.where(F.col(id_column).isNotNull() & F.col(label_column).cast("int").isin(0, 1))
         .groupBy(F.col(id_column).cast("long").alias("id"))
         .agg(F.max(F.col(label_column).cast("int")).alias("label"))
+        .join(texts.select("id").distinct(), "id", "semi")
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
     )
     clean, toxic = (
         labelled.where(F.col("label") == label).orderBy("draw").limit(training.sample_rows // 2)
         for label in (0, 1)
     )
-    texts = id_and_text(docs, id_column, text_column).join(F.broadcast(clean.union(toxic)), "id")
+    texts = texts.join(F.broadcast(clean.union(toxic)), "id")
     drawn = materialize(one_per_id(texts, F.xxhash64("text")).fillna(""), "labelled-sample")
 
     room, chosen = [training.sample_bytes // 2] * 2, ["NULL"]

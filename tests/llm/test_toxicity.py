@@ -89,6 +89,15 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     assert train_toxicity(giants, marks, Training(sample_bytes=800)) == [3, 3]
 
 
+def test_labels_of_absent_documents_take_no_room_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(
+        SubwordClassifier, "fit", lambda texts, marks, _: np.bincount(marks).tolist()
+    )
+    docs = documents(spark, [(n, "x") for n in range(30)])
+    marks = labels(spark, [(n, n % 2) for n in range(3000)])
+    assert train_toxicity(docs, marks, Training(sample_rows=20)) == [10, 10]
+
+
 def test_without_both_classes_all_texts_score_alike(spark):
     texts = pa.array(["chuzzwit", "bala", "chuzzwit"])
     blank = train_toxicity(documents(spark, []), labels(spark, []))
