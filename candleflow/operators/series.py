@@ -10,6 +10,7 @@ import math
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 # Rows smoothed by one closed formula: few enough for decay ** -rows to stay far from overflow.
 _RUN_ROWS = 256
 _LEAST_DECAY = 0.3
+# A tier joins up to 2 ** _TIER_BITS blocks. Two of them leave a 64-bit id at most 22 bits.
+_TIER_BITS, _COUNTER_TIERS = 16, 2
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -45,20 +48,23 @@ class Series:
     """Rows in ``order`` per ``keys``, with a ``block`` number that never falls along that order.
 
     Keys and order must not be null, and the order must be unique within a key. All columns of
-    ``rows`` are shuffled, so select the needed ones first.
+    ``rows`` are shuffled, so select the needed ones first. Where blocks may be nearly as many as
+    rows, neighbours are sought in ``tiers`` of ever wider blocks before they are along the key.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: str
     block: Column
+    tiers: int = 0
 
     @classmethod
     def by_counter(
         cls, rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "trade_id"
     ) -> "Series":
         """A series along an integer such as a trade id or a log offset."""
-        return cls(rows, keys, order, F.shiftright(order, block_bits(rows.sparkSession)))
+        block = F.shiftright(order, block_bits(rows.sparkSession))
+        return cls(rows, keys, order, block, _COUNTER_TIERS)
 
     @classmethod
     def by_time(
@@ -129,19 +135,22 @@ class Series:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
 
         Most rows find their neighbours in their own block. The rest are computed from the first
-        and last few rows of every block, laid end to end.
+        and last few rows of every block, laid end to end. Each tier treats those in the same way.
         """
         position = F.row_number().over(self.in_block)
         size = F.count("*").over(self.in_block.rowsBetween(*WHOLE))
-        placed = self.blocked.withColumns({"_above": position - 1, "_below": size - position})
         inside = (F.col("_above") >= before) & (F.col("_below") >= after)
-        inner = placed.withColumns(dict(columns(self.in_block))).where(inside)
-        seams = (
-            placed.where(F.least("_above", "_below") < before + after)
-            .withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(self.order))))
-            .where(~inside)
-        )
-        return inner.unionByName(seams).drop(BLOCK, "_above", "_below")
+        wider = {BLOCK: F.shiftright(BLOCK, _TIER_BITS), "_open": F.col("_open") & ~inside}
+        seams, done = self.blocked.withColumn("_open", F.lit(True)), []
+        for _ in range(1 + self.tiers):
+            placed = seams.withColumns({"_above": position - 1, "_below": size - position})
+            computed = placed.withColumns(dict(columns(self.in_block)))
+            done.append(computed.where(F.col("_open") & inside))
+            seams = placed.where(F.least("_above", "_below") < before + after).withColumns(wider)
+        along_key = Window.partitionBy(*self.keys).orderBy(self.order)
+        rest = seams.withColumns(dict(columns(along_key))).where("_open")
+        every_row = reduce(lambda some, more: some.unionByName(more), [*done, rest])
+        return every_row.drop(BLOCK, "_above", "_below", "_open")
 
     def decayed_sums(self, decays: Mapping[str, float]) -> DataFrame:
         """Replace each named column ``u`` by ``s``, where ``s[t] = decay * s[t - 1] + u[t]``.

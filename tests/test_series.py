@@ -62,6 +62,19 @@ def test_neighbours(series, before, after):
     assert_same_rows(result, wanted)
 
 
+@pytest.mark.parametrize("step", [2**12, 2**26, 2**42, 2**52])
+def test_neighbours_among_sparse_ids(spark, step):
+    def spread(rows: list[dict]) -> list[dict]:
+        return [{**row, "place": row["place"] * step} for row in rows]
+
+    series = Series.by_counter(frame(spark, SCHEMA, spread(expected())), ["key"], "place")
+    result = series.with_neighbours(
+        lambda window: {"near": F.sum("value").over(window.rowsBetween(-2, 1))}, 2, 1
+    )
+    wanted = expected(near=lambda v: [sum(v[max(0, i - 2) : i + 2]) for i in range(len(v))])
+    assert_same_rows(result, spread(wanted))
+
+
 @pytest.mark.parametrize("decay", [0.3, 0.999])
 def test_decayed_sums(series, decay):
     wanted = expected(value=lambda v: accumulate(v, lambda state, step: decay * state + step))
