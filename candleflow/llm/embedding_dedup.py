@@ -3,34 +3,41 @@
 Between unit vectors, a cosine threshold is a distance ``r``. Pivots partition each group of
 vectors: a vector is at home in the cell of its nearest pivot. By the triangle inequality, it can
 have a partner in another cell only if that cell's pivot is at most ``2 r`` farther away than its
-own, and it is copied to those cells as a guest. Then the cells are joined independently.
+own, and it is copied to those cells as a guest. Crowded cells are partitioned again by pivots of
+their own, so the number of cells grows with the table. Then the cells are joined independently.
+
+The vectors within ``r / 2`` of their pivot are its core. All of them are linked with one another,
+so a large group of near copies is counted instead of compared.
 
 The pivots decide only how much is compared, never the result. With little structure in many
 dimensions most cells border on each other, and the work nears that of comparing all of a group.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from candleflow.llm.frames import one_per_id
+from candleflow.llm.frames import group_salts, join_groups, one_per_id
 from candleflow.llm.tiles import heavy_cells, in_tiles, unite
 from candleflow.llm.vectors import as_matrix, is_finite
 from candleflow.operators.graph import connected_components
+from candleflow.operators.joins import join_lookup
 from candleflow.workspace import materialize
 
 # The vectors on one side of a tile. About twice in so many vectors, one becomes a pivot.
 TILE_VECTORS = 2048
-# The pivots of all groups together, which are broadcast.
-MOST_PIVOTS = 2048
+# About the most cells into which one cell is cut at a time.
+FAN_OUT = 256
 
-# Added to the radius, so that rounding cannot keep a vector from a cell that it borders on.
+# A cell is cut again if it is home to more than this many tiles' worth of vectors.
+_CROWDED = 4
+# A margin on distances, so that rounding can neither lose a link nor put a vector into a core.
 _SLACK = 1e-6
-_ASSIGNED_AT_ONCE = 512
+# Pivots lie this much more than a radius apart. Closer ones would separate nothing.
+_PIVOT_GAP = 1e-3
 
 
 def find_similar_embeddings(
@@ -40,6 +47,7 @@ def find_similar_embeddings(
     tile_vectors: int = TILE_VECTORS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Link all vectors of a group whose cosine, in double precision, is at least ``threshold``.
 
@@ -53,6 +61,8 @@ def find_similar_embeddings(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
+    if tile_vectors < 1 or fan_out < 2:
+        raise ValueError("tile_vectors must be positive, and fan_out at least 2")
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"),
         (F.col(group_column) if group_column else F.lit(0)).alias("group"),
@@ -64,25 +74,20 @@ def find_similar_embeddings(
     distinct = (
         rows.where(usable & F.col("group").isNotNull())
         .groupBy("group", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumns({"space": F.xxhash64("group"), "length": F.size("vector")})
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), group_salts())
     )
     distinct = materialize(distinct, "distinct-vectors")
 
-    members = _cell_members(distinct, threshold, tile_vectors)
-    tiles = in_tiles(members, heavy_cells(members, tile_vectors)).groupBy("tile")
-    found = tiles.applyInArrow(
-        lambda tile: _join_tile(tile, threshold), "node long, root long, links long"
-    )
-    found = materialize(found, "vector-links")
+    members = _cell_members(distinct, np.sqrt(2 - 2 * threshold), tile_vectors, fan_out)
+    found = materialize(_link_cells(members, threshold, tile_vectors), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     verdicts = (
-        distinct.select("group", "vector", F.col("id").alias("node"), "copies")
+        distinct.withColumnRenamed("id", "node")
         .join(links, "node", "left")
         .join(connected_components(found.select("node", "root")), "node", "left")
     )
     component = F.coalesce("root", "node", "id")
-    return rows.join(verdicts, ["group", "vector"], "left").select(
+    return join_groups(rows, verdicts, "group", "vector").select(
         F.col("id").alias("vec_id"),
         F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         component.alias("component_id"),
@@ -90,10 +95,13 @@ def find_similar_embeddings(
     )
 
 
-def bordering_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> list[np.ndarray]:
-    """For each unit vector, its cells in rising order. The last is its home.
+def bordering_cells(
+    points: np.ndarray, pivots: np.ndarray, radius: float, hosts: np.ndarray | bool = True
+) -> list[np.ndarray]:
+    """For each unit vector, its cells in rising order. For ``hosts``, the last is their home.
 
-    A pair from two cells is joined in the lower one, so no vector visits a higher cell.
+    Hosts of two cells meet in the lower one, so none visits a higher cell. A guest has no home in
+    which others could seek it out, so it visits every cell that it borders on.
     """
     distances = _distances(points, pivots)
     home = distances.argmin(axis=1)
@@ -101,66 +109,141 @@ def bordering_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> li
     # The triangle inequality allows `distances - nearest` up to 2 r. In Euclidean space that
     # shrinks by the ratio of the direct way between the two pivots to the way through the point.
     detour = distances + nearest
-    direct = _distances(pivots[home], pivots)
+    direct = _distances(pivots, pivots)[home]
     borders = (distances - nearest) * detour <= 2 * radius * direct + _SLACK
-    return [np.flatnonzero(row[: last + 1]) for row, last in zip(borders, home)]
-
-
-def _cell_members(distinct: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
-    """Each vector once for its own ``cell``, as ``host``, and once for each that it borders on."""
-    shared_pivots = distinct.sparkSession.sparkContext.broadcast(_pivots(distinct, tile_vectors))
-    radius = np.sqrt(2 - 2 * threshold) + _SLACK
-
-    @F.arrow_udf("array<int>")
-    def cells_of(spaces: pa.Array, lengths: pa.Array, vectors: pa.Array) -> pa.Array:
-        cells = [[0]] * len(vectors)
-        for key, rows in _rows_by_key(zip(spaces.to_pylist(), lengths.to_pylist())):
-            if (pivots := shared_pivots.value.get(key)) is not None:
-                points = _unit(as_matrix(vectors.take(rows)))
-                for row, found in zip(rows, bordering_cells(points, pivots, radius)):
-                    cells[row] = found.tolist()
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    placed = distinct.withColumn("cells", cells_of("space", "length", "vector"))
-    placed = materialize(placed, "vector-cells")
-    return placed.withColumn("pivot", F.explode("cells")).select(
-        F.struct("group", "length", "pivot").alias("cell"),
-        (F.col("pivot") == F.element_at("cells", -1)).alias("host"),
-        F.lit(1).alias("weight"),
-        "id",
-        "copies",
-        "vector",
+    highest = np.where(hosts, home, len(pivots))
+    return [np.flatnonzero(row[: last + 1]) for row, last in zip(borders, highest)]
+
+
+def _cell_members(distinct: DataFrame, radius: float, tile_vectors: int, fan_out: int) -> DataFrame:
+    """Each vector once for its own ``cell``, as ``host``, and once for each that it borders on.
+
+    A cell is named by the id of one of its hosts: a whole group by its first, others by the pivot.
+    """
+    spaces = distinct.withColumn("space", F.struct("group", F.size("vector").alias("length")))
+    size = F.count("*")
+    groups = spaces.groupBy("space").agg(
+        F.min("id").alias("cell"), size.alias("hosts"), size.alias("members")
+    )
+    groups = materialize(groups, "vector-groups")
+    members = join_lookup(spaces, groups.select("space", "cell"), "space")
+    members, crowded, settled = members.withColumn("host", F.lit(True)), groups.drop("space"), []
+    while True:
+        members = _cut_cells(join_lookup(members, crowded, "cell"), radius, tile_vectors, fan_out)
+        sizes = members.groupBy("cell", "parent_hosts").agg(
+            F.count_if("host").alias("hosts"), size.alias("members")
+        )
+        # A cell that kept most hosts of its parent is too dense for pivots, and is left to tiles.
+        shrinking = F.col("hosts").between(_CROWDED * tile_vectors, F.col("parent_hosts") * 0.75)
+        crowded = materialize(sizes.where(shrinking).drop("parent_hosts"), "crowded-cells")
+        if crowded.isEmpty():
+            return reduce(lambda a, b: a.unionByName(b), settled, members)
+        settled.append(join_lookup(members, crowded, "cell", "anti"))
+
+
+def _cut_cells(members: DataFrame, radius: float, tile_vectors: int, fan_out: int) -> DataFrame:
+    """Replace each cell, whose rows know its ``hosts`` and ``members``, by those of its pivots.
+
+    Members are placed in chunks, and each chunk is sent its cell's pivots alone.
+    """
+    vector = f"vector {members.schema['vector'].dataType.simpleString()}"
+    members = members.withColumn("chunks", F.ceil(F.col("members") / (2 * tile_vectors)))
+    wanted = F.least(2 + 2 * F.col("hosts") / tile_vectors, F.lit(fan_out))
+    lucky = F.pmod(F.xxhash64("hosts", "id"), F.col("hosts")) < wanted
+    drawn = members.where(F.col("host") & (lucky | (F.col("id") == F.col("cell"))))
+    drawn = drawn.select("cell", "chunks", "id", "vector").groupBy("cell")
+    pivots = drawn.applyInArrow(
+        lambda some: _spaced_pivots(some, radius), f"cell long, chunks long, id long, {vector}"
     )
+    pivots = materialize(pivots, "pivots")
 
+    def in_chunks(rows: DataFrame, chunk: Column, *columns: str) -> GroupedData:
+        return rows.select("cell", chunk.alias("chunk"), *columns).groupBy("cell", "chunk")
+
+    own_chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    chunks = in_chunks(members, own_chunk, "id", "copies", "vector", "host", "hosts")
+    placed = chunks.cogroup(in_chunks(pivots, every_chunk, "id", "vector")).applyInArrow(
+        lambda chunk, its_pivots: _place(chunk, its_pivots, radius),
+        f"id long, copies long, {vector}, host boolean, hosts long, "
+        "cells array<long>, core boolean",
+    )
+    at_home = F.col("host") & (F.col("cell") == F.element_at("cells", -1))
+    return (
+        materialize(placed, "vector-cells")
+        .withColumn("cell", F.explode("cells"))
+        .withColumns({"host": at_home, "core": at_home & F.col("core")})
+        .selectExpr("cell", "id", "copies", "vector", "host", "core", "hosts AS parent_hosts")
+    )
+
+
+def _spaced_pivots(drawn: pa.Table, radius: float) -> pa.Table:
+    """The drawn vectors, but for those that lie close to an earlier pivot."""
+    drawn = drawn.sort_by("id")
+    points = _unit(as_matrix(drawn["vector"]))
+    chosen = []
+    for row, distances in enumerate(_distances(points, points)):
+        if (distances[chosen] > radius + _PIVOT_GAP).all():
+            chosen.append(row)
+    return drawn.take(chosen)
+
+
+def _place(chunk: pa.Table, pivots: pa.Table, radius: float) -> pa.Table:
+    """Add each member's ``cells``, and whether it lies in the ``core`` of the last of them."""
+    cells, core = [], []
+    if len(chunk):
+        pivots = pivots.sort_by("id")
+        points, centres = (_unit(as_matrix(side["vector"])) for side in (chunk, pivots))
+        found = bordering_cells(points, centres, radius + _SLACK, chunk["host"].to_numpy())
+        names, homes = pivots["id"].to_numpy(), centres[[own[-1] for own in found]]
+        cells = [names[own] for own in found]
+        core = np.linalg.norm(points - homes, axis=1) < radius / 2 - _SLACK
+    return (
+        chunk.drop_columns(["cell", "chunk"])
+        .append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+        .append_column("core", pa.array(core, pa.bool_()))
+    )
 
-def _pivots(distinct: DataFrame, tile_vectors: int) -> dict[tuple[int, int], np.ndarray]:
-    """A bounded sample, by group and length. A group without any pivot is a single cell."""
-    drawn = distinct.withColumn("draw", F.xxhash64(F.lit("pivot"), "id"))
-    drawn = drawn.where(F.pmod("draw", max(1, tile_vectors // 2)) == 0)
-    sample = drawn.orderBy("draw").limit(MOST_PIVOTS).select("space", "length", "vector")
-    pivots = defaultdict(list)
-    for space, length, vector in sample.collect():
-        pivots[space, length].append(vector)
-    return {key: _unit(np.array(vectors)) for key, vectors in pivots.items()}
 
+def _link_cells(members: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Rows that each give a ``node`` some of its ``links``, and a ``root`` that they lead to."""
+    core, host = F.col("core"), F.col("host")
+    cells = members.groupBy("cell").agg(
+        F.min(F.when(core, F.col("id"))).alias("core_root"),
+        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        (F.count_if(core) > F.greatest(F.count_if(~host), F.lit(tile_vectors))).alias("dense"),
+    )
+    dense = materialize(cells.where("dense").drop("dense"), "dense-cells")
+    members = join_lookup(members, dense, "cell", "left")
+    is_dense = F.col("core_root").isNotNull()
+    counted = members.where(is_dense & core).selectExpr("id", "core_root", "core_copies - copies")
 
-def _rows_by_key(keys: Iterator[tuple]) -> Iterator[tuple[tuple, list[int]]]:
-    rows = defaultdict(list)
-    for row, key in enumerate(keys):
-        rows[key].append(row)
-    for key, found in rows.items():
-        for start in range(0, len(found), _ASSIGNED_AT_ONCE):
-            yield key, found[start : start + _ASSIGNED_AT_ONCE]
+    # Tiles spare one class of members from meeting one another: the guests, or a larger core.
+    roles = members.select(
+        "cell",
+        "id",
+        "copies",
+        "vector",
+        host.alias("at_home"),
+        F.when(is_dense, ~core).otherwise(host).alias("host"),
+        F.lit(1).alias("weight"),
+    )
+    tiles = in_tiles(roles, heavy_cells(roles, tile_vectors)).groupBy("tile")
+    compared = tiles.applyInArrow(
+        lambda tile: _join_tile(tile, threshold), "node long, root long, links long"
+    )
+    return compared.union(counted)
 
 
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with links in this tile, their number and the smallest id they lead to."""
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    is_left = tile["left"].to_numpy()
+    is_left, at_home = tile["left"].to_numpy(), tile["at_home"].to_numpy()
     left, right = np.flatnonzero(is_left), np.flatnonzero(tile["right"].to_numpy())
     points = _unit(as_matrix(tile["vector"]))
     linked = points[left] @ points[right].T >= threshold
     linked &= ~is_left[right] | (left[:, None] < right)
+    linked &= at_home[left][:, None] | at_home[right]
     links, roots = np.zeros(len(ids), np.int64), ids.copy()
     for row in np.flatnonzero(linked.any(axis=1)):
         partners = right[linked[row]]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from candleflow.sizing import MIB, estimated_bytes
 
 BROADCAST_BYTES = 8 * MIB
+# The parts into which the rows of one group are dealt for a join.
+GROUP_SALTS = 4096
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -33,3 +35,22 @@ def one_per_id(rows: DataFrame, preference: Column) -> DataFrame:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a written table for broadcast if its files are small; otherwise it is shuffled."""
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
+
+
+def group_salts() -> Column:
+    """The aggregate ``salts``: into which parts the ids of a group are dealt."""
+    return F.collect_set(_salt()).alias("salts")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Give each row the columns of its group, if any. ``groups`` must hold ``group_salts``.
+
+    A group is copied only to the parts in which it has rows. So a huge one is spread over many
+    tasks, while a group of one costs nothing extra.
+    """
+    parts = groups.withColumn("salt", F.explode("salts")).drop("salts")
+    return rows.withColumn("salt", _salt()).join(parts, [*keys, "salt"], "left").drop("salt")
+
+
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("id"), GROUP_SALTS).cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from candleflow.llm.tiles import in_tiles
 from candleflow.llm.tokenizing import tokenizer_path
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -64,3 +65,16 @@ def components(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def tile_rows(monkeypatch, operator) -> list[int]:
+    """A list that gains the number of rows whenever the ``operator`` module lays out tiles."""
+    counts = []
+
+    def counted(members: DataFrame, heavy: DataFrame) -> DataFrame:
+        tiles = in_tiles(members, heavy)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(operator, "in_tiles", counted)
+    return counts
