@@ -11,6 +11,8 @@
 5. A cell too large for a task is first joined in chunks, each with the leader. Only members that
    this leaves outside the cell's main component then meet all the others. A large group of near
    copies therefore costs linear work, and still no pair is passed over.
+6. Where many are left outside, as when they all share a long passage, their shingles are counted
+   first. A text with too many that no other component holds can link no further, and meets nobody.
 """
 
 from collections import defaultdict
@@ -25,7 +27,13 @@ from xxhash import xxh3_128_digest
 
 from candleflow.functions.reuse import shared
 from candleflow.llm.batches import text_slices
-from candleflow.llm.frames import broadcast_if_small, id_and_text, one_per_id, unwrap, wrap
+from candleflow.llm.frames import (
+    broadcast_if_small,
+    id_and_text,
+    one_per_id,
+    unwrap,
+    wrap,
+)
 from candleflow.llm.shingles import Overlaps, Resemblance, shingle_set, signature
 from candleflow.llm.tiles import heavy_cells, in_tiles, unite
 from candleflow.operators.graph import connected_components
@@ -35,8 +43,11 @@ from candleflow.workspace import materialize
 # The shingles on one side of a tile. Each document counts as a few more, for its signature.
 TILE_SHINGLES = 400_000
 _DOCUMENT_WEIGHT = 200
+# Sending a text to this many tiles costs no more than counting its shingles.
+_FEW_CHUNKS = 4
 
 _SKETCH = "id long, version long, n_shingles long, digest binary, signature array<long>"
+_SET = "cell long, id long, root long, size long, shingles array<long>"
 
 
 def find_near_duplicates(
@@ -167,10 +178,44 @@ def _link_cells(members: DataFrame, resemblance: Resemblance, capacity: int) ->
     divided = materialize(divided.where("parts > 1").drop("parts"), "divided-cells")
     members = members.join(broadcast_if_small(divided), "cell")
     members = members.withColumn("host", F.col("root") != F.col("main"))
-    more = links_in(in_tiles(members, heavy_cells(members, capacity)))
+    heavy = heavy_cells(members, capacity)
+    crowded = heavy.where(F.col("host_chunks") > _FEW_CHUNKS).select("cell")
+    if not crowded.isEmpty():
+        members = _sieve(members, broadcast_if_small(crowded), resemblance)
+        heavy = heavy_cells(members, capacity)
+    more = links_in(in_tiles(members, heavy))
     return roots if more.isEmpty() else connected_components(roots.union(more))
 
 
+def _sieve(members: DataFrame, cells: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """``members`` without those in ``cells`` that provably link to no other component there.
+
+    Two texts of different components can share only shingles that several components hold. Their
+    union has all shingles of the one, and at least those that the other's component holds alone.
+    """
+    texts = members.join(cells, "cell", "semi").select("cell", "id", "root", "text")
+    sets = materialize(texts.mapInArrow(partial(_list_shingles, resemblance), _SET), "shingles")
+    postings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = postings.groupBy("cell", "shingle").agg(F.expr("min(root) < max(root) AS several"))
+    crossing = postings.join(splittable(holders.where("several")), ["cell", "shingle"], "semi")
+    counts = materialize(crossing.groupBy("cell", "id", "size").count(), "crossing-shingles")
+    alone = counts.groupBy("cell").agg(F.expr("min(size - count) AS alone"))
+    numerator, denominator = resemblance.ratio()
+    reaches = F.col("count") * denominator >= (F.col("size") + F.col("alone")) * numerator
+    hopeful = counts.join(splittable(alone), "cell").where(reaches).select("cell", "id")
+    hopeful = broadcast_if_small(materialize(hopeful, "hopeful-members"))
+    return members.join(cells, "cell", "anti").unionByName(members.join(hopeful, ["cell", "id"]))
+
+
+def _list_shingles(
+    resemblance: Resemblance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        sets = [shingles.view(np.int64) for shingles in _shingle_sets(batch["text"], resemblance)]
+        listed = batch.drop_columns("text").append_column("size", pa.array(map(len, sets)))
+        yield listed.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+
 def _join_tile(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
     """Map each component that this tile joins to a smaller one to the smallest such."""
     codes, known = tile["codes"].to_pylist(), tile["root"].to_numpy()

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candleflow.llm import shingles
+from candleflow.llm import minhash, shingles
 from candleflow.llm.minhash import drop_near_duplicates, find_near_duplicates
 from candleflow.llm.shingles import Resemblance, shingle_set, signature
 from candleflow.llm.tiles import heavy_cells, in_tiles
-from tests.llm.corpus import components, documents, prose, with_clashes, words
+from tests.llm.corpus import components, documents, prose, tile_rows, with_clashes, words
 
 
 def brute_force(texts: list[str], width: int) -> list[tuple]:
@@ -46,6 +46,18 @@ def test_groups_equal_brute_force(spark, tile_shingles):
     assert sorted(map(tuple, found)) == brute_force(texts, 4)
 
 
+@pytest.mark.parametrize("own_words", [12, 25])
+def test_texts_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch, own_words):
+    texts = [words(80, 0) + words(own_words, 1 + n) for n in range(300)]
+    if own_words > 20:
+        texts += [text[:-1] for text in texts[:6]]
+    texts = [" ".join(text) for text in texts]
+    sent = tile_rows(monkeypatch, minhash)
+    found = find_near_duplicates(documents(spark, list(enumerate(texts))), tile_shingles=3_000)
+    assert sorted(map(tuple, found.collect())) == brute_force(texts, 5)
+    assert sum(sent) < 3 * len(texts)
+
+
 def test_odd_rows(spark):
     long, edge = words(60_000, 4), words(104, 5)
     rows = [
