@@ -29,7 +29,9 @@ from candleflow.functions.reuse import shared
 from candleflow.llm.batches import text_slices
 from candleflow.llm.frames import (
     broadcast_if_small,
+    group_salts,
     id_and_text,
+    join_groups,
     one_per_id,
     unwrap,
     wrap,
@@ -79,9 +81,9 @@ def find_near_duplicates(
     members = materialize(members.join(weights, "id").join(texts.drop("version"), "id"), "cells")
     roots = _link_cells(members, resemblance, tile_shingles)
 
-    firsts = by_set.agg(F.min("id").alias("node")).join(roots, "node", "left")
+    firsts = by_set.agg(F.min("id").alias("node"), group_salts()).join(roots, "node", "left")
     component = F.coalesce("root", "node", "id")
-    return sketches.join(splittable(firsts), "digest", "left").select(
+    return join_groups(sketches, firsts, "digest").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
