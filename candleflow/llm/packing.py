@@ -3,6 +3,9 @@
 Each task encodes its documents and packs their pieces by best-fit decreasing. Nearly full bins are
 final, so most tokens are never shuffled. The underfull ones become the items of further best-fit
 rounds, in groups that merge like the branches of a tree. Those rounds move sizes, not tokens.
+
+A mix repeats documents, and best-fit puts equal sizes side by side, where a model could simply copy
+the one from the other. So a task packs first copies, second copies and so on separately.
 """
 
 from bisect import bisect_left, insort
@@ -26,6 +29,8 @@ WINDOW_BYTES = 32 << 20
 # The underfull bins that one task takes in a round, and how many groups merge into one.
 GROUP_BINS = 100_000
 FAN_IN = 16
+# So many copies of a document are packed separately. Further ones go with the first.
+COPIES_APART = 8
 
 # The lower bits of a bin's number count the bins of a task; the others name the task.
 _BIN_BITS = 36
@@ -73,7 +78,8 @@ def pack_documents(
     ``sequence_id`` and ``offset`` there. A bin filled to the share ``nearly_full`` is final.
 
     A null or empty text is only its end id. Every row is packed as a document, also if it is
-    repeated or has no id. Other columns are ignored. An empty table gives an empty one.
+    repeated or has no id. Up to ``COPIES_APART`` rows with one id share a sequence only where
+    underfull bins merge. Other columns are ignored. An empty table gives an empty one.
     """
     if capacity < 1 or not 0 < nearly_full <= 1:
         raise ValueError("capacity must be positive, and nearly_full above 0 and at most 1")
@@ -110,11 +116,26 @@ def _pack_task(
 ) -> Iterator[pa.RecordBatch]:
     next_bin = TaskContext.get().partitionId() << _BIN_BITS
     for window in _windows(_cut(batch, encoder, capacity) for batch in text_slices(batches)):
-        bins, offsets, fills = best_fit(window["length"].to_numpy(), capacity)
-        for name, values in {"bin": next_bin + bins, "offset": offsets, "fill": fills}.items():
+        lengths, copies = window["length"].to_numpy(), _copy_numbers(window)
+        bins, offsets, fills = np.empty((3, len(window)), np.int64)
+        for copy in np.unique(copies):
+            rows = copies == copy
+            numbers, offsets[rows], fills[rows] = best_fit(lengths[rows], capacity)
+            bins[rows] = next_bin + numbers
+            next_bin += int(numbers.max()) + 1
+        for name, values in {"bin": bins, "offset": offsets, "fill": fills}.items():
             window = window.append_column(name, [values])
         yield from window.to_batches()
-        next_bin += int(bins.max()) + 1
+
+
+def _copy_numbers(pieces: pa.Table) -> np.ndarray:
+    """Which copy each piece is, from 0. It is 0 without a document id or past ``COPIES_APART``."""
+    keys = np.stack([pieces[name].fill_null(0).to_numpy() for name in ("piece", "doc_id")])
+    order, places = np.lexsort(keys), np.arange(len(pieces))
+    begins = np.append(True, np.diff(keys[:, order]).any(axis=0))
+    copies = np.empty_like(places)
+    copies[order] = places - np.maximum.accumulate(places * begins)
+    return np.where(pieces["doc_id"].is_valid().to_numpy() & (copies < COPIES_APART), copies, 0)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -129,6 +129,25 @@ def test_packing_keeps_every_token_and_is_nearly_as_tight_as_in_one_place(spark,
     assert {row.sequence_id: unpacked(row.tokens) for row in assembled} == sequences
 
 
+@pytest.mark.parametrize("copies", [2, 8])
+def test_the_copies_of_a_document_go_to_different_sequences(spark, copies):
+    encoder = DocumentEncoder(spark, tokenizer_path(BYTE_LEVEL), 0)
+    docs = spark.range(0, 12 * copies, 1, 1).selectExpr(f"id div {copies} AS doc_id", "'a' AS text")
+    sequences = assemble_sequences(pack_documents(docs, encoder, 8)).collect()
+    assert [len(set(row.doc_ids)) for row in sequences] == [4] * 3 * copies
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_very_many_rows_with_one_id_cost_no_further_sequence(spark, monkeypatch, doc_id):
+    encoder = DocumentEncoder(spark, tokenizer_path(BYTE_LEVEL), 0)
+    docs = documents(spark, [(doc_id, "a")] * 1004)
+    apart = pack_documents(docs, encoder, 8)
+    assert apart.select("sequence_id", "offset").distinct().count() == 1004
+    monkeypatch.setattr(packing, "COPIES_APART", 1)
+    together = pack_documents(docs, encoder, 8)
+    assert assemble_sequences(apart).count() <= assemble_sequences(together).count()
+
+
 def test_underfull_bins_of_many_tasks_are_merged(spark):
     encoder = DocumentEncoder(spark, tokenizer_path(BYTE_LEVEL), 0)
     docs = spark.range(0, 12, 1, 12).selectExpr("id AS doc_id", "'a' AS text")
