@@ -7,10 +7,12 @@ those of the plain window, whatever the block size.
 """
 
 import math
+import operator
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,10 +32,24 @@ _RUN_ROWS = 256
 _LEAST_DECAY = 0.3
 # A tier joins up to 2 ** _TIER_BITS blocks. Two of them leave a 64-bit id at most 22 bits.
 _TIER_BITS, _COUNTER_TIERS = 16, 2
+# Folds pass only one narrow row per block, so a single tier of 2 ** _FOLD_BITS blocks serves them.
+_FOLD_BITS = 21
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
+class Fold(NamedTuple):
+    """An aggregate, how two of its results merge, and its result for no rows."""
+
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+    empty: int | None
+
+
+SUM = Fold(F.sum, operator.add, 0)
+MAX = Fold(F.max, F.greatest, None)
+
+
 def block_bits(spark: SparkSession) -> int:
     """The base-2 logarithm of the number of consecutive ids in a block.
 
@@ -49,7 +65,7 @@ class Series:
 
     Keys and order must not be null, and the order must be unique within a key. All columns of
     ``rows`` are shuffled, so select the needed ones first. Where blocks may be nearly as many as
-    rows, neighbours are sought in ``tiers`` of ever wider blocks before they are along the key.
+    rows, they are connected in ``tiers`` of ever wider blocks before they are along the key.
     """
 
     rows: DataFrame
@@ -94,42 +110,49 @@ class Series:
         ``summary`` holds aggregates that reduce a block to one row. ``carry`` receives the ordered
         window over those rows and returns the columns to hand to the block's own rows.
         """
-        place = [*self.keys, BLOCK]
-        blocked = shared(self.blocked.repartition(*place), place)
-        blocks = blocked.groupBy(*place).agg(*[value.alias(n) for n, value in summary.items()])
+        blocked, blocks = self._summarized(summary)
         carried = dict(carry(Window.partitionBy(*self.keys).orderBy(BLOCK)))
-        return self._join_blocks(blocked, blocks.withColumns(carried).select(*place, *carried))
+        blocks = blocks.withColumns(carried).select(*self.keys, BLOCK, *carried)
+        return self._join_blocks(blocked, blocks)
 
-    def running_sum(self, value: Column, name: str, total: str | None = None) -> DataFrame:
-        """Add the sum of ``value`` up to and including each row, and optionally the key's total."""
+    def with_other_blocks(self, fold: Fold, values: Mapping[str, Column]) -> DataFrame:
+        """Add ``NAME_earlier`` and ``NAME_later``: each value's fold over those blocks of the key.
 
-        def others(blocks: WindowSpec) -> Column:
-            return F.coalesce(F.sum("_sum").over(blocks.rowsBetween(*BEFORE)), F.lit(0))
+        With ``tiers``, the blocks form a series of their own, so sparse ids are shared out too.
+        """
+        blocked, blocks = self._summarized({n: fold.aggregate(v) for n, v in values.items()})
+        blocks, near = blocks.withColumnRenamed(BLOCK, "_part"), Window.partitionBy(*self.keys)
+        if self.tiers:
+            wider = Series(blocks, self.keys, "_part", F.shiftright("_part", _FOLD_BITS))
+            blocks = wider.with_other_blocks(fold, {name: F.col(name) for name in values})
+            near = wider.in_block
+        carried = {}
+        for side, order in {"earlier": F.asc("_part"), "later": F.desc("_part")}.items():
+            others = near.orderBy(order).rowsBetween(*BEFORE)
+            for name in values:
+                result = f"{name}_{side}"
+                folded = F.coalesce(fold.aggregate(name).over(others), F.lit(fold.empty))
+                carried[result] = fold.merge(F.col(result), folded) if self.tiers else folded
+        blocks = blocks.withColumns(carried).withColumn(BLOCK, F.col("_part"))
+        return self._join_blocks(blocked, blocks.select(*self.keys, BLOCK, *carried))
 
-        carried = self.with_carry(
-            {"_sum": F.sum(value)},
-            lambda blocks: {
-                "_earlier": others(blocks),
-                "_later": others(blocks.orderBy(F.desc(BLOCK))),
-            },
-        )
+    def running_sum(self, value: Column, name: str, total: str | None = None) -> DataFrame:
+        """Add the sum of ``value`` up to and including each row, and optionally the key's total."""
 
         def through(frame: tuple[int, int]) -> Column:
-            return F.col("_earlier") + F.sum(value).over(self.in_block.rowsBetween(*frame))
+            return F.col("_sum_earlier") + F.sum(value).over(self.in_block.rowsBetween(*frame))
 
         sums = {name: through(SO_FAR)}
         if total:
-            sums[total] = through(WHOLE) + F.col("_later")
-        return carried.withColumns(sums).drop(BLOCK, "_earlier", "_later")
+            sums[total] = through(WHOLE) + F.col("_sum_later")
+        carried = self.with_other_blocks(SUM, {"_sum": value})
+        return carried.withColumns(sums).drop(BLOCK, "_sum_earlier", "_sum_later")
 
     def max_before(self, value: Column, name: str) -> DataFrame:
         """Add the greatest ``value`` among all earlier rows; null in a key's first row."""
-        carried = self.with_carry(
-            {"_max": F.max(value)},
-            lambda blocks: {"_earlier": F.max("_max").over(blocks.rowsBetween(*BEFORE))},
-        )
-        in_block = F.max(value).over(self.in_block.rowsBetween(*BEFORE))
-        return carried.withColumn(name, F.greatest("_earlier", in_block)).drop(BLOCK, "_earlier")
+        reached = F.greatest("_max_earlier", F.max(value).over(self.in_block.rowsBetween(*BEFORE)))
+        carried = self.with_other_blocks(MAX, {"_max": value})
+        return carried.withColumn(name, reached).drop(BLOCK, "_max_earlier", "_max_later")
 
     def with_neighbours(self, columns: WindowColumns, before: int, after: int = 0) -> DataFrame:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
@@ -187,6 +210,13 @@ class Series:
         }
         return self._join_blocks(local, starts).withColumns(whole).select(*self.rows.columns)
 
+    def _summarized(self, summary: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+        """The rows in their blocks and the ``summary`` of each block, from a single shuffle."""
+        place = [*self.keys, BLOCK]
+        blocked = shared(self.blocked.repartition(*place), place)
+        aggregates = [value.alias(name) for name, value in summary.items()]
+        return blocked, blocked.groupBy(*place).agg(*aggregates)
+
     def _join_blocks(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
         """Send one row per block to where the block's rows already are. Nothing is broadcast."""
         return rows.join(blocks.hint("shuffle_hash"), [*self.keys, BLOCK])

@@ -75,6 +75,18 @@ def test_neighbours_among_sparse_ids(spark, step):
     assert_same_rows(result, spread(wanted))
 
 
+@pytest.mark.parametrize("step", [2**12, 2**26, 2**52])
+def test_sums_and_maxima_among_sparse_ids(spark, step):
+    def spread(rows: list[dict]) -> list[dict]:
+        return [{**row, "place": row["place"] * step} for row in rows]
+
+    series = Series.by_counter(frame(spark, SCHEMA, spread(expected())), ["key"], "place")
+    sums = expected(so_far=accumulate, total=lambda v: [sum(v)] * len(v))
+    assert_same_rows(series.running_sum(F.col("value"), "so_far", "total"), spread(sums))
+    maxima = expected(reached=lambda v: [None, *accumulate(v, max)])
+    assert_same_rows(series.max_before(F.col("value"), "reached"), spread(maxima))
+
+
 @pytest.mark.parametrize("decay", [0.3, 0.999])
 def test_decayed_sums(series, decay):
     wanted = expected(value=lambda v: accumulate(v, lambda state, step: decay * state + step))
