@@ -76,7 +76,9 @@ def find_near_duplicates(
 
     members = materialize(_cell_members(sets, resemblance.least_collisions()), "cell-members")
     wanted = materialize(members.select("id").distinct(), "candidates")
-    texts = one_per_id(texts.join(broadcast_if_small(wanted), "id", "semi"), F.col("version"))
+    # Spark splits a hot id of this join only if no later step relies on the join's partitioning.
+    texts = shared(texts.join(broadcast_if_small(wanted), "id", "semi"))
+    texts = one_per_id(texts, F.col("version"))
     weights = sketches.select("id", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
     members = materialize(members.join(weights, "id").join(texts.drop("version"), "id"), "cells")
     roots = _link_cells(members, resemblance, tile_shingles)
@@ -104,7 +106,8 @@ def drop_near_duplicates(
     rows = wrap(docs, id=F.col(id_column).cast("long"), version=F.xxhash64(text_column))
     groups = find_near_duplicates(docs, resemblance, id_column=id_column, text_column=text_column)
     surplus = groups.where(~F.col("kept")).select(F.col("doc_id").alias("id"))
-    kept = one_per_id(rows.where("id IS NOT NULL").join(surplus, "id", "anti"), F.col("version"))
+    # A repeated id shrinks before the shuffle. The join reuses that, but must not move below it.
+    kept = shared(one_per_id(rows, F.col("version")), ["id"]).join(surplus, "id", "anti")
     return unwrap(kept.unionByName(rows.where("id IS NULL")))
 
 

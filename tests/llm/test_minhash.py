@@ -11,7 +11,7 @@ from candleflow.llm import minhash, shingles
 from candleflow.llm.minhash import drop_near_duplicates, find_near_duplicates
 from candleflow.llm.shingles import Resemblance, shingle_set, signature
 from candleflow.llm.tiles import heavy_cells, in_tiles
-from tests.llm.corpus import components, documents, prose, tile_rows, with_clashes, words
+from tests.llm.corpus import components, documents, plan_of, prose, tile_rows, with_clashes, words
 
 
 def brute_force(texts: list[str], width: int) -> list[tuple]:
@@ -84,6 +84,14 @@ def test_odd_rows(spark):
     assert survivors == [0, 0, *(row.doc_id for row in found if row.kept)]
 
 
+def test_a_repeated_id_shrinks_before_its_texts_are_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "again")] * 50 + [(2, "other")]))
+    before_the_first_shuffle = plan_of(kept).partition("Scan ExistingRDD")[0].split("Exchange")[-1]
+    assert "row_number(), 1, Partial" in before_the_first_shuffle
+    assert "Join" not in before_the_first_shuffle
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_nothing_has_no_duplicates(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
