@@ -119,25 +119,11 @@ def train_toxicity(
         .groupBy(F.col(id_column).cast("long").alias("id"))
         .agg(F.max(F.col(label_column).cast("int")).alias("label"))
         .join(texts.select("id").distinct(), "id", "semi")
-        .withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
-    )
-    clean, toxic = (
-        labelled.where(F.col("label") == label).orderBy("draw").limit(training.sample_rows // 2)
-        for label in (0, 1)
-    )
-    texts = texts.join(F.broadcast(clean.union(toxic)), "id")
-    drawn = materialize(one_per_id(texts, F.xxhash64("text")).fillna(""), "labelled-sample")
-
-    room, chosen = [training.sample_bytes // 2] * 2, ["NULL"]
-    sizes = drawn.select("draw", "id", "label", F.octet_length("text"))
-    for _, doc_id, label, size in sorted(sizes.collect()):
-        if size <= room[label]:
-            room[label] -= size
-            chosen.append(f"{doc_id}L")
-    sample = drawn.where(f"id IN ({', '.join(chosen)})").toArrow().sort_by("id")
-    return SubwordClassifier.fit(
-        sample["text"].combine_chunks(), sample["label"].to_numpy(), training
     )
+    model = SubwordClassifier.fit(*_sample(texts, labelled, training), training)
+    # Arrow would keep the sample's freed pages for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(
@@ -158,6 +144,28 @@ def drop_toxic(
     return docs.where(model.score(F.col(text_column)) < threshold)
 
 
+def _sample(
+    texts: DataFrame, labelled: DataFrame, training: Training
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels to fit on, within the bounds of ``training``."""
+    labelled = labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
+    clean, toxic = (
+        labelled.where(F.col("label") == label).orderBy("draw").limit(training.sample_rows // 2)
+        for label in (0, 1)
+    )
+    texts = texts.join(F.broadcast(clean.union(toxic)), "id")
+    drawn = materialize(one_per_id(texts, F.xxhash64("text")).fillna(""), "labelled-sample")
+
+    room, chosen = [training.sample_bytes // 2] * 2, ["NULL"]
+    sizes = drawn.select("draw", "id", "label", F.octet_length("text"))
+    for _, doc_id, label, size in sorted(sizes.collect()):
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append(f"{doc_id}L")
+    sample = drawn.where(f"id IN ({', '.join(chosen)})").toArrow().sort_by("id")
+    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+
+
 def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
     for span in text_spans(texts, _SLICE_BYTES):
         yield from SubwordBags(texts[span]).each()
