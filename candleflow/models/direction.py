@@ -54,8 +54,10 @@ def predict_direction(
     history = direction_examples(candles.where(start < split), window_seconds)
     counts = history.groupBy(*_FEATURES, "rose").agg(F.count("*").alias("weight"))
     weighted = counts.unionByName(candles.sparkSession.sql(_PRIOR))
+    labelled = weighted.withColumn("label", F.col("rose").cast("double"))
 
-    with cached(weighted.withColumn("label", F.col("rose").cast("double")).coalesce(1)) as training:
+    # A shuffle moves only finished counts. Coalescing would add up every partition in one task.
+    with cached(labelled.repartition(1)) as training:
         size = training.agg(F.sum("weight")).first()[0]
         regression = LogisticRegression(weightCol="weight", regParam=1 / size, tol=1e-5)
         log_odds = fit_linear(regression, training, _FEATURES, folder)

@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleflow import sizing
+from candleflow.models import direction
+from candleflow.models.features import fit_linear
 from candleflow.operators.joins import join_lookup
 from candleflow.operators.messages import valid_messages
 from candleflow.operators.series import BLOCK, Series, block_bits
 from candleflow.plans import export, feed, ingest, market, store, trading
+from candleflow.schemas import CANDLE
 from candleflow.sources.tables import PARSE_TASKS, read_table
+from tests.building import candle, frame
 
 
 def physical_plan(result) -> str:
@@ -118,6 +122,23 @@ def test_a_single_busy_symbol_is_cut_into_bounded_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] == 2 ** block_bits(spark)
 
 
+def test_direction_examples_are_counted_before_they_meet_in_one_task(spark, tmp_path):
+    history = [candle("AAA", 5 * n, 100 + n % 3) for n in range(20)]
+    candles = frame(spark, CANDLE, [*history, candle("AAA", 86_400)])
+    seen = []
+
+    def fit(estimator, training, *rest):
+        seen.append((physical_plan(training), training.agg(F.sum("weight")).first()[0]))
+        return fit_linear(estimator, training, *rest)
+
+    with patch.object(direction, "fit_linear", fit):
+        direction.predict_direction(candles, str(tmp_path))
+    ((plan, weight),) = seen
+    assert steps(plan, "HashAggregate") and not steps(plan, "Coalesce")
+    # Every candle but the first two is an example, and the prior adds six.
+    assert weight == 18 + 6
+
+
 def test_json_is_shuffled_for_parsing_only_on_request(spark, tables):
     assert not steps(physical_plan(read_table(spark, tables, "candle_docs")), "Exchange")
     spark.conf.set(PARSE_TASKS, 3)
