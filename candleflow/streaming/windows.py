@@ -1,6 +1,6 @@
 """Windowed views of a stream of valid trades. Each row is emitted once, when it is final."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from candleflow.operators.joins import join_lookup
 from candleflow.schemas import CANDLE, DOUBLE, STRING, TIMESTAMP, record
 from candleflow.sinks.segments import SegmentedTable
 from candleflow.streaming.runner import Append, Run
-from candleflow.workspace import cached, materialize
+from candleflow.workspace import materialize
 
 CROSS_RATE = record(
     symbol=STRING,
@@ -102,19 +102,25 @@ def start_cross_rates(
     """Price cross pairs in the home asset, in each window where their quote asset traded too.
 
     All symbols share one watermark, so a window becomes final for all of them in the same batch.
-    They are matched there, which needs none of the state of a stream-to-stream join.
+    They are matched there, which needs none of the state of a stream-to-stream join. Each window of
+    a home market forms a group with the same window of its crosses: at most one row per market,
+    however many windows a batch closes.
     """
-    crosses = materialize(home_markets(markets, home_asset).dropna(), "crosses")
+    crosses = home_markets(markets, home_asset).dropna()
+    homes = crosses.selectExpr("rate_symbol AS symbol", "true AS in_home", "rate_symbol").distinct()
+    legs = materialize(crosses.unionByName(homes), "cross-legs")
     totals = _by_window(trades, window_seconds, delay_seconds).agg(
         F.sum("qty").alias("volume"), F.sum("quote_qty").alias("quote_volume")
     )
+    same_rate = Window.partitionBy("rate_symbol", "window_start")
+    rate = F.max(F.when(F.col("in_home"), F.col("vwap"))).over(same_rate)
 
     def write(batch: DataFrame, _: int, append: Append) -> None:
-        with cached(batch):
-            rates = batch.withColumnsRenamed({"symbol": "rate_symbol", "vwap": "rate"})
-            priced = join_lookup(batch, crosses, "symbol")
-            pairs = priced.join(rates, ["rate_symbol", "window_start"])
-            append(pairs.withColumn("home_price", F.col("vwap") * F.col("rate")))
+        # Spark sizes a batch by its new trades, not by the windows that it closes. Without the
+        # hint, it would broadcast a batch of any size rather than shuffle a large lookup.
+        priced = join_lookup(batch.hint("merge"), legs, "symbol")
+        pairs = priced.withColumn("rate", rate).where("NOT in_home AND rate IS NOT NULL")
+        append(pairs.withColumn("home_price", F.col("vwap") * F.col("rate")))
 
     prices = totals.select("symbol", F.col("window.start").alias("window_start"), vwap())
     return run.to_segments(prices, table, write)

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from candleflow import sizing
 from candleflow.models import direction
 from candleflow.models.features import fit_linear
-from candleflow.operators.joins import join_lookup
+from candleflow.operators.joins import BROADCAST_BYTES, join_lookup
 from candleflow.operators.messages import valid_messages
 from candleflow.operators.series import BLOCK, Series, block_bits
+from candleflow.operators.trades import valid_trades
 from candleflow.plans import export, feed, ingest, market, store, trading
-from candleflow.schemas import CANDLE
+from candleflow.schemas import CANDLE, MARKET, TRADE
+from candleflow.sinks.segments import SegmentedTable
 from candleflow.sources.tables import PARSE_TASKS, read_table
-from tests.building import candle, frame
+from candleflow.streaming.runner import Run
+from candleflow.streaming.windows import CROSS_RATE, start_cross_rates
+from tests.building import Inbox, at, candle, frame, trade
+from tests.comparing import values
 
 
 def physical_plan(result) -> str:
@@ -139,6 +144,35 @@ def test_direction_examples_are_counted_before_they_meet_in_one_task(spark, tmp_
     assert weight == 18 + 6
 
 
+@pytest.mark.parametrize("market_bytes", [1, BROADCAST_BYTES + 1])
+def test_cross_rates_match_closed_windows_without_broadcasting_them(spark, tmp_path, market_bytes):
+    pairs = [("A", "B"), ("C", "B"), ("A", "C"), ("B", "ZUVK"), ("C", "ZUVK")]
+    markets = [{"symbol": b + q, "base_asset": b, "quote_asset": q} for b, q in pairs]
+    inbox = Inbox(spark, tmp_path / "inbox", TRADE)
+    prices = [("AB", 0, 2), ("CB", 1, 5), ("AC", 2, 7), ("BZUVK", 3, 3)]
+    prices += [("AB", 5, 4), ("AC", 6, 8), ("CZUVK", 7, 10), ("UNLISTED", 20, 1)]
+    inbox.land([trade(symbol, second, second, price) for symbol, second, price in prices])
+    plans = []
+
+    class ExplainedTable(SegmentedTable):
+        def append(self, rows, *rest):
+            plans.append(physical_plan(rows))
+            super().append(rows, *rest)
+
+    table = ExplainedTable(spark, str(tmp_path / "rates"), CROSS_RATE)
+    job = (valid_trades(inbox.stream), frame(spark, MARKET, markets), table)
+    with patch("candleflow.operators.joins.estimated_bytes", return_value=market_bytes):
+        start_cross_rates(*job, Run(str(tmp_path / "checkpoint"))).awaitTermination()
+
+    assert values(table.read(), *CROSS_RATE.names) == [
+        ("AB", at(0), "BZUVK", 2.0, 3.0, 6.0),
+        ("AC", at(5), "CZUVK", 8.0, 10.0, 80.0),
+        ("CB", at(0), "BZUVK", 5.0, 3.0, 15.0),
+    ]
+    broadcasts = [step for plan in plans for step in steps(plan, "BroadcastExchange")]
+    assert plans and not any("window_start" in step for step in broadcasts)
+
+
 def test_json_is_shuffled_for_parsing_only_on_request(spark, tables):
     assert not steps(physical_plan(read_table(spark, tables, "candle_docs")), "Exchange")
     spark.conf.set(PARSE_TASKS, 3)
